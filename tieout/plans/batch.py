@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.plans import extracts
+from tieout.plans.entries import downstream_entries, ledger_entries, stack
 from tieout.plans.publishing import INDONESIAN, Wording, write_report
 from tieout.plans.reports import (
     STACKED_REPORTS,
@@ -142,6 +143,11 @@ class Batch:
             raise RuntimeError(f"the extracts of batch {self.batch_id} are not completely staged")
         return self.ledger.facts()["rows"], self.downstream.facts()["rows"]
 
+    def entries(self) -> DataFrame:
+        """Both staged extracts as entries, so that any control report can be run on this batch."""
+        self.staged_rows()
+        return stack(ledger_entries(self.ledger.read()), downstream_entries(self.downstream.read()))
+
     def compare(self) -> DataFrame:
         """Both reports, from the staged extracts. They have no rows if the downstream extract is empty."""
         _, downstream_rows = self.staged_rows()

@@ -58,6 +58,8 @@ SOURCE_COLUMNS = {
 # What a report shows when the extract lacks a whole column. A missing value in a present column stays null.
 ABSENT_COLUMN_DEFAULTS = {"reference_no_fwd": "", "branch_code": "000", "description": "-"}
 
+REPORT_ORDER = ("downstream_place", "gl_place", "reference_no")
+
 CLEANERS = {
     "reference_no": reference_key,
     "reference_no_fwd": null_if_missing,
@@ -83,6 +85,12 @@ def _row_order(extract: DataFrame, side: str) -> Column:
     return newest_first(time("REQUEST_DATETIME"))
 
 
+def validated(extract: DataFrame, side: str, per: Sequence[str] = ()) -> DataFrame:
+    """An extract with cleaned column names. Raises if names collide or the side's reference column is absent."""
+    required = [SOURCE_COLUMNS[side]["reference_no"], *per]
+    return with_required(with_clean_names(extract), required, f"the {side} extract")
+
+
 def report_rows(
     extract: DataFrame, side: str, per: Sequence[str] = (), missing_words: Sequence[str] = MISSING_WORDS
 ) -> DataFrame:
@@ -90,8 +98,7 @@ def report_rows(
 
     Column names may have any case and surrounding white space. Only the reference column is required.
     """
-    sources = SOURCE_COLUMNS[side]
-    extract = with_required(with_clean_names(extract), [sources["reference_no"], *per], f"the {side} extract")
+    extract, sources = validated(extract, side, per), SOURCE_COLUMNS[side]
 
     def shown(name: str) -> Column:
         if not has_column(extract, sources[name]):
@@ -130,7 +137,7 @@ def first_report_rows(ledger: DataFrame, downstream: DataFrame, per: Sequence[st
 
 def number_reports(firsts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Number ``first_report_rows`` 1..n within each report. The result is sorted by report and number."""
-    numbered = number_rows(firsts, ["downstream_place", "gl_place", "reference_no"], within=[*per, "report"])
+    numbered = number_rows(firsts, REPORT_ORDER, within=[*per, "report"])
     return numbered.select(*per, *STACKED_REPORTS.names)
 
 
@@ -177,10 +184,15 @@ def extract_sizes() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("gl_rows", "downstream_rows")]
 
 
+def is_compared() -> Column:
+    """Whether a run compares at all. An empty downstream extract points to a fault, not to a ledger full of breaks."""
+    return F.col("downstream_rows") > 0
+
+
 def run_outcome() -> Column:
     """How a run ended, from its ``downstream_rows`` and ``mismatches``."""
     return (
-        F.when(F.col("downstream_rows") == 0, SKIPPED_EMPTY_DOWNSTREAM)
+        F.when(~is_compared(), SKIPPED_EMPTY_DOWNSTREAM)
         .when(F.col("mismatches") == 0, NO_MISMATCHES)
         .otherwise(MISMATCHES)
     )
@@ -188,7 +200,6 @@ def run_outcome() -> Column:
 
 def summarize_run(sizes: DataFrame, batch_id: str, period: Period) -> DataFrame:
     """The announcement of a finished run, from one row of ``extract_sizes`` and ``report_sizes``."""
-    compared = F.col("downstream_rows") > 0
     key_counts = ("downstream_report_rows", "gl_report_rows", "mismatches")
     return sizes.select(
         F.lit(batch_id).alias("batch_id"),
@@ -196,6 +207,6 @@ def summarize_run(sizes: DataFrame, batch_id: str, period: Period) -> DataFrame:
         display_date(F.lit(period.end.isoformat()).cast("date")).alias("period_end"),
         F.col("gl_rows").cast("long"),
         F.col("downstream_rows").cast("long"),
-        *(F.when(compared, F.col(name)).alias(name) for name in key_counts),
+        *(F.when(is_compared(), F.col(name)).alias(name) for name in key_counts),
         run_outcome().alias("outcome"),
     )

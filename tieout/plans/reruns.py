@@ -13,7 +13,7 @@ from tieout.functions.dates import display_date, try_parse_date
 from tieout.functions.text import reference_key
 from tieout.plans.comparison import key_presence, mismatched_keys, status_of
 from tieout.plans.entries import in_ledger
-from tieout.plans.reports import extract_sizes, report_sizes, run_outcome
+from tieout.plans.reports import extract_sizes, is_compared, report_sizes, run_outcome
 from tieout.session import run_together
 from tieout.sources.files import Folder
 from tieout.sources.schemas import DAY, LEDGER_EXTRACT, TEXT, schema_of
@@ -66,7 +66,7 @@ def run_outcomes(tables: Tables) -> DataFrame:
         *(display_date(F.col(bound)).alias(bound) for bound in _PERIOD),
         "gl_rows",
         "downstream_rows",
-        F.when(_has_valid_period() & (F.col("downstream_rows") > 0), F.col("mismatches")).alias("mismatches"),
+        F.when(_has_valid_period() & is_compared(), F.col("mismatches")).alias("mismatches"),
         F.when(_has_valid_period(), run_outcome()).otherwise(INVALID_PERIOD).alias("outcome"),
     )
 
