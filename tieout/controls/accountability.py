@@ -1,13 +1,14 @@
-"""Where mismatches come from: which branches and which users."""
+"""Whom mismatches concern: which branches, users and customer accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.amounts import total
 from tieout.functions.text import is_usable
-from tieout.operators.joins import mark_presence
-from tieout.plans.entries import in_ledger, with_usable_key
+from tieout.operators.joins import mark_presence, missing_from
+from tieout.plans.entries import in_ledger, net_amount, with_usable_key
 from tieout.sources.scratch import checkpoint
 from tieout.terms import DOWNSTREAM_ONLY, GL_ONLY, MATCHED
 
@@ -56,3 +57,15 @@ def user_break_rates(ledger_entries: DataFrame, downstream_entries: DataFrame) -
         F.count_if("unmatched").alias("unmatched_journals"),
         (F.count_if("unmatched") / F.count("*")).alias("break_rate"),
     )
+
+
+def unbooked_by_account(ledger_entries: DataFrame, downstream_entries: DataFrame) -> DataFrame:
+    """The customer accounts with postings under a usable key that the ledger lacks, and what those postings move."""
+    unbooked = missing_from(with_usable_key(downstream_entries), ledger_entries, ["reference_no"])
+    return unbooked.groupBy("account_id").agg(
+        F.count_distinct("reference_no").alias("breaks"),
+        F.count("*").alias("row_count"),
+        total(net_amount()).alias("net_amount"),
+        F.min("posted_at").alias("first_requested_at"),
+        F.max("posted_at").alias("last_requested_at"),
+    )

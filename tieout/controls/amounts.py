@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import TOTAL, or_zero, total
 from tieout.functions.dates import day_of, each_day
+from tieout.functions.text import is_usable
 from tieout.plans.comparison import key_presence, rows_per_side
 from tieout.plans.entries import in_ledger, net_amount, with_usable_key
 from tieout.scope import Period
@@ -61,3 +62,24 @@ def daily_totals(entries: DataFrame, period: Period) -> DataFrame:
         .withColumn("difference", F.col("gl_net") - F.col("downstream_net"))
         .withColumn("running_difference", F.sum("difference").over(so_far))
     )
+
+
+def statement(entries: DataFrame) -> DataFrame:
+    """The gap between the two systems' net movements, broken down by what kind of key causes it.
+
+    Every row is in exactly one item, so the differences add up to the whole gap.
+    """
+    nets = {"gl_net": in_ledger(), "downstream_net": ~in_ledger()}
+    keys = key_presence(entries, *(total(net_amount(), side).alias(name) for name, side in nets.items()))
+    difference = F.col("gl_net") - F.col("downstream_net")
+    item = (
+        F.when(~is_usable(F.col("reference_no")), "NO_USABLE_KEY")
+        .when(F.col("status") != MATCHED, F.col("status"))
+        .when(difference == 0, "MATCHED_EQUAL")
+        .otherwise("MATCHED_DIFFERENT")
+    )
+    return keys.groupBy(item.alias("item")).agg(
+        F.count("*").alias("keys"),
+        *(F.sum(name).alias(name) for name in ("gl_rows", "downstream_rows", *nets)),
+        F.sum(difference).alias("difference"),
+    )

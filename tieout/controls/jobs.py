@@ -62,6 +62,17 @@ def daily_control_totals(spark: SparkSession, data_dir: str, scope: Scope = DEFA
     return amounts.daily_totals(entries_of(ParquetTables(spark, data_dir), scope), scope.required_period())
 
 
+def reconciliation_statement(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Account for the whole gap between the two systems' net movements, item by item, for sign-off."""
+    return amounts.statement(entries_of(ParquetTables(spark, data_dir), scope))
+
+
+def affected_accounts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """List the customer accounts whose postings never reached the ledger."""
+    tables = ParquetTables(spark, data_dir)
+    return accountability.unbooked_by_account(journal_entries(tables, scope), posting_entries(tables, scope))
+
+
 def branch_scorecard(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Give the match rate of each branch and of the whole bank."""
     return accountability.match_rates(period_report_rows(ParquetTables(spark, data_dir), scope))

@@ -60,7 +60,9 @@ def each_day(first: date, last: date) -> Column:
 
 
 def slot_start(moment: Column, minutes: int) -> Column:
-    """Cut a moment to the start of its slot, where ``minutes`` divides the hour."""
+    """Cut a moment to the start of its slot. Slots are aligned to the hour."""
+    if minutes < 1 or 60 % minutes:
+        raise ValueError(f"slots of {minutes} minutes do not divide the hour")
     minute = F.minute(moment)
     since_midnight = F.make_dt_interval(F.lit(0), F.hour(moment), minute - minute % minutes)
     return day_of(moment).cast("timestamp_ntz") + since_midnight

@@ -1,8 +1,7 @@
 """Strict reading of JSON request payloads.
 
-``from_json`` stops after the first value, so on its own it accepts ``{"a": 1} and then junk``. Each payload is
-therefore parsed inside a frame that ends in the payload's own hash: the hash is reached, in second place, only
-if the payload is exactly one well-formed value.
+``from_json`` stops after the first value, so on its own it accepts ``{"a": 1} and then junk``. A payload is
+therefore parsed with its own hash added at the very end, and counts as whole only if the parser got that far.
 """
 
 from __future__ import annotations
@@ -17,44 +16,50 @@ INVALID = "INVALID"
 NOT_OBJECT = "NOT_OBJECT"
 OBJECT = "OBJECT"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_END_MARK = "_end_mark"
+_FAULT = "_parser_fault"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
+_SPACE = r"[ \t\n\r]*+"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _end_mark(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
+def _parse_marked_object(payload: Column, members: Sequence[str]) -> Column:
+    """Parse a payload that ends in a brace, with its hash as the last member."""
+    closed = F.when(payload.endswith("}"), payload).otherwise(F.regexp_replace(payload, rf"}}{_SPACE}\z", "}"))
+    # The brace is cut off as a byte, which spares counting the payload's characters.
+    reopened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
+    marked = F.concat(reopened, F.lit(f',"{_END_MARK}":'), F.xxhash64(payload), F.lit("}"))
+    schema = "".join(f"`{name}` string, " for name in (*members, _FAULT)) + f"{_END_MARK} bigint"
+    return F.from_json(F.when(closed.endswith("}"), marked), schema, _STRICT)
 
 
-def _end_object(payload: Column) -> Column:
-    return F.concat(F.lit('{"end_mark":'), _end_mark(payload), F.lit("}"))
+def _is_one_value(payload: Column) -> Column:
+    """Whether a payload is any one JSON value, which puts its hash second in a list of the two."""
+    mark = F.xxhash64(payload).cast("string")
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
+    return F.get(values, 1).eqNullSafe(mark)
 
 
-def _framed(payload: Column) -> Column:
-    return F.concat(F.lit('{"items":['), payload, F.lit(","), _end_object(payload), F.lit("]}"))
+def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
+    """Expand to ``payload_state`` and one text column per wanted top-level member; the last of repeated ones wins.
 
+    As a generator it is evaluated once per row, however many filters use its columns. Only the rare payloads that
+    are not objects with members are parsed a second time.
+    """
 
-def parse_payload(payload: Column, members: Sequence[str]) -> Column:
-    """Parse a payload once, for ``payload_state`` and ``payload_object`` to read."""
-    fields = ", ".join(f"`{name}` string" for name in (*members, "end_mark"))
-    return F.from_json(_framed(payload), f"items array<struct<{fields}>>, fault string", _STRICT)
-
-
-def payload_object(payload: Column, parsed: Column) -> Column:
-    """The wanted top-level members as text, the last of repeated ones winning; null unless it is a JSON object."""
-    items = parsed["items"]
-    whole = parsed["fault"].isNull() & (F.get(items, 1)["end_mark"] == _end_mark(payload))
-    return F.when(whole, F.get(items, 0))
-
+    def columns(parsed: Column) -> Column:
+        whole = parsed[_FAULT].isNull() & (parsed[_END_MARK] == F.xxhash64(payload))
+        state = (
+            F.when(payload.isNull(), NULL_PAYLOAD)
+            .when(~_is_one_value(payload), INVALID)
+            .when(payload.rlike(rf"\A{_SPACE}\{{"), OBJECT)
+            .otherwise(NOT_OBJECT)
+        )
+        found = F.struct(F.lit(OBJECT).alias("payload_state"), *(parsed[name].alias(name) for name in members))
+        none = F.struct(state.alias("payload_state"), *(F.lit(None).cast("string").alias(name) for name in members))
+        return F.when(whole, found).otherwise(none)
 
-def payload_state(payload: Column, parsed: Column) -> Column:
-    """Classify a payload. Only the rare payloads that are not objects are parsed a second time."""
-    items = F.from_json(_framed(payload), "items array<string>", _STRICT)["items"]
-    return (
-        F.when(payload.isNull(), NULL_PAYLOAD)
-        .when(payload_object(payload, parsed).isNotNull(), OBJECT)
-        .when(F.get(items, 1) == _end_object(payload), NOT_OBJECT)
-        .otherwise(INVALID)
-    )
+    return F.inline(F.transform(F.array(_parse_marked_object(payload, members)), columns))
 
 
 def typed_members(payload: Column) -> Column:

@@ -13,15 +13,21 @@ MISSING_WORDS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Unicode white space and the separators U+001C to U+001F. The last of them is the ideographic space, U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space and the separators U+001C to U+001F, at either end. The look-behind lets a long inner run
+# of them be tried once rather than from each of its characters.
+_SPACE = r"[\s\x1c-\x1f]"
+_PADDING = rf"(?U)\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
 BRANCH_WIDTH = 3
 
 
 def strip(text: Column) -> Column:
-    """Remove surrounding white space of every kind; ``trim`` would only remove spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding white space of every kind; ``trim`` would only remove spaces.
+
+    Nearly all values start and end with visible ASCII, and testing for that is much cheaper than the search.
+    """
+    tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(tidy, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def null_if_missing(text: Column, missing_words: Sequence[str] = MISSING_WORDS) -> Column:
@@ -31,7 +37,7 @@ def null_if_missing(text: Column, missing_words: Sequence[str] = MISSING_WORDS)
 
 def reference_key(reference: Column, missing_words: Sequence[str] = MISSING_WORDS) -> Column:
     """The key under which a reference is compared. Case, leading zeros and inner spaces stay significant."""
-    return strip(null_if_missing(reference.cast("string"), missing_words))
+    return F.when(~reference.isin(*missing_words), strip(reference))
 
 
 def is_usable(key: Column) -> Column:
@@ -56,7 +62,7 @@ def zero_pad(code: Column, width: int) -> Column:
 
 def padded_branch(code: Column, missing_words: Sequence[str] = MISSING_WORDS) -> Column:
     """A branch code as reports show it, so that ``7`` and ``007`` are one branch."""
-    return zero_pad(null_if_missing(code, missing_words), BRANCH_WIDTH)
+    return F.when(~code.isin(*missing_words), zero_pad(code, BRANCH_WIDTH))
 
 
 def words(text: Column) -> Column:

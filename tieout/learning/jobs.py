@@ -12,9 +12,8 @@ from tieout.learning import clusters, linkage, risk, volumes
 from tieout.learning.models import ModelStore
 from tieout.matching.amounts import DEFAULT_TOLERANCE
 from tieout.matching.explanations import UNEXPLAINED, explain_breaks
-from tieout.plans.entries import entries_of, in_ledger, line_entries_of, posting_entries
+from tieout.plans.entries import in_ledger, line_entries_of, posting_entries
 from tieout.scope import DEFAULT_SCOPE, Scope
-from tieout.session import run_together
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.tables import ParquetTables
 
@@ -45,16 +44,12 @@ def learned_record_linkage(
     split_date: date = DEFAULT_SPLIT_DATE,
 ) -> DataFrame:
     """Learn what a journal and its event share, store the model, and link the newer journals without references."""
-    tables, history = ParquetTables(spark, data_dir), scope.all_dates()
-    documents, known = run_together(
-        spark,
-        lambda: scratch_table(linkage.documents(line_entries_of(tables, history))),
-        lambda: scratch_table(linkage.known_pairs(entries_of(tables, history))),
-    )
+    keyed = scratch_table(linkage.keyed_documents(line_entries_of(ParquetTables(spark, data_dir), scope.all_dates())))
+    documents = scratch_table(linkage.documents(keyed))
     candidates = scratch_table(linkage.candidate_pairs(documents))
     past = F.col("posted_at") < midnight(split_date)
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/linkage_model")
-    store.save(linkage.train(candidates.where(past), known))
+    store.save(linkage.train(candidates.where(past), linkage.known_pairs(keyed)))
     journals = documents.where(in_ledger() & ~past).select(F.col("label").alias("journal_no"))
     return linkage.link(store.load(), journals, candidates.where(~past))
 

@@ -37,18 +37,25 @@ _WEIGHT_BOUNDS = {
 }
 
 
-def documents(line_entries: DataFrame) -> DataFrame:
-    """One row per journal or event, as ``label``: its times, and the amount, account and branch of its largest row."""
+def keyed_documents(line_entries: DataFrame) -> DataFrame:
+    """Entries reduced to one row per document and key, from which both documents and known pairs can be had."""
     named_account = F.nullif(F.regexp_extract("description", ACCOUNT_IN_DESCRIPTION, 1), F.lit(""))
     row = F.struct(
         F.abs(F.when(in_ledger(), net_amount()).otherwise(F.col("amount"))).alias("amount"),
         F.when(in_ledger(), named_account).otherwise(F.col("account_id").cast("string")).alias("account"),
         "branch_code",
     )
-    grouped = line_entries.groupBy("side", F.col("document_id").alias("label")).agg(
-        F.min("posted_at").alias("posted_at"), epoch_micros(F.min("occurred_at")).alias("at"), F.max(row).alias("largest")
-    )
-    return grouped.select("side", "label", "posted_at", "at", "largest.*")
+    return line_entries.withColumn("largest", row).groupBy("reference_no", "document_id", "side").agg(*_summary())
+
+
+def _summary() -> list[Column]:
+    return [F.min("posted_at").alias("posted_at"), F.min("occurred_at").alias("occurred_at"), F.max("largest").alias("largest")]
+
+
+def documents(keyed: DataFrame) -> DataFrame:
+    """One row per journal or event, as ``label``: its times, and the amount, account and branch of its largest row."""
+    grouped = keyed.groupBy(F.col("document_id").alias("label"), "side").agg(*_summary())
+    return grouped.select("side", "label", "posted_at", epoch_micros(F.col("occurred_at")).alias("at"), "largest.*")
 
 
 def known_pairs(entries: DataFrame) -> DataFrame:

@@ -61,13 +61,17 @@ def exclusive_pairs(breaks: DataFrame, tolerance: timedelta) -> DataFrame:
 
 
 def split_bookings(breaks: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The downstream breaks that two ledger breaks of the same branch and sign add up to, with the least such pair.
+    """The downstream breaks that two ledger breaks of the same branch and sign add up to, with the least such pair."""
+    return splits_on_line(on_time_line(breaks), as_micros(tolerance))
+
+
+def splits_on_line(line: DataFrame, radius: int) -> DataFrame:
+    """``split_bookings`` for breaks that are already ``on_time_line``.
 
     The search runs on distinct amounts first. The pairs behind each sum that works out are then counted from the
     number of breaks of either amount in reach, and never listed.
     """
-    radius = as_micros(tolerance)
-    line = on_time_line(breaks).withColumns({"is_credit": F.col("net_amount") > 0, "amount": F.abs("net_amount")})
+    line = line.withColumns({"is_credit": F.col("net_amount") > 0, "amount": F.abs("net_amount")})
     pieces, payments = line.where("is_left"), in_own_cell(line.where(~F.col("is_left")), radius)
     flow = ["branch_code", "is_credit"]
     sums = two_part_sums(payments, in_reached_cells(pieces, radius), [*flow, "cell"])

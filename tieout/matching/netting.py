@@ -8,6 +8,8 @@ by rules that each demand further evidence, and each rule works on what the earl
 ``RUN``
     any number of breaks that follow one another at a branch, with no pause longer than the tolerance, and bring
     its running balance back to where it was;
+``SPLIT``
+    one downstream break and two ledger breaks of its branch within the tolerance, whatever lies between them;
 ``DAY``
     everything that is left of a branch's day.
 """
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tieout.controls.breaks import is_ledger_break
 from tieout.functions.amounts import total
 from tieout.functions.dates import as_micros, floor_div
-from tieout.matching.amounts import SAME_MONEY, on_time_line
+from tieout.matching.amounts import SAME_MONEY, on_time_line, splits_on_line
 from tieout.operators.blocks import BLOCK_ROWS, solve_blocks
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import number_rows
@@ -72,6 +74,17 @@ def _runs(line: DataFrame, radius: int, block_rows: int, shift: int) -> DataFram
     return solve_blocks(blocks, ["branch_code", "block"], columns, _cancelling_runs, _MEMBER, radius)
 
 
+def _splits(line: DataFrame, radius: int) -> DataFrame:
+    """A piece that several payments could use goes to the least of them; a payment needs both of its pieces."""
+    claims = splits_on_line(line, radius).select(
+        "downstream_reference", F.explode(F.array("first_gl_reference", "second_gl_reference")).alias("piece")
+    )
+    granted = claims.groupBy("piece").agg(F.min("downstream_reference").alias("payment"))
+    whole = granted.groupBy("payment").agg(F.min("piece").alias("first"), F.max("piece").alias("second"))
+    labels = F.array("payment", "first", "second")
+    return whole.where(F.col("first") != F.col("second")).select(F.explode(labels).alias("label"), F.array_min(labels).alias("set_id"))
+
+
 def _days(line: DataFrame) -> DataFrame:
     dated = line.withColumn("day", floor_div(F.col("at"), as_micros(timedelta(days=1))))
     cancels = (F.sum(_balance_change()) == 0) & F.bool_or("is_left") & ~F.bool_and("is_left")
@@ -90,6 +103,7 @@ def netting_sets(breaks: DataFrame, tolerance: timedelta, block_rows: int = BLOC
     rules = [
         ("PAIR", partial(_pairs, radius=radius)),
         *(("RUN", partial(_runs, radius=radius, block_rows=block_rows, shift=shift)) for shift in shifts),
+        ("SPLIT", partial(_splits, radius=radius)),
         ("DAY", _days),
     ]
     line, netted = on_time_line(breaks), []

@@ -9,6 +9,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,3 +48,8 @@ def solve_blocks(
 
     arranged = rows.select(*block, *columns).repartition(*block).sortWithinPartitions(*block, *columns)
     return arranged.mapInArrow(solve_partition, schema)
+
+
+def solve_as_one_block(rest: DataFrame, solve: Callable[..., Iterable[tuple]], result: StructType) -> DataFrame:
+    """``solve_blocks`` for what is left of a problem once the caller has counted that it fits in a block."""
+    return solve_blocks(rest.withColumn("_block", F.lit(0)), ["_block"], rest.columns, solve, result).drop("_block")

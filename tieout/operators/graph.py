@@ -5,17 +5,19 @@ Each pass is written to the shared folder, which cuts its lineage and lets it ou
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.blocks import BLOCK_ROWS, solve_blocks
-from tieout.sources.schemas import TEXT, schema_of
+from tieout.operators.blocks import BLOCK_ROWS, solve_as_one_block
+from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 
 _LEADER = schema_of(node=TEXT, leader=TEXT)
+_END = schema_of(node=TEXT, end=TEXT, hops=INTEGER)
 
 
 def _union_find(edges: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
@@ -66,31 +68,50 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         if left["edges"] <= block_rows:
             break
 
-    leaders = solve_blocks(edges.withColumn("rest", F.lit(True)), ["rest"], edges.columns, _union_find, _LEADER)
+    leaders = solve_as_one_block(edges, _union_find, _LEADER)
     for level in reversed(levels):
         leaders = _follow(level, "leader", leaders)
     return leaders.select(*_LEADER.names)
 
 
-def chain_ends(links: DataFrame) -> DataFrame:
+def _walk_back(steps: list[tuple[str, str, int, bool]]) -> Iterator[tuple[str, str, int]]:
+    """Hand each known end back to the nodes that lead to it. Nodes on or before a cycle are never reached."""
+    waiting = defaultdict(list)
+    for node, end, hops, ended in steps:
+        waiting[None if ended else end].append((node, end, hops))
+    known = waiting.pop(None, [])
+    while known:
+        node, end, hops = known.pop()
+        yield node, end, hops
+        known.extend((earlier, end, hops + more) for earlier, _, more in waiting.pop(node, []))
+
+
+def chain_ends(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Follow each ``node``'s one ``next`` link to the ``end`` that has none, counting the ``hops``.
 
-    Both are null for a node on, or leading into, a cycle. Every pass doubles the distance covered. While any
-    finite chain is unfinished, some node on it finishes in each pass, so a pass without news leaves only cycles.
+    Both are null for a node on, or leading into, a cycle. Every pass doubles the distance covered, until at most
+    ``block_rows`` nodes are still going, which one task finishes. While any finite chain is unfinished, some node
+    on it ends in each pass, so a pass without news leaves only cycles.
     """
-    linked = links.select(F.col("node").alias("next"), F.lit(False).alias("ended"))
-    reach = links.join(linked, "next", "left").select(
-        "node", "next", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.isnull("ended").alias("ended")
-    )
-    finished = reach.limit(0)
+    going = links.select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
+    finished = going.limit(0)
+
+    def doubled() -> DataFrame:
+        onward = finished.unionByName(going).select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("onward"))
+        return going.join(onward, "end", "left").select(
+            "node",
+            F.coalesce("onward.end", "end").alias("end"),
+            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+        )
+
     while True:
-        reach, news = measured_scratch_table(reach, ended=F.count_if("ended"), going=F.count_if(~F.col("ended")))
-        everything = finished.unionByName(reach)
+        reach, news = measured_scratch_table(doubled(), ended=F.count_if("ended"), going=F.count_if(~F.col("ended")))
+        finished, going = finished.unionByName(reach.where("ended")), reach.where(~F.col("ended"))
+        ends = finished.select(*_END.names)
         if not news["ended"] or not news["going"]:
-            known = (F.when(F.col("ended"), F.col(name)).alias(name) for name in ("end", "hops"))
-            return everything.select("node", "next", *known)
-        finished = finished.unionByName(reach.where("ended"))
-        onward = everything.select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("onward"))
-        reach = reach.where(~F.col("ended")).join(onward, "end").select(
-            "node", "next", "onward.end", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.ended"
-        )
+            break
+        if news["going"] <= block_rows:
+            ends = ends.unionByName(solve_as_one_block(doubled(), _walk_back, _END))
+            break
+    return links.join(ends, "node", "left")

@@ -39,7 +39,7 @@ def _has_better_rival(rivals: list[tuple[int, str]], at: int, distance: int, lab
     return any((abs(position - at), rival) < (distance, label) for position, rival in nearest)
 
 
-def _pair_block(records: list[tuple[int, bool, str, bool]], radius: int) -> Iterator[tuple[str, str, int]]:
+def pair_block(records: list[tuple[int, bool, str, bool]], radius: int) -> Iterator[tuple[str, str, int]]:
     """Pair a block's items. Those flagged as outside it may or may not be free, and so cast doubt on pairs.
 
     A pair that a doubtful item could forestall is not accepted, and its own items become doubtful in turn.
@@ -80,7 +80,7 @@ def _pair_block(records: list[tuple[int, bool, str, bool]], radius: int) -> Iter
 
 
 def _solve(rows: DataFrame, block: Sequence[str], radius: int) -> DataFrame:
-    return solve_blocks(rows, block, [*_ITEM, "outside"], _pair_block, _PAIR, radius).drop("block")
+    return solve_blocks(rows, block, [*_ITEM, "outside"], pair_block, _PAIR, radius).drop("block")
 
 
 def _pair_in_blocks(items: DataFrame, keys: Sequence[str], radius: int, block_rows: int, shift: int) -> DataFrame:

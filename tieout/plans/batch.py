@@ -18,15 +18,8 @@ from pyspark.sql import functions as F
 
 from tieout.plans import extracts
 from tieout.plans.entries import downstream_entries, ledger_entries, stack
-from tieout.plans.publishing import INDONESIAN, Wording, write_report
-from tieout.plans.reports import (
-    STACKED_REPORTS,
-    compare_extracts,
-    mismatch_list,
-    one_report,
-    report_sizes,
-    summarize_run,
-)
+from tieout.plans.publishing import INDONESIAN, Wording, write_comparison, write_report
+from tieout.plans.reports import STACKED_REPORTS, compare_extracts, report_sizes, summarize_run
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.delimited import EXTRACT_SEPARATOR, REPORT_SEPARATOR, read_delimited, write_delimited
@@ -34,7 +27,6 @@ from tieout.sources.schemas import DOWNSTREAM_EXTRACT, LEDGER_EXTRACT, LOGGED_RE
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder
 from tieout.sources.tables import Tables, empty_table
-from tieout.terms import REPORTS
 
 log = logging.getLogger(__name__)
 
@@ -179,18 +171,15 @@ class Batch:
     def _publish(self, reports: DataFrame, wording: Wording) -> None:
         """Commit both reports, the mismatch list and the run summary together. A skipped run has only the last."""
         _, downstream_rows = self.staged_rows()
-        listings = {name: one_report(reports, name) for name in REPORTS} | {"mismatch_summary": mismatch_list(reports)}
         with self.reports.new_version() as draft:
             writes = [partial(write_delimited, self.summarize(reports), f"{draft.path}/run_summary", REPORT_SEPARATOR)]
             if downstream_rows > 0:
-                writes += [partial(write_report, listings[name], f"{draft.path}/{name}", wording) for name in listings]
+                writes.append(partial(write_comparison, reports, draft.path, wording))
             run_together(self.spark, *writes)
             draft.facts["scope"] = self.scope.describe()
-        log.info("batch %s: published %s", self.batch_id, draft.path)
 
     def _stage(self, table: StoredTable, rows: DataFrame) -> None:
         table.replace(rows, scope=self.scope.describe())
-        log.info("batch %s: staged %d rows in %s", self.batch_id, table.facts()["rows"], table.location)
 
     def _is_done(self, stage: VersionedFolder) -> bool:
         facts = stage.facts()

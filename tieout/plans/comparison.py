@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tieout.plans.entries import in_ledger
 from tieout.terms import DOWNSTREAM_ONLY, GL_ONLY, MATCHED
 
+MISMATCH_COLUMNS = ("reference_no", "status")
+
 
 def status_of(in_gl: Column, in_downstream: Column) -> Column:
     """The status of a key that is on the given sides, and null if it is on neither."""
@@ -65,4 +67,4 @@ def mismatched_keys(entries: DataFrame, per: Sequence[str] = (), null_keys_match
         presence = key_presence(entries.withColumn("keyless_side", keyless_side), per=[*per, "keyless_side"])
     else:
         presence = key_presence(entries, per=per)
-    return unmatched(presence).select(*per, "reference_no", "status")
+    return unmatched(presence).select(*per, *MISMATCH_COLUMNS)

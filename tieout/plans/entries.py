@@ -18,6 +18,7 @@ from tieout.functions.text import padded_branch, reference_key
 from tieout.operators.joins import lookup
 from tieout.plans.extracts import HEADER_ALIASES, account_lines, booked_journals, downstream_rows, ledger_rows
 from tieout.scope import Scope
+from tieout.session import built_once
 from tieout.sources.schemas import HISTORIES
 from tieout.sources.tables import Tables
 from tieout.terms import DOWNSTREAM, GL
@@ -49,6 +50,7 @@ def with_usable_key(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reference_no") != "")
 
 
+@built_once
 def _row_measures() -> dict[str, Column]:
     debit, credit = or_zero(F.col("amount_debit")), or_zero(F.col("amount_credit"))
     return {"row_count": F.lit(1).cast("long"), "debit": debit, "credit": credit, "gross": F.abs(debit) + F.abs(credit)}
@@ -64,6 +66,7 @@ def _cleaned(side: str, reference: str, forwarded: str) -> dict[str, Column]:
     }
 
 
+@built_once
 def _header_columns() -> dict[str, Column]:
     return {
         **_cleaned(GL, "reference_no", "reference_no_fwd"),
@@ -73,6 +76,17 @@ def _header_columns() -> dict[str, Column]:
     }
 
 
+@built_once
+def _request_columns() -> dict[str, Column]:
+    return {
+        **_cleaned(DOWNSTREAM, "nomor_referensi", "nomor_referensi_fwd"),
+        "document_id": F.col("event_id"),
+        "posted_at": F.col("request_datetime"),
+        "occurred_at": F.col("request_datetime"),
+        "description": F.col("keterangan"),
+    }
+
+
 def ledger_entries(ledger: DataFrame) -> DataFrame:
     """One entry per row of a ledger extract. The extract's other columns stay available."""
     return ledger.withColumns({**_header_columns(), **_row_measures()})
@@ -80,16 +94,7 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
 
 def downstream_entries(downstream: DataFrame) -> DataFrame:
     """One entry per row of a downstream extract. The extract's other columns stay available."""
-    return downstream.withColumns(
-        {
-            **_cleaned(DOWNSTREAM, "nomor_referensi", "nomor_referensi_fwd"),
-            "document_id": F.col("event_id"),
-            "posted_at": F.col("request_datetime"),
-            "occurred_at": F.col("request_datetime"),
-            "description": F.col("keterangan"),
-            **_row_measures(),
-        }
-    )
+    return downstream.withColumns({**_request_columns(), **_row_measures()})
 
 
 def journal_totals(lines: DataFrame) -> DataFrame:

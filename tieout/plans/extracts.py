@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import CREDIT, DEBIT, amount_in_direction
-from tieout.functions.payloads import INVALID, parse_payload, payload_object, payload_state
+from tieout.functions.payloads import INVALID, unpack_payload
 from tieout.operators.columns import with_computed_once, with_copies
 from tieout.operators.joins import join_as_text
 from tieout.scope import Scope
+from tieout.session import built_once
 from tieout.sources.schemas import DOWNSTREAM_ROW, HISTORIES, LEDGER_EXTRACT, REQUEST
 from tieout.sources.tables import Tables
 
@@ -62,15 +63,14 @@ def requests_in_scope(requests: DataFrame, scope: Scope) -> DataFrame:
     return requests.where(scope.covers_request(F.col("request_datetime")))
 
 
+@built_once
+def _unpacked_request_data(members: tuple[str, ...]) -> Column:
+    return unpack_payload(F.col("request_data"), members)
+
+
 def with_payload_members(requests: DataFrame, members: Sequence[str] = PAYLOAD_MEMBERS) -> DataFrame:
     """Add ``payload_state`` and one text column per wanted member of ``request_data``."""
-    payload, parsed = F.col("request_data"), F.col("_parsed")
-    found = payload_object(payload, parsed)
-    return (
-        with_computed_once(requests, "_parsed", parse_payload(payload, members))
-        .withColumns({"payload_state": payload_state(payload, parsed), **{name: found[name] for name in members}})
-        .drop("_parsed")
-    )
+    return requests.select("*", _unpacked_request_data(tuple(members)))
 
 
 def has_invalid_payload() -> Column:

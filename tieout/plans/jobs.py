@@ -1,6 +1,6 @@
 """Jobs that extract, compare and publish.
 
-Each takes a session and the folder of the source tables. Those that store something also take ``output_dir``;
+Most take a session and the folder of the source tables. Those that store something also take ``output_dir``;
 without one they use a fresh folder inside ``spark.checkpoint.dir``.
 """
 
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tieout.plans import comparison, entries, extracts, incremental, publishing, reports, reruns, snapshots
 from tieout.plans.batch import Batch, TableSource, batch_folder, new_batch_id
+from tieout.plans.database_extracts import DatabaseSource
 from tieout.scope import DEFAULT_SCOPE, Scope
 from tieout.session import run_together
+from tieout.sources.database import Database
+from tieout.sources.delimited import EXTRACT_SEPARATOR, read_delimited, with_file_order
 from tieout.sources.schemas import HISTORIES, INTEGER, TABLE_SCHEMAS, TEXT, schema_of
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder
@@ -34,6 +37,39 @@ def reconcile_period(
     return Batch(spark, scope, output_dir, batch_id).run(source, source)
 
 
+def reconcile_databases(
+    spark: SparkSession,
+    ledger: Database,
+    downstream: Database,
+    scope: Scope = DEFAULT_SCOPE,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Run or resume a whole batch whose extracts are pulled from the two systems' databases."""
+    batch = Batch(spark, scope, output_dir, batch_id)
+    return batch.run(DatabaseSource(spark, ledger), DatabaseSource(spark, downstream))
+
+
+def reconcile_files(
+    spark: SparkSession,
+    ledger_path: str,
+    downstream_path: str,
+    ledger_separator: str = EXTRACT_SEPARATOR,
+    downstream_separator: str = EXTRACT_SEPARATOR,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Compare two delimited extracts, each a file or a folder of files, in file order, and publish the reports."""
+    folder = batch_folder(output_folder(spark, output_dir), batch_id or new_batch_id())
+    compared = reports.compare_extracts(
+        with_file_order(read_delimited(spark, ledger_path, ledger_separator)),
+        with_file_order(read_delimited(spark, downstream_path, downstream_separator)),
+    )
+    with VersionedFolder(spark, f"{folder}/extract_reports").new_version() as draft:
+        publishing.write_comparison(compared, draft.path)
+    return compared
+
+
 def ledger_extract(
     spark: SparkSession,
     data_dir: str,

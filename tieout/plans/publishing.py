@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.plans.comparison import unmatched
-from tieout.plans.reports import REPORT, report_sizes
+from tieout.plans.comparison import MISMATCH_COLUMNS, unmatched
+from tieout.plans.reports import REPORT, mismatch_list, one_report, report_sizes
 from tieout.session import run_together
 from tieout.sources.delimited import REPORT_SEPARATOR, read_delimited, write_delimited
 from tieout.sources.files import Folder
@@ -60,6 +61,13 @@ def write_report(rows: DataFrame, path: str, wording: Wording = INDONESIAN) -> N
     write_delimited(wording.apply(rows), path, REPORT_SEPARATOR)
 
 
+def write_comparison(reports: DataFrame, path: str, wording: Wording = INDONESIAN) -> None:
+    """Write both reports of one comparison and its mismatch list, each to a folder of its name."""
+    listings = {name: one_report(reports, name) for name in REPORTS} | {"mismatch_summary": mismatch_list(reports)}
+    writes = (partial(write_report, rows, f"{path}/{name}", wording) for name, rows in listings.items())
+    run_together(reports.sparkSession, *writes)
+
+
 def _write_by_batch(
     reports: DataFrame, columns: Sequence[str], folders: Sequence[str], path: str, wording: Wording
 ) -> None:
@@ -68,21 +76,23 @@ def _write_by_batch(
     write_delimited(wording.apply(ordered), path, REPORT_SEPARATOR, partition_by=folders)
 
 
-def _write_mismatch_lists(reports: DataFrame, path: str, wording: Wording) -> None:
-    _write_by_batch(unmatched(reports), ["reference_no", "status"], ["batch_id"], path, wording)
+def _batch_folders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if name.startswith("batch_id=")]
+
+
+def _ensure_listing(spark: SparkSession, path: str, columns: Sequence[str], wording: Wording) -> None:
+    """A partitioned write makes no folder for an empty listing, but readers must see that it is empty, not lost."""
+    folder = Folder(spark, path)
+    if not folder.names():
+        header = REPORT_SEPARATOR.join(wording.headers.get(name, name) for name in columns)
+        folder.create_text("part-00000.csv", header + "\n")
 
 
 def write_batch_reports(reports: DataFrame, path: str, wording: Wording = INDONESIAN) -> None:
     """Write both reports of every batch as ``batch_id=<id>/report=<name>``."""
     _write_by_batch(reports, REPORT.names, ["batch_id", "report"], path, wording)
-
-    # A partitioned write makes no folder for an empty report, but readers must see that it is empty, not lost.
-    spark = reports.sparkSession
-    header = REPORT_SEPARATOR.join(wording.headers.get(name, name) for name in REPORT.names)
-    for batch in (name for name in Folder(spark, path).names() if name.startswith("batch_id=")):
-        written = Folder(spark, f"{path}/{batch}").names()
-        for report in {f"report={name}" for name in REPORTS}.difference(written):
-            Folder(spark, f"{path}/{batch}/{report}").create_text("part-00000.csv", header + "\n")
+    for batch, report in product(_batch_folders(reports.sparkSession, path), REPORTS):
+        _ensure_listing(reports.sparkSession, f"{path}/{batch}/report={report}", REPORT.names, wording)
 
 
 def publish_batches(
@@ -95,12 +105,15 @@ def publish_batches(
     spark = reports.sparkSession
     tables = {"report_sizes": reports.groupBy("batch_id").agg(*report_sizes()), **attachments}
     with VersionedFolder(spark, location).new_version() as draft:
+        report_path, list_path = f"{draft.path}/reports", f"{draft.path}/mismatch_summary"
         run_together(
             spark,
-            partial(write_batch_reports, reports, f"{draft.path}/reports", wording),
-            partial(_write_mismatch_lists, reports, f"{draft.path}/mismatch_summary", wording),
+            partial(write_batch_reports, reports, report_path, wording),
+            partial(_write_by_batch, unmatched(reports), MISMATCH_COLUMNS, ["batch_id"], list_path, wording),
             *(partial(write_delimited, tables[name], f"{draft.path}/{name}", REPORT_SEPARATOR) for name in tables),
         )
+        for batch in _batch_folders(spark, report_path):
+            _ensure_listing(spark, f"{list_path}/{batch}", MISMATCH_COLUMNS, wording)
     return draft.path
 
 

@@ -17,9 +17,10 @@ from tieout.functions.dates import display_date, newest_first, try_parse_time
 from tieout.functions.text import MISSING_WORDS, null_if_missing, padded_branch, reference_key
 from tieout.operators.columns import has_column, with_clean_names, with_required
 from tieout.operators.ordering import number_rows
-from tieout.plans.comparison import status_of, unmatched
+from tieout.plans.comparison import MISMATCH_COLUMNS, status_of, unmatched
 from tieout.plans.extracts import downstream_rows, ledger_rows
 from tieout.scope import Period, Scope
+from tieout.session import built_once
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.tables import Tables
 from tieout.terms import (
@@ -68,6 +69,11 @@ CLEANERS = {
 }
 
 
+@built_once
+def _cleaned(name: str, source: str, missing_words: tuple[str, ...]) -> Column:
+    return CLEANERS[name](F.col(source).cast("string"), missing_words)
+
+
 def _row_order(extract: DataFrame, side: str) -> Column:
     """File order where the extract records it; otherwise requests newest first and journals oldest first."""
 
@@ -103,7 +109,7 @@ def report_rows(
     def shown(name: str) -> Column:
         if not has_column(extract, sources[name]):
             return F.lit(ABSENT_COLUMN_DEFAULTS[name])
-        return CLEANERS[name](F.col(sources[name]).cast("string"), missing_words)
+        return _cleaned(name, sources[name], tuple(missing_words))
 
     return extract.select(
         *(F.col(name).alias(name) for name in per),
@@ -166,7 +172,7 @@ def one_report(reports: DataFrame, name: str) -> DataFrame:
 
 def mismatch_list(reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The unmatched keys of both reports, in report order, which puts the downstream-only keys first."""
-    return unmatched(reports).select(*per, "reference_no", "status")
+    return unmatched(reports).select(*per, *MISMATCH_COLUMNS)
 
 
 def report_sizes() -> list[Column]:

@@ -1,11 +1,12 @@
-"""The Spark settings that suit these jobs, and a way to submit independent jobs side by side."""
+"""The Spark settings that suit these jobs, and helpers for building and submitting them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,6 +29,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable) -> Callable:
+    """Keep the column expressions that a function returns for as long as the Spark context lives.
+
+    Building a long expression takes hundreds of calls into the JVM, which adds up over jobs and deliveries.
+    """
+    cached = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results. Any failure is raised."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

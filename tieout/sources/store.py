@@ -8,6 +8,7 @@ table's next version. Nothing is overwritten or deleted. One writer at a time ma
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from tieout.sources.files import Folder
 from tieout.sources.schemas import INTEGER, schema_of
 from tieout.sources.tables import STRICT_READ, empty_table
 
+log = logging.getLogger(__name__)
+
 # The column of ``KeyedTable.upsert`` that marks a key as removed.
 REMOVED = "removed"
 
@@ -57,11 +60,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._log = Folder(spark, f"{location}/_commits")
+        self._commits = Folder(spark, f"{location}/_commits")
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return [Commit.from_file_name(name) for name in self._log.names()]
+        return [Commit.from_file_name(name) for name in self._commits.names()]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was finished, so that a caller can avoid applying it twice."""
@@ -70,7 +73,7 @@ class VersionedFolder:
     def facts(self) -> dict | None:
         """What the latest finished write recorded, or ``None`` if there is none."""
         commits = self.commits()
-        return json.loads(self._log.read_text(commits[-1].file_name)) if commits else None
+        return json.loads(self._commits.read_text(commits[-1].file_name)) if commits else None
 
     def current_paths(self) -> list[str]:
         """The folders that make up the present content: the latest full version and all that followed it."""
@@ -91,7 +94,8 @@ class VersionedFolder:
         version = 1 + max([0, *self._started_versions(), *(commit.version for commit in self.commits())])
         draft = Draft(self._path(version))
         yield draft
-        self._log.create_text(Commit(version, full, label).file_name, json.dumps(draft.facts))
+        self._commits.create_text(Commit(version, full, label).file_name, json.dumps(draft.facts))
+        log.info("committed %s %s", draft.path, draft.facts)
 
     def _started_versions(self) -> list[int]:
         names = Folder(self.spark, self.location).names()

@@ -19,7 +19,10 @@ from tieout.streaming.live import LiveTable, delivery_label
 
 
 def _by_request_date(rows: DataFrame) -> DataFrame:
-    """Gather each date's rows into few files. Rebalancing, unlike repartitioning, splits a very busy date."""
+    """Gather each date's rows of a delivery into few files. Rebalancing, unlike repartitioning, splits a busy date."""
+    # Opening a file per date is most of a small delivery's work, so it is not left to one task. The session is the
+    # stream's own copy.
+    rows.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return rows.withColumn("request_date", day_of(F.col("request_datetime"))).hint("rebalance", "request_date")
 
 
