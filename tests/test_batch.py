@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, read_csv_folder, sql_rows, transactions, write_tables
 from tieout.plans import jobs
 from tieout.plans.batch import Batch, TableSource
-from tieout.plans.publishing import Wording
+from tieout.plans.publishing import write_report
 from tieout.scope import DEFAULT_SCOPE, Period
 from tieout.sources.tables import ParquetTables
 
@@ -98,7 +98,7 @@ def test_a_missing_table_fails_the_run(spark, tmp_path):
     assert not (tmp_path / "batch_id=b/reports").exists()
 
 
-def test_a_stopped_batch_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path):
+def test_a_stopped_batch_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, monkeypatch):
     tables = ParquetTables(spark, awkward_dir)
     source = TableSource(tables)
 
@@ -114,8 +114,13 @@ def test_a_stopped_batch_resumes_without_losing_or_doubling_rows(spark, awkward_
     with pytest.raises(RuntimeError, match="not completely staged"):
         attempt().compare()
 
-    with pytest.raises(AnalysisException):
-        attempt().run(source, NO_TABLES, Wording(headers={"row_no": "status"}))
+    def write_one_report(reports, path, wording):
+        write_report(reports, f"{path}/downstream_to_gl", wording)
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr("tieout.plans.batch.write_comparison", write_one_report)
+        attempt().run(source, NO_TABLES)
     assert attempt().reports.current_paths() == []
 
     for _ in range(2):

@@ -13,12 +13,14 @@ from tieout.scope import DEFAULT_SCOPE
 from tieout.sources.tables import ParquetTables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Adaptive execution with its byte thresholds scaled down to the sample.
 SMALL_SKEW = {
     **NO_BROADCAST,
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 

@@ -23,19 +23,23 @@ _SPACE = r"[ \t\n\r]*+"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
+def _hash(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
 def _parse_marked_object(payload: Column, members: Sequence[str]) -> Column:
     """Parse a payload that ends in a brace, with its hash as the last member."""
     closed = F.when(payload.endswith("}"), payload).otherwise(F.regexp_replace(payload, rf"}}{_SPACE}\z", "}"))
     # The brace is cut off as a byte, which spares counting the payload's characters.
     reopened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
-    marked = F.concat(reopened, F.lit(f',"{_END_MARK}":'), F.xxhash64(payload), F.lit("}"))
-    schema = "".join(f"`{name}` string, " for name in (*members, _FAULT)) + f"{_END_MARK} bigint"
+    marked = F.concat(reopened, F.lit(f',"{_END_MARK}":'), _hash(payload), F.lit("}"))
+    schema = ", ".join(f"`{name}` string" for name in (*members, _END_MARK, _FAULT))
     return F.from_json(F.when(closed.endswith("}"), marked), schema, _STRICT)
 
 
 def _is_one_value(payload: Column) -> Column:
     """Whether a payload is any one JSON value, which puts its hash second in a list of the two."""
-    mark = F.xxhash64(payload).cast("string")
+    mark = _hash(payload)
     values = F.from_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
     return F.get(values, 1).eqNullSafe(mark)
 
@@ -48,7 +52,7 @@ def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
     """
 
     def columns(parsed: Column) -> Column:
-        whole = parsed[_FAULT].isNull() & (parsed[_END_MARK] == F.xxhash64(payload))
+        whole = parsed[_FAULT].isNull() & (parsed[_END_MARK] == _hash(payload))
         state = (
             F.when(payload.isNull(), NULL_PAYLOAD)
             .when(~_is_one_value(payload), INVALID)

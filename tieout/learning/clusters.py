@@ -76,13 +76,14 @@ def _profiles(members: DataFrame) -> DataFrame:
 
 def cluster_breaks(described: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Every described break with its k-means cluster and that cluster's profile."""
-    described, found = measured_scratch_table(described, breaks=F.count("*"))
-    if found["breaks"] < 2:
-        members = described.withColumn("prediction", F.lit(0))
-    else:
-        encoded = _with_features(described)
-        model = KMeans(k=min(clusters, found["breaks"]), seed=seed, tol=0.01).fit(encoded)
+    # K-means needs at least two different points.
+    fingerprint = F.xxhash64("features")
+    encoded, found = measured_scratch_table(_with_features(described), varied=F.min(fingerprint) != F.max(fingerprint))
+    if found["varied"]:
+        model = KMeans(k=clusters, seed=seed, tol=0.01).fit(encoded)
         members = scratch_table(model.transform(encoded).select(*described.columns, "prediction"))
+    else:
+        members = encoded.withColumn("prediction", F.lit(0))
     profiles = scratch_table(_profiles(members))
     profile = [name for name in profiles.columns if name not in ("prediction", "cluster_id")]
     return members.join(profiles, "prediction").select("cluster_id", *described.columns, *profile)

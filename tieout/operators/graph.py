@@ -75,15 +75,30 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
 
 
 def _walk_back(steps: list[tuple[str, str, int, bool]]) -> Iterator[tuple[str, str, int]]:
-    """Hand each known end back to the nodes that lead to it. Nodes on or before a cycle are never reached."""
-    waiting = defaultdict(list)
-    for node, end, hops, ended in steps:
-        waiting[None if ended else end].append((node, end, hops))
-    known = waiting.pop(None, [])
+    """Hand each end back to the nodes that are still going towards it. Nodes on or before a cycle are never reached."""
+    leading_to = defaultdict(list)
+    for node, reached, hops, ended in steps:
+        leading_to[reached].append((node, hops, ended))
+    known = [(end, end, 0) for end in leading_to.keys() - {step[0] for step in steps}]
     while known:
-        node, end, hops = known.pop()
-        yield node, end, hops
-        known.extend((earlier, end, hops + more) for earlier, _, more in waiting.pop(node, []))
+        reached, end, distance = known.pop()
+        for node, hops, ended in leading_to.pop(reached, []):
+            known.append((node, end, distance + hops))
+            if not ended:
+                yield known[-1]
+
+
+def _doubled(going: DataFrame, finished: DataFrame) -> DataFrame:
+    """Move each node that is still going on to wherever the node that it has reached has got to."""
+    onward = finished.unionByName(going).select(
+        F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("onward")
+    )
+    return going.join(onward, "end", "left").select(
+        "node",
+        F.coalesce("onward.end", "end").alias("end"),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+    )
 
 
 def chain_ends(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -96,22 +111,16 @@ def chain_ends(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     going = links.select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
     finished = going.limit(0)
 
-    def doubled() -> DataFrame:
-        onward = finished.unionByName(going).select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("onward"))
-        return going.join(onward, "end", "left").select(
-            "node",
-            F.coalesce("onward.end", "end").alias("end"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-        )
-
     while True:
-        reach, news = measured_scratch_table(doubled(), ended=F.count_if("ended"), going=F.count_if(~F.col("ended")))
+        reach, news = measured_scratch_table(
+            _doubled(going, finished), ended=F.count_if("ended"), going=F.count_if(~F.col("ended"))
+        )
         finished, going = finished.unionByName(reach.where("ended")), reach.where(~F.col("ended"))
         ends = finished.select(*_END.names)
         if not news["ended"] or not news["going"]:
             break
         if news["going"] <= block_rows:
-            ends = ends.unionByName(solve_as_one_block(doubled(), _walk_back, _END))
+            reached = finished.join(going.select(F.col("end").alias("node")), "node", "left_semi")
+            ends = ends.unionByName(solve_as_one_block(going.unionByName(reached), _walk_back, _END))
             break
     return links.join(ends, "node", "left")
