@@ -98,6 +98,14 @@ def test_a_missing_table_fails_the_run(spark, tmp_path):
     assert not (tmp_path / "batch_id=b/reports").exists()
 
 
+def test_a_renamed_column_fails_the_run(spark, tmp_path):
+    data_dir = write_tables(tmp_path, transactions(booked=["a"], requested=["a"]))
+    journal = pq.read_table(tmp_path / "journal.parquet")
+    pq.write_table(journal.rename_columns({"reference_no": "ref"}), tmp_path / "journal.parquet")
+    with pytest.raises(KeyError, match="journal lacks the column reference_no"):
+        jobs.reconcile_period(spark, data_dir)
+
+
 def test_a_stopped_batch_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, monkeypatch):
     tables = ParquetTables(spark, awkward_dir)
     source = TableSource(tables)

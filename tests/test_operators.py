@@ -26,7 +26,7 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_names_are_cleaned_and_may_not_collide(spark):
     rows = frame(spark, "a int, b int", [])
-    assert columns.with_clean_names(rows.toDF("﻿ reference_no ", "x.y")).columns == ["REFERENCE_NO", "X.Y"]
+    assert columns.with_clean_names(rows.toDF("\ufeff reference_no ", "x.y")).columns == ["REFERENCE_NO", "X.Y"]
     with pytest.raises(ValueError, match="AMOUNT"):
         columns.with_clean_names(rows.toDF("amount", "Amount "))
 

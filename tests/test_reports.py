@@ -25,7 +25,7 @@ NA,,,no key
 c3,X9,-5,lower case
 """
 LEDGER_FILE = """\
-﻿REFERENCE_NO;REFERENCE_NO_FWD;BRANCH_CODE;DESCRIPTION
+\ufeffREFERENCE_NO;REFERENCE_NO_FWD;BRANCH_CODE;DESCRIPTION
 A1;F1;7;matched
 ;;9;no key either
 7;F3;12;no zeros

@@ -14,13 +14,16 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # A quote that is never closed runs to the end of the record. Possessive matching keeps long fields off the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
+# These need no escaping in a pattern, which lets a record without quotes be split without compiling one.
+_PLAIN_SEPARATORS = (";", ",", "\t")
 
 
 def split_fields(record: Column, separator: Column) -> Column:
     """The fields of a record, still quoted. A trailing separator ends in one more, empty, field."""
-    literal = F.concat(F.lit(r"\Q"), separator, F.lit(r"\E"))
+    literal = F.when(separator.isin(*_PLAIN_SEPARATORS), separator).otherwise(F.format_string(r"\Q%s\E", separator))
     field = F.concat(F.lit("(?s)"), literal, F.lit(f"((?:{_QUOTED})?+.*?)(?="), literal, F.lit(r"|\z)"))
-    return F.regexp_extract_all(F.concat(separator, record), field, 1)
+    around_quotes = F.regexp_extract_all(F.concat(separator, record), field, 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, literal))
 
 
 def unquote(field: Column) -> Column:

@@ -32,7 +32,7 @@ def _parse_marked_object(payload: Column, members: Sequence[str]) -> Column:
     closed = F.when(payload.endswith("}"), payload).otherwise(F.regexp_replace(payload, rf"}}{_SPACE}\z", "}"))
     # The brace is cut off as a byte, which spares counting the payload's characters.
     reopened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
-    marked = F.concat(reopened, F.lit(f',"{_END_MARK}":'), _hash(payload), F.lit("}"))
+    marked = F.concat(reopened, F.lit(f',"{_END_MARK}":"'), _hash(payload), F.lit('"}'))
     schema = ", ".join(f"`{name}` string" for name in (*members, _END_MARK, _FAULT))
     return F.from_json(F.when(closed.endswith("}"), marked), schema, _STRICT)
 

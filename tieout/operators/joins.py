@@ -31,11 +31,6 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among the others."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
-
-
 def join_as_text(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join on an opaque id. Compared as numbers, ``007`` would equal ``7`` and ``x7`` would fail the job."""
     as_text = F.col(key).cast("string")

@@ -38,7 +38,7 @@ def with_status(counted: DataFrame) -> DataFrame:
 
 def key_presence(entries: DataFrame, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
     """One row per key, the null key too, with its rows on each side, any further aggregates, and its status."""
-    return with_status(entries.groupBy(*per, "reference_no").agg(*rows_per_side(), *measures))
+    return with_status(entries.groupBy("reference_no", *per).agg(*rows_per_side(), *measures))
 
 
 def key_timelines(entries: DataFrame, *measures: Column) -> DataFrame:

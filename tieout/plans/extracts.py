@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import CREDIT, DEBIT, amount_in_direction
 from tieout.functions.payloads import INVALID, unpack_payload
-from tieout.operators.columns import with_computed_once, with_copies
+from tieout.operators.columns import with_copies
 from tieout.operators.joins import join_as_text
 from tieout.scope import Scope
 from tieout.session import built_once

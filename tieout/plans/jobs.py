@@ -21,7 +21,7 @@ from tieout.sources.delimited import EXTRACT_SEPARATOR, read_delimited, with_fil
 from tieout.sources.schemas import HISTORIES, INTEGER, TABLE_SCHEMAS, TEXT, schema_of
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder
-from tieout.sources.tables import ParquetTables
+from tieout.sources.tables import CheckedParquetTables, ParquetTables
 from tieout.terms import DOWNSTREAM, DOWNSTREAM_REPORT, GL, GL_REPORT
 
 
@@ -33,7 +33,7 @@ def reconcile_period(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Run or resume a whole batch: stage both extracts, compare them, publish, and return both reports."""
-    source = TableSource(ParquetTables(spark, data_dir))
+    source = TableSource(CheckedParquetTables(spark, data_dir))
     return Batch(spark, scope, output_dir, batch_id).run(source, source)
 
 
@@ -79,7 +79,7 @@ def ledger_extract(
 ) -> DataFrame:
     """Stage the ledger lines of one account and period, and return the staged rows."""
     batch = Batch(spark, scope, output_dir, batch_id)
-    batch.stage_ledger(TableSource(ParquetTables(spark, data_dir)))
+    batch.stage_ledger(TableSource(CheckedParquetTables(spark, data_dir)))
     return batch.ledger.read()
 
 
@@ -92,7 +92,7 @@ def downstream_extract(
 ) -> DataFrame:
     """Stage the products' postings of one period with their requests' references, and return the staged rows."""
     batch = Batch(spark, scope, output_dir, batch_id)
-    batch.stage_downstream(TableSource(ParquetTables(spark, data_dir)))
+    batch.stage_downstream(TableSource(CheckedParquetTables(spark, data_dir)))
     return batch.downstream.read()
 
 

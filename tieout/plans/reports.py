@@ -18,6 +18,7 @@ from tieout.functions.text import MISSING_WORDS, null_if_missing, padded_branch,
 from tieout.operators.columns import has_column, with_clean_names, with_required
 from tieout.operators.ordering import number_rows
 from tieout.plans.comparison import MISMATCH_COLUMNS, status_of, unmatched
+from tieout.plans.entries import in_ledger
 from tieout.plans.extracts import downstream_rows, ledger_rows
 from tieout.scope import Period, Scope
 from tieout.session import built_once
@@ -114,24 +115,27 @@ def report_rows(
     return extract.select(
         *(F.col(name).alias(name) for name in per),
         *(shown(name).alias(name) for name in sources),
+        F.lit(side).alias("side"),
         _row_order(extract, side).alias("place"),
     )
 
 
-def first_report_rows(ledger: DataFrame, downstream: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """From both sides' ``report_rows``, the row that stands for each key, with its report and status."""
+def _stacked(ledger: DataFrame, downstream: DataFrame) -> DataFrame:
+    """Both sides' ``report_rows`` in one table. Their places differ in type, so each side has a column of its own."""
+    return ledger.withColumnRenamed("place", "gl_place").unionByName(
+        downstream.withColumnRenamed("place", "downstream_place"), allowMissingColumns=True
+    )
+
+
+def first_report_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The row that stands for each key, with its report and status.
+
+    ``rows`` are both sides' shaped rows, each with its ``side`` and its ``gl_place`` or ``downstream_place``.
+    """
     details = list(ABSENT_COLUMN_DEFAULTS)
-    ledger = ledger.withColumnRenamed("place", "gl_place").withColumn("from_gl", F.lit(True))
-    downstream = downstream.withColumnRenamed("place", "downstream_place").withColumn("from_gl", F.lit(False))
     # Downstream rows sort first, so one minimum finds the first downstream row, or else the first ledger row.
-    per_key = (
-        ledger.unionByName(downstream, allowMissingColumns=True)
-        .groupBy(*per, "reference_no")
-        .agg(
-            F.min(F.struct("from_gl", "downstream_place", "gl_place", *details)).alias("first"),
-            F.max("from_gl").alias("in_gl"),
-        )
-    )
+    first = F.min(F.struct(in_ledger().alias("from_gl"), "downstream_place", "gl_place", *details))
+    per_key = rows.groupBy("reference_no", *per).agg(first.alias("first"), F.bool_or(in_ledger()).alias("in_gl"))
     return per_key.select(
         *per,
         F.when(F.col("first.from_gl"), GL_REPORT).otherwise(DOWNSTREAM_REPORT).alias("report"),
@@ -150,7 +154,7 @@ def number_reports(firsts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def period_report_rows(tables: Tables, scope: Scope) -> DataFrame:
     """The rows of a period's two reports, straight from the sources and not yet numbered."""
     ledger, downstream = ledger_rows(tables, scope), downstream_rows(tables, scope)
-    return first_report_rows(report_rows(ledger, GL), report_rows(downstream, DOWNSTREAM))
+    return first_report_rows(_stacked(report_rows(ledger, GL), report_rows(downstream, DOWNSTREAM)))
 
 
 def compare_extracts(
@@ -162,7 +166,7 @@ def compare_extracts(
     """
     ledger = report_rows(ledger, GL, per, missing_words)
     downstream = report_rows(downstream, DOWNSTREAM, per, missing_words)
-    return number_reports(first_report_rows(ledger, downstream, per), per)
+    return number_reports(first_report_rows(_stacked(ledger, downstream), per), per)
 
 
 def one_report(reports: DataFrame, name: str) -> DataFrame:

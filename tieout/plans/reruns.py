@@ -52,7 +52,7 @@ def _has_valid_period() -> Column:
 def counted_runs(runs: DataFrame, staged: DataFrame) -> DataFrame:
     """The runs that have a valid period and at least one of the staged rows."""
     valid = dated_runs(runs).where(_has_valid_period())
-    return valid.join(staged.select("batch_id").distinct(), "batch_id")
+    return valid.join(staged.select("batch_id").distinct(), "batch_id", "left_semi")
 
 
 def run_outcomes(tables: Tables) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.functions.delimited import header_names, split_fields, unquote
 from tieout.functions.text import null_if_missing
 from tieout.operators.columns import with_computed_once
+from tieout.plans.entries import in_ledger
 from tieout.plans.reports import ABSENT_COLUMN_DEFAULTS, CLEANERS, SOURCE_COLUMNS, first_report_rows, number_reports
 from tieout.terms import DOWNSTREAM, GL
 
@@ -27,7 +28,7 @@ RECORD_COUNTS = ("record_count", "empty_records", "short_records", "long_records
 def _position(cell: str) -> Column:
     """Where a file has this cell, counting from 1, or null if its header lacks it."""
     gl_name, downstream_name = (SOURCE_COLUMNS[side].get(cell, cell.upper()) for side in (GL, DOWNSTREAM))
-    name = F.when(F.col("side") == GL, gl_name).otherwise(downstream_name)
+    name = F.when(in_ledger(), gl_name).otherwise(downstream_name)
     return F.nullif(F.array_position("column_names", name), F.lit(0)).cast("int")
 
 
@@ -113,13 +114,15 @@ def rejected_batches(rated: DataFrame) -> DataFrame:
 def compare_files(rated: DataFrame, records: DataFrame) -> DataFrame:
     """Both reports of every batch that is not rejected."""
     accepted = rated.join(rejected_batches(rated), "batch_id", "left_anti")
+    cells = _loadable_records(accepted.where(F.col("side").isin(GL, DOWNSTREAM)), records).withColumns(
+        {name: _cell(name) for name in CLEANERS}
+    )
 
     def shown(name: str) -> Column:
         default = F.lit(ABSENT_COLUMN_DEFAULTS.get(name))
-        return F.when(F.col("positions")[name].isNull(), default).otherwise(CLEANERS[name](_cell(name))).alias(name)
+        return F.when(F.col("positions")[name].isNull(), default).otherwise(CLEANERS[name](F.col(name)))
 
-    columns = ["batch_id", *map(shown, CLEANERS), F.struct("record_no", "file_name").alias("place")]
-    ledger, downstream = (
-        _loadable_records(accepted.where(F.col("side") == side), records).select(*columns) for side in (GL, DOWNSTREAM)
-    )
-    return number_reports(first_report_rows(ledger, downstream, ["batch_id"]), ["batch_id"])
+    place = F.struct("record_no", "file_name")
+    places = {"gl_place": F.when(in_ledger(), place), "downstream_place": F.when(~in_ledger(), place)}
+    shaped = cells.withColumns({name: shown(name) for name in CLEANERS} | places)
+    return number_reports(first_report_rows(shaped, ["batch_id"]), ["batch_id"])

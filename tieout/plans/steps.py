@@ -187,19 +187,19 @@ def _report_rows(spark: SparkSession, data_dir: str, scope: Scope) -> tuple[Data
 def report_projection(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Shape every row of both extracts as a report would show it."""
     ledger, downstream = (rows.drop("place") for rows in _report_rows(spark, data_dir, scope))
-    return ledger.withColumn("side", F.lit(GL)).unionByName(downstream.withColumn("side", F.lit(DOWNSTREAM)))
+    return ledger.unionByName(downstream)
 
 
 def presence_mark_join(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Mark every downstream row with whether the ledger has its key."""
     ledger, downstream = _report_rows(spark, data_dir, scope)
     marked = mark_presence(downstream, ledger, _KEY, "in_gl")
-    return marked.withColumn("status", comparison.status_of(F.col("in_gl"), F.lit(True))).drop("place", "in_gl")
+    return marked.withColumn("status", comparison.status_of(F.col("in_gl"), F.lit(True))).drop("side", "place", "in_gl")
 
 
 def missing_rows_anti_join(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Keep the ledger rows whose key no downstream row has."""
-    return missing_from(*_report_rows(spark, data_dir, scope), _KEY).drop("place")
+    return missing_from(*_report_rows(spark, data_dir, scope), _KEY).drop("side", "place")
 
 
 def key_difference(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -215,7 +215,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
 
 def _newest_per_key(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     downstream = extracts.downstream_rows(ParquetTables(spark, data_dir), scope)
-    return keep_first(reports.report_rows(downstream, DOWNSTREAM), _KEY, [F.col("place")])
+    return keep_first(reports.report_rows(downstream, DOWNSTREAM).drop("side"), _KEY, [F.col("place")])
 
 
 def report_row_number(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

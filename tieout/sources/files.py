@@ -22,6 +22,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for a folder that this run has just made."""
+        self._file_system.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._to_path(self._path, name))

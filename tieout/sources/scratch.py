@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tieout.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,13 +43,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows now, once, as a Parquet table.
+    """Compute the rows now, once, as a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint it loses the row order, but later steps can prune it and the planner knows its true size.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+    Folder(spark, folder).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

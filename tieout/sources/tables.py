@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.operators.columns import with_required
 from tieout.sources.schemas import TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -17,15 +18,21 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 class ParquetTables(Tables):
-    """Tables stored as ``<folder>/<name>.parquet``. Each is opened when asked for, with its declared schema."""
+    """Tables stored as ``<folder>/<name>.parquet``, read with their declared schemas.
+
+    A table's files are listed once, when it is first asked for, so every use within a job sees the same ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(TABLE_SCHEMAS[name]).options(**STRICT_READ)
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        if name not in self._opened:
+            reader = self._spark.read.schema(TABLE_SCHEMAS[name]).options(**STRICT_READ)
+            self._opened[name] = reader.parquet(self._path(name))
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in TABLE_SCHEMAS
@@ -36,6 +43,20 @@ class ParquetTables(Tables):
     def __len__(self) -> int:
         return len(TABLE_SCHEMAS)
 
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+
+class CheckedParquetTables(ParquetTables):
+    """``ParquetTables`` that first look at a file of each table, for runs whose results are kept.
+
+    Under a declared schema a renamed column would read as null, and null references would all match each other.
+    """
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with_required(self._spark.read.parquet(self._path(name)), TABLE_SCHEMAS[name].names, f"the table {name}")
+        return super().__getitem__(name)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows."""
