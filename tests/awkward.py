@@ -15,13 +15,62 @@ from decimal import Decimal
 from tieout.scope import DEFAULT_SCOPE
 from tieout.sources.schemas import DOWNSTREAM_EXTRACT, HISTORIES, LEDGER_EXTRACT
 
-UNTIDY_KEYS = [None, "", " ", "NA", " NA", "null", "na", "0", "-", "007", "7", "\u00e9", "e\u0301", "\U0001f600", "\uff21"]
+UNTIDY_KEYS = [
+    None,
+    "",
+    " ",
+    "NA",
+    " NA",
+    "null",
+    "na",
+    "0",
+    "-",
+    "007",
+    "7",
+    "\u00e9",
+    "e\u0301",
+    "\U0001f600",
+    "\uff21",
+]
 TEXTS = [None, "", "NA", " rent ", "a;b", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "振込"]
 BRANCHES = ["7", "007", "7", "7", "7", "12", "1204", "-5", "+", " 7", "NA", "", None]
 AMOUNTS = [*map(Decimal, ("1", "1", "1", "2", "2", "3", "4", "0.01", "-1", "0", "9999999999999999.99")), None]
-AMOUNT_CELLS = [None, "", "1.234,56", "1234.56", ",5", "5,", "-0,005", "\xa07", "1,5E+07", "nan", "1_000", "1,2,3", "9" * 17]
-TIME_CELLS = [None, "NA", "2024-05-31 09:30:00", " 2024-03-10 02:30:00.25", "31/05/2024 09:30", "30/02/2024 09:30", "2024-5-1"]
-BROKEN_PAYLOADS = [None, "", "{}", "[]", "null", "7", "timeout", '{"nomor_referensi":"a', "{'keterangan':1}", '{"a":1} }']
+AMOUNT_CELLS = [
+    None,
+    "",
+    "1.234,56",
+    "1234.56",
+    ",5",
+    "5,",
+    "-0,005",
+    "\xa07",
+    "1,5E+07",
+    "nan",
+    "1_000",
+    "1,2,3",
+    "9" * 17,
+]
+TIME_CELLS = [
+    None,
+    "NA",
+    "2024-05-31 09:30:00",
+    " 2024-03-10 02:30:00.25",
+    "31/05/2024 09:30",
+    "30/02/2024 09:30",
+    "2024-5-1",
+]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "{}",
+    "[]",
+    "null",
+    "7",
+    "timeout",
+    '{"nomor_referensi":"a',
+    "{'keterangan':1}",
+    '{"a":1} }',
+]
 MOMENTS = [
     datetime(2024, 3, 10, 2, 30),
     datetime(2024, 7, 1),
@@ -62,13 +111,21 @@ class _Dice(random.Random):
         return None if self.random() < 0.04 else self.choice(MOMENTS) + self.choice(OFFSETS)
 
     def document(self, number: int) -> str | None:
-        return str(number) if self.random() < 0.85 else self.choice([None, f"{number} ", f"0{number}", str(number // 9)])
+        return str(number) if self.random() < 0.85 else self.choice(
+            [None, f"{number} ", f"0{number}", str(number // 9)]
+        )
 
     def payload(self) -> str | None:
         if self.random() < 0.1:
             return self.choice(BROKEN_PAYLOADS)
-        members = {"nomor_referensi": self.key(), "nomor_referensi_fwd": self.forward(), "keterangan": self.choice(TEXTS)}
-        members |= self.choice([{}, {"channel": "atm"}, {"channel": 7.5}, {"tags": [], "ok": True}, {"detail": members.copy()}])
+        members = {
+            "nomor_referensi": self.key(),
+            "nomor_referensi_fwd": self.forward(),
+            "keterangan": self.choice(TEXTS),
+        }
+        members |= self.choice(
+            [{}, {"channel": "atm"}, {"channel": 7.5}, {"tags": [], "ok": True}, {"detail": members.copy()}]
+        )
         first = self.choice(["", "", '"nomor_referensi": 12, ', '"Nomor_Referensi": "x", '])
         return "{" + first + json.dumps(members, ensure_ascii=self.random() < 0.5)[1:] + self.choice(["", "", " \n"])
 
@@ -166,7 +223,9 @@ def _staged_files(dice: _Dice) -> dict[str, list[dict]]:
     for batch, side, separator, names in layouts:
         name = f"{side}-{batch}.csv"
         header = dice.choice(["", "\ufeff"]) + _record(names, separator)
-        files.append({"file_name": name, "batch_id": batch, "side": side, "field_sep": separator, "header_text": header})
+        files.append(
+            {"file_name": name, "batch_id": batch, "side": side, "field_sep": separator, "header_text": header}
+        )
         for record_no in dice.sample(range(200), 0 if batch == "files-d" else 40):
             cells = [dice.cell(column.lower()) for column in names]
             shapes = [_record(shape, separator) for shape in [cells] * 9 + [cells[:-1], cells[:1], [*cells, None]]]

@@ -49,7 +49,9 @@ def transactions(booked: Sequence = (), requested: Sequence = ()) -> dict[str, l
             {"fl_journal": n, "fl_account": DEFAULT_SCOPE.account, "amount_credit": Decimal(5)} for n, _, _ in journals
         ],
         "account_created": [{"account_id": 1, "branch_code": "7", "product_id": DEFAULT_SCOPE.products[0]}],
-        "gl_posting": [{"event_id": n, "account_id": 1, "amount": Decimal(5), "jenis_mutasi": "C"} for n, _, _ in requests],
+        "gl_posting": [
+            {"event_id": n, "account_id": 1, "amount": Decimal(5), "jenis_mutasi": "C"} for n, _, _ in requests
+        ],
         "event_history_external": [
             {"event_id": n, "request_datetime": time, "request_data": dumps({"nomor_referensi": key})}
             for n, key, time in requests

@@ -24,7 +24,9 @@ def run(spark, tmp_path, **sides):
     published = tmp_path / "batch_id=b/reports/version=1"
     header, (summary,) = read_csv_folder(published / "run_summary")
     announced = jobs.run_summary(spark, data_dir, batch_id="b").first().asDict()
-    assert dict(zip(header, summary)) == {name: "" if value is None else str(value) for name, value in announced.items()}
+    assert dict(zip(header, summary)) == {
+        name: "" if value is None else str(value) for name, value in announced.items()
+    }
     return reports, published, summary
 
 
@@ -46,8 +48,12 @@ def test_a_batch_stages_quarantines_and_publishes(spark, configure, awkward_dir,
         numbered = f"SELECT row_no, coalesce(reference_no, '') FROM reports WHERE report = '{name}'"
         records = read_csv_folder(published / name)[1]
         assert [(int(record[0]), record[1]) for record in records] == sorted(sql_rows(awkward_dir, numbered))
-    mismatches = sorted(sql_rows(awkward_dir, "SELECT report, row_no, reference_no FROM reports WHERE status <> 'MATCHED'"))
-    assert [key for key, _ in read_csv_folder(published / "mismatch_summary")[1]] == [key or "" for *_, key in mismatches]
+    mismatches = sorted(
+        sql_rows(awkward_dir, "SELECT report, row_no, reference_no FROM reports WHERE status <> 'MATCHED'")
+    )
+    assert [key for key, _ in read_csv_folder(published / "mismatch_summary")[1]] == [
+        key or "" for *_, key in mismatches
+    ]
 
 
 def test_the_run_summary_counts_keys(spark, tmp_path):
@@ -76,8 +82,14 @@ def test_only_the_downstream_side_includes_the_end_instant(spark, tmp_path):
     start, end, tick = datetime(2024, 2, 1), datetime(2024, 3, 1), timedelta(microseconds=1)
     edges = [("early", start - tick), ("start", start), ("last", end - tick), ("end", end), ("late", end + tick)]
     data_dir = write_tables(tmp_path, transactions(edges, edges))
-    presence = jobs.reference_presence(spark, data_dir, replace(DEFAULT_SCOPE, period=Period.parse("2024-2-1", "2024-3-1")))
-    assert dict(presence.select("reference_no", "status").collect()) == {"start": "MATCHED", "last": "MATCHED", "end": "DOWNSTREAM_ONLY"}
+    presence = jobs.reference_presence(
+        spark, data_dir, replace(DEFAULT_SCOPE, period=Period.parse("2024-2-1", "2024-3-1"))
+    )
+    assert dict(presence.select("reference_no", "status").collect()) == {
+        "start": "MATCHED",
+        "last": "MATCHED",
+        "end": "DOWNSTREAM_ONLY",
+    }
 
 
 @pytest.mark.parametrize("end", ["2024-02-30", "01-03-2024", "2024-03-01'; --", "2023-12-31"])
@@ -116,7 +128,10 @@ def test_a_stopped_batch_resumes_without_losing_or_doubling_rows(spark, awkward_
     with pytest.raises(KeyboardInterrupt), attempt().ledger.new_version() as draft:
         source.ledger(DEFAULT_SCOPE).limit(5).write.parquet(draft.path)
         raise KeyboardInterrupt
-    failing = {**tables, "journalitem": tables["journalitem"].withColumn("description", F.raise_error("link down").cast("string"))}
+    failing = {
+        **tables,
+        "journalitem": tables["journalitem"].withColumn("description", F.raise_error("link down").cast("string")),
+    }
     with pytest.raises(Exception, match="link down"):
         attempt().run(TableSource(failing), source)
     with pytest.raises(RuntimeError, match="not completely staged"):

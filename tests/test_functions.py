@@ -37,7 +37,17 @@ def test_strip_copes_with_a_long_inner_run(spark):
 
 
 def test_reference_key(spark):
-    cases = {None: None, "": None, "NA": None, "null": None, "na": "na", " NA": "NA", " \t": "", "007": "007", "a b\n": "a b"}
+    cases = {
+        None: None,
+        "": None,
+        "NA": None,
+        "null": None,
+        "na": "na",
+        " NA": "NA",
+        " \t": "",
+        "007": "007",
+        "a b\n": "a b",
+    }
     check(spark, text.reference_key, cases)
 
 
@@ -81,7 +91,11 @@ def test_amounts_in_either_notation(spark):
 
 def test_dates_must_be_exact_and_exist(spark):
     invalid = ["2024-02-30", "01-06-2024", "2024-03", " 2024-03-01", "2024-03-01\n", "2024-03-01T", "24-03-01"]
-    check(spark, dates.try_parse_date, {"2024-3-1": date(2024, 3, 1), "2024-02-29": date(2024, 2, 29), **dict.fromkeys(invalid)})
+    check(
+        spark,
+        dates.try_parse_date,
+        {"2024-3-1": date(2024, 3, 1), "2024-02-29": date(2024, 2, 29), **dict.fromkeys(invalid)},
+    )
 
 
 def test_times_must_be_exact_and_exist(spark):
@@ -89,7 +103,13 @@ def test_times_must_be_exact_and_exist(spark):
         "2024-03-10 02:30:00.25": datetime(2024, 3, 10, 2, 30, 0, 250000),
         "31/05/2024 09:30": datetime(2024, 5, 31, 9, 30),
     }
-    invalid = ["2024-05-31", "2024-05-31 24:00:00", "2024-05-31 23:59:60", "2024-05-31 09:30:00.1234567", "30/02/2024 09:30"]
+    invalid = [
+        "2024-05-31",
+        "2024-05-31 24:00:00",
+        "2024-05-31 23:59:60",
+        "2024-05-31 09:30:00.1234567",
+        "30/02/2024 09:30",
+    ]
     check(spark, dates.try_parse_time, valid | dict.fromkeys(invalid))
 
 
@@ -157,14 +177,24 @@ def test_payloads_are_read_as_strictly_as_python_reads_them(spark):
 def test_member_types(spark):
     payload = '{"s":"7","n":-7e2,"b":false,"z":null,"o":{"x":1,"x":"\\""},"\\u0061":["s"],"":""}'
     found = evaluate(spark, payloads.typed_members, [payload])[payload]
-    assert dict(found) == {"s": "string", "n": "number", "b": "boolean", "z": "null", "o": "object", "a": "array", "": "string"}
+    assert dict(found) == {
+        "s": "string",
+        "n": "number",
+        "b": "boolean",
+        "z": "null",
+        "o": "object",
+        "a": "array",
+        "": "string",
+    }
 
 
 @pytest.mark.parametrize("separator", [";", ",", "\t", "|", "\\", "^"])
 def test_records_split_as_the_csv_module_writes_them(spark, separator):
     dice, cases = random.Random(1), {}
     for _ in range(300):
-        cells = ["".join(dice.choices(['"', "\n", "\r", "\\", " ", "a", separator], k=dice.randint(0, 4))) for _ in range(3)]
+        cells = [
+            "".join(dice.choices(['"', "\n", "\r", "\\", " ", "a", separator], k=dice.randint(0, 4))) for _ in range(3)
+        ]
         line = io.StringIO()
         csv.writer(line, delimiter=separator).writerow(cells)
         cases[line.getvalue().removesuffix("\r\n")] = cells

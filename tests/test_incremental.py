@@ -47,7 +47,9 @@ def test_a_request_on_a_months_edge_does_not_create_the_month_before(spark, tmp_
 
 def test_the_register_resumes_with_the_first_unfinished_month(spark, sample_dir, tmp_path):
     register = BreakRegister(spark, str(tmp_path / "break_register"))
-    register.catch_up(entries_of(ParquetTables(spark, sample_dir), DEFAULT_SCOPE.all_dates()).where(F.month("posted_at") == 7))
+    register.catch_up(
+        entries_of(ParquetTables(spark, sample_dir), DEFAULT_SCOPE.all_dates()).where(F.month("posted_at") == 7)
+    )
     assert {row.state for row in register.read().collect()} == {"OPEN"}
     run_twice(spark, jobs.break_register_merge, sample_dir, tmp_path)
     assert [commit.label for commit in register.table.versions.commits()] == ["2024-07-01", "2024-08-01", "2024-09-01"]
@@ -55,7 +57,9 @@ def test_the_register_resumes_with_the_first_unfinished_month(spark, sample_dir,
 
 def test_a_late_log_counts_once(spark, awkward_dir, tmp_path):
     run_twice(spark, jobs.late_arrival_refresh, awkward_dir, tmp_path)
-    assert bag(StoredComparison(spark, str(tmp_path / "comparison")).read()) == bag(sql_rows(awkward_dir, "FROM presence"))
+    assert bag(StoredComparison(spark, str(tmp_path / "comparison")).read()) == bag(
+        sql_rows(awkward_dir, "FROM presence")
+    )
 
 
 def test_logs_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):

@@ -25,7 +25,9 @@ VOLUMES = """SELECT branch_code, posted_at::DATE, count(DISTINCT document_id) FR
 
 
 def test_risk_ranks_and_is_calibrated(spark, large_sample_dir):
-    scored = pd.DataFrame(jobs.break_risk_model(spark, large_sample_dir).collect(), columns=["key", "time", "lost", "risk"])
+    scored = pd.DataFrame(
+        jobs.break_risk_model(spark, large_sample_dir).collect(), columns=["key", "time", "lost", "risk"]
+    )
     lost, kept = scored.lost.sum(), (~scored.lost).sum()
     area_under_curve = (scored.risk.rank()[scored.lost].sum() - lost * (lost + 1) / 2) / (lost * kept)
     assert area_under_curve >= 0.68
@@ -52,7 +54,8 @@ def test_linkage_recovers_the_new_known_pairs(spark, sample_dir):
         sample_dir,
         f"""SELECT min(document_id) FILTER (side = 'GL') AS journal, min(document_id) FILTER (side <> 'GL')
             FROM all_entries WHERE reference_no <> '' GROUP BY reference_no
-            HAVING count(DISTINCT side) = 2 AND count(DISTINCT (side, document_id)) = 2 AND journal IN ({NEW_JOURNALS})""",
+            HAVING count(DISTINCT side) = 2 AND count(DISTINCT (side, document_id)) = 2
+                AND journal IN ({NEW_JOURNALS})""",
     )
     links = {row.journal_no: row.event_id for row in jobs.learned_record_linkage(spark, sample_dir).collect()}
     assert len(known) > 1000 and sum(links[journal] == event for journal, event in known) >= 0.9 * len(known)
@@ -66,7 +69,9 @@ def test_every_new_journal_gets_a_row(spark, request, data):
     assert all(row.score is None if row.event_id is None else 0 <= row.score <= 1 for row in links)
 
 
-@pytest.mark.parametrize("data, error_ratio", [("large_sample_dir", 0.75), ("sample_dir", 1), ("awkward_dir", 1.2), ("empty_dir", 1)])
+@pytest.mark.parametrize(
+    "data, error_ratio", [("large_sample_dir", 0.75), ("sample_dir", 1), ("awkward_dir", 1.2), ("empty_dir", 1)]
+)
 def test_the_forecast_holds_up_against_each_branchs_mean(spark, request, data, error_ratio):
     data_dir = request.getfixturevalue(data)
     volumes, past = {(branch, day): events for branch, day, events in sql_rows(data_dir, VOLUMES)}, Counter()
@@ -84,7 +89,9 @@ def test_the_forecast_holds_up_against_each_branchs_mean(spark, request, data, e
 
 def test_the_forecast_ignores_a_bulk_day_and_the_days_it_predicts(spark):
     days = [SPLIT + timedelta(days=n) for n in range(-62, 30)]
-    rows = [(b, day, 9_999 if day >= SPLIT or (b, day) == ("b", date(2024, 8, 20)) else 100) for b in "ab" for day in days]
+    rows = [
+        (b, day, 9_999 if day >= SPLIT or (b, day) == ("b", date(2024, 8, 20)) else 100) for b in "ab" for day in days
+    ]
     expected = forecast(frame(spark, "branch_code string, business_date date, actual_events long", rows), SPLIT, 30)
     assert [row.expected_events for row in expected.collect()] == pytest.approx([100] * 60)
 
@@ -95,23 +102,40 @@ DESCRIBED = """reference_no string, status string, channel string, description s
 
 def test_clusters_separate_planted_causes(spark):
     dice = random.Random(0)
-    causes = {"fee": ("GL_ONLY", "manual", -10, 2_500), "rent": ("DOWNSTREAM_ONLY", "atm", 0, 900_000), "wages": ("GL_ONLY", "qr", 8, 70_000)}
+    causes = {
+        "fee": ("GL_ONLY", "manual", -10, 2_500),
+        "rent": ("DOWNSTREAM_ONLY", "atm", 0, 900_000),
+        "wages": ("GL_ONLY", "qr", 8, 70_000),
+    }
     rows = [
-        (f"{word}-{n}", status, channel, f"{word} {n}", MID_AUGUST + timedelta(hours=hours), Decimal(dice.randint(amount, 2 * amount)))
+        (
+            f"{word}-{n}",
+            status,
+            channel,
+            f"{word} {n}",
+            MID_AUGUST + timedelta(hours=hours),
+            Decimal(dice.randint(amount, 2 * amount)),
+        )
         for word, (status, channel, hours, amount) in causes.items()
         for n in range(10 * len(word))
     ]
     clustered = cluster_breaks(frame(spark, DESCRIBED, rows), clusters=3, seed=0)
-    found = clustered.select("cluster_id", F.substring_index("reference_no", "-", 1), "usual_word", "usual_hour", "cluster_size")
+    found = clustered.select(
+        "cluster_id", F.substring_index("reference_no", "-", 1), "usual_word", "usual_hour", "cluster_size"
+    )
     assert set(bag(found)) == {(1, "wages", "wages", 20, 50), (2, "rent", "rent", 12, 40), (3, "fee", "fee", 2, 30)}
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_too_few_different_breaks_make_one_cluster(spark, size):
     rows = [(str(n), "GL_ONLY", None, None, MID_AUGUST, Decimal(0)) for n in range(size)]
-    assert [row.cluster_id for row in cluster_breaks(frame(spark, DESCRIBED, rows), clusters=5, seed=0).collect()] == [1] * size
+    assert [
+        row.cluster_id for row in cluster_breaks(frame(spark, DESCRIBED, rows), clusters=5, seed=0).collect()
+    ] == [1] * size
 
 
 def test_every_unexplained_break_is_in_one_cluster(spark, awkward_dir):
     unexplained = break_explanations(spark, awkward_dir).where("explanation = 'UNEXPLAINED'")
-    assert bag(jobs.break_clusters(spark, awkward_dir).select("reference_no")) == bag(unexplained.select("reference_no"))
+    assert bag(jobs.break_clusters(spark, awkward_dir).select("reference_no")) == bag(
+        unexplained.select("reference_no")
+    )

@@ -52,7 +52,9 @@ def test_ids_join_as_text(spark):
 
 
 def test_keep_first_breaks_ties_by_the_other_columns(spark):
-    rows = frame(spark, "key string, time int, note string", [("a", 2, "y"), ("a", 2, None), ("a", 1, "x"), (None, 1, "z")])
+    rows = frame(
+        spark, "key string, time int, note string", [("a", 2, "y"), ("a", 2, None), ("a", 1, "x"), (None, 1, "z")]
+    )
     assert bag(keep_first(rows, ["key"], [-F.col("time")])) == bag([("a", 2, None), (None, 1, "z")])
 
 
@@ -91,7 +93,12 @@ def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     dice = random.Random(2)
     totals, parts = ([(dice.choice("aaab"), Decimal(dice.randint(1, 120)) / 4) for _ in range(90)] for _ in range(2))
     expected = {
-        (key, a + b, a, b) for (key, a), (other, b) in product(parts, parts) if key == other and a <= b and (key, a + b) in totals
+        (
+            key,
+            a + b,
+            a,
+            b,
+        ) for (key, a), (other, b) in product(parts, parts) if key == other and a <= b and (key, a + b) in totals
     }
     tables = (frame(spark, "key string, amount decimal(38,2)", rows) for rows in (totals, parts))
     assert bag(two_part_sums(*tables, ["key"], shard_size)) == bag(expected)
@@ -132,7 +139,9 @@ def test_components_equal_a_search(spark, block_rows):
     for edge in map(set, _forwards().items()):
         groups = [group for group in groups if not group & edge] + [edge.union(*(g for g in groups if g & edge))]
     found = defaultdict(list)
-    for node, leader in connected_components(frame(spark, "source string, target string", _forwards().items()), block_rows).collect():
+    for node, leader in connected_components(
+        frame(spark, "source string, target string", _forwards().items()), block_rows
+    ).collect():
         found[leader].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
@@ -162,8 +171,12 @@ def test_the_screen_misses_few_keys_and_raises_no_false_alarm(spark, max_broadca
 
 def test_a_sample_is_the_least_hashes_of_each_stratum(spark):
     sizes = {"a": 1, "b": 50, "c": 51, None: 40_000}
-    rows = frame(spark, "stratum string, key string", [(name, f"{name}{n}") for name in sizes for n in range(sizes[name])])
+    rows = frame(
+        spark, "stratum string, key string", [(name, f"{name}{n}") for name in sizes for n in range(sizes[name])]
+    )
     sample = stratified_sample(rows, ["stratum"], "key", 50, seed=1).collect()
-    assert Counter((row.stratum, row.stratum_size) for row in sample) == {item: math.ceil(item[1] / 50) for item in sizes.items()}
+    assert Counter((row.stratum, row.stratum_size) for row in sample) == {
+        item: math.ceil(item[1] / 50) for item in sizes.items()
+    }
     least = rows.where(F.isnull("stratum")).orderBy(F.xxhash64(F.lit(1), "key")).limit(800).collect()
     assert {row.key for row in sample if row.stratum is None} == {row.key for row in least}

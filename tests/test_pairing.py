@@ -31,7 +31,12 @@ def greedy_pairs(items, radius):
 
 
 ITEMS = st.lists(
-    st.tuples(st.integers(0, 14), st.booleans(), st.text("abcd", min_size=1, max_size=4), st.integers(0, 5).map(lambda n: n == 0)),
+    st.tuples(
+        st.integers(0, 14),
+        st.booleans(),
+        st.text("abcd", min_size=1, max_size=4),
+        st.integers(0, 5).map(lambda n: n == 0),
+    ),
     max_size=30,
     unique_by=lambda item: item[2],
 )
@@ -81,9 +86,13 @@ def test_netting_sets_are_disjoint_two_sided_and_cancel(spark, request, data):
         assert (member.reference_no, member.status, member.net_amount) in breaks
         sets[member.set_id].append(member)
     for set_id, group in sets.items():
-        booked, posted = ([m.net_amount for m in group if m.status == status] for status in ("GL_ONLY", "DOWNSTREAM_ONLY"))
+        booked, posted = (
+            [m.net_amount for m in group if m.status == status] for status in ("GL_ONLY", "DOWNSTREAM_ONLY")
+        )
         assert booked and posted and sum(booked) == sum(posted)
-        assert {(m.gl_breaks, m.downstream_breaks, m.set_amount) for m in group} == {(len(booked), len(posted), sum(booked))}
+        assert {(m.gl_breaks, m.downstream_breaks, m.set_amount) for m in group} == {
+            (len(booked), len(posted), sum(booked))
+        }
         assert set_id == min(member.reference_no for member in group)
 
 
@@ -98,11 +107,18 @@ def test_netting_finds_planted_settlements(spark, block_rows):
         "DAY": [(1440 + 20 * n, "D", 7) for n in range(12)] + [(1440 + 600, "G", 84)],
     }
     rows = [
-        (f"{rule}{n}", "GL_ONLY" if side == "G" else "DOWNSTREAM_ONLY", "001", MID_AUGUST + timedelta(minutes=minute), Decimal(net))
+        (
+            f"{rule}{n}",
+            "GL_ONLY" if side == "G" else "DOWNSTREAM_ONLY",
+            "001",
+            MID_AUGUST + timedelta(minutes=minute),
+            Decimal(net),
+        )
         for rule, items in planted.items()
         for n, (minute, side, net) in enumerate(items)
     ]
-    schema = "reference_no string, status string, branch_code string, occurred_at timestamp_ntz, net_amount decimal(38,2)"
+    schema = """reference_no string, status string, branch_code string, occurred_at timestamp_ntz,
+                net_amount decimal(38,2)"""
     found = netting_sets(frame(spark, schema, rows), timedelta(minutes=10), block_rows)
     expected = [(f"{rule}{n}", rule) for rule in ("PAIR", "RUN", "SPLIT", "DAY") for n in range(len(planted[rule]))]
     assert bag(found.select("reference_no", "rule")) == bag(expected)

@@ -31,8 +31,15 @@ def plan_of(rows):
 def test_the_comparison_pushes_filters_prunes_columns_and_stays_in_the_jvm(spark, configure, sample_dir):
     configure({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(mismatch_summary(spark, sample_dir))
-    pushed, read = (" ".join(re.findall(rf"{part}: (.*?)(?:ReadSchema|\n)", plan)) for part in ("PushedFilters", "ReadSchema"))
-    for condition in ("LessThan(journal_date", "EqualTo(fl_account", "In(product_id", "LessThanOrEqual(request_datetime"):
+    pushed, read = (
+        " ".join(re.findall(rf"{part}: (.*?)(?:ReadSchema|\n)", plan)) for part in ("PushedFilters", "ReadSchema")
+    )
+    for condition in (
+        "LessThan(journal_date",
+        "EqualTo(fl_account",
+        "In(product_id",
+        "LessThanOrEqual(request_datetime",
+    ):
         assert condition in pushed
     assert not re.search("description|amount|branch_code", read)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
@@ -51,7 +58,9 @@ HOT_JOINS = {
     "placeholder reference": (
         "journal",
         "reference_no",
-        lambda tables, scope: mark_presence(tables["journal"], entries.posting_entries(tables, scope), ["reference_no"], "x"),
+        lambda tables, scope: mark_presence(
+            tables["journal"], entries.posting_entries(tables, scope), ["reference_no"], "x"
+        ),
     ),
 }
 

@@ -69,7 +69,9 @@ def test_only_the_reference_columns_are_required(spark):
 
 
 def test_the_missing_words_can_be_changed(spark):
-    ledger, downstream = frame(spark, "reference_no string", [("NA",)]), frame(spark, "nomor_referensi string", [("-",)])
+    ledger, downstream = frame(spark, "reference_no string", [("NA",)]), frame(
+        spark, "nomor_referensi string", [("-",)]
+    )
     compared = compare_extracts(ledger, downstream, missing_words=["-"])
     assert bag(mismatch_list(compared)) == bag([("NA", "GL_ONLY"), (None, "DOWNSTREAM_ONLY")])
 
@@ -81,7 +83,9 @@ def test_repeats_row_order_amounts_and_text_typing_change_nothing(spark, awkward
         doubled = extract.unionByName(extract.withColumn("amount_debit", F.lit(1))).repartition(5)
         return doubled.select(*(F.col(name).cast("string").alias(f" {name.title()}") for name in extract.columns))
 
-    compared = compare_extracts(disturbed(ledger_rows(tables, DEFAULT_SCOPE)), disturbed(downstream_rows(tables, DEFAULT_SCOPE)))
+    compared = compare_extracts(
+        disturbed(ledger_rows(tables, DEFAULT_SCOPE)), disturbed(downstream_rows(tables, DEFAULT_SCOPE))
+    )
     assert bag(compared) == bag(sql_rows(awkward_dir, "FROM reports"))
 
 
@@ -90,7 +94,9 @@ def test_each_batch_gets_both_reports_in_order(spark, configure, tmp_path):
     keys = {"matched": range(300), "mixed": range(200, 500)}
     tables = {
         "staged_ledger": [{"batch_id": b, "record_no": n, "reference_no": f"k{n}"} for b in keys for n in range(300)],
-        "staged_downstream": [{"batch_id": b, "record_no": -n, "nomor_referensi": f"k{n}"} for b in keys for n in keys[b]],
+        "staged_downstream": [
+            {"batch_id": b, "record_no": -n, "nomor_referensi": f"k{n}"} for b in keys for n in keys[b]
+        ],
     }
     jobs.reconcile_tables(spark, write_tables(tmp_path / "data", tables), str(tmp_path))
 
@@ -101,7 +107,10 @@ def test_each_batch_gets_both_reports_in_order(spark, configure, tmp_path):
     _, mismatches = read_csv_folder(published / "mismatch_summary/batch_id=mixed")
     assert [key for key, _ in mismatches] == [f"k{n}" for n in [*range(499, 299, -1), *range(200)]]
     assert read_csv_folder(published / "mismatch_summary/batch_id=matched") == ([HEADER[1], HEADER[5]], [])
-    assert sorted(read_csv_folder(published / "report_sizes")[1]) == [["matched", "300", "0", "0"], ["mixed", "300", "200", "400"]]
+    assert sorted(read_csv_folder(published / "report_sizes")[1]) == [
+        ["matched", "300", "0", "0"],
+        ["mixed", "300", "200", "400"],
+    ]
 
 
 def test_rejected_batches_and_overlong_records_are_recorded(spark, awkward_dir, tmp_path):
@@ -117,7 +126,9 @@ def test_rejected_batches_and_overlong_records_are_recorded(spark, awkward_dir,
     )
     _, quarantined = read_csv_folder(tmp_path / "file_reports/version=1/quarantine")
     assert overlong and bag((name, int(number)) for name, number, _ in quarantined) == bag(overlong)
-    assert bag(spark.read.parquet(str(tmp_path / "loaded_files/quarantine/version=1")).drop("record_text")) == bag(overlong)
+    assert bag(
+        spark.read.parquet(str(tmp_path / "loaded_files/quarantine/version=1")).drop("record_text")
+    ) == bag(overlong)
     assert Path(tmp_path / "loaded_files/records/version=1/batch_id=files-a/side=GL").is_dir()
 
 
@@ -131,7 +142,9 @@ def test_one_batch_of_files_can_be_reconciled_alone(spark, awkward_dir):
 
 def test_typing_puts_every_row_in_the_table_or_the_quarantine(spark, awkward_dir, tmp_path):
     result = snapshot_typing(spark, awkward_dir, str(tmp_path))
-    typed, quarantined = (spark.read.parquet(f"{tmp_path}/typed_ledger/{name}/version=1") for name in ("rows", "quarantine"))
+    typed, quarantined = (
+        spark.read.parquet(f"{tmp_path}/typed_ledger/{name}/version=1") for name in ("rows", "quarantine")
+    )
     faultless = result.where(F.size("bad_cells") == 0).drop("bad_cells")
     assert bag(typed.select(*faultless.columns)) == bag(faultless)
     raw = ParquetTables(spark, awkward_dir)["staged_ledger"].join(faultless, ["batch_id", "record_no"], "left_anti")

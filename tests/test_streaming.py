@@ -14,7 +14,8 @@ from tieout.streaming.feeds import STREAMED_TABLES, Inbox
 BATCH_RESULTS = {
     jobs.stream_downstream_extract: "SELECT * EXCLUDE (history) FROM all_downstream",
     jobs.stream_request_dedup: """
-        SELECT DISTINCT * EXCLUDE (history) FROM requests WHERE event_id IS NOT NULL AND request_datetime IS NOT NULL""",
+        SELECT DISTINCT * EXCLUDE (history) FROM requests
+        WHERE event_id IS NOT NULL AND request_datetime IS NOT NULL""",
     jobs.stream_reference_status: "FROM timelines",
     jobs.stream_hourly_totals: """
         SELECT side, date_trunc('hour', posted_at), branch_code, count(*), sum(debit), sum(credit)
@@ -23,7 +24,8 @@ BATCH_RESULTS = {
         SELECT reference_no, first_requested_at, first_requested_at + INTERVAL 1 DAY AS due, first_booked_at,
             if(gl_rows = 0, 'UNBOOKED', 'BOOKED_LATE')
         FROM timelines
-        WHERE reference_no <> '' AND due < (SELECT max(posted_at) FROM all_entries) AND (gl_rows = 0 OR first_booked_at > due)""",
+        WHERE reference_no <> '' AND due < (SELECT max(posted_at) FROM all_entries)
+            AND (gl_rows = 0 OR first_booked_at > due)""",
 }
 QUARANTINES = {
     jobs.stream_downstream_extract: ("live_extract", "payload_state = 'INVALID' AND request_datetime IS NOT NULL"),
@@ -37,7 +39,9 @@ def deliver(inbox, name, tables):
 
 
 @pytest.mark.parametrize("job", BATCH_RESULTS)
-def test_a_stream_that_is_stopped_mid_delivery_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_stream_that_is_stopped_mid_delivery_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     tables = {name: random.Random(0).sample(rows, len(rows)) for name, rows in awkward_tables().items()}
     parts = [{name: rows[index::3] for name, rows in tables.items()} for index in range(3)]
 
@@ -60,7 +64,9 @@ def test_a_stream_that_is_stopped_mid_delivery_loses_and_doubles_nothing(spark,
     if job in QUARANTINES:
         folder, condition = QUARANTINES[job]
         quarantined = spark.read.parquet(f"{tmp_path}/{folder}/quarantine").select("event_id", "request_data")
-        assert bag(quarantined) == bag(sql_rows(awkward_dir, f"SELECT event_id, request_data FROM payload_states WHERE {condition}"))
+        assert bag(quarantined) == bag(
+            sql_rows(awkward_dir, f"SELECT event_id, request_data FROM payload_states WHERE {condition}")
+        )
 
 
 @pytest.mark.parametrize("job", BATCH_RESULTS)

@@ -86,7 +86,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             period = Period.parse(*options.pop("period"))
         except ValueError as error:
             parser.error(str(error))
-        options["scope"] = Scope(period, options.pop("account"), tuple(options.pop("products")), not options.pop("exclude_end"))
+        options["scope"] = Scope(
+            period, options.pop("account"), tuple(options.pop("products")), not options.pop("exclude_end")
+        )
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)

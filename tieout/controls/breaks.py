@@ -55,9 +55,8 @@ def breaks_with_sightings(all_entries: DataFrame, scope: Scope) -> DataFrame:
             F.min(F.when(side & (moment >= midnight(period.end)), moment)).alias("first_after"),
         )
 
-    breaks = _breaks(
-        all_entries, in_period(scope), sightings(in_ledger()).alias("booked"), sightings(~in_ledger()).alias("requested")
-    )
+    booked, requested = sightings(in_ledger()).alias("booked"), sightings(~in_ledger()).alias("requested")
+    breaks = _breaks(all_entries, in_period(scope), booked, requested)
     other_side = F.when(is_ledger_break(), F.col("requested")).otherwise(F.col("booked"))
     return breaks.withColumn("other_side", other_side).select(*BREAK_COLUMNS, "other_side.*")
 
@@ -66,14 +65,15 @@ def timing_differences(sighted: DataFrame) -> DataFrame:
     """From ``breaks_with_sightings``, the breaks that the other side has in another period."""
     before, after = F.col("last_before").isNotNull(), F.col("first_after").isNotNull()
     timing = F.when(before & after, "BOTH").when(before, "EARLIER").otherwise("LATER")
-    return sighted.where(before | after).select("reference_no", "status", "last_before", "first_after", timing.alias("timing"))
+    return sighted.where(before | after).select(
+        "reference_no", "status", "last_before", "first_after", timing.alias("timing")
+    )
 
 
 def rows_behind(mismatches: DataFrame, line_entries: DataFrame) -> DataFrame:
     """Every ledger line and posting whose key is mismatched."""
-    return lookup(line_entries, mismatches, ["reference_no"]).select(
-        "status", "reference_no", "document_id", "posted_at", "branch_code", "amount_debit", "amount_credit", "description"
-    )
+    details = ("document_id", "posted_at", "branch_code", "amount_debit", "amount_credit", "description")
+    return lookup(line_entries, mismatches, ["reference_no"]).select("status", "reference_no", *details)
 
 
 def largest_per_branch(breaks: DataFrame, count: int) -> DataFrame:
@@ -95,7 +95,9 @@ def age_open_breaks(all_entries: DataFrame, closing_date: date) -> DataFrame:
     """The number and value of the breaks that are still open at a closing date, by branch, side and age."""
     breaks = find_breaks(all_entries.where(F.col("posted_at") < midnight(closing_date)))
     age = F.datediff(day_of(midnight(closing_date)), day_of(F.col("occurred_at")))
-    bucket = F.coalesce(*(F.when(age <= last_day, name) for name, last_day in AGE_BUCKETS.items()), F.lit(OLDEST_BUCKET))
+    bucket = F.coalesce(
+        *(F.when(age <= last_day, name) for name, last_day in AGE_BUCKETS.items()), F.lit(OLDEST_BUCKET)
+    )
     return breaks.groupBy("branch_code", "status", bucket.alias("age_bucket")).agg(
         F.count("*").alias("breaks"), total(F.abs("net_amount")).alias("exposure"), F.max(age).alias("oldest_days")
     )

@@ -94,7 +94,9 @@ def booking_lag_profile(spark: SparkSession, data_dir: str, scope: Scope = DEFAU
     return timing.lag_profile(entries_of(ParquetTables(spark, data_dir), scope.all_dates()))
 
 
-def outage_windows(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, slot_minutes: int = 15) -> DataFrame:
+def outage_windows(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, slot_minutes: int = 15
+) -> DataFrame:
     """Find the stretches of time in which most requests never reached the ledger."""
     return timing.outages(entries_of(ParquetTables(spark, data_dir), scope.all_dates()), slot_minutes)
 

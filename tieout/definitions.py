@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+_PACKAGES_WITH_TERMS = ("tieout.plans", "tieout.matching")
+
+
+def _sql_file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
 
 
 def with_shared_terms(query: str) -> str:
     """Make a query self-contained by putting the shared terms, such as ``entries`` and ``breaks``, before it."""
-    terms = ((files(package) / "sql" / "shared_terms.sql").read_text() for package in ("tieout.plans", "tieout.matching"))
+    terms = (_sql_file(package, "shared_terms").read_text() for package in _PACKAGES_WITH_TERMS)
     return f"WITH {','.join(terms)}SELECT * FROM (\n{query}\n)"
 
 
 def definition_of(job: Callable) -> str | None:
     """The SQL for a job's result under its default arguments, or ``None`` if the result is not fixed."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    source = _sql_file(job.__module__.rpartition(".")[0], job.__name__)
     return with_shared_terms(source.read_text()) if source.is_file() else None

@@ -25,7 +25,9 @@ _COUNTERS_PER_CANDIDATE = 12
 
 def _daily_key_sketches(entries: DataFrame) -> DataFrame:
     days = with_usable_key(entries).groupBy("side", day_of(F.col("posted_at")).alias("business_date"))
-    return days.agg(F.sum("row_count").alias("rows"), F.theta_sketch_agg("reference_no", _LOG_HASHES_KEPT).alias("sketch"))
+    return days.agg(
+        F.sum("row_count").alias("rows"), F.theta_sketch_agg("reference_no", _LOG_HASHES_KEPT).alias("sketch")
+    )
 
 
 def _merged_sketch() -> Column:
@@ -72,9 +74,13 @@ def frequent_keys(line_entries: DataFrame, share: float) -> DataFrame:
     sides = days.groupBy("side").agg(
         F.sum("rows").alias("side_rows"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch")
     )
-    top = sides.select("side", "side_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * candidates))))
+    top = sides.select(
+        "side", "side_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * candidates)))
+    )
     frequent = top.where(F.col("count") >= F.col("side_rows") * share)
-    return frequent.select("side", F.col("item").alias("reference_no"), F.col("count").alias("approx_rows"), "side_rows")
+    return frequent.select(
+        "side", F.col("item").alias("reference_no"), F.col("count").alias("approx_rows"), "side_rows"
+    )
 
 
 def response_times(requests: DataFrame) -> DataFrame:

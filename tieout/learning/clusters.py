@@ -66,12 +66,15 @@ def _profiles(members: DataFrame) -> DataFrame:
     mentions = members.select("prediction", *(values.alias(name) for name, values in traits.items()))
     mentions = mentions.unpivot("prediction", list(traits), "trait", "values").withColumn("value", F.explode("values"))
     commonest = F.min(F.struct(-F.col("count"), "value"))["value"]
-    usual = mentions.groupBy("prediction", "trait", "value").count().groupBy("prediction").pivot("trait", list(traits)).agg(commonest)
+    counted = mentions.groupBy("prediction", "trait", "value").count()
+    usual = counted.groupBy("prediction").pivot("trait", list(traits)).agg(commonest)
     sizes = members.groupBy("prediction").agg(
         F.count("*").alias("cluster_size"), total(F.abs("net_amount")).alias("cluster_exposure")
     )
     cluster_id = F.row_number().over(Window.orderBy(F.desc("cluster_size"), "prediction"))
-    return sizes.join(usual, "prediction").withColumns({"cluster_id": cluster_id, "usual_hour": F.col("usual_hour").cast("int")})
+    return sizes.join(usual, "prediction").withColumns(
+        {"cluster_id": cluster_id, "usual_hour": F.col("usual_hour").cast("int")}
+    )
 
 
 def cluster_breaks(described: DataFrame, clusters: int, seed: int) -> DataFrame:

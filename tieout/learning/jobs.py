@@ -55,7 +55,11 @@ def learned_record_linkage(
 
 
 def daily_volume_forecast(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, split_date: date = DEFAULT_SPLIT_DATE, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    split_date: date = DEFAULT_SPLIT_DATE,
+    days: int = 30,
 ) -> DataFrame:
     """Set each branch's expected daily events beside its actual ones, so that a cut-short extract stands out."""
     actual = volumes.daily_volumes(posting_entries(ParquetTables(spark, data_dir), scope.all_dates()))

@@ -49,7 +49,11 @@ def keyed_documents(line_entries: DataFrame) -> DataFrame:
 
 
 def _summary() -> list[Column]:
-    return [F.min("posted_at").alias("posted_at"), F.min("occurred_at").alias("occurred_at"), F.max("largest").alias("largest")]
+    return [
+        F.min("posted_at").alias("posted_at"),
+        F.min("occurred_at").alias("occurred_at"),
+        F.max("largest").alias("largest"),
+    ]
 
 
 def documents(keyed: DataFrame) -> DataFrame:

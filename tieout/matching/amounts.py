@@ -11,7 +11,13 @@ from tieout.controls.breaks import is_ledger_break
 from tieout.functions.dates import as_micros, epoch_micros, floor_div
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import closest_first_pairs
-from tieout.operators.proximity import in_own_cell, in_reached_cells, least_two_labels, nearest_opposites, nearest_points
+from tieout.operators.proximity import (
+    in_own_cell,
+    in_reached_cells,
+    least_two_labels,
+    nearest_opposites,
+    nearest_points,
+)
 from tieout.operators.sums import two_part_sums
 from tieout.sources.scratch import scratch_table
 
@@ -82,13 +88,18 @@ def splits_on_line(line: DataFrame, radius: int) -> DataFrame:
     wanted = scratch_table(wanted.withColumn("amount", F.explode(F.array_distinct(F.array("smaller", "larger")))))
     found = least_two_labels(wanted, pieces, [*flow, "amount"], radius)
 
-    halves, most = F.col("smaller") == F.col("larger"), F.max("points")
-    ways = F.when(halves, floor_div(most * (most - 1), 2)).when(F.count("*") == 2, most * F.min("points"))
-    needed_labels = F.slice("least_labels", 1, F.when(halves, 2).otherwise(1))
-    per_sum = found.groupBy(*moment, "smaller", "larger").agg(
-        ways.alias("ways"), F.sort_array(F.flatten(F.collect_list(needed_labels))).alias("pair")
+    # A sum now has one row per amount in reach: two for unequal pieces, and one for halves, which needs two breaks.
+    halves, most, fewest = F.col("smaller") == F.col("larger"), F.max("points"), F.min("points")
+    ways = F.when(halves, floor_div(most * (most - 1), 2)).when(F.count("*") == 2, most * fewest)
+    least = F.col("least_labels")[0]
+    pair = F.when(halves, F.min("least_labels")).otherwise(F.array(F.min(least), F.max(least)))
+    per_moment = (
+        found.groupBy(*moment, "smaller", "larger")
+        .agg(ways.alias("ways"), pair.alias("pair"))
+        .where(F.col("ways") > 0)
+        .groupBy(*moment)
+        .agg(F.min("pair").alias("pair"), F.sum("ways").alias("splits"))
     )
-    per_moment = per_sum.where(F.col("ways") > 0).groupBy(*moment).agg(F.min("pair").alias("pair"), F.sum("ways").alias("splits"))
     return lookup(payments, per_moment, moment).select(
         F.col("label").alias("downstream_reference"),
         "net_amount",

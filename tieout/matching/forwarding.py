@@ -44,7 +44,9 @@ def reversals(entries: DataFrame) -> DataFrame:
 def families(entries: DataFrame) -> DataFrame:
     """The groups of references that forwarding connects, each reconciled as a whole."""
     difference = total(F.when(in_ledger(), net_amount()).otherwise(-net_amount())).alias("net_difference")
-    ties = scratch_table(with_usable_key(entries).groupBy("reference_no", "forward_key").agg(*rows_per_side(), difference))
+    ties = scratch_table(
+        with_usable_key(entries).groupBy("reference_no", "forward_key").agg(*rows_per_side(), difference)
+    )
     figures = ("gl_rows", "downstream_rows", "net_difference")
     keys = ties.groupBy(F.col("reference_no").alias("node")).agg(*(F.sum(name).alias(name) for name in figures))
     members = connected_components(_forwards(ties)).join(keys, "node", "left")

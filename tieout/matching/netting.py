@@ -48,28 +48,36 @@ def _pairs(line: DataFrame, radius: int) -> DataFrame:
 
 
 def _cancelling_runs(records: list[tuple[int, str, bool, Decimal]], radius: int) -> Iterator[tuple[str, str]]:
-    """Walk through breaks in time order, closing the shortest run that cancels as soon as it is complete."""
-    pending, depth_of, balance, lefts, previous = [], {}, 0, 0, records[0][0]
+    """Walk through breaks in time order, taking out the shortest run that cancels as soon as it is complete.
+
+    ``pending`` holds the breaks since the last pause, each with the balance and the number of ledger breaks before
+    it; ``starts`` says where in ``pending`` each such balance occurs.
+    """
+    pending, starts = [], defaultdict(list)
+    balance, booked, previous_at = 0, 0, records[0][0]
     for at, label, is_left, change in records:
-        if at - previous > radius:
-            pending, depth_of = [], {}
-        depth_of.setdefault(balance, []).append(len(pending))
-        pending.append((label, balance, lefts))
-        balance, lefts, previous = balance + change, lefts + is_left, at
-        if depth_of.get(balance):
-            start = depth_of[balance][-1]
-            if 0 < lefts - pending[start][2] < len(pending) - start:
-                run, lefts = pending[start:], pending[start][2]
-                del pending[start:]
-                set_id = min(run)[0]
-                for member, opening_balance, _ in run:
-                    depth_of[opening_balance].pop()
-                    yield member, set_id
+        if at - previous_at > radius:
+            pending, starts = [], defaultdict(list)
+        starts[balance].append(len(pending))
+        pending.append((label, balance, booked))
+        balance, booked, previous_at = balance + change, booked + is_left, at
+        if not starts.get(balance):
+            continue
+        start = starts[balance][-1]
+        _, _, booked_before = pending[start]
+        if 0 < booked - booked_before < len(pending) - start:
+            set_id = min(member for member, _, _ in pending[start:])
+            while len(pending) > start:
+                member, balance, booked = pending.pop()
+                starts[balance].pop()
+                yield member, set_id
 
 
 def _runs(line: DataFrame, radius: int, block_rows: int, shift: int) -> DataFrame:
     placed = number_rows(line, ["at", "label"], ["branch_code"], "place")
-    blocks = placed.withColumns({"block": floor_div(F.col("place") - 1 + shift, block_rows), "change": _balance_change()})
+    blocks = placed.withColumns(
+        {"block": floor_div(F.col("place") - 1 + shift, block_rows), "change": _balance_change()}
+    )
     columns = ["at", "label", "is_left", "change"]
     return solve_blocks(blocks, ["branch_code", "block"], columns, _cancelling_runs, _MEMBER, radius)
 
@@ -82,7 +90,9 @@ def _splits(line: DataFrame, radius: int) -> DataFrame:
     granted = claims.groupBy("piece").agg(F.min("downstream_reference").alias("payment"))
     whole = granted.groupBy("payment").agg(F.min("piece").alias("first"), F.max("piece").alias("second"))
     labels = F.array("payment", "first", "second")
-    return whole.where(F.col("first") != F.col("second")).select(F.explode(labels).alias("label"), F.array_min(labels).alias("set_id"))
+    return whole.where(F.col("first") != F.col("second")).select(
+        F.explode(labels).alias("label"), F.array_min(labels).alias("set_id")
+    )
 
 
 def _days(line: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def forwarded_partners(breaks: DataFrame, entries: DataFrame) -> DataFrame:
 def sharing_loose_key(breaks: DataFrame) -> DataFrame:
     """The breaks, with their ``loose_key``, that have it in common with a break of the other side."""
     loosened = breaks.withColumn("loose_key", loose_key(F.col("reference_no"))).where(F.col("loose_key") != "")
-    sides = loosened.groupBy("loose_key").agg((F.bool_or(is_ledger_break()) & F.bool_or(~is_ledger_break())).alias("shared"))
+    sides = loosened.groupBy("loose_key").agg(
+        (F.bool_or(is_ledger_break()) & F.bool_or(~is_ledger_break())).alias("shared")
+    )
     return lookup(loosened, sides.where("shared"), ["loose_key"], "left_semi")
 
 

@@ -45,7 +45,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     Hashing rather than comparing names is what shrinks a chain of consecutive names by a constant factor.
     """
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in edges.columns))
+    first = F.least(
+        *(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in edges.columns)
+    )
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), first.alias("first"))
     return offers.groupBy("node").agg(F.min("first")["name"].alias("leader"))
 
@@ -108,7 +110,9 @@ def chain_ends(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     ``block_rows`` nodes are still going, which one task finishes. While any finite chain is unfinished, some node
     on it ends in each pass, so a pass without news leaves only cycles.
     """
-    going = links.select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
+    going = links.select(
+        "node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
+    )
     finished = going.limit(0)
 
     while True:

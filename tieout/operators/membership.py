@@ -37,6 +37,8 @@ def certainly_absent(
     words = capacity // _KEYS_PER_WORD + 1024
     word = F.pmod(F.xxhash64(key), F.lit(words))
     summary = known.groupBy(word.alias("_word")).agg(F.bit_or(_bits(key)).alias("_set"))
-    tested = lookup(rows.withColumn("_word", word), F.broadcast(summary) if words <= max_broadcast else summary, ["_word"], "left")
+    if words <= max_broadcast:
+        summary = F.broadcast(summary)
+    tested = lookup(rows.withColumn("_word", word), summary, ["_word"], "left")
     unset = _bits(key).bitwiseAND(F.bitwise_not(F.coalesce("_set", F.lit(0))))
     return tested.where(unset != 0).select(*rows.columns)

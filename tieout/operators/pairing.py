@@ -16,8 +16,10 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from heapq import heappop, heappush
 from itertools import count, groupby, pairwise
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import floor_div
@@ -28,53 +30,83 @@ from tieout.operators.proximity import nearest_opposites
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 
-_ITEM = ("at", "is_left", "label")
 _PAIR = schema_of(left=TEXT, right=TEXT, gap=INTEGER)
+_ITEM = ("at", "is_left", "label")
+
+# An item of a block: its position, side and label, and whether it only stands in for something outside the block.
+Record = tuple[int, bool, str, bool]
+
+
+class _Stack(NamedTuple):
+    """The free items of one side at one position, least label first."""
+
+    at: int
+    is_left: bool
+    labels: deque[str]
+
+
+class _Doubts:
+    """The items that may or may not be free, because their fate is decided outside the block."""
+
+    def __init__(self, records: list[Record]):
+        self._by_side: dict[bool, list[tuple[int, str]]] = {True: [], False: []}
+        for at, is_left, label, outside in records:
+            if outside:
+                self._by_side[is_left].append((at, label))
 
+    def could_take(self, stack: _Stack, partner: _Stack) -> bool:
+        """Whether a doubtful item would be offered to this stack before the partner is."""
+        rivals = self._by_side[partner.is_left]
+        split = bisect_left(rivals, (stack.at,))
+        for at, _ in rivals[max(split - 1, 0) : split + 1]:
+            _, least_label = rivals[bisect_left(rivals, (at,))]
+            if (abs(at - stack.at), least_label) < (abs(partner.at - stack.at), partner.labels[0]):
+                return True
+        return False
 
-def _has_better_rival(rivals: list[tuple[int, str]], at: int, distance: int, label: str) -> bool:
-    """Whether one of the sorted ``(at, label)`` rivals would be offered before a partner at this distance."""
-    split = bisect_left(rivals, (at,))
-    nearest = (rivals[bisect_left(rivals, (position,))] for position, _ in rivals[max(split - 1, 0) : split + 1])
-    return any((abs(position - at), rival) < (distance, label) for position, rival in nearest)
+    def absorb(self, stack: _Stack) -> None:
+        """Make all of a stack doubtful."""
+        insort(self._by_side[stack.is_left], (stack.at, stack.labels[0]))
+        stack.labels.clear()
 
 
-def pair_block(records: list[tuple[int, bool, str, bool]], radius: int) -> Iterator[tuple[str, str, int]]:
-    """Pair a block's items. Those flagged as outside it may or may not be free, and so cast doubt on pairs.
+def pair_block(records: list[Record], radius: int) -> Iterator[tuple[str, str, int]]:
+    """The certain pairs among sorted records, as left label, right label and gap.
 
     A pair that a doubtful item could forestall is not accepted, and its own items become doubtful in turn.
     """
-    doubtful = {side: [(at, label) for at, is_left, label, outside in records if outside and is_left == side]
-                for side in (True, False)}
-    inside = groupby((record for record in records if not record[3]), lambda record: record[:2])
-    stacks = [(at, is_left, deque(record[2] for record in members)) for (at, is_left), members in inside]
+    doubts = _Doubts(records)
+    inside = groupby((record for record in records if not record[-1]), itemgetter(0, 1))
+    stacks = [_Stack(*place, deque(label for _, _, label, _ in members)) for place, members in inside]
     previous, following, offers = {}, {}, []
 
+    def offer_between(first: int, second: int) -> tuple | None:
+        right, left = sorted((stacks[first], stacks[second]), key=attrgetter("is_left"))
+        distance = abs(left.at - right.at)
+        if left.is_left == right.is_left or distance > radius or not (left.labels and right.labels):
+            return None
+        return distance, left.labels[0], right.labels[0], left.at - right.at, first, second
+
     def link(first: int, second: int) -> None:
         following[first], previous[second] = second, first
-        if first >= 0 and second < len(stacks) and stacks[first][1] != stacks[second][1]:
-            left, right = (first, second) if stacks[first][1] else (second, first)
-            distance = stacks[second][0] - stacks[first][0]
-            if distance <= radius:
-                heappush(offers, (distance, stacks[left][2][0], stacks[right][2][0], left, right))
+        if first >= 0 and second < len(stacks) and (offer := offer_between(first, second)):
+            heappush(offers, offer)
 
     for index in range(len(stacks) + 1):
         link(index - 1, index)
     while offers:
-        distance, left_label, right_label, left, right = heappop(offers)
-        (left_at, _, lefts), (right_at, _, rights) = stacks[left], stacks[right]
-        if not (lefts and rights and lefts[0] == left_label and rights[0] == right_label):
+        _, left_label, right_label, gap, first, second = offer = heappop(offers)
+        if offer != offer_between(first, second):
             continue
-        left_contested = doubtful[False] and _has_better_rival(doubtful[False], left_at, distance, right_label)
-        if left_contested or doubtful[True] and _has_better_rival(doubtful[True], right_at, distance, left_label):
-            insort(doubtful[True], (left_at, left_label))
-            insort(doubtful[False], (right_at, right_label))
-            lefts.clear()
-            rights.clear()
+        one, other = stacks[first], stacks[second]
+        if doubts.could_take(one, other) or doubts.could_take(other, one):
+            doubts.absorb(one)
+            doubts.absorb(other)
         else:
-            yield lefts.popleft(), rights.popleft(), left_at - right_at
-        first, second = sorted((left, right))
-        remaining = [index for index in (first, second) if stacks[index][2]]
+            one.labels.popleft()
+            other.labels.popleft()
+            yield left_label, right_label, gap
+        remaining = [index for index in (first, second) if stacks[index].labels]
         for neighbours in pairwise([previous[first], *remaining, following[second]]):
             link(*neighbours)
 
@@ -83,31 +115,28 @@ def _solve(rows: DataFrame, block: Sequence[str], radius: int) -> DataFrame:
     return solve_blocks(rows, block, [*_ITEM, "outside"], pair_block, _PAIR, radius).drop("block")
 
 
+def _nearest_outside(blocks: DataFrame, keys: Sequence[str], direction: int) -> DataFrame:
+    """For each block, the nearest item of either side in all later blocks (direction 1) or all earlier ones (-1)."""
+    item = F.struct((F.col("at") * direction).alias("order"), *_ITEM)
+    edges = blocks.groupBy(*keys, "block").agg(
+        F.min(F.when(F.col("is_left"), item)).alias("left"), F.min(F.when(~F.col("is_left"), item)).alias("right")
+    )
+    beyond = Window.partitionBy(*keys).orderBy(F.col("block") * -direction).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = edges.withColumn("nearest", F.array(F.min("left").over(beyond), F.min("right").over(beyond)))
+    return nearest.select(*keys, "block", F.inline(F.array_compact("nearest")), F.lit(True).alias("outside"))
+
+
 def _pair_in_blocks(items: DataFrame, keys: Sequence[str], radius: int, block_rows: int, shift: int) -> DataFrame:
     """Cut large keys into consecutive blocks and accept the pairs that nothing outside their block can forestall.
 
-    Only the first items of a crowded position take part, so that a block always spans several positions.
+    Of a crowded position only the first items take part, so that a block always spans several positions. The next
+    one stands in for the others, which wait for a later pass.
     """
     depth = block_rows // 4
     ranked = number_rows(items, ["label"], [*keys, "at", "is_left"], "rank").where(F.col("rank") <= depth + 1)
     placed = number_rows(ranked.withColumn("outside", F.col("rank") > depth), _ITEM, keys, "place")
     blocks = placed.withColumn("block", floor_div(F.col("place") + shift, block_rows))
-
-    edges = blocks.groupBy(*keys, "block").agg(
-        *(
-            F.min(F.when(F.col("is_left") == side, F.struct((F.col("at") * way).alias("order"), *_ITEM))).alias(f"{side}{way}")
-            for side in (True, False)
-            for way in (1, -1)
-        )
-    )
-    beyond = {
-        way: Window.partitionBy(*keys).orderBy(F.col("block") * -way).rowsBetween(Window.unboundedPreceding, -1)
-        for way in (1, -1)
-    }
-    nearest = F.array(*(F.min(f"{side}{way}").over(beyond[way]) for side in (True, False) for way in (1, -1)))
-    outsiders = edges.select(*keys, "block", nearest.alias("nearest")).select(
-        *keys, "block", F.inline(F.array_compact("nearest")), F.lit(True).alias("outside")
-    )
+    outsiders = _nearest_outside(blocks, keys, 1).unionByName(_nearest_outside(blocks, keys, -1))
     return _solve(blocks.unionByName(outsiders, allowMissingColumns=True), [*keys, "block"], radius)
 
 
@@ -130,14 +159,15 @@ def _pair_queues(reachable: DataFrame, keys: Sequence[str], radius: int) -> Data
     ranked = number_rows(leaning, [F.abs(F.col("target") - F.col("at")), "label"], queue, "turn")
     fronts = ranked.where(F.col("turn") == 1).select(*queue, F.col("at").alias("front"))
 
-    def of(is_left: bool, name: str):
+    def of_side(is_left: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_left") == is_left, F.col(name)))
 
-    meetings = lookup(ranked, fronts, queue).groupBy(*keys, F.least("front", "target"), F.greatest("front", "target"), "turn")
+    between = [F.least("front", "target"), F.greatest("front", "target")]
+    meetings = lookup(ranked, fronts, queue).groupBy(*keys, *between, "turn")
     met = meetings.agg(
-        of(True, "label").alias("left"),
-        of(False, "label").alias("right"),
-        (of(True, "at") - of(False, "at")).alias("gap"),
+        of_side(True, "label").alias("left"),
+        of_side(False, "label").alias("right"),
+        (of_side(True, "at") - of_side(False, "at")).alias("gap"),
         F.min("limit").alias("limit"),
     )
     return met.where(F.abs("gap") < F.col("limit")).select(*keys, *_PAIR.names)

@@ -35,7 +35,9 @@ def _positions(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius
     return (
         answering.unionByName(asking, allowMissingColumns=True)
         .groupBy(*keys, "cell", "at")
-        .agg(F.count("label").alias("weight"), F.min("label").alias("label"), F.bool_or(F.isnull("label")).alias("asked"))
+        .agg(
+            F.count("label").alias("weight"), F.min("label").alias("label"), F.bool_or(F.isnull("label")).alias("asked")
+        )
     )
 
 

@@ -12,40 +12,46 @@ from tieout.operators.joins import lookup
 AMOUNTS_PER_SHARD = 1000
 
 
-def two_part_sums(
-    totals: DataFrame, parts: DataFrame, keys: Sequence[str], shard_size: int = AMOUNTS_PER_SHARD
-) -> DataFrame:
-    """Every ``total`` = ``smaller`` + ``larger`` among the positive ``amount`` values of each key; parts may be equal.
+def _shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFrame:
+    """Gather each key's ``totals`` and ``parts`` into arrays such that every sum lies in exactly one shard.
 
-    Only distinct amounts take part, and only the sums that work out become rows: each total is tested by
-    intersecting the parts with what they leave of it. A key with many amounts is first divided into shards by the
-    remainder of the amount in cents, since two parts' remainders fix that of their total. The modulus is a power
-    of three, so that sums ending in zeros spread evenly.
+    A key with many amounts is divided by the remainder of the amount in cents. A shard stands for the remainders
+    of two parts, and these fix the remainder of their total. The modulus is a power of three, so that amounts
+    ending in zeros spread evenly.
     """
-    tagged = (
-        rows.select(*keys, "amount", F.lit(is_total).alias("is_total")) for rows, is_total in ((totals, True), (parts, False))
-    )
-    amounts = DataFrame.unionByName(*tagged).distinct()
     exponent = F.greatest(F.ceil(F.log(3.0, F.count("*") / shard_size)), F.lit(0))
     moduli = amounts.groupBy(*keys).agg(F.pow(F.lit(3), exponent).cast("int").alias("modulus"))
 
-    modulus, other = F.col("modulus"), F.col("other")
-    remainder = F.pmod(F.col("amount") * 100, modulus).cast("int")
-    own = F.when(F.col("is_total"), F.pmod(remainder - other, modulus)).otherwise(remainder)
-    shards = (
+    amount, is_total, modulus, other = map(F.col, ("amount", "is_total", "modulus", "other"))
+    remainder = F.pmod(amount * 100, modulus).cast("int")
+    own = F.when(is_total, F.pmod(remainder - other, modulus)).otherwise(remainder)
+    return (
         lookup(amounts, moduli, keys)
         .withColumn("other", F.explode(F.sequence(F.lit(0), modulus - 1)))
         .groupBy(*keys, F.least(own, other), F.greatest(own, other))
         .agg(
-            F.collect_set(F.when(F.col("is_total"), F.col("amount"))).alias("totals"),
-            F.collect_set(F.when(~F.col("is_total"), F.col("amount"))).alias("parts"),
+            F.collect_set(F.when(is_total, amount)).alias("totals"),
+            F.collect_set(F.when(~is_total, amount)).alias("parts"),
         )
     )
 
+
+def two_part_sums(
+    totals: DataFrame, parts: DataFrame, keys: Sequence[str], shard_size: int = AMOUNTS_PER_SHARD
+) -> DataFrame:
+    """Every ``total`` = ``smaller`` + ``larger`` among the positive ``amount`` values of each key; parts may be equal.
+
+    Only distinct amounts take part, and only the sums that work out become rows: each total is tested by
+    intersecting the parts with what they leave of it.
+    """
+    totals = totals.select(*keys, "amount", F.lit(True).alias("is_total"))
+    parts = parts.select(*keys, "amount", F.lit(False).alias("is_total"))
     total = F.col("total")
-    rests = F.transform(F.filter("parts", lambda part: (part < total) & (total - part <= part)), lambda part: total - part)
+    larger_parts = F.filter("parts", lambda part: (part < total) & (total - part <= part))
+    rests = F.transform(larger_parts, lambda part: total - part)
     return (
-        shards.withColumn("total", F.explode("totals"))
+        _shards(totals.unionByName(parts).distinct(), keys, shard_size)
+        .withColumn("total", F.explode("totals"))
         .select(*keys, total, F.explode(F.array_intersect(rests, "parts")).alias("smaller"))
         .withColumn("larger", total - F.col("smaller"))
     )

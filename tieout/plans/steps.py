@@ -141,7 +141,9 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the missing words in every cell of the staged downstream extract into null."""
     staged = ParquetTables(spark, data_dir)["staged_downstream"]
-    return staged.withColumns({name: null_if_missing(F.col(name)) for name in staged.drop("batch_id", "record_no").columns})
+    return staged.withColumns(
+        {name: null_if_missing(F.col(name)) for name in staged.drop("batch_id", "record_no").columns}
+    )
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def comma_amounts(staged_downstream: DataFrame) -> DataFrame:
 
 
 def _with_typed_cells(staged_ledger: DataFrame) -> DataFrame:
-    """Add ``typed_<cell>`` for the time and amounts, and ``bad_cells``, the names of those that hold unreadable text."""
+    """Add ``typed_<cell>`` for the time and amounts, and ``bad_cells``, the names of the unreadable ones."""
     cells = {name: null_if_missing(F.col(name)) for name in _PARSERS}
     typed = staged_ledger.withColumns({f"typed_{name}": parse(strip(cells[name])) for name, parse in _PARSERS.items()})
     faults = (F.when(cell.isNotNull() & F.isnull(f"typed_{name}"), name) for name, cell in cells.items())
@@ -45,5 +45,7 @@ def type_ledger(staged_ledger: DataFrame, location: str) -> DataFrame:
 
     checked, faultless = _with_typed_cells(staged_ledger), F.size("bad_cells") == 0
     typed = checked.withColumns({name: F.col(f"typed_{name}") for name in _PARSERS})
-    run_together(spark, lambda: table.replace(typed.where(faultless)), lambda: quarantine.replace(checked.where(~faultless)))
+    run_together(
+        spark, lambda: table.replace(typed.where(faultless)), lambda: quarantine.replace(checked.where(~faultless))
+    )
     return typed.select("batch_id", "record_no", *_PARSERS, "bad_cells")

@@ -19,7 +19,9 @@ def _orphans(children: DataFrame, child_kind: str, parents: DataFrame, parent_ki
     """Compare two one-column tables of ids in a single shuffle. A null id is an orphan whatever the other side has."""
     ids = children.toDF("id").withColumn("is_child", F.lit(True))
     ids = ids.unionByName(parents.toDF("id").withColumn("is_child", F.lit(False)))
-    counted = ids.groupBy("id").agg(F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents"))
+    counted = ids.groupBy("id").agg(
+        F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents")
+    )
 
     def finding(kind: str | None, own: str, other: str) -> Column:
         orphaned = (F.col(own) > 0) & (F.col("id").isNull() | (F.col(other) == 0))

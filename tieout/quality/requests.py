@@ -47,7 +47,10 @@ def repeatedly_logged_events(requests: DataFrame, postings: DataFrame) -> DataFr
     events = (
         versions.unionByName(posted, allowMissingColumns=True)
         .groupBy("event_id")
-        .agg(*(F.sum(name).alias(name) for name in counts), *(F.count(name).alias(name) for name in ("versions", "postings")))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.count(name).alias(name) for name in ("versions", "postings")),
+        )
     )
     repeats = F.col("first_log_rows") + F.col("second_log_rows") - 1
     return events.where(repeats > 0).withColumn("surplus_rows", F.col("postings") * repeats)

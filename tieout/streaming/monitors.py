@@ -64,7 +64,12 @@ class ReferenceStatus(_Monitor):
 
     keys = ("reference_no",)
     schema = schema_of(
-        reference_no=TEXT, gl_rows=INTEGER, downstream_rows=INTEGER, first_booked_at=TIME, first_requested_at=TIME, status=TEXT
+        reference_no=TEXT,
+        gl_rows=INTEGER,
+        downstream_rows=INTEGER,
+        first_booked_at=TIME,
+        first_requested_at=TIME,
+        status=TEXT,
     )
 
     def _writer(self, feeds: Tables) -> DataStreamWriter:
@@ -76,11 +81,18 @@ class HourlyTotals(_Monitor):
 
     keys = ("side", "hour_start", "branch_code")
     schema = schema_of(
-        side=TEXT, hour_start=TIME, branch_code=TEXT, row_count=INTEGER, total_debit=MONEY_TOTAL, total_credit=MONEY_TOTAL
+        side=TEXT,
+        hour_start=TIME,
+        branch_code=TEXT,
+        row_count=INTEGER,
+        total_debit=MONEY_TOTAL,
+        total_credit=MONEY_TOTAL,
     )
 
     def _writer(self, feeds: Tables) -> DataStreamWriter:
-        hours = self._entries(feeds).groupBy("side", slot_start(F.col("posted_at"), 60).alias("hour_start"), "branch_code")
+        hours = self._entries(feeds).groupBy(
+            "side", slot_start(F.col("posted_at"), 60).alias("hour_start"), "branch_code"
+        )
         totals = hours.agg(
             F.sum("row_count").alias("row_count"),
             total(F.col("debit")).alias("total_debit"),
@@ -112,20 +124,11 @@ class OverdueRequests(_Monitor):
         return on_changed_rows(timelines, self.table, self._review)
 
     def _review(self, changed: DataFrame, label: str) -> None:
+        """Advance the clock, which each commit records, and upsert the keys whose times or state now differ."""
         changed, seen = measured_scratch_table(changed, clock=epoch_micros(F.max("last_seen_at")))
         readings = (seen["clock"], (self.table.versions.facts() or {}).get("clock"))
         clock = max((reading for reading in readings if reading is not None), default=None)
 
-        requested = F.col("first_requested_at")
-        times = F.struct(
-            requested.alias("requested_at"), (requested + F.lit(self._deadline)).alias("due_at"), F.col("first_booked_at").alias("booked_at")
-        )
-        news = entries.with_usable_key(changed).where(requested.isNotNull()).select("reference_no", times.alias("news"))
-        watched = self.table.read().select(
-            "reference_no", F.struct("requested_at", "due_at", "booked_at").alias("watched"), F.col("state").alias("old_state")
-        )
-        current = watched.join(news, "reference_no", "full").withColumn("times", F.coalesce("news", "watched"))
-
         due, booked = F.col("times.due_at"), F.col("times.booked_at")
         state = (
             F.when(booked <= due, None)
@@ -133,6 +136,22 @@ class OverdueRequests(_Monitor):
             .when(booked.isNull(), "UNBOOKED")
             .otherwise("BOOKED_LATE")
         )
-        differs = ~state.eqNullSafe(F.col("old_state")) | (F.col("times") != F.col("watched"))
-        changes = current.where(differs).select("reference_no", "times.*", state.alias("state"), state.isNull().alias(REMOVED))
+        changes = (
+            self._watched_and_changed(changed)
+            .where(~state.eqNullSafe(F.col("old_state")) | (F.col("times") != F.col("old_times")))
+            .select("reference_no", "times.*", state.alias("state"), state.isNull().alias(REMOVED))
+        )
         self.table.upsert(changes, label, clock=clock)
+
+    def _watched_and_changed(self, changed: DataFrame) -> DataFrame:
+        """The watched keys and the changed, requested ones, with their present ``times`` and what the table has."""
+        requested = F.col("first_requested_at")
+        new_times = F.struct(
+            requested.alias("requested_at"),
+            (requested + F.lit(self._deadline)).alias("due_at"),
+            F.col("first_booked_at").alias("booked_at"),
+        ).alias("new_times")
+        old_times = F.struct("requested_at", "due_at", "booked_at").alias("old_times")
+        news = entries.with_usable_key(changed).where(requested.isNotNull()).select("reference_no", new_times)
+        watched = self.table.read().select("reference_no", old_times, F.col("state").alias("old_state"))
+        return watched.join(news, "reference_no", "full").withColumn("times", F.coalesce("new_times", "old_times"))

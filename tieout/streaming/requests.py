@@ -32,7 +32,9 @@ class LiveExtract(LiveTable):
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
         super().__init__(spark, location)
         self._scope = scope
-        self.rows = StoredTable(spark, f"{location}/rows", schema_of(DOWNSTREAM_ROW, request_date=DAY), ["request_date"])
+        self.rows = StoredTable(
+            spark, f"{location}/rows", schema_of(DOWNSTREAM_ROW, request_date=DAY), ["request_date"]
+        )
         self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST)
 
     def read(self) -> DataFrame:
@@ -75,7 +77,8 @@ class DistinctRequests(LiveTable):
         return extracts.logged_requests(feeds).writeStream.foreachBatch(self._deliver)
 
     def _deliver(self, requests: DataFrame, number: int) -> None:
-        identified, label = F.col("event_id").isNotNull() & F.col("request_datetime").isNotNull(), delivery_label(number)
+        identified = F.col("event_id").isNotNull() & F.col("request_datetime").isNotNull()
+        label = delivery_label(number)
         run_together(
             self.spark,
             lambda: self.rows.append(_by_request_date(self._unseen(requests.where(identified))), label),
@@ -85,5 +88,6 @@ class DistinctRequests(LiveTable):
     def _unseen(self, requests: DataFrame) -> DataFrame:
         dates = requests.agg(F.collect_set(day_of(F.col("request_datetime")))).first()[0]
         stored = self.rows.read().where(F.col("request_date").isin(dates)).select(*self._IDENTITY)
-        offered = requests.select(*REQUEST.names).distinct().withColumn("payload_digest", F.unhex(F.sha2("request_data", 256)))
+        digest = F.unhex(F.sha2("request_data", 256))
+        offered = requests.select(*REQUEST.names).distinct().withColumn("payload_digest", digest)
         return lookup(offered, stored, self._IDENTITY, "left_anti")
