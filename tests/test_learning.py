@@ -121,7 +121,7 @@ def test_clusters_separate_planted_causes(spark):
     ]
     clustered = cluster_breaks(frame(spark, DESCRIBED, rows), clusters=3, seed=0)
     found = clustered.select(
-        "cluster_id", F.substring_index("reference_no", "-", 1), "usual_word", "usual_hour", "cluster_size"
+        "cluster_id", F.substring_index("reference_no", "-", 1), "telling_word", "usual_hour", "cluster_size"
     )
     assert set(bag(found)) == {(1, "wages", "wages", 20, 50), (2, "rent", "rent", 12, 40), (3, "fee", "fee", 2, 30)}
 

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 DISPLAY_FORMAT = "dd-MM-yyyy"
 
 # How times are written in staged text: by the databases, and after a trip through a spreadsheet.
-_DATABASE_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_DATABASE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _SPREADSHEET_TIME = r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
 
 _EPOCH = date(1970, 1, 1)

@@ -56,18 +56,25 @@ def _with_features(described: DataFrame) -> DataFrame:
 
 
 def _profiles(members: DataFrame) -> DataFrame:
-    """One row per cluster, numbered by falling size, with its value and most common side, channel, hour and word."""
+    """One row per cluster, numbered by falling size, with its value and most common side, channel and hour.
+
+    Its ``telling_word`` is both frequent in it and largely confined to it; the most common word would often be the
+    same in every cluster.
+    """
     traits = {
         "usual_status": F.array("status"),
         "usual_channel": F.array("channel"),
         "usual_hour": F.array(F.hour("occurred_at").cast("string")),
-        "usual_word": F.filter(words(F.col("description")), lambda word: F.length(word) > 2),
+        "telling_word": F.filter(words(F.col("description")), lambda word: F.length(word) > 2),
     }
     mentions = members.select("prediction", *(values.alias(name) for name, values in traits.items()))
     mentions = mentions.unpivot("prediction", list(traits), "trait", "values").withColumn("value", F.explode("values"))
-    commonest = F.min(F.struct(-F.col("count"), "value"))["value"]
-    counted = mentions.groupBy("prediction", "trait", "value").count()
-    usual = counted.groupBy("prediction").pivot("trait", list(traits)).agg(commonest)
+    count = F.col("count")
+    confinement = count / F.sum(count).over(Window.partitionBy("trait", "value"))
+    weight = F.when(F.col("trait") == "telling_word", count * confinement**3).otherwise(count)
+    weighted = mentions.groupBy("prediction", "trait", "value").count().withColumn("weight", weight)
+    heaviest = F.min(F.struct(-F.col("weight"), "value"))["value"]
+    usual = weighted.groupBy("prediction").pivot("trait", list(traits)).agg(heaviest)
     sizes = members.groupBy("prediction").agg(
         F.count("*").alias("cluster_size"), total(F.abs("net_amount")).alias("cluster_exposure")
     )

@@ -5,46 +5,55 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import micros_between
+from tieout.functions.text import is_usable
 from tieout.learning.models import fit_classifier, probability
 from tieout.plans.entries import downstream_entries, in_ledger, journal_entries, with_usable_key
 from tieout.plans.extracts import downstream_rows
 from tieout.scope import Scope
 from tieout.sources.tables import Tables
 
-# All predictors are categories, so the model needs no assumption about the shape of their effect.
-PREDICTORS = ("channel", "response", "amount_digits", "direction", "branch_code")
+# All predictors are categories, so the model needs no assumption about the shape of their effect. Branch, amount
+# and direction are left out: on a held-out month they only added noise.
+PREDICTORS = ("channel", "response", "forwarded", "postings")
+
+# The upper ends, in seconds, of the bands of response time.
+RESPONSE_BANDS = (0, 1, 2, 4)
+
+
+def _response_band() -> Column:
+    seconds = micros_between(F.col("request_datetime"), F.col("response_datetime")) / 1e6
+    bands = (F.when(seconds < end, f"under {end}s") for end in RESPONSE_BANDS)
+    return F.coalesce(*bands, F.when(seconds.isNull(), "none").otherwise("slow"))
 
 
 def request_examples(tables: Tables, scope: Scope) -> DataFrame:
     """One row per usable downstream key, described by its first request and labelled ``missing_from_gl``."""
-    wait = micros_between(F.col("request_datetime"), F.col("response_datetime"))
-    response = F.when(wait.isNull(), "none").when(wait < 0, "early").otherwise(F.floor(F.log2(wait + 1)).cast("string"))
     request = F.struct(
         F.col("request_datetime").alias("requested_at"),
         "channel",
-        response.alias("response"),
-        F.floor(F.log10(F.abs("amount") + 1)).cast("string").alias("amount_digits"),
-        F.col("jenis_mutasi").alias("direction"),
-        "branch_code",
+        _response_band().alias("response"),
+        is_usable(F.col("forward_key")).alias("forwarded"),
     )
     posted = downstream_entries(downstream_rows(tables, scope, extra_members=["channel"]))
     entries = posted.select("side", "reference_no", request.alias("request")).unionByName(
         journal_entries(tables, scope).select("side", "reference_no"), allowMissingColumns=True
     )
     keys = with_usable_key(entries).groupBy("reference_no").agg(
-        F.min("request").alias("request"), (~F.bool_or(in_ledger())).alias("missing_from_gl")
+        F.min("request").alias("request"),
+        F.least(F.count("request"), F.lit(3)).cast("string").alias("postings"),
+        (~F.bool_or(in_ledger())).alias("missing_from_gl"),
     )
-    return keys.dropna(subset="request").select("reference_no", "request.*", "missing_from_gl")
+    return keys.dropna(subset="request").select("reference_no", "request.*", "postings", "missing_from_gl")
 
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit the model. Hashed categories need no vocabulary, so null and unseen values score like any other."""
     encoder = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=2**14)
-    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
     return fit_classifier(examples, PREDICTORS, F.col("missing_from_gl"), encoder, regression)
 
 

@@ -53,12 +53,6 @@ class DownstreamSource(Protocol):
     def downstream(self, scope: Scope) -> DownstreamPull: ...
 
 
-def unpack_once(requests: DataFrame) -> DataFrame:
-    """Read and parse requests a single time for both the extract and the quarantine, keeping only invalid payloads."""
-    kept_payload = F.when(extracts.has_invalid_payload(), F.col("request_data"))
-    return scratch_table(extracts.with_payload_members(requests).withColumn("request_data", kept_payload))
-
-
 @dataclass(frozen=True)
 class TableSource:
     """Both systems as tables that Spark can scan."""
@@ -69,7 +63,8 @@ class TableSource:
         return extracts.ledger_rows(self.tables, scope)
 
     def downstream(self, scope: Scope) -> DownstreamPull:
-        parsed = unpack_once(extracts.requests_in_scope(extracts.logged_requests(self.tables), scope))
+        requests = extracts.requests_in_scope(extracts.logged_requests(self.tables), scope)
+        parsed = scratch_table(extracts.unpacked_for_quarantine(requests))
         rows = extracts.join_requests(extracts.product_postings(self.tables, scope), parsed)
         return DownstreamPull(rows, parsed.where(extracts.has_invalid_payload()))
 

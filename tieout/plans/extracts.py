@@ -78,6 +78,12 @@ def has_invalid_payload() -> Column:
     return F.col("payload_state") == INVALID
 
 
+def unpacked_for_quarantine(requests: DataFrame) -> DataFrame:
+    """Parsed requests that keep only their invalid payloads: small enough to hold for both extract and quarantine."""
+    kept_payload = F.when(has_invalid_payload(), F.col("request_data"))
+    return with_payload_members(requests).withColumn("request_data", kept_payload)
+
+
 def product_accounts(tables: Tables, scope: Scope) -> DataFrame:
     """The downstream accounts of the reconciled products."""
     return tables["account_created"].where(F.col("product_id").isin(*scope.products))

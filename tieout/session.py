@@ -13,6 +13,7 @@ SETTINGS = {
     # Joins on a bulk journal, a pooled account or a placeholder reference are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch is many short queries; these cut the fixed cost of planning and compiling each.

@@ -32,6 +32,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def cached(delivery: DataFrame) -> Iterator[DataFrame]:
+    """Keep a delivery's rows while several steps use them. Unlike a scratch table, this leaves nothing behind."""
+    try:
+        yield delivery.persist()
+    finally:
+        delivery.unpersist()
+
+
 def delivery_label(number: int) -> str:
     """The label under which a stored table remembers a delivery."""
     return f"delivery-{number}"

@@ -16,10 +16,10 @@ from tieout.plans.comparison import key_timelines
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.schemas import INTEGER, MONEY_TOTAL, TEXT, TIME, schema_of
-from tieout.sources.scratch import measured_scratch_table, scratch_table
+from tieout.sources.scratch import scratch_table
 from tieout.sources.store import REMOVED, KeyedTable
 from tieout.sources.tables import Tables
-from tieout.streaming.live import LiveTable, on_changed_rows
+from tieout.streaming.live import LiveTable, cached, on_changed_rows
 
 DEFAULT_DEADLINE = timedelta(hours=24)
 
@@ -125,10 +125,13 @@ class OverdueRequests(_Monitor):
 
     def _review(self, changed: DataFrame, label: str) -> None:
         """Advance the clock, which each commit records, and upsert the keys whose times or state now differ."""
-        changed, seen = measured_scratch_table(changed, clock=epoch_micros(F.max("last_seen_at")))
-        readings = (seen["clock"], (self.table.versions.facts() or {}).get("clock"))
-        clock = max((reading for reading in readings if reading is not None), default=None)
+        with cached(changed):
+            seen = changed.agg(epoch_micros(F.max("last_seen_at"))).first()[0]
+            recorded = (self.table.versions.facts() or {}).get("clock")
+            clock = max((reading for reading in (seen, recorded) if reading is not None), default=None)
+            self.table.upsert(self._changes(changed, clock), label, clock=clock)
 
+    def _changes(self, changed: DataFrame, clock: int | None) -> DataFrame:
         due, booked = F.col("times.due_at"), F.col("times.booked_at")
         state = (
             F.when(booked <= due, None)
@@ -136,12 +139,11 @@ class OverdueRequests(_Monitor):
             .when(booked.isNull(), "UNBOOKED")
             .otherwise("BOOKED_LATE")
         )
-        changes = (
+        return (
             self._watched_and_changed(changed)
             .where(~state.eqNullSafe(F.col("old_state")) | (F.col("times") != F.col("old_times")))
             .select("reference_no", "times.*", state.alias("state"), state.isNull().alias(REMOVED))
         )
-        self.table.upsert(changes, label, clock=clock)
 
     def _watched_and_changed(self, changed: DataFrame) -> DataFrame:
         """The watched keys and the changed, requested ones, with their present ``times`` and what the table has."""

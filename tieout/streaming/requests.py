@@ -15,7 +15,7 @@ from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, LOGGED_REQUEST, R
 from tieout.sources.scratch import scratch_table
 from tieout.sources.store import StoredTable
 from tieout.sources.tables import Tables
-from tieout.streaming.live import LiveTable, delivery_label
+from tieout.streaming.live import LiveTable, cached, delivery_label
 
 
 def _by_request_date(rows: DataFrame) -> DataFrame:
@@ -44,12 +44,13 @@ class LiveExtract(LiveTable):
         postings = scratch_table(extracts.product_postings(feeds, self._scope))
 
         def deliver(requests: DataFrame, number: int) -> None:
-            parsed, label = extracts.with_payload_members(requests), delivery_label(number)
-            run_together(
-                self.spark,
-                lambda: self.rows.append(_by_request_date(extracts.join_requests(postings, parsed)), label),
-                lambda: self.quarantine.append(parsed.where(extracts.has_invalid_payload()), label),
-            )
+            label = delivery_label(number)
+            with cached(extracts.unpacked_for_quarantine(requests)) as parsed:
+                run_together(
+                    self.spark,
+                    lambda: self.rows.append(_by_request_date(extracts.join_requests(postings, parsed)), label),
+                    lambda: self.quarantine.append(parsed.where(extracts.has_invalid_payload()), label),
+                )
 
         requests = extracts.requests_in_scope(extracts.logged_requests(feeds), self._scope)
         return requests.writeStream.foreachBatch(deliver)
