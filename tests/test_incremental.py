@@ -31,6 +31,7 @@ def test_an_empty_rerun_clears_only_its_own_period(spark, tmp_path):
 
 def test_applying_the_runs_again_changes_nothing(spark, awkward_dir, tmp_path):
     run_twice(spark, jobs.period_rerun_overwrite, awkward_dir, tmp_path)
+    assert len(list(tmp_path.glob("period_lists/period_start=2024-03-01/*/version=*"))) == 3
 
 
 def test_a_second_backfill_adds_no_copies(spark, awkward_dir, tmp_path):

@@ -38,11 +38,13 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
     assert bag(table.read()) == bag(rows)
 
 
-def test_an_append_counts_once_per_label(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
-    for label in ("a/1.x", "b", "a/1.x"):
-        table.append(frame(spark, SCHEMA, [(label, 1)]), label)
-    assert bag(table.read()) == bag([("a/1.x", 1), ("b", 1)])
+def test_an_append_counts_once_per_label_even_after_compaction(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for _ in range(2):
+        for label in ("a/1.x", "b", "a/1.x"):
+            table.append(frame(spark, SCHEMA, [(label, 1)]), label)
+        table.compact()
+    assert bag(table.read()) == bag([("a/1.x", 1), ("b", 1)]) and len(table.current_paths()) == 1
 
 
 def test_upserts_survive_compaction(spark, tmp_path):

@@ -75,7 +75,7 @@ def affected_accounts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 
 def branch_scorecard(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Give the match rate of each branch and of the whole bank."""
-    return accountability.match_rates(period_report_rows(ParquetTables(spark, data_dir), scope))
+    return accountability.match_rates(period_report_rows(ParquetTables(spark, data_dir), scope, described=()))
 
 
 def branch_disagreements(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -105,6 +105,6 @@ def audit_sample(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, one_in: int = 50, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable random sample of usable keys from every branch and status, for manual audit."""
-    keys = with_usable_key(period_report_rows(ParquetTables(spark, data_dir), scope))
+    keys = with_usable_key(period_report_rows(ParquetTables(spark, data_dir), scope, described=()))
     strata = ["branch_code", "status"]
     return stratified_sample(scratch_table(keys.select("reference_no", *strata)), strata, "reference_no", one_in, seed)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import CREDIT, DEBIT, amount_in_direction
 from tieout.functions.payloads import INVALID, unpack_payload
 from tieout.operators.columns import with_copies
-from tieout.operators.joins import join_as_text
+from tieout.operators.joins import join_as_text, lookup
 from tieout.scope import Scope
 from tieout.session import built_once
 from tieout.sources.schemas import DOWNSTREAM_ROW, HISTORIES, LEDGER_EXTRACT, REQUEST
@@ -52,6 +52,12 @@ def ledger_rows(tables: Tables, scope: Scope) -> DataFrame:
     return join_lines(booked_journals(tables, scope), account_lines(tables, scope)).select(*LEDGER_EXTRACT.names)
 
 
+def journals_on_account(tables: Tables, scope: Scope) -> DataFrame:
+    """The header columns of the ledger extract, once per header however many lines it has."""
+    journals = account_lines(tables, scope).select(F.col("fl_journal").alias("journal_no")).dropna().distinct()
+    return lookup(booked_journals(tables, scope).withColumnsRenamed(HEADER_ALIASES), journals, ["journal_no"])
+
+
 def logged_requests(tables: Tables, histories: Sequence[str] = HISTORIES) -> DataFrame:
     """All rows of the request logs, repeats included, with the name of the ``history`` that holds each."""
     logs = (tables[name].select(*REQUEST.names, F.lit(name).alias("history")) for name in histories)

@@ -127,7 +127,7 @@ class StoredComparison:
         counted = counted.withColumn("downstream_rows", F.col("downstream_rows") + F.col("added_rows"))
         self.table.upsert(with_status(counted), label)
 
-        changed = self.table.versions.read_write(label).where(~F.col("status").eqNullSafe(F.col("old_status")))
+        changed = self.table.versions.read_labelled(label).where(~F.col("status").eqNullSafe(F.col("old_status")))
         return changed.select("reference_no", "old_status", F.col("status").alias("new_status"), "added_rows")
 
     def read(self) -> DataFrame:

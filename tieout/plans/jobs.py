@@ -114,7 +114,7 @@ def mismatch_summary_strict(spark: SparkSession, data_dir: str, scope: Scope = D
 
 
 def _publish_one_report(name: str, tables: ParquetTables, batch: Batch) -> DataFrame:
-    firsts = reports.period_report_rows(tables, batch.scope).where(F.col("report") == name)
+    firsts = reports.period_report_rows(tables, batch.scope, described=[name]).where(F.col("report") == name)
     report = reports.one_report(reports.number_reports(firsts), name)
     batch.publish_report(name, report)
     return report

@@ -7,7 +7,7 @@ together, as one table with a ``report`` column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tieout.operators.columns import has_column, with_clean_names, with_required
 from tieout.operators.ordering import number_rows
 from tieout.plans.comparison import MISMATCH_COLUMNS, status_of, unmatched
 from tieout.plans.entries import in_ledger
-from tieout.plans.extracts import downstream_rows, ledger_rows
+from tieout.plans.extracts import downstream_rows, journals_on_account, ledger_rows
 from tieout.scope import Period, Scope
 from tieout.session import built_once
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
@@ -33,6 +33,7 @@ from tieout.terms import (
     MATCHED,
     MISMATCHES,
     NO_MISMATCHES,
+    REPORTS,
     SKIPPED_EMPTY_DOWNSTREAM,
 )
 
@@ -151,9 +152,16 @@ def number_reports(firsts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return numbered.select(*per, *STACKED_REPORTS.names)
 
 
-def period_report_rows(tables: Tables, scope: Scope) -> DataFrame:
-    """The rows of a period's two reports, straight from the sources and not yet numbered."""
-    ledger, downstream = ledger_rows(tables, scope), downstream_rows(tables, scope)
+def period_report_rows(tables: Tables, scope: Scope, described: Collection[str] = REPORTS) -> DataFrame:
+    """The rows of a period's two reports, straight from the sources and not yet numbered.
+
+    Descriptions are the widest column and the last tie-breaker, so they are only carried for the ``described``
+    reports; no other column changes without them.
+    """
+    ledger = ledger_rows(tables, scope) if GL_REPORT in described else journals_on_account(tables, scope)
+    downstream = downstream_rows(tables, scope)
+    if DOWNSTREAM_REPORT not in described:
+        downstream = downstream.drop("keterangan")
     return first_report_rows(_stacked(report_rows(ledger, GL), report_rows(downstream, DOWNSTREAM)))
 
 

@@ -129,37 +129,44 @@ class PeriodLists:
 
     def replace(self, start: date, end: date, batch_id: str, mismatches: DataFrame) -> None:
         """Make a run's mismatches its period's list, even if there are none. Other periods are not touched."""
-        table = self._list(f"period_start={start}/period_end={end}")
-        if (table.facts() or {}).get("batch_id") != batch_id:
-            table.replace(mismatches.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        if self._current_run(start, end) != batch_id:
+            self._list(start, end).replace(mismatches.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
 
     def apply_runs(self, tables: Tables) -> None:
-        """Let every counted run replace its period's list, in the order in which the runs were requested."""
+        """Let the counted runs replace their periods' lists, in the order in which they were requested.
+
+        A period goes on after the run whose list it has, so applying the runs again never brings an old list back.
+        """
         mismatches = scratch_table(mismatched_keys(staged_entries(tables), per=["batch_id"]), ["batch_id"])
         runs = counted_runs(tables["batch_runs"], tables["staged_downstream"])
-        batch_ids = defaultdict(list)
+        histories = defaultdict(list)
         # One small row per run is fetched; the staged rows stay on the executors.
-        for _, batch_id, *period in sorted(runs.select("requested_at", "batch_id", *_PERIOD).collect()):
-            batch_ids[tuple(period)].append(batch_id)
+        for _, batch_id, start, end in sorted(runs.select("requested_at", "batch_id", *_PERIOD).collect()):
+            histories[start, end].append(batch_id)
 
-        def apply_period(period: tuple[date, date]) -> None:
-            for batch_id in batch_ids[period]:
-                self.replace(*period, batch_id, mismatches.where(F.col("batch_id") == batch_id))
+        def catch_up(start: date, end: date) -> None:
+            history, current = histories[start, end], self._current_run(start, end)
+            pending = history[history.index(current) + 1 :] if current in history else history
+            for batch_id in pending:
+                self.replace(start, end, batch_id, mismatches.where(F.col("batch_id") == batch_id))
 
-        run_together(self._spark, *(partial(apply_period, period) for period in batch_ids))
+        run_together(self._spark, *(partial(catch_up, *period) for period in histories))
 
     def read(self) -> DataFrame:
         """All current lists, with their periods."""
-        paths = [
-            path
+        periods = (
+            (start.removeprefix("period_start="), end.removeprefix("period_end="))
             for start in Folder(self._spark, self._location).names()
             for end in Folder(self._spark, f"{self._location}/{start}").names()
-            for path in self._list(f"{start}/{end}").current_paths()
-        ]
+        )
+        paths = [path for period in periods for path in self._list(*period).current_paths()]
         if not paths:
             return empty_table(self._spark, _LISTED_MISMATCH)
         lists = self._spark.read.schema(_LISTED_MISMATCH).option("basePath", self._location).parquet(*paths)
         return lists.select(*_LISTED_MISMATCH.names)
 
-    def _list(self, folder: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._location}/{folder}", _MISMATCH)
+    def _current_run(self, start: date, end: date) -> str | None:
+        return (self._list(start, end).facts() or {}).get("batch_id")
+
+    def _list(self, start: date | str, end: date | str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._location}/period_start={start}/period_end={end}", _MISMATCH)

@@ -121,7 +121,7 @@ class StoredTable(VersionedFolder):
         """The present rows with the ``version`` that wrote each."""
         return self._scan(self.current_paths())
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_labelled(self, label: str) -> DataFrame:
         """The rows that the write with this label made."""
         paths = [self._path(commit.version) for commit in self.commits() if commit.label == label]
         return self._scan(paths[-1:]).select(*self.schema.names)
@@ -135,6 +135,10 @@ class StoredTable(VersionedFolder):
         if not self.has(label):
             self._write(rows, label, False, facts)
 
+    def compact(self) -> None:
+        """Rewrite the present rows as one version, for a table that many small appends have made slow to open."""
+        self.replace(self.read().hint("rebalance", *self._partition_by), "compaction")
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = schema_of(self.schema, version=INTEGER)
         if not paths:
