@@ -116,14 +116,21 @@ def _edits(word, alphabet):
 def test_one_edit_apart_equals_trying_every_edit(spark):
     dice, alphabet = random.Random(3), "aA\U0001f600"
     typed, meant = ({"".join(dice.choices(alphabet, k=dice.randint(1, 5))) for _ in range(120)} for _ in range(2))
-    long = "".join(dice.choices(alphabet, k=300))
-    meant.add(long)
-    typed |= set(dice.sample(sorted(_edits(long, alphabet)), 200))
+    for length in (63, 64, 65, 66, 128, 129, 300):
+        long = "".join(dice.choices(alphabet, k=length))
+        meant.add(long)
+        typed |= {*_edits(long, alphabet), long[1:] + "a", long[2:]}
     expected = [(edit, word, kind) for word in meant for edit, kind in _edits(word, alphabet).items() if edit in typed]
     tables = frame(spark, "typed string", zip(typed)), frame(spark, "meant string", zip(meant))
     assert bag(one_edit_apart(*tables, "typed", "meant")) == bag(expected)
 
 
+def test_one_edit_apart_copes_with_very_long_texts(spark):
+    meant = "a" * 100_000
+    tables = frame(spark, "typed string", [(meant + "a",), (meant + "bb",)]), frame(spark, "meant string", [(meant,)])
+    assert bag(one_edit_apart(*tables, "typed", "meant")) == bag([(meant + "a", meant, "INSERT")])
+
+
 def _forwards():
     """A long chain of consecutive names, a hub, a cycle with a tail, and random links."""
     dice = random.Random(4)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import total
 from tieout.functions.text import words
+from tieout.operators.joins import lookup
 from tieout.operators.ordering import keep_first
 from tieout.plans.entries import downstream_entries, ledger_entries, stack
 from tieout.plans.extracts import downstream_rows, ledger_rows
@@ -33,7 +34,7 @@ def describe_breaks(breaks: DataFrame, tables: Tables, scope: Scope) -> DataFram
     booked = ledger_entries(ledger_rows(tables, scope)).withColumn("channel", F.coalesce(system, F.lit(MANUAL_CHANNEL)))
     posted = downstream_entries(downstream_rows(tables, scope, extra_members=["channel"]))
     rows = stack(booked, posted, "description", "channel").select("reference_no", "gross", "description", "channel")
-    return keep_first(rows.join(breaks, "reference_no"), ["reference_no"], [-F.col("gross")]).drop("gross")
+    return keep_first(lookup(rows, breaks, ["reference_no"]), ["reference_no"], [-F.col("gross")]).drop("gross")
 
 
 def _with_features(described: DataFrame) -> DataFrame:

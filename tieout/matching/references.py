@@ -20,7 +20,7 @@ def forwarded_partners(breaks: DataFrame, entries: DataFrame) -> DataFrame:
     """
     forwards = entries.where(is_usable(F.col("forward_key"))).select("reference_no", F.col("forward_key").alias("link"))
     own = breaks.select("reference_no", "status", F.col("reference_no").alias("link"))
-    links = own.unionByName(forwards.distinct().join(breaks.select("reference_no", "status"), "reference_no"))
+    links = own.unionByName(lookup(forwards.distinct(), own.drop("link"), ["reference_no"]))
 
     offers = links.groupBy("link", is_ledger_break().alias("from_ledger")).agg(
         F.min("reference_no").alias("least"), F.max("reference_no").alias("greatest")

@@ -1,57 +1,86 @@
-"""A join on texts that are one keying error apart."""
+"""A join on texts that are one keying error apart.
+
+Each text is hashed once per edit that could be made in it or undone, and the tables are joined on those hashes.
+Two texts share a hash only if they are a pair, so the join is no larger than its result however alike the texts are.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Edits are tried in stretches of this many characters, so that a long text is not copied once per character.
+_STRETCH = 64
+
+# What a signature stands for, where it is not the position of a replaced character.
+_MEANT_TEXT, _TYPED_TEXT = 0, -1
+
 
 def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, F.lit(1))
 
 
 def _swapped(text: Column, position: Column) -> Column:
-    return F.overlay(text, F.reverse(F.substr(text, position, F.lit(2))), position, F.lit(2))
+    return F.overlay(text, F.reverse(F.substring(text, position, 2)), position, F.lit(2))
 
 
-def _signatures(rows: DataFrame, name: str, unchanged: Column, edited: list[Column]) -> DataFrame:
-    """One narrow row per signature: that of the whole text at position 0, and the edited ones at every other."""
-    positions = rows.select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("position"))
-    signatures = F.when(F.col("position") == 0, F.array(unchanged)).otherwise(F.array(*edited))
-    return positions.select(
-        F.explode(signatures).alias("signature"),
-        F.xxhash64(name).alias(f"_{name}_hash"),
-        F.col("position").alias(f"_{name}_position"),
+def _positions(rows: DataFrame, name: str, widths: Sequence[int]) -> DataFrame:
+    """One row per ``stretch`` of a text and ``position`` in it, from 0, with a hash of the text around the stretch."""
+    text, skipped = F.col(name), F.col("skipped")
+
+    def cut(width: int) -> Column:
+        context = F.xxhash64(F.left(text, skipped), F.substr(text, skipped + width + 1))
+        return F.struct(F.substring(text, skipped + 1, width).alias("stretch"), context.alias("context"))
+
+    return (
+        rows.select(text, F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_STRETCH))).alias("skipped"))
+        .select(F.xxhash64(text).alias("hash"), skipped, F.inline(F.array_distinct(F.array(*map(cut, widths)))))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("stretch"))))
     )
 
 
-def one_edit_apart(typed: DataFrame, meant: DataFrame, typed_name: str, meant_name: str) -> DataFrame:
-    """Join two tables of distinct texts where one edit turns the meant text into the typed one.
+def _signatures(rows: DataFrame, name: str, is_typed: bool) -> DataFrame:
+    """One narrow row per signature: that of the unchanged stretch at position 0, and the edited ones elsewhere."""
+    stretch, position = F.col("stretch"), F.col("position")
+    own, other = (_TYPED_TEXT, _MEANT_TEXT) if is_typed else (_MEANT_TEXT, _TYPED_TEXT)
 
-    ``edit_kind`` is ``INSERT``, ``DELETE``, ``REPLACE`` or ``SWAP`` (of neighbours). Each text is hashed once per
-    way of undoing an edit, and the tables are joined on those hashes. Texts share a hash only if they are a pair,
-    so the join is no larger than its result however alike the texts are; a last check rules out collisions.
-    """
-    typed_text, meant_text, position = F.col(typed_name), F.col(meant_name), F.col("position")
+    def signature(kind: Column | int, text: Column) -> Column:
+        return F.xxhash64("context", F.lit(kind), text)
 
-    def as_meant(text: Column) -> Column:
-        return F.xxhash64(F.lit(0), text)
+    # Dropping any character of a run gives the same text, so only the last one is tried.
+    ends_run = F.substring(stretch, position, 1) != F.substring(stretch, position + 1, 1)
+    shortened = _without(stretch, position)
+    edited = [signature(position, shortened), F.when(ends_run, signature(other, shortened))]
+    if is_typed:
+        edited.append(signature(other, _swapped(stretch, position)))
+    signatures = F.when(position == 0, F.array(signature(own, stretch))).otherwise(F.array(*edited))
+
+    # Stretches overlap by one character for swaps. A typed one may have lost or gained another.
+    widths = range(_STRETCH, _STRETCH + 3) if is_typed else [_STRETCH + 1]
+    return _positions(rows, name, widths).select(
+        F.explode(signatures).alias("signature"),
+        F.col("hash").alias(f"_{name}_hash"),
+        (F.col("skipped") + position).alias(f"_{name}_position"),
+    )
 
-    def as_typed(text: Column) -> Column:
-        return F.xxhash64(F.lit(-1), text)
 
-    def blanked(text: Column) -> Column:
-        return F.xxhash64(position, _without(text, position))
+def one_edit_apart(typed: DataFrame, meant: DataFrame, typed_name: str, meant_name: str) -> DataFrame:
+    """Join two tables of distinct texts where one edit turns the meant text into the typed one.
 
-    undone = [as_meant(_without(typed_text, position)), as_meant(_swapped(typed_text, position)), blanked(typed_text)]
-    done = [as_typed(_without(meant_text, position)), blanked(meant_text)]
+    ``edit_kind`` is ``INSERT``, ``DELETE``, ``REPLACE`` or ``SWAP`` (of neighbours). It is worked out from the
+    texts themselves, which also rules out hash collisions.
+    """
+    typed_text, meant_text = F.col(typed_name), F.col(meant_name)
+    # The planner does not see how much the signatures outgrow their table, so it must not broadcast them.
     candidates = (
-        _signatures(typed, typed_name, as_typed(typed_text), undone)
-        .join(_signatures(meant, meant_name, as_meant(meant_text), done).hint("merge"), "signature")
+        _signatures(typed, typed_name, is_typed=True)
+        .join(_signatures(meant, meant_name, is_typed=False).hint("merge"), "signature")
         .join(typed, F.xxhash64(typed_text) == F.col(f"_{typed_name}_hash"))
         .join(meant, F.xxhash64(meant_text) == F.col(f"_{meant_name}_hash"))
-        .withColumn("position", F.greatest(f"_{typed_name}_position", f"_{meant_name}_position"))
     )
+    position = F.greatest(f"_{typed_name}_position", f"_{meant_name}_position")
     edit_kind = (
         F.when(_without(typed_text, position) == meant_text, "INSERT")
         .when(_without(meant_text, position) == typed_text, "DELETE")

@@ -96,6 +96,7 @@ class Batch:
 
     def run(self, ledger: LedgerSource, downstream: DownstreamSource, wording: Wording = INDONESIAN) -> DataFrame:
         """Do whatever is left of the batch and return both reports."""
+        self.scope.required_period()
         self.stage(ledger, downstream)
         reports = self.compare()
         if not self._is_done(self.reports):
