@@ -87,11 +87,12 @@ def test_the_forecast_holds_up_against_each_branchs_mean(spark, request, data, e
     assert error <= error_ratio * sum(abs(row.actual_events - past[row.branch_code] / past_days) for row in rows)
 
 
-def test_the_forecast_ignores_a_bulk_day_and_the_days_it_predicts(spark):
+def test_the_forecast_ignores_a_bulk_day_a_stray_date_and_the_days_it_predicts(spark):
     days = [SPLIT + timedelta(days=n) for n in range(-62, 30)]
     rows = [
         (b, day, 9_999 if day >= SPLIT or (b, day) == ("b", date(2024, 8, 20)) else 100) for b in "ab" for day in days
     ]
+    rows += [(branch, date(2019, 5, 7), 1) for branch in "ab"]
     expected = forecast(frame(spark, "branch_code string, business_date date, actual_events long", rows), SPLIT, 30)
     assert [row.expected_events for row in expected.collect()] == pytest.approx([100] * 60)
 

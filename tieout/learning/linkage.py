@@ -9,6 +9,8 @@ others there are.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -78,7 +80,8 @@ def candidate_pairs(described: DataFrame) -> DataFrame:
     """From ``documents``, each journal's candidate events with the predictors of the pair."""
 
     def agreement(fields: tuple[str, ...]) -> Column:
-        value = F.concat(*(F.concat(F.lit(f"/{name}="), F.col(name).cast("string")) for name in fields))
+        known = reduce(and_, (F.isnotnull(name) for name in fields))
+        value = F.when(known, F.xxhash64(F.lit(" ".join(fields)), *fields))
         flags = (F.lit(float(name in fields)).alias(f"same_{name}") for name in ("amount", "account"))
         return F.struct(value.alias("agreed"), *flags)
 

@@ -31,7 +31,9 @@ def daily_volumes(downstream_entries: DataFrame) -> DataFrame:
 def _bank_pattern(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For every day from the first of the history to ``last_day``: the bank's volume, if known, and its forecast."""
     day = F.col("business_date")
-    known = day < day_of(midnight(first_day))
+    # A day without events counts as zero, but a whole week without any is a gap, as after one stray old request.
+    week_has_events = F.count("events").over(Window.partitionBy(F.trunc(day, "week"))) > 0
+    known = (day < day_of(midnight(first_day))) & week_has_events
     calendar = history.agg(F.min(day).alias("since")).select(
         F.explode(F.sequence("since", day_of(midnight(last_day)))).alias("business_date")
     )

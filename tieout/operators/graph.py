@@ -21,6 +21,7 @@ _END = schema_of(node=TEXT, end=TEXT, hops=INTEGER)
 
 
 def _union_find(edges: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    """Every node with the root of its component."""
     parents: dict[str, str] = {}
 
     def root(node: str) -> str:

@@ -19,6 +19,8 @@ from tieout.operators.joins import lookup
 
 def in_own_cell(probes: DataFrame, radius: int) -> DataFrame:
     """Add the ``cell`` that each probe lies in."""
+    if radius < 1:
+        raise ValueError("the radius must be positive")
     return probes.withColumn("cell", floor_div(F.col("at"), 2 * radius))
 
 
@@ -34,7 +36,7 @@ def _positions(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius
     answering = in_reached_cells(points.select(*keys, "at", "label"), radius)
     return (
         answering.unionByName(asking, allowMissingColumns=True)
-        .groupBy(*keys, "cell", "at")
+        .groupBy("at", "cell", *keys)
         .agg(
             F.count("label").alias("weight"), F.min("label").alias("label"), F.bool_or(F.isnull("label")).alias("asked")
         )
@@ -42,7 +44,7 @@ def _positions(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius
 
 
 def _sweeps(keys: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
-    cell = Window.partitionBy(*keys, "cell")
+    cell = Window.partitionBy("cell", *keys)
     return cell.orderBy(F.asc("at")), cell.orderBy(F.desc("at"))
 
 
@@ -55,7 +57,7 @@ def _points_within(sweep: WindowSpec, radius: int) -> Column:
 
 
 def _answer(probes: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(probes, answers.where(F.col("asked") & (F.col("points") > 0)).drop("asked"), [*keys, "at"])
+    return lookup(probes, answers.where(F.col("asked") & (F.col("points") > 0)).drop("asked"), ["at", *keys])
 
 
 def nearest_points(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
@@ -97,24 +99,23 @@ def least_two_labels(probes: DataFrame, points: DataFrame, keys: Sequence[str],
     A probe's reach always includes the middle of its cell. The points from the middle on are therefore covered by
     a frame that grows forward, and the earlier ones by a frame that grows backward.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys, "at").orderBy("label"))
+    rank = F.row_number().over(Window.partitionBy("at", *keys).orderBy("label"))
     seconds = points.select(*keys, "at", "label", rank.alias("rank")).where(F.col("rank") == 2).drop("rank")
     rows = _positions(probes, points, keys, radius).unionByName(
         in_reached_cells(seconds, radius), allowMissingColumns=True
     )
 
-    def least_two(sweep: WindowSpec, half: Column) -> list[Column]:
+    forward, backward = _sweeps(keys)
+    late = F.col("at") >= (2 * F.col("cell") + 1) * radius
+    found = []
+    for beaten, sweep, half in (("beaten_late", forward, late), ("beaten_early", backward, ~late)):
         label = F.when(half, F.col("label"))
         least_so_far = F.min(label).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
         # Each label but the least is beaten exactly once on the way, so the least beaten one is the second least.
-        beaten = F.when(label > least_so_far, label).when(label <= least_so_far, least_so_far)
-        return [label, beaten]
+        rows = rows.withColumn(beaten, F.when(label > least_so_far, label).when(label <= least_so_far, least_so_far))
+        in_reach = sweep.rangeBetween(Window.unboundedPreceding, radius)
+        found += [F.min(label).over(in_reach), F.min(beaten).over(in_reach)]
 
-    forward, backward = _sweeps(keys)
-    late = F.col("at") >= (2 * F.col("cell") + 1) * radius
-    sweeps = {"late": forward, "late_beaten": forward, "early": backward, "early_beaten": backward}
-    rows = rows.withColumns(dict(zip(sweeps, [*least_two(forward, late), *least_two(backward, ~late)])))
-    found = [F.min(name).over(sweep.rangeBetween(Window.unboundedPreceding, radius)) for name, sweep in sweeps.items()]
     least_labels = F.slice(F.sort_array(F.array_compact(F.array(*found))), 1, 2)
     answers = rows.select(*keys, "at", "asked", _points_within(forward, radius), least_labels.alias("least_labels"))
     return _answer(probes, answers, keys)

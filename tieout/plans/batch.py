@@ -23,7 +23,7 @@ from tieout.plans.reports import STACKED_REPORTS, compare_extracts, report_sizes
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.delimited import EXTRACT_SEPARATOR, REPORT_SEPARATOR, read_delimited, write_delimited
-from tieout.sources.schemas import DOWNSTREAM_EXTRACT, LEDGER_EXTRACT, LOGGED_REQUEST
+from tieout.sources.schemas import DOWNSTREAM_EXTRACT, DOWNSTREAM_ROW, LEDGER_EXTRACT, LOGGED_REQUEST
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder
 from tieout.sources.tables import Tables, empty_table
@@ -66,7 +66,7 @@ class TableSource:
         requests = extracts.requests_in_scope(extracts.logged_requests(self.tables), scope)
         parsed = scratch_table(extracts.unpacked_for_quarantine(requests))
         rows = extracts.join_requests(extracts.product_postings(self.tables, scope), parsed)
-        return DownstreamPull(rows, parsed.where(extracts.has_invalid_payload()))
+        return DownstreamPull(rows.select(*DOWNSTREAM_ROW.names), parsed.where(extracts.has_invalid_payload()))
 
 
 def new_batch_id() -> str:

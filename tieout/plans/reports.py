@@ -61,6 +61,7 @@ SOURCE_COLUMNS = {
 # What a report shows when the extract lacks a whole column. A missing value in a present column stays null.
 ABSENT_COLUMN_DEFAULTS = {"reference_no_fwd": "", "branch_code": "000", "description": "-"}
 
+# A report is ordered by the place of each key's first row; the other side's place is null throughout.
 REPORT_ORDER = ("downstream_place", "gl_place", "reference_no")
 
 CLEANERS = {
