@@ -9,8 +9,10 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import getitem
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,14 @@ from tieout.plans.reports import STACKED_REPORTS, compare_extracts, report_sizes
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.delimited import EXTRACT_SEPARATOR, REPORT_SEPARATOR, read_delimited, write_delimited
-from tieout.sources.schemas import DOWNSTREAM_EXTRACT, DOWNSTREAM_ROW, LEDGER_EXTRACT, LOGGED_REQUEST
+from tieout.sources.schemas import (
+    DOWNSTREAM_EXTRACT,
+    DOWNSTREAM_ROW,
+    DOWNSTREAM_TABLES,
+    LEDGER_EXTRACT,
+    LEDGER_TABLES,
+    LOGGED_REQUEST,
+)
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder
 from tieout.sources.tables import Tables, empty_table
@@ -60,14 +69,20 @@ class TableSource:
     tables: Tables
 
     def ledger(self, scope: Scope) -> DataFrame:
-        return extracts.ledger_rows(self.tables, scope)
+        return extracts.ledger_rows(self._open(LEDGER_TABLES), scope)
 
     def downstream(self, scope: Scope) -> DownstreamPull:
-        requests = extracts.requests_in_scope(extracts.logged_requests(self.tables), scope)
+        tables = self._open(DOWNSTREAM_TABLES)
+        requests = extracts.requests_in_scope(extracts.logged_requests(tables), scope)
         parsed = scratch_table(extracts.unpacked_for_quarantine(requests))
-        rows = extracts.join_requests(extracts.product_postings(self.tables, scope), parsed)
+        rows = extracts.join_requests(extracts.product_postings(tables, scope), parsed)
         return DownstreamPull(rows.select(*DOWNSTREAM_ROW.names), parsed.where(extracts.has_invalid_payload()))
 
+    def _open(self, names: Sequence[str]) -> Tables:
+        """Open a side's tables at the same time, since listing and checking files is mostly waiting."""
+        opened = run_together(SparkSession.active(), *(partial(getitem, self.tables, name) for name in names))
+        return dict(zip(names, opened))
+
 
 def new_batch_id() -> str:
     """An id that no earlier run has."""

@@ -77,6 +77,9 @@ STAGED_RECORD_ID = schema_of(batch_id=TEXT, record_no=INTEGER)
 # The downstream system keeps two request logs, which overlap.
 HISTORIES = ("event_history_external", "event_history_externals")
 
+LEDGER_TABLES = ("journal", "journalitem")
+DOWNSTREAM_TABLES = ("account_created", "gl_posting", *HISTORIES)
+
 TABLE_SCHEMAS = {
     "journal": schema_of(
         journal_no=TEXT,
