@@ -111,9 +111,9 @@ class _Dice(random.Random):
         return None if self.random() < 0.04 else self.choice(MOMENTS) + self.choice(OFFSETS)
 
     def document(self, number: int) -> str | None:
-        return str(number) if self.random() < 0.85 else self.choice(
-            [None, f"{number} ", f"0{number}", str(number // 9)]
-        )
+        if self.random() < 0.85:
+            return str(number)
+        return self.choice([None, f"{number} ", f"0{number}", str(number // 9)])
 
     def payload(self) -> str | None:
         if self.random() < 0.1:

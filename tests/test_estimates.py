@@ -28,9 +28,8 @@ def by_key(rows, width):
 def test_distinct_keys_are_within_five_percent(spark, data_dir):
     query = """SELECT side, posted_at::DATE AS day, count(*), count(DISTINCT reference_no)
                FROM all_entries WHERE reference_no <> '' GROUP BY side, ROLLUP (day)"""
-    exact, found = by_key(sql_rows(data_dir, query), 2), by_key(
-        jobs.approx_reference_counts(spark, data_dir).collect(), 2
-    )
+    exact = by_key(sql_rows(data_dir, query), 2)
+    found = by_key(jobs.approx_reference_counts(spark, data_dir).collect(), 2)
     assert found == {key: (rows, pytest.approx(keys, rel=0.05)) for key, (rows, keys) in exact.items()}
 
 
@@ -49,9 +48,8 @@ def test_monthly_overlap_is_within_five_percent(spark, data_dir):
                          bool_or(side = 'GL') AS booked, bool_or(side <> 'GL') AS posted
                      FROM all_entries WHERE reference_no <> '' GROUP BY ALL)
                GROUP BY month"""
-    exact, found = by_key(sql_rows(data_dir, query), 1), by_key(
-        jobs.approx_monthly_overlap(spark, data_dir).collect(), 1
-    )
+    exact = by_key(sql_rows(data_dir, query), 1)
+    found = by_key(jobs.approx_monthly_overlap(spark, data_dir).collect(), 1)
     assert found == {month: pytest.approx(tuple(counts), abs=0.05 * keys) for month, (keys, *counts) in exact.items()}
     assert all(0 <= shared <= min(booked, posted) for booked, posted, shared in found.values())
 
@@ -64,9 +62,8 @@ def test_the_screen_flags_nearly_all_missing_keys_and_no_other(spark, data_dir):
 
 def test_frequent_keys_are_listed_and_rare_ones_are_not(spark, data_dir):
     query = "SELECT side, reference_no, count(*), sum(count(*)) OVER (PARTITION BY side) FROM all_entries GROUP BY 1, 2"
-    exact, found = by_key(sql_rows(data_dir, query), 2), by_key(
-        jobs.approx_frequent_references(spark, data_dir).collect(), 2
-    )
+    exact = by_key(sql_rows(data_dir, query), 2)
+    found = by_key(jobs.approx_frequent_references(spark, data_dir).collect(), 2)
     assert {key for key, (rows, side_rows) in exact.items() if rows > 0.004 * side_rows} <= set(found)
     for key, (estimate, side_rows) in found.items():
         rows, exact_side_rows = exact[key]
@@ -79,9 +76,8 @@ def test_response_quantiles_are_durations_of_nearly_the_right_rank(spark, data_d
                FROM (SELECT history, request_datetime::DATE AS day,
                          epoch_us(response_datetime) - epoch_us(request_datetime) AS wait FROM requests)
                WHERE day IS NOT NULL GROUP BY ALL"""
-    exact, found = by_key(sql_rows(data_dir, query), 2), by_key(
-        jobs.approx_response_quantiles(spark, data_dir).collect(), 2
-    )
+    exact = by_key(sql_rows(data_dir, query), 2)
+    found = by_key(jobs.approx_response_quantiles(spark, data_dir).collect(), 2)
     assert {key: row[:3] for key, row in found.items()} == {key: row[:3] for key, row in exact.items()}
     for key, (*_, waits) in exact.items():
         for share, estimate in zip((0.5, 0.95, 0.99), found[key][3:]):

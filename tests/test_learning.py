@@ -127,12 +127,13 @@ def test_clusters_separate_planted_causes(spark):
     assert set(bag(found)) == {(1, "wages", "wages", 20, 50), (2, "rent", "rent", 12, 40), (3, "fee", "fee", 2, 30)}
 
 
-@pytest.mark.parametrize("size", [0, 1, 3])
-def test_too_few_different_breaks_make_one_cluster(spark, size):
-    rows = [(str(n), "GL_ONLY", None, None, MID_AUGUST, Decimal(0)) for n in range(size)]
-    assert [
-        row.cluster_id for row in cluster_breaks(frame(spark, DESCRIBED, rows), clusters=5, seed=0).collect()
-    ] == [1] * size
+@pytest.mark.parametrize(
+    "amounts, cluster_ids", [([], []), ([0], [1]), ([0, 0, 0], [1, 1, 1]), ([0, 0, 900], [1, 1, 2])]
+)
+def test_there_are_no_more_clusters_than_different_breaks(spark, amounts, cluster_ids):
+    rows = [(str(n), "GL_ONLY", None, None, MID_AUGUST, Decimal(amount)) for n, amount in enumerate(amounts)]
+    clustered = cluster_breaks(frame(spark, DESCRIBED, rows), clusters=5, seed=0)
+    assert [row.cluster_id for row in clustered.orderBy("reference_no").collect()] == cluster_ids
 
 
 def test_every_unexplained_break_is_in_one_cluster(spark, awkward_dir):

@@ -93,12 +93,9 @@ def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     dice = random.Random(2)
     totals, parts = ([(dice.choice("aaab"), Decimal(dice.randint(1, 120)) / 4) for _ in range(90)] for _ in range(2))
     expected = {
-        (
-            key,
-            a + b,
-            a,
-            b,
-        ) for (key, a), (other, b) in product(parts, parts) if key == other and a <= b and (key, a + b) in totals
+        (key, a + b, a, b)
+        for (key, a), (other, b) in product(parts, parts)
+        if key == other and a <= b and (key, a + b) in totals
     }
     tables = (frame(spark, "key string, amount decimal(38,2)", rows) for rows in (totals, parts))
     assert bag(two_part_sums(*tables, ["key"], shard_size)) == bag(expected)

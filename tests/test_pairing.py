@@ -60,12 +60,16 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_a_key_larger_than_a_block_gives_the_same_pairs(spark, shape):
-    dice = random.Random(shape)
-    items = [(*SHAPES[shape](dice, n), f"{dice.random():.9f}") for n in range(200)]
-    rows = frame(spark, "key int, at long, is_left boolean, label string", [(1, *item) for item in items])
-    assert bag(closest_first_pairs(rows, ["key"], 150, block_rows=32).drop("key")) == bag(greedy_pairs(items, 150))
+def test_keys_larger_than_a_block_give_the_same_pairs(spark):
+    items = {}
+    for shape, place in SHAPES.items():
+        dice = random.Random(shape)
+        items[shape] = [(*place(dice, n), f"{dice.random():.9f}") for n in range(200)]
+    items["fits in a block"] = [(0, True, "a"), (1, False, "b")]
+    records = [(shape, *item) for shape in items for item in items[shape]]
+    rows = frame(spark, "shape string, at long, is_left boolean, label string", records)
+    expected = [(shape, *pair) for shape in items for pair in greedy_pairs(items[shape], 150)]
+    assert bag(closest_first_pairs(rows, ["shape"], 150, block_rows=32)) == bag(expected)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -91,7 +91,8 @@ def cluster_breaks(described: DataFrame, clusters: int, seed: int) -> DataFrame:
     fingerprint = F.xxhash64("features")
     encoded, found = measured_scratch_table(_with_features(described), varied=F.min(fingerprint) != F.max(fingerprint))
     if found["varied"]:
-        model = KMeans(k=clusters, seed=seed, tol=0.01).fit(encoded)
+        # The block solver fails when there are fewer different points than clusters.
+        model = KMeans(k=clusters, seed=seed, tol=0.01, solver="row").fit(encoded)
         members = scratch_table(model.transform(encoded).select(*described.columns, "prediction"))
     else:
         members = encoded.withColumn("prediction", F.lit(0))

@@ -2,7 +2,9 @@ WITH RECURSIVE forwards AS (
     SELECT reference_no, forward_key FROM all_entries
     WHERE reference_no <> '' AND forward_key <> '' AND forward_key <> reference_no
 ),
-ties(member, other) AS (SELECT reference_no, forward_key FROM forwards UNION SELECT forward_key, reference_no FROM forwards),
+ties(member, other) AS (
+    SELECT reference_no, forward_key FROM forwards UNION SELECT forward_key, reference_no FROM forwards
+),
 reached(origin, member) AS (
     -- A family's least member reaches all the others through greater ones.
     SELECT member, member FROM ties GROUP BY member HAVING member < min(other)

@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT reference_no, sum(credit - debit) FILTER (side = 'GL') AS net, min(posted_at) FILTER (side = 'GL') AS booked_at,
+    SELECT reference_no, sum(credit - debit) FILTER (side = 'GL') AS net,
+        min(posted_at) FILTER (side = 'GL') AS booked_at,
         bool_or(side = 'DOWNSTREAM') AS posted
     FROM all_entries WHERE reference_no <> '' GROUP BY reference_no
 )

@@ -37,7 +37,8 @@ mistyped_pairs AS (
     WHERE edit_kind IS NOT NULL
 ),
 close_pairs AS (
-    SELECT g.reference_no AS gl_reference, d.reference_no AS downstream_reference, d.net_amount, g.net_amount AS gl_amount,
+    SELECT g.reference_no AS gl_reference, d.reference_no AS downstream_reference, d.net_amount,
+        g.net_amount AS gl_amount,
         epoch_us(g.occurred_at) - epoch_us(d.occurred_at) AS gap_microseconds
     FROM gl_breaks g JOIN downstream_breaks d USING (branch_code)
     WHERE g.net_amount <> 0 AND abs(gap_microseconds) <= 600000000

@@ -10,6 +10,8 @@ cleaning AS (
          '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'] AS missing_words,
         '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$' AS padding
 ),
+
+-- Request payloads.
 payload_states AS (
     SELECT *,
         CASE
@@ -37,6 +39,8 @@ parsed_requests AS (
         member_values[list_position(member_names, 'keterangan')] ->> '$' AS keterangan
     FROM payload_members
 ),
+
+-- The two extracts, over all dates and for the period.
 all_ledger AS (
     SELECT j.journal_date AS journaldate, j.transaction_date, j.userid_create, j.journal_no, j.branch_code,
         j.reference_no, j.reference_no_fwd, j.serial_no AS nomorseri, j.description AS jurnaldescription,
@@ -58,11 +62,14 @@ downstream AS (
     SELECT * EXCLUDE (history) FROM all_downstream
     WHERE request_datetime BETWEEN TIMESTAMP '2024-08-01' AND TIMESTAMP '2024-09-01'
 ),
+
+-- Staged delimited files. A header is the line without a record number.
 delimited_lines AS (
     SELECT file_name, NULL::BIGINT AS record_no, field_sep, regexp_replace(header_text, '^\x{FEFF}', '') AS line
     FROM staged_files
     UNION ALL
-    SELECT file_name, record_no, field_sep, nullif(record_text, '') FROM staged_records JOIN staged_files USING (file_name)
+    SELECT file_name, record_no, field_sep, nullif(record_text, '')
+    FROM staged_records JOIN staged_files USING (file_name)
 ),
 delimited_cells AS (
     SELECT file_name, record_no,
@@ -86,7 +93,8 @@ loaded_records AS (
     SELECT file_name, record_no, batch_id, side, column_names,
         list_transform(cells, lambda cell: if(list_contains(missing_words, cell), NULL, cell)) AS filled,
         filled[list_position(column_names, if(side = 'GL', 'REFERENCE_NO', 'NOMOR_REFERENSI'))] AS reference_no,
-        filled[list_position(column_names, if(side = 'GL', 'REFERENCE_NO_FWD', 'NOMOR_REFERENSI_FWD'))] AS reference_no_fwd,
+        filled[list_position(column_names,
+            if(side = 'GL', 'REFERENCE_NO_FWD', 'NOMOR_REFERENSI_FWD'))] AS reference_no_fwd,
         filled[list_position(column_names, 'BRANCH_CODE')] AS branch_code,
         filled[list_position(column_names, if(side = 'GL', 'DESCRIPTION', 'KETERANGAN'))] AS description,
         filled[list_position(column_names, 'AMOUNT_DEBIT')] AS amount_debit,
@@ -94,6 +102,8 @@ loaded_records AS (
     FROM rated_files JOIN delimited_cells USING (file_name), cleaning
     WHERE verdict = 'OK' AND record_no IS NOT NULL AND len(cells) <= len(column_names)
 ),
+
+-- Both extracts in one cleaned shape, and their keys.
 raw_entries AS (
     SELECT 'GL' AS side, NULL AS history, journal_no AS document_id, journaldate AS posted_at,
         coalesce(transaction_date, journaldate) AS occurred_at, userid_create, NULL AS account_id, NULL AS jenis_mutasi,
@@ -107,8 +117,10 @@ raw_entries AS (
 ),
 all_entries AS (
     SELECT raw_entries.*,
-        if(list_contains(missing_words, raw_reference), NULL, regexp_replace(raw_reference, padding, '', 'g')) AS reference_no,
-        if(list_contains(missing_words, raw_forward), NULL, regexp_replace(raw_forward, padding, '', 'g')) AS forward_key,
+        if(list_contains(missing_words, raw_reference), NULL,
+            regexp_replace(raw_reference, padding, '', 'g')) AS reference_no,
+        if(list_contains(missing_words, raw_forward), NULL,
+            regexp_replace(raw_forward, padding, '', 'g')) AS forward_key,
         if(list_contains(missing_words, raw_branch), NULL,
            regexp_replace(raw_branch, '^[+-]?', '\0' || repeat('0', 3 - length(raw_branch)))) AS branch_code,
         coalesce(amount_debit, 0)::DECIMAL(38, 2) AS debit,
@@ -127,10 +139,13 @@ presence AS (
 ),
 timelines AS (
     SELECT reference_no, count(*) FILTER (side = 'GL') AS gl_rows, count(*) FILTER (side <> 'GL') AS downstream_rows,
-        min(posted_at) FILTER (side = 'GL') AS first_booked_at, min(posted_at) FILTER (side <> 'GL') AS first_requested_at,
+        min(posted_at) FILTER (side = 'GL') AS first_booked_at,
+        min(posted_at) FILTER (side <> 'GL') AS first_requested_at,
         if(count(DISTINCT side) = 2, 'MATCHED', min(side) || '_ONLY') AS status
     FROM all_entries GROUP BY reference_no
 ),
+
+-- The period's two reports.
 shaped_entries AS (
     SELECT side, posted_at, document_id, reference_no,
         if(list_contains(missing_words, raw_forward), NULL, raw_forward) AS reference_no_fwd, branch_code,
@@ -140,8 +155,8 @@ shaped_entries AS (
 placed_entries AS (
     SELECT *, row_number() OVER (
         PARTITION BY side
-        ORDER BY if(side = 'GL', NULL, posted_at) DESC, posted_at, if(side = 'GL', document_id, ''), reference_no NULLS FIRST,
-            reference_no_fwd NULLS FIRST, branch_code NULLS FIRST, description NULLS FIRST) AS place
+        ORDER BY if(side = 'GL', NULL, posted_at) DESC, posted_at, if(side = 'GL', document_id, ''),
+            reference_no NULLS FIRST, reference_no_fwd NULLS FIRST, branch_code NULLS FIRST, description NULLS FIRST) AS place
     FROM shaped_entries
 ),
 first_entries AS (
@@ -154,9 +169,11 @@ reports AS (
     FROM first_entries f JOIN presence p ON f.reference_no IS NOT DISTINCT FROM p.reference_no
     WHERE side = 'DOWNSTREAM' OR status = 'GL_ONLY'
 ),
+
+-- Usable keys on one side only.
 breaks AS (
-    SELECT reference_no, min(side) || '_ONLY' AS status, min(branch_code) AS branch_code, min(occurred_at) AS occurred_at,
-        count(*) AS row_count, sum(credit - debit) AS net_amount
+    SELECT reference_no, min(side) || '_ONLY' AS status, min(branch_code) AS branch_code,
+        min(occurred_at) AS occurred_at, count(*) AS row_count, sum(credit - debit) AS net_amount
     FROM entries WHERE reference_no <> '' GROUP BY reference_no HAVING count(DISTINCT side) = 1
 ),
 cutoff_breaks AS (
@@ -165,12 +182,15 @@ cutoff_breaks AS (
         min(posted_at) FILTER (posted_at >= TIMESTAMP '2024-09-01') AS first_after
     FROM breaks JOIN all_entries USING (reference_no) WHERE status <> side || '_ONLY' GROUP BY reference_no, status
 ),
+
+-- The reports of earlier batches, whether they were kept as tables or as files.
 staged_cells AS (
-    SELECT 'tables' AS kept_as, batch_id, record_no, 'GL' AS side, reference_no, reference_no_fwd, branch_code, description,
-        NULL::VARCHAR[] AS column_names
+    SELECT 'tables' AS kept_as, batch_id, record_no, 'GL' AS side, reference_no, reference_no_fwd, branch_code,
+        description, NULL::VARCHAR[] AS column_names
     FROM staged_ledger
     UNION ALL
-    SELECT 'tables', batch_id, record_no, 'DOWNSTREAM', nomor_referensi, nomor_referensi_fwd, branch_code, keterangan, NULL
+    SELECT 'tables', batch_id, record_no, 'DOWNSTREAM', nomor_referensi, nomor_referensi_fwd, branch_code,
+        keterangan, NULL
     FROM staged_downstream
     UNION ALL
     SELECT 'files', batch_id, record_no, side, reference_no, reference_no_fwd, branch_code, description, column_names
@@ -181,7 +201,8 @@ staged_cells AS (
 ),
 staged_entries AS (
     SELECT kept_as, batch_id, record_no, side, column_names,
-        if(list_contains(missing_words, reference_no), NULL, regexp_replace(reference_no, padding, '', 'g')) AS reference_no,
+        if(list_contains(missing_words, reference_no), NULL,
+            regexp_replace(reference_no, padding, '', 'g')) AS reference_no,
         if(list_contains(missing_words, reference_no_fwd), NULL, reference_no_fwd) AS reference_no_fwd,
         if(list_contains(missing_words, branch_code), NULL,
            regexp_replace(branch_code, '^[+-]?', '\0' || repeat('0', 3 - length(branch_code)))) AS branch_code,
@@ -189,7 +210,8 @@ staged_entries AS (
     FROM staged_cells, cleaning
 ),
 staged_first_entries AS (
-    SELECT *, if(count(DISTINCT side) OVER (PARTITION BY kept_as, batch_id, reference_no) = 2, 'MATCHED', side || '_ONLY') AS status
+    SELECT *, if(count(DISTINCT side) OVER (PARTITION BY kept_as, batch_id, reference_no) = 2, 'MATCHED',
+        side || '_ONLY') AS status
     FROM staged_entries
     QUALIFY row_number() OVER (PARTITION BY kept_as, batch_id, reference_no ORDER BY side, record_no) = 1
 ),
@@ -202,6 +224,8 @@ staged_reports AS (
 table_reports AS (
     SELECT * EXCLUDE (kept_as, column_names) FROM staged_reports WHERE kept_as = 'tables'
 ),
+
+-- The periods of earlier runs.
 dated_runs AS (
     SELECT batch_id, requested_at,
         if(regexp_full_match(start_date, '\d{4}-\d\d?-\d\d?'), try_cast(start_date AS DATE), NULL) AS period_start,

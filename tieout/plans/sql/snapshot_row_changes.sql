@@ -6,7 +6,8 @@ WITH reruns AS (
 ),
 later AS (SELECT r.batch_id, s.* EXCLUDE (batch_id, record_no) FROM reruns r JOIN staged_ledger s USING (batch_id)),
 earlier AS (
-    SELECT r.batch_id, s.* EXCLUDE (batch_id, record_no) FROM reruns r JOIN staged_ledger s ON s.batch_id = previous_batch_id
+    SELECT r.batch_id, s.* EXCLUDE (batch_id, record_no)
+    FROM reruns r JOIN staged_ledger s ON s.batch_id = previous_batch_id
 ),
 left_over AS (
     SELECT batch_id, journal_no, count(*) FILTER (added) AS added_rows, count(*) FILTER (NOT added) AS removed_rows
@@ -17,9 +18,9 @@ left_over AS (
 )
 SELECT *,
     CASE
-        WHEN NOT EXISTS (FROM earlier s WHERE s.batch_id = o.batch_id AND s.journal_no IS NOT DISTINCT FROM o.journal_no)
+        WHEN NOT EXISTS (FROM earlier WHERE batch_id = o.batch_id AND journal_no IS NOT DISTINCT FROM o.journal_no)
             THEN 'ADDED'
-        WHEN NOT EXISTS (FROM later s WHERE s.batch_id = o.batch_id AND s.journal_no IS NOT DISTINCT FROM o.journal_no)
+        WHEN NOT EXISTS (FROM later WHERE batch_id = o.batch_id AND journal_no IS NOT DISTINCT FROM o.journal_no)
             THEN 'REMOVED'
         ELSE 'ALTERED'
     END AS change_kind

@@ -1,2 +1,3 @@
-SELECT journal_no, branch_code, regexp_replace(branch_code, '^[+-]?', '\0' || repeat('0', 3 - length(branch_code))) AS padded
+SELECT journal_no, branch_code,
+    regexp_replace(branch_code, '^[+-]?', '\0' || repeat('0', 3 - length(branch_code))) AS padded
 FROM journal

@@ -1,7 +1,8 @@
 WITH stripped AS (
     SELECT batch_id, record_no,
         list_transform([journaldate, amount_debit, amount_credit],
-                       lambda cell: if(list_contains(missing_words, cell), NULL, regexp_replace(cell, padding, '', 'g'))) AS cells
+                       lambda cell: if(list_contains(missing_words, cell), NULL,
+                           regexp_replace(cell, padding, '', 'g'))) AS cells
     FROM staged_ledger, cleaning
 ),
 typed AS (
@@ -12,8 +13,10 @@ typed AS (
             WHEN regexp_full_match(cells[1], '\d\d/\d\d/\d{4} \d\d:\d\d') THEN try_strptime(cells[1], '%d/%m/%Y %H:%M')
         END AS journaldate,
         list_transform(
-            list_transform(cells, lambda cell: if(contains(cell, ','), replace(replace(cell, '.', ''), ',', '.'), cell)),
-            lambda cell: if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)'), try_cast(cell AS DECIMAL(18, 2)), NULL)) AS amounts
+            list_transform(cells,
+                lambda cell: if(contains(cell, ','), replace(replace(cell, '.', ''), ',', '.'), cell)),
+            lambda cell: if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)'),
+                            try_cast(cell AS DECIMAL(18, 2)), NULL)) AS amounts
     FROM stripped
 )
 SELECT batch_id, record_no, journaldate, amounts[2] AS amount_debit, amounts[3] AS amount_credit,

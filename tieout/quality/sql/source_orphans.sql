@@ -1,6 +1,7 @@
 SELECT kind, orphan_id, count(*) AS row_count
 FROM (
-    SELECT 'LINE_WITHOUT_JOURNAL' AS kind, fl_journal AS orphan_id FROM journalitem ANTI JOIN journal ON fl_journal = journal_no
+    SELECT 'LINE_WITHOUT_JOURNAL' AS kind, fl_journal AS orphan_id
+    FROM journalitem ANTI JOIN journal ON fl_journal = journal_no
     UNION ALL
     SELECT 'JOURNAL_WITHOUT_LINE', journal_no FROM journal ANTI JOIN journalitem ON fl_journal = journal_no
     UNION ALL
