@@ -1,7 +1,10 @@
 """Stored results that are applied again, resumed or merged in another order."""
 
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_meets_definition, bag, frame, sql_rows, transactions, write_tables
@@ -12,6 +15,7 @@ from tieout.plans.incremental import BreakRegister, EventTable, StoredComparison
 from tieout.plans.reruns import PeriodLists
 from tieout.scope import DEFAULT_SCOPE
 from tieout.sources.schemas import HISTORIES
+from tieout.sources.store import KeyedTable
 from tieout.sources.tables import ParquetTables
 
 
@@ -63,12 +67,35 @@ def test_a_late_log_counts_once(spark, awkward_dir, tmp_path):
     )
 
 
+def test_a_delivery_reports_only_its_own_changes_when_the_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.plans.incremental.KeyedTable", partial(KeyedTable, compact_after=1))
+    stored, schema = StoredComparison(spark, str(tmp_path)), "reference_no string, side string, row_count long"
+    stored.create(frame(spark, schema, [("a", "GL", 1), ("b", "GL", 1)]))
+    for key in "ab":
+        changes = stored.add_delivery(key, frame(spark, schema, [(key, "DOWNSTREAM", 2)]))
+        assert bag(changes) == bag([(key, "GL_ONLY", "MATCHED", 2)])
+
+
+@pytest.mark.parametrize("job", [jobs.late_arrival_refresh, jobs.break_register_merge])
+def test_a_stored_result_refuses_another_scope(spark, empty_dir, tmp_path, job):
+    job(spark, empty_dir, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="another scope"):
+        job(spark, empty_dir, replace(DEFAULT_SCOPE, account="1"), str(tmp_path))
+
+
 def test_logs_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     tables, events = ParquetTables(spark, awkward_dir), EventTable(spark, str(tmp_path))
     for history in reversed(HISTORIES):
         events.merge(history, tables[history])
-    without_id = "SELECT * EXCLUDE (history), history FROM requests WHERE event_id IS NULL"
-    assert bag(events.quarantine.read()) == bag(sql_rows(awkward_dir, without_id))
-    events.merge("again", tables[HISTORIES[1]])
+    events.merge(HISTORIES[1], tables[HISTORIES[1]])
     assert events.table.versions.facts()["rows"] == 0
     assert_meets_definition(events.read(), awkward_dir, definition_of(jobs.event_history_merge))
+    for history in HISTORIES:
+        without_id = sql_rows(awkward_dir, f"FROM {history} WHERE event_id IS NULL")
+        assert bag(events.quarantine(history).read()) == bag(without_id)
+
+
+def test_a_log_that_has_grown_is_merged_again(spark, tmp_path):
+    for size in (1, 2):
+        data_dir = write_tables(tmp_path / str(size), transactions(requested=["a"] * size))
+        assert jobs.event_history_merge(spark, data_dir, str(tmp_path)).count() == size

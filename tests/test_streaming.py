@@ -70,9 +70,10 @@ def test_a_stream_that_is_stopped_mid_delivery_loses_and_doubles_nothing(
 
 
 @pytest.mark.parametrize("job", BATCH_RESULTS)
-def test_an_empty_delivery_gives_an_empty_table(spark, empty_dir, tmp_path, job):
+def test_an_empty_delivery_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, empty_dir, tmp_path, job):
     deliver(tmp_path, "empty", {})
     assert job(spark, empty_dir, Inbox(str(tmp_path))).collect() == []
+    assert not [name for name in spark.conf.getAll if "stateStore" in name or "minPartitionSize" in name]
 
 
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):

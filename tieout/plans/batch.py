@@ -34,7 +34,7 @@ from tieout.sources.schemas import (
     LOGGED_REQUEST,
 )
 from tieout.sources.scratch import output_folder, scratch_table
-from tieout.sources.store import StoredTable, VersionedFolder
+from tieout.sources.store import StoredTable, VersionedFolder, dedicate
 from tieout.sources.tables import Tables, empty_table
 
 log = logging.getLogger(__name__)
@@ -103,7 +103,7 @@ class Batch:
         self.batch_id = new_batch_id() if batch_id is None else batch_id
         self.spark = spark
         self.scope = scope
-        self.folder = batch_folder(output_folder(spark, output_dir), self.batch_id)
+        self.folder = dedicate(spark, batch_folder(output_folder(spark, output_dir), self.batch_id), scope)
         self.ledger = StoredTable(spark, f"{self.folder}/ledger", LEDGER_EXTRACT)
         self.downstream = StoredTable(spark, f"{self.folder}/downstream", DOWNSTREAM_EXTRACT)
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine", LOGGED_REQUEST)
@@ -114,7 +114,7 @@ class Batch:
         self.scope.required_period()
         self.stage(ledger, downstream)
         reports = self.compare()
-        if not self._is_done(self.reports):
+        if not self.reports.is_written():
             self._publish(reports, wording)
         return reports
 
@@ -124,25 +124,25 @@ class Batch:
 
     def stage_ledger(self, source: LedgerSource) -> None:
         """Stage the ledger extract, unless that is already done."""
-        if not self._is_done(self.ledger):
-            self._stage(self.ledger, source.ledger(self.scope))
+        if not self.ledger.is_written():
+            self.ledger.replace(source.ledger(self.scope))
 
     def stage_downstream(self, source: DownstreamSource) -> None:
         """Stage the downstream extract, newest request first, and its quarantine, unless that is already done."""
-        if self._is_done(self.downstream) and self._is_done(self.quarantine):
+        if self.downstream.is_written() and self.quarantine.is_written():
             return
         pull = source.downstream(self.scope)
         # The further sort columns let a range sort spread the many rows that share one instant or one event.
         ordered = pull.rows.orderBy(F.desc("request_datetime"), "event_id", "account_id", "amount")
         run_together(
             self.spark,
-            partial(self._stage, self.downstream, extracts.with_reference_copies(ordered)),
-            partial(self._stage, self.quarantine, pull.invalid_requests),
+            partial(self.downstream.replace, extracts.with_reference_copies(ordered)),
+            partial(self.quarantine.replace, pull.invalid_requests),
         )
 
     def staged_rows(self) -> tuple[int, int]:
         """The recorded sizes of the ledger and the downstream extract. Both must be completely staged."""
-        if not (self._is_done(self.ledger) and self._is_done(self.downstream)):
+        if not (self.ledger.is_written() and self.downstream.is_written()):
             raise RuntimeError(f"the extracts of batch {self.batch_id} are not completely staged")
         return self.ledger.facts()["rows"], self.downstream.facts()["rows"]
 
@@ -187,13 +187,3 @@ class Batch:
             if downstream_rows > 0:
                 writes.append(partial(write_comparison, reports, draft.path, wording))
             run_together(self.spark, *writes)
-            draft.facts["scope"] = self.scope.describe()
-
-    def _stage(self, table: StoredTable, rows: DataFrame) -> None:
-        table.replace(rows, scope=self.scope.describe())
-
-    def _is_done(self, stage: VersionedFolder) -> bool:
-        facts = stage.facts()
-        if facts is not None and facts["scope"] != self.scope.describe():
-            raise ValueError(f"batch {self.batch_id} was started with another scope: {facts['scope']}")
-        return facts is not None

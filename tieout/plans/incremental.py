@@ -12,7 +12,7 @@ from tieout.operators.joins import lookup
 from tieout.plans.comparison import key_presence, rows_per_side, unmatched, with_status
 from tieout.plans.entries import in_ledger, with_usable_key
 from tieout.session import run_together
-from tieout.sources.schemas import DAY, INTEGER, LOGGED_REQUEST, REQUEST, TEXT, schema_of
+from tieout.sources.schemas import DAY, INTEGER, REQUEST, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 from tieout.sources.store import KeyedTable, StoredTable
 from tieout.terms import DOWNSTREAM_ONLY, GL_ONLY, MATCHED
@@ -109,6 +109,7 @@ class StoredComparison:
             gl_rows=INTEGER,
             downstream_rows=INTEGER,
             status=TEXT,
+            delivery=TEXT,
             old_status=TEXT,
             added_rows=INTEGER,
         )
@@ -125,14 +126,15 @@ class StoredComparison:
         known = lookup(added, self.read().withColumnRenamed("status", "old_status"), ["reference_no"], "left")
         counted = known.fillna(0, ["gl_rows", "downstream_rows"])
         counted = counted.withColumn("downstream_rows", F.col("downstream_rows") + F.col("added_rows"))
-        self.table.upsert(with_status(counted), label)
+        self.table.upsert(with_status(counted).withColumn("delivery", F.lit(name)), label)
 
-        changed = self.table.versions.read_labelled(label).where(~F.col("status").eqNullSafe(F.col("old_status")))
+        delivered = self.table.versions.read_labelled(label).where(F.col("delivery") == name)
+        changed = delivered.where(~F.col("status").eqNullSafe(F.col("old_status")))
         return changed.select("reference_no", "old_status", F.col("status").alias("new_status"), "added_rows")
 
     def read(self) -> DataFrame:
         """Each key's rows on both sides, and its status."""
-        return self.table.read().drop("old_status", "added_rows")
+        return self.table.read().drop("delivery", "old_status", "added_rows")
 
 
 class EventTable:
@@ -142,20 +144,26 @@ class EventTable:
     _RANKING = ("response_datetime", "request_datetime", "request_data")
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
         self.table = KeyedTable(spark, f"{location}/events", REQUEST, ["event_id"])
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST)
+
+    def quarantine(self, name: str) -> StoredTable:
+        """The rows of a log that have no event id."""
+        return StoredTable(self._spark, f"{self._location}/quarantine/history={name}", REQUEST)
 
     def merge(self, name: str, history: DataFrame) -> None:
-        """Insert a log's new events and replace the versions that it beats. A name counts only once."""
+        """Insert a log's new events and replace the versions that it beats. An unchanged log changes nothing."""
         has_id = F.col("event_id").isNotNull()
         offered = history.where(has_id).groupBy("event_id").agg(F.max(self._version()).alias("offered"))
         stored = self.read().select("event_id", self._version().alias("stored"))
         known = offered.join(stored, "event_id", "left")
         winners = known.where(F.col("stored").isNull() | (F.col("offered") > F.col("stored")))
+        label = f"merge-{len(self.table.versions.commits())}"
         run_together(
-            history.sparkSession,
-            lambda: self.table.upsert(winners.select("event_id", "offered.*"), name),
-            lambda: self.quarantine.append(history.where(~has_id).withColumn("history", F.lit(name)), name),
+            self._spark,
+            lambda: self.table.upsert(winners.select("event_id", "offered.*"), label),
+            lambda: self.quarantine(name).replace(history.where(~has_id)),
         )
 
     def read(self) -> DataFrame:

@@ -20,7 +20,7 @@ from tieout.sources.database import Database
 from tieout.sources.delimited import EXTRACT_SEPARATOR, read_delimited, with_file_order
 from tieout.sources.schemas import HISTORIES, INTEGER, TABLE_SCHEMAS, TEXT, schema_of
 from tieout.sources.scratch import output_folder, scratch_table
-from tieout.sources.store import StoredTable, VersionedFolder
+from tieout.sources.store import StoredTable, VersionedFolder, dedicate
 from tieout.sources.tables import CheckedParquetTables, ParquetTables
 from tieout.terms import DOWNSTREAM, DOWNSTREAM_REPORT, GL, GL_REPORT
 
@@ -282,7 +282,8 @@ def break_register_merge(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the register of unmatched references up to date, month by month, and return it."""
-    register = incremental.BreakRegister(spark, f"{output_folder(spark, output_dir)}/break_register")
+    folder = dedicate(spark, f"{output_folder(spark, output_dir)}/break_register", scope.all_dates())
+    register = incremental.BreakRegister(spark, folder)
     register.catch_up(entries.entries_of(ParquetTables(spark, data_dir), scope.all_dates()))
     return register.read()
 
@@ -293,7 +294,8 @@ def late_arrival_refresh(
     """Store a comparison with the first request log, add the second, and return the keys that changed status."""
     tables = ParquetTables(spark, data_dir)
     early, late = HISTORIES
-    stored = incremental.StoredComparison(spark, f"{output_folder(spark, output_dir)}/comparison")
+    folder = dedicate(spark, f"{output_folder(spark, output_dir)}/comparison", scope)
+    stored = incremental.StoredComparison(spark, folder)
     ledger = entries.journal_entries(tables, scope)
     stored.create(entries.stack(ledger, entries.posting_entries(tables, scope, [early])))
     return stored.add_delivery(late, entries.posting_entries(tables, scope, [late]))

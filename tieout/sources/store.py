@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tieout.scope import Scope
 from tieout.sources.files import Folder
 from tieout.sources.schemas import INTEGER, schema_of
 from tieout.sources.tables import STRICT_READ, empty_table
@@ -27,6 +28,21 @@ log = logging.getLogger(__name__)
 # The column of ``KeyedTable.upsert`` that marks a key as removed.
 REMOVED = "removed"
 
+_SCOPE_FILE = "_scope.json"
+
+
+def dedicate(spark: SparkSession, location: str, scope: Scope) -> str:
+    """Tie a folder to the scope that first used it, and return the folder.
+
+    A resumable job skips what it has done before, so with another scope it would silently mix two results.
+    """
+    folder, described = Folder(spark, location), scope.describe()
+    if _SCOPE_FILE not in folder.names():
+        folder.create_text(_SCOPE_FILE, json.dumps(described))
+    elif (recorded := json.loads(folder.read_text(_SCOPE_FILE))) != described:
+        raise ValueError(f"{location} was started with another scope: {recorded}")
+    return location
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -66,6 +82,10 @@ class VersionedFolder:
         """All finished writes, oldest first."""
         return [Commit.from_file_name(name) for name in self._commits.names()]
 
+    def is_written(self) -> bool:
+        """Whether any write was finished."""
+        return bool(self.commits())
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was finished, so that a caller can avoid applying it twice."""
         return any(commit.label == label for commit in self.commits())

@@ -17,7 +17,7 @@ from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.schemas import INTEGER, MONEY_TOTAL, TEXT, TIME, schema_of
 from tieout.sources.scratch import scratch_table
-from tieout.sources.store import REMOVED, KeyedTable
+from tieout.sources.store import REMOVED, KeyedTable, dedicate
 from tieout.sources.tables import Tables
 from tieout.streaming.live import LiveTable, cached, on_changed_rows
 
@@ -33,7 +33,7 @@ class _Monitor(LiveTable):
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
-        super().__init__(spark, location)
+        super().__init__(spark, dedicate(spark, location, scope))
         self._scope = scope
         self.table = KeyedTable(spark, f"{location}/rows", self.schema, self.keys)
 

@@ -13,7 +13,7 @@ from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, LOGGED_REQUEST, REQUEST, schema_of
 from tieout.sources.scratch import scratch_table
-from tieout.sources.store import StoredTable
+from tieout.sources.store import StoredTable, dedicate
 from tieout.sources.tables import Tables
 from tieout.streaming.live import LiveTable, cached, delivery_label
 
@@ -30,7 +30,7 @@ class LiveExtract(LiveTable):
     """The downstream extract by request date, with a quarantine for requests whose JSON is invalid."""
 
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
-        super().__init__(spark, location)
+        super().__init__(spark, dedicate(spark, location, scope))
         self._scope = scope
         self.rows = StoredTable(
             spark, f"{location}/rows", schema_of(DOWNSTREAM_ROW, request_date=DAY), ["request_date"]
