@@ -6,7 +6,7 @@ Each pass is written to the shared folder, which cuts its lineage and lets it ou
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,15 +16,14 @@ from tieout.operators.blocks import BLOCK_ROWS, solve_as_one_block
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 
-_LEADER = schema_of(node=TEXT, leader=TEXT)
 _END = schema_of(node=TEXT, end=TEXT, hops=INTEGER)
 
 
-def _union_find(edges: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+def _union_find(edges: list[tuple[Hashable, Hashable]]) -> Iterator[tuple[Hashable, Hashable]]:
     """Every node with the root of its component."""
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parent
@@ -71,10 +70,11 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         if left["edges"] <= block_rows:
             break
 
-    leaders = solve_as_one_block(edges, _union_find, _LEADER)
+    node_type = edges.schema["source"].dataType
+    leaders = solve_as_one_block(edges, _union_find, schema_of(node=node_type, leader=node_type))
     for level in reversed(levels):
         leaders = _follow(level, "leader", leaders)
-    return leaders.select(*_LEADER.names)
+    return leaders.select("node", "leader")
 
 
 def _walk_back(steps: list[tuple[str, str, int, bool]]) -> Iterator[tuple[str, str, int]]:

@@ -26,6 +26,10 @@ class Folder:
         """Have the folder removed when the application ends. Only for a folder that this run has just made."""
         self._file_system.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for a folder that this run has just made."""
+        self._file_system.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._to_path(self._path, name))

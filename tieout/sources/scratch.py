@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ from tieout.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -42,16 +45,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored(rows: DataFrame, new_folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.parquet(new_folder, mode="errorifexists", partitionBy=list(partition_by))
+    Folder(spark, new_folder).discard_on_exit()
+    return spark.read.schema(rows.schema).parquet(new_folder)
+
+
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now, once, as a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint it loses the row order, but later steps can prune it and the planner knows its true size.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
-    Folder(spark, folder).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, fresh_folder(rows.sparkSession, "scratch"), partition_by)
 
 
 def measured_scratch_table(
@@ -61,3 +67,20 @@ def measured_scratch_table(
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return scratch_table(observed, partition_by), observation.get
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``scratch_table`` whose tables are removed when the block ends.
+
+    Inside the block Spark also drops each step's shuffle files once the step is written, so a job of many steps
+    needs the disk of its largest step rather than of all. Store the final result with ``scratch_table``.
+    """
+    folder = fresh_folder(spark, "workspace")
+    released = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, released)
+        Folder(spark, folder).discard()
