@@ -56,8 +56,15 @@ class _PageWriter:
         least, most = self.random.choice([(1, 8), (8, 30), (20, 90), (20, 90)])
         return self.words(least, most) + f" {self.random.randrange(99)}" * self.chance(0.1) + "." * self.chance(0.85)
 
+    def any_class(self) -> str:
+        return f' class="{"".join(self.random.choices(_SYLLABLES, k=5))}"'
+
     def box(self, content: str) -> str:
-        return f'<div class="x{self.random.randrange(999)}">{content}</div>'
+        return f"<div{self.any_class()}>{content}</div>"
+
+    def heading(self, *usual: str) -> str:
+        tag = self.pick("h2", "h3", "h4")
+        return f"<{tag}>{self.pick(*usual, self.words(1, 3))}</{tag}>" * self.chance(0.7)
 
     def part(self, kind: str, content: str, always_marked: bool = False) -> str:
         tag, classes = _MARKUP[kind]
@@ -91,7 +98,7 @@ class _PageWriter:
         return self.part("footer", self.some(self.links, 0, 1) + self.loose(text))
 
     def sidebar(self, always_marked: bool = False) -> str:
-        heading = f"<h3>{self.pick('Related', self.words(1, 3))}</h3>" * self.chance(0.7)
+        heading = self.heading("Related")
         content = self.some(lambda: self.links(8) if self.chance(0.5) else f"<p>{self.prose()}</p>", 1, 3)
         return self.part("sidebar", heading + content, always_marked)
 
@@ -119,7 +126,7 @@ class _PageWriter:
         return self.part("comment", f"{author.format(self.words(1, 2))}<p>{self.prose()}</p>{reply}")
 
     def comments(self, always_marked: bool = False) -> str:
-        heading = f"<h3>{self.pick('Comments', '4 responses', self.words(1, 3))}</h3>" * self.chance(0.7)
+        heading = self.heading("Comments", "4 responses")
         entry = self.random.choice([self.comment, lambda: f"<li>{self.comment()}", lambda: f"<p>{self.prose()}</p>"])
         return self.part("comments", heading + self.some(entry, 1, 6) + self.some(self.form, 0, 1), always_marked)
 
@@ -130,7 +137,7 @@ class _PageWriter:
         if tag in ("p", "li", "div") and len(words) > 2 and self.chance(0.4):
             at = self.random.choice([0, self.random.randrange(len(words))])
             words[at] = self.pick('<a href="/">{}</a>', "<b>{}</b>", "<em>{}</em>", "<span>{}</span>").format(words[at])
-        name = f' class="x{self.random.randrange(999)}"' if tag == "p" and self.chance(0.1) else ""
+        name = self.any_class() if tag == "p" and self.chance(0.1) else ""
         return f"<{tag}{name}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
     def passage(self, paragraph: str) -> str:
@@ -138,7 +145,7 @@ class _PageWriter:
         writers = [
             (24, lambda: self.kept(paragraph, self.prose())),
             (1, lambda: self.kept(paragraph, f"{self.pick(*_LEGAL, *_NOTICES)} {self.words(1, 6)}.".strip())),
-            (3, lambda: self.kept(self.pick("h2", "h3"), self.words(1, 7)) + self.kept(paragraph, self.prose())),
+            (3, lambda: self.kept(self.pick("h2", "h3", "h4"), self.words(1, 7)) + self.kept(paragraph, self.prose())),
             (2, lambda: f"<ul>{self.some(lambda: self.kept('li', self.prose()), 2, 4)}</ul>"),
             (1, lambda: f"<blockquote>{self.kept('p', self.prose())}</blockquote>"),
             (2, lambda: self.kept(self.pick("blockquote", "pre"), self.prose())),
@@ -152,16 +159,24 @@ class _PageWriter:
         weights, choices = zip(*writers)
         return self.random.choices(choices, weights)[0]()
 
+    def paragraphs(self, paragraph: str, most_more: int) -> str:
+        return self.kept(paragraph, self.prose()) + self.some(lambda: self.passage(paragraph), 0, most_more)
+
     def article(self, headline: str) -> str:
         head = self.kept(self.pick("h1", "h1", "h1", "h2"), headline) if self.chance(0.85) else ""
         head += self.meta() * self.chance(0.3)
         head = self.part("header", head) if self.chance(0.25) else head
         paragraph = self.pick(*["p"] * 8, "div", "")
-        body = self.kept(paragraph, self.prose()) + self.some(lambda: self.passage(paragraph), 0, 9)
+        wrapper = self.pick(*["{}"] * 5, "<section>{}</section>", self.box("{}"))
+        groups, more = (1, 9) if wrapper == "{}" else (5, self.random.choice([0, 3]))
+        body = self.some(lambda: wrapper.format(self.paragraphs(paragraph, more)), 1, groups)
         body = self.box(body) if self.chance(0.3) else body
         tail = self.meta() * self.chance(0.2) + self.part("footer", self.prose(), True) * self.chance(0.1)
         tail += self.comments(always_marked=True) * self.chance(0.15)
-        return head + self.part("article", body + tail) if self.chance(0.1) else self.part("article", head + body + tail)
+        if self.style != "opaque" and self.chance(0.15):
+            return head + body + tail
+        outside, inside = (head, body + tail) if self.chance(0.1) else ("", head + body + tail)
+        return outside + self.part("article", inside)
 
     def several(self, *writers) -> str:
         return "".join(write() for write in self.random.sample(writers, len(writers)) if self.chance(0.5))
@@ -172,7 +187,8 @@ class _PageWriter:
         middle = self.article(headline) + self.several(self.comments, self.advert)
         middle = self.part("main", middle) if self.chance(0.5) else middle
         columns = self.random.sample([middle, self.some(self.sidebar, 0, 1)], 2)
-        middle = self.pick(*["{}{}"] * 5, self.box("{}{}"), "<table><tr><td>{}<td>{}</table>").format(*columns)
+        table = f"<table><tr><td>{self.links()}<tr><td>{{}}<td>{{}}<tr><td>{self.pick(*_LEGAL)} {self.words(1, 9)}</table>"
+        middle = self.pick(*["{}{}"] * 5, self.box("{}{}"), table).format(*columns)
         body = self.several(self.header, self.menu, self.notice, self.advert) + middle
         body += self.several(self.form, self.notice) * self.chance(0.4) + self.footer() * self.chance(0.85)
         wrapper = self.pick(*["{}"] * 6, self.box("{}"), '<div class="has-sidebar">{}</div>', "<form>{}</form>")

@@ -136,6 +136,8 @@ def block_features(page: Page) -> list[list[str]]:
     marks = [own | {element.tag} & structure for element, own in zip(page.elements, parts)]
     from_lead, from_fullest, from_root = (_routes(page, landmark, marks) for landmark in (lead, fullest, 0))
 
+    story_reach = from_lead[page.blocks[headline].element].up if headline >= 0 else 0
+
     described, previous_parent, section = [], -1, "none"
     for number, block in enumerate(page.blocks):
         element, route, other_route = page.elements[block.element], from_lead[block.element], from_fullest[block.element]
@@ -156,6 +158,9 @@ def block_features(page: Page) -> list[list[str]]:
             f"from_lead={min(route.up, 1)},{route.down},{tag},{marked}",
             f"from_fullest={other_route.up},{other_route.down}",
             f"marked={marked},{side}",
+            f"marked={marked},{tag}",
+            f"with_headline={route.up <= story_reach},{marked}",
+            f"like_lead={page.elements[element.parent] == page.elements[lead]},{marked}",
             *(f"within={mark}" for mark in sorted(route.marks)),
             *(f"ancestor={mark}" for mark in sorted(from_root[block.element].marks)),
             *(f"name={name}" for name in names[block.element]),
