@@ -103,4 +103,21 @@ TABLE_SCHEMAS = {
     "staged_downstream": schema_of(STAGED_RECORD_ID, _as_text(DOWNSTREAM_EXTRACT)),
     "staged_files": schema_of(file_name=TEXT, batch_id=TEXT, side=TEXT, field_sep=TEXT, header_text=TEXT),
     "staged_records": schema_of(file_name=TEXT, record_no=INTEGER, record_text=TEXT),
+    "clearing_entries": schema_of(
+        entry_id=INTEGER,
+        side=TEXT,
+        posted_at=TIME,
+        branch_code=TEXT,
+        reference_no=TEXT,
+        reference_no_fwd=TEXT,
+        description=TEXT,
+        amount_debit=MONEY,
+        amount_credit=MONEY,
+    ),
+}
+
+# A staged extract can be compared with only its reference. Every other table needs all its columns.
+REQUIRED_COLUMNS = {name: schema.names for name, schema in TABLE_SCHEMAS.items()} | {
+    "staged_ledger": [*STAGED_RECORD_ID.names, "reference_no"],
+    "staged_downstream": [*STAGED_RECORD_ID.names, "nomor_referensi"],
 }

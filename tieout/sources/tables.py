@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.operators.columns import with_required
-from tieout.sources.schemas import TABLE_SCHEMAS
+from tieout.operators.columns import has_column, with_clean_names, with_required
+from tieout.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
@@ -18,9 +18,11 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 class ParquetTables(Tables):
-    """Tables stored as ``<folder>/<name>.parquet``, read with their declared schemas.
+    """Tables stored as ``<folder>/<name>.parquet``, with the names and types of their declared schemas.
 
-    A table's files are listed once, when it is first asked for, so every use within a job sees the same ones.
+    Stored names may have any case and surrounding white space. A required column that is absent raises ``KeyError``;
+    read as null, its references would all match each other. A table's files are listed once, when it is first asked
+    for, so every use within a job sees the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,8 +32,7 @@ class ParquetTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(TABLE_SCHEMAS[name]).options(**STRICT_READ)
-            self._opened[name] = reader.parquet(self._path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -43,19 +44,14 @@ class ParquetTables(Tables):
     def __len__(self) -> int:
         return len(TABLE_SCHEMAS)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
-
-
-class CheckedParquetTables(ParquetTables):
-    """``ParquetTables`` that first look at a file of each table, for runs whose results are kept.
-
-    Under a declared schema a renamed column would read as null, and null references would all match each other.
-    """
-
-    def __getitem__(self, name: str) -> DataFrame:
-        with_required(self._spark.read.parquet(self._path(name)), TABLE_SCHEMAS[name].names, f"the table {name}")
-        return super().__getitem__(name)
+    def _open(self, name: str) -> DataFrame:
+        declared = TABLE_SCHEMAS[name]
+        stored = self._spark.read.options(**STRICT_READ).parquet(f"{self._folder}/{name}.parquet")
+        if stored.schema == declared:
+            return stored
+        stored = with_required(with_clean_names(stored), REQUIRED_COLUMNS[name], f"the table {name}")
+        present = (field for field in declared if has_column(stored, field.name))
+        return stored.select(*(F.col(field.name.upper()).cast(field.dataType).alias(field.name) for field in present))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
