@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.support import bag, frame, read_csv_folder
 from tieout.sources.delimited import read_delimited, write_delimited
 from tieout.sources.files import Folder
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
-from tieout.sources.scratch import fresh_folder
+from tieout.sources.scratch import fresh_folder, workspace
 from tieout.sources.store import KeyedTable, StoredTable
 
 SCHEMA = schema_of(key=TEXT, value=INTEGER)
@@ -47,6 +48,28 @@ def test_an_append_counts_once_per_label_even_after_compaction(spark, tmp_path):
     assert bag(table.read()) == bag([("a/1.x", 1), ("b", 1)]) and len(table.current_paths()) == 1
 
 
+def test_many_appends_leave_few_versions_to_read(spark, tmp_path):
+    table, rows = StoredTable(spark, str(tmp_path), SCHEMA, merge_every=3), [("a", number) for number in range(13)]
+    current = []
+    for row in rows + rows[:2]:
+        table.append(frame(spark, SCHEMA, [row]), str(row))
+        current.append(len(table.current_paths()))
+    assert bag(table.read()) == bag(rows) and current == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 3, 3]
+
+
+def test_a_workspace_leaves_neither_tables_nor_settings_behind(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    first, second = workspace(spark), workspace(spark)
+    rows = first.__enter__()(frame(spark, SCHEMA, [("a", 1)]))
+    second.__enter__()
+    files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+    assert bag(rows) == bag([("a", 1)]) and all(map(Path.exists, files))
+    first.__exit__(None, None, None)
+    second.__exit__(None, None, None)
+    assert not any(map(Path.exists, files)) and spark.conf.get(setting) == before
+
+
 def test_upserts_survive_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2), {}
     steps = [{"a": 1, None: 1, "b": 1}, {"a": None, None: 2}, {"b": None, "c": 3}, {"a": 4}, {"c": 5, "unknown": None}]

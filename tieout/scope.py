@@ -83,6 +83,12 @@ class Scope:
             "downstream_end_included": self.downstream_end_included,
         }
 
+    @classmethod
+    def from_description(cls, described: dict) -> Scope:
+        """The scope that ``describe`` recorded."""
+        period = described["period"] and Period.parse(*described["period"])
+        return cls(period, described["account"], tuple(described["products"]), described["downstream_end_included"])
+
     def _covers(self, moment: Column, end_included: bool) -> Column:
         if self.period is None:
             return moment.isNotNull()

@@ -11,6 +11,7 @@ class Folder:
     """A folder that is reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,7 +20,10 @@ class Folder:
         """The sorted names of the files and folders inside, without hidden ones."""
         if not self._file_system.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # The paths cross from the JVM as one text; one call for each would make a long commit log slow to read.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith("."))
 
     def discard_on_exit(self) -> None:

@@ -77,10 +77,11 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     needs the disk of its largest step rather than of all. Store the final result with ``scratch_table``.
     """
     folder = fresh_folder(spark, "workspace")
-    released = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    was_off = spark.conf.get(_RELEASE_SHUFFLES_SETTING) == "false"
     spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, released)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES_SETTING, "false")
         Folder(spark, folder).discard()

@@ -44,22 +44,31 @@ def dedicate(spark: SparkSession, location: str, scope: Scope) -> str:
     return location
 
 
+def recorded_scope(spark: SparkSession, location: str) -> Scope:
+    """The scope that a folder was dedicated to."""
+    folder = Folder(spark, location)
+    if _SCOPE_FILE not in folder.names():
+        raise FileNotFoundError(f"nothing was started in {location}")
+    return Scope.from_description(json.loads(folder.read_text(_SCOPE_FILE)))
+
+
 @dataclass(frozen=True)
 class Commit:
-    """A finished write. A ``full`` one replaces all earlier versions; any other adds to them."""
+    """A finished write. It replaces the versions from ``since`` on: all if that is 0, and none if it is its own."""
 
     version: int
-    full: bool
+    since: int
     label: str
 
     @property
     def file_name(self) -> str:
-        return f"{self.version:08d}.{'full' if self.full else 'part'}.{quote(self.label, safe='')}.json"
+        kind = {0: "full", self.version: "part"}.get(self.since, self.since)
+        return f"{self.version:08d}.{kind}.{quote(self.label, safe='')}.json"
 
     @classmethod
     def from_file_name(cls, name: str) -> Commit:
         version, kind, label = name.removesuffix(".json").split(".", 2)
-        return cls(int(version), kind == "full", unquote(label))
+        return cls(int(version), int({"full": 0, "part": version}.get(kind, kind)), unquote(label))
 
 
 @dataclass(frozen=True)
@@ -96,10 +105,11 @@ class VersionedFolder:
         return json.loads(self._commits.read_text(commits[-1].file_name)) if commits else None
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the present content: the latest full version and all that followed it."""
-        commits = self.commits()
-        base = max((commit.version for commit in commits if commit.full), default=0)
-        return [self._path(commit.version) for commit in commits if commit.version >= base]
+        """The folders that make up the present content: those of the versions that no later one has replaced."""
+        current = []
+        for commit in self.commits():
+            current = [*(version for version in current if version < commit.since), commit.version]
+        return [self._path(version) for version in current]
 
     def superseded_paths(self) -> list[str]:
         """Replaced and abandoned versions, which a retention policy may remove."""
@@ -109,12 +119,16 @@ class VersionedFolder:
         return [path for path in older if path not in current]
 
     @contextmanager
-    def new_version(self, label: str = "write", full: bool = True) -> Iterator[Draft]:
-        """Give an unused folder to write to, and commit it unless the block raises."""
+    def new_version(self, label: str = "write", since: int | None = 0) -> Iterator[Draft]:
+        """Give an unused folder to write to, and commit it unless the block raises.
+
+        It replaces the versions from ``since`` on, or none if that is ``None``.
+        """
         version = 1 + max([0, *self._started_versions(), *(commit.version for commit in self.commits())])
         draft = Draft(self._path(version))
         yield draft
-        self._commits.create_text(Commit(version, full, label).file_name, json.dumps(draft.facts))
+        commit = Commit(version, version if since is None else since, label)
+        self._commits.create_text(commit.file_name, json.dumps(draft.facts))
         log.info("committed %s %s", draft.path, draft.facts)
 
     def _started_versions(self) -> list[int]:
@@ -126,10 +140,22 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table with a declared schema. Each write records its number of rows as the fact ``rows``."""
+    """A Parquet table with a declared schema. Each write records its number of rows as the fact ``rows``.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
+    With ``merge_every`` set to n, every n-th append absorbs the n - 1 before it, every n-th of those the merged ones
+    before it, and so on. The versions to read, and the times that a row is rewritten, then grow only logarithmically.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        merge_every: int = 0,
+    ):
         super().__init__(spark, location)
+        self._merge_every = merge_every
         self.schema = schema
         self._partition_by = list(partition_by)
 
@@ -148,12 +174,20 @@ class StoredTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, label: str = "write", **facts: object) -> None:
         """Make these rows the whole table, even if there are none."""
-        self._write(rows, label, True, facts)
+        self._write(rows, label, 0, facts)
 
     def append(self, rows: DataFrame, label: str, **facts: object) -> None:
         """Add rows, unless a write with this label is already in the table."""
-        if not self.has(label):
-            self._write(rows, label, False, facts)
+        commits, span = self.commits(), 1
+        if any(commit.label == label for commit in commits):
+            return
+        while self._merge_every > 1 and (len(commits) + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        since = commits[1 - span].version if span > 1 else None
+        if since:
+            recent = self.read_with_versions().where(F.col("version") >= since).drop("version")
+            rows = rows.to(self.schema).unionByName(recent).hint("rebalance", *self._partition_by)
+        self._write(rows, label, since, facts)
 
     def compact(self) -> None:
         """Rewrite the present rows as one version, for a table that many small appends have made slow to open."""
@@ -165,10 +199,10 @@ class StoredTable(VersionedFolder):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).options(basePath=self.location, **STRICT_READ).parquet(*paths)
 
-    def _write(self, rows: DataFrame, label: str, full: bool, facts: dict) -> None:
+    def _write(self, rows: DataFrame, label: str, since: int | None, facts: dict) -> None:
         written = Observation()
         typed = rows.to(self.schema).observe(written, F.count(F.lit(1)).alias("rows"))
-        with self.new_version(label, full) as draft:
+        with self.new_version(label, since) as draft:
             typed.write.parquet(draft.path, partitionBy=self._partition_by)
             draft.facts.update(facts, **written.get)
 
