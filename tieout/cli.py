@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
-from tieout.catalog import all_jobs
+from tieout.catalog import JOB_MODULES, all_jobs
 from tieout.scope import DEFAULT_SCOPE, Period, Scope
 from tieout.session import build_session
 from tieout.sources.database import Database
 from tieout.streaming.feeds import Inbox
 
+_PURPOSE = "Reconcile a general ledger with a downstream system."
+
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
@@ -56,8 +58,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.annotation == "Scope":
             _add_scope_options(command)
             continue
-        read, shown = _OPTION_TYPES[parameter.annotation]
         option = "--" + parameter.name.replace("_", "-")
+        if parameter.annotation.startswith("Period"):
+            command.add_argument(option, nargs=2, metavar=("START", "END"), required=parameter.default is not None)
+            continue
+        if parameter.annotation == "bool":
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            continue
+        read, shown = _OPTION_TYPES[parameter.annotation]
         if parameter.default is parameter.empty:
             command.add_argument(option, type=read, metavar=shown, required=True)
         else:
@@ -65,30 +73,30 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--save-to", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="tieout", description="Reconcile a general ledger with a downstream system.")
+def build_parser(modules: Sequence[str] = JOB_MODULES, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
+    """The parser for all jobs of the modules."""
+    parser = argparse.ArgumentParser(prog="tieout", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         _add_job_options(command, job)
         command.set_defaults(job=job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, then save its result or print the first rows."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
-    if "period" in options:
+    if options.get("period"):
         try:
-            period = Period.parse(*options.pop("period"))
+            options["period"] = Period.parse(*options["period"])
         except ValueError as error:
             parser.error(str(error))
-        options["scope"] = Scope(
-            period, options.pop("account"), tuple(options.pop("products")), not options.pop("exclude_end")
-        )
+    if "account" in options:
+        period, account, products, exclude_end = map(options.pop, ("period", "account", "products", "exclude_end"))
+        options["scope"] = Scope(period, account, tuple(products), not exclude_end)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)

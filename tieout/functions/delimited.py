@@ -36,3 +36,9 @@ def header_names(header: Column, separator: Column) -> Column:
     """A header's column names, stripped and upper-cased, without a leading byte-order mark."""
     fields = split_fields(F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", ""), separator)
     return F.transform(fields, lambda field: F.upper(strip(unquote(field))))
+
+
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """Whether a line's last field opens a quote that it does not close."""
+    last_field = F.element_at(split_fields(line, F.lit(separator)), -1)
+    return line.contains('"') & last_field.rlike(r'\A"(?:[^"]++|"")*+\z')

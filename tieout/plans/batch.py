@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tieout.plans import extracts
 from tieout.plans.entries import downstream_entries, ledger_entries, stack
 from tieout.plans.publishing import INDONESIAN, Wording, write_comparison, write_report
-from tieout.plans.reports import STACKED_REPORTS, compare_extracts, report_sizes, summarize_run
+from tieout.plans.reports import STACKED_REPORTS, compare_stored_extracts, report_sizes, summarize_run
 from tieout.scope import Scope
 from tieout.session import run_together
-from tieout.sources.delimited import EXTRACT_SEPARATOR, REPORT_SEPARATOR, read_delimited, write_delimited
+from tieout.sources.delimited import REPORT_SEPARATOR, write_delimited
 from tieout.sources.schemas import (
     DOWNSTREAM_EXTRACT,
     DOWNSTREAM_ROW,
@@ -34,7 +34,7 @@ from tieout.sources.schemas import (
     LOGGED_REQUEST,
 )
 from tieout.sources.scratch import output_folder, scratch_table
-from tieout.sources.store import StoredTable, VersionedFolder, dedicate
+from tieout.sources.store import StoredTable, VersionedFolder, dedicate, recorded_scope
 from tieout.sources.tables import Tables, empty_table
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ class TableSource:
         tables = self._open(DOWNSTREAM_TABLES)
         requests = extracts.requests_in_scope(extracts.logged_requests(tables), scope)
         parsed = scratch_table(extracts.unpacked_for_quarantine(requests))
-        rows = extracts.join_requests(extracts.product_postings(tables, scope), parsed)
+        rows = extracts.requested_postings(tables, scope, parsed)
         return DownstreamPull(rows.select(*DOWNSTREAM_ROW.names), parsed.where(extracts.has_invalid_payload()))
 
     def _open(self, names: Sequence[str]) -> Tables:
@@ -96,6 +96,11 @@ def batch_folder(output_dir: str, batch_id: str) -> str:
     return f"{output_dir}/batch_id={batch_id}"
 
 
+def newest_request_first(downstream: DataFrame) -> DataFrame:
+    """Sort a downstream extract. The further columns let the sort spread rows that share one instant or one event."""
+    return downstream.orderBy(F.desc("request_datetime"), "event_id", "account_id", "amount")
+
+
 class Batch:
     """The stored stages of one run. A failed read or write raises; it never passes for an empty extract."""
 
@@ -109,6 +114,11 @@ class Batch:
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine", LOGGED_REQUEST)
         self.reports = VersionedFolder(spark, f"{self.folder}/reports")
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, output_dir: str, batch_id: str) -> Batch:
+        """An earlier batch, with the scope that it recorded. An unknown id raises ``FileNotFoundError``."""
+        return cls(spark, recorded_scope(spark, batch_folder(output_dir, batch_id)), output_dir, batch_id)
+
     def run(self, ledger: LedgerSource, downstream: DownstreamSource, wording: Wording = INDONESIAN) -> DataFrame:
         """Do whatever is left of the batch and return both reports."""
         self.scope.required_period()
@@ -132,11 +142,9 @@ class Batch:
         if self.downstream.is_written() and self.quarantine.is_written():
             return
         pull = source.downstream(self.scope)
-        # The further sort columns let a range sort spread the many rows that share one instant or one event.
-        ordered = pull.rows.orderBy(F.desc("request_datetime"), "event_id", "account_id", "amount")
         run_together(
             self.spark,
-            partial(self.downstream.replace, extracts.with_reference_copies(ordered)),
+            partial(self.downstream.replace, extracts.with_reference_copies(newest_request_first(pull.rows))),
             partial(self.quarantine.replace, pull.invalid_requests),
         )
 
@@ -157,7 +165,7 @@ class Batch:
         if downstream_rows == 0:
             log.warning("batch %s: the downstream extract is empty, so nothing is compared", self.batch_id)
             return empty_table(self.spark, STACKED_REPORTS)
-        return compare_extracts(self.ledger.read(), self.downstream.read())
+        return compare_stored_extracts(self.ledger.read(), self.downstream.read())
 
     def summarize(self, reports: DataFrame) -> DataFrame:
         """The one-row announcement of this batch, given the result of ``compare``."""
@@ -173,12 +181,6 @@ class Batch:
             write_report(rows, draft.path, wording)
         return draft.path
 
-    def export_extract(self, name: str, extract: DataFrame) -> DataFrame:
-        """Hand an extract over as ``;``-separated files with a byte-order mark, and return what the files hold."""
-        with VersionedFolder(self.spark, f"{self.folder}/{name}_export").new_version() as draft:
-            write_delimited(extract, draft.path, EXTRACT_SEPARATOR, byte_order_mark=True)
-        return read_delimited(self.spark, draft.path, EXTRACT_SEPARATOR, extract.schema)
-
     def _publish(self, reports: DataFrame, wording: Wording) -> None:
         """Commit both reports, the mismatch list and the run summary together. A skipped run has only the last."""
         _, downstream_rows = self.staged_rows()

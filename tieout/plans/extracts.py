@@ -100,11 +100,6 @@ def join_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return postings.join(accounts, "account_id")
 
 
-def product_postings(tables: Tables, scope: Scope) -> DataFrame:
-    """The postings on accounts of the reconciled products."""
-    return join_accounts(tables["gl_posting"], product_accounts(tables, scope))
-
-
 def with_debit_and_credit(postings: DataFrame) -> DataFrame:
     """Split each posting's amount by direction into the two columns that the ledger has."""
     amount, direction = F.col("amount"), F.col("jenis_mutasi")
@@ -121,6 +116,14 @@ def join_requests(postings: DataFrame, parsed: DataFrame) -> DataFrame:
     return with_debit_and_credit(join_as_text(parsed.where(~has_invalid_payload()), postings, "event_id"))
 
 
+def requested_postings(tables: Tables, scope: Scope, parsed: DataFrame) -> DataFrame:
+    """The postings of these requests on accounts of the reconciled products.
+
+    The requests are joined first, so that only their postings, and not those of all time, are shuffled by account.
+    """
+    return join_accounts(join_requests(tables["gl_posting"], parsed), product_accounts(tables, scope))
+
+
 def downstream_rows(
     tables: Tables, scope: Scope, histories: Sequence[str] = HISTORIES, extra_members: Sequence[str] = ()
 ) -> DataFrame:
@@ -130,7 +133,7 @@ def downstream_rows(
     """
     requests = requests_in_scope(logged_requests(tables, histories), scope)
     parsed = with_payload_members(requests, (*PAYLOAD_MEMBERS, *extra_members))
-    return join_requests(product_postings(tables, scope), parsed).select(*DOWNSTREAM_ROW.names, *extra_members)
+    return requested_postings(tables, scope, parsed).select(*DOWNSTREAM_ROW.names, *extra_members)
 
 
 def with_reference_copies(downstream: DataFrame) -> DataFrame:

@@ -7,21 +7,22 @@ without one they use a fresh folder inside ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.plans import comparison, entries, extracts, incremental, publishing, reports, reruns, snapshots
+from tieout.plans import comparison, entries, exchange, incremental, publishing, reports, reruns, snapshots
 from tieout.plans.batch import Batch, TableSource, batch_folder, new_batch_id
 from tieout.plans.database_extracts import DatabaseSource
-from tieout.scope import DEFAULT_SCOPE, Scope
+from tieout.scope import DEFAULT_SCOPE, Period, Scope
 from tieout.session import run_together
 from tieout.sources.database import Database
-from tieout.sources.delimited import EXTRACT_SEPARATOR, read_delimited, with_file_order
+from tieout.sources.delimited import EXTRACT_SEPARATOR, load_delimited
 from tieout.sources.schemas import HISTORIES, INTEGER, TABLE_SCHEMAS, TEXT, schema_of
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder, dedicate
-from tieout.sources.tables import CheckedParquetTables, ParquetTables
+from tieout.sources.tables import ParquetTables
 from tieout.terms import DOWNSTREAM, DOWNSTREAM_REPORT, GL, GL_REPORT
 
 
@@ -33,7 +34,7 @@ def reconcile_period(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Run or resume a whole batch: stage both extracts, compare them, publish, and return both reports."""
-    source = TableSource(CheckedParquetTables(spark, data_dir))
+    source = TableSource(ParquetTables(spark, data_dir))
     return Batch(spark, scope, output_dir, batch_id).run(source, source)
 
 
@@ -58,16 +59,43 @@ def reconcile_files(
     downstream_separator: str = EXTRACT_SEPARATOR,
     output_dir: str | None = None,
     batch_id: str | None = None,
+    period: Period | None = None,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Compare two delimited extracts, each a file or a folder of files, in file order, and publish the reports."""
-    folder = batch_folder(output_folder(spark, output_dir), batch_id or new_batch_id())
-    compared = reports.compare_extracts(
-        with_file_order(read_delimited(spark, ledger_path, ledger_separator)),
-        with_file_order(read_delimited(spark, downstream_path, downstream_separator)),
+    """Compare two delimited extracts, each a file or a folder of files, in file order, and publish the reports.
+
+    Records with too many fields are quarantined. Without ``quoted_line_breaks``, many tasks read even a single file.
+    """
+    loaded = run_together(
+        spark,
+        partial(load_delimited, spark, ledger_path, ledger_separator, quoted_line_breaks),
+        partial(load_delimited, spark, downstream_path, downstream_separator, quoted_line_breaks),
+    )
+    return exchange.reconcile_loaded(*loaded, output_folder(spark, output_dir), batch_id or new_batch_id(), period)[0]
+
+
+def export_batch(spark: SparkSession, output_dir: str, batch_id: str) -> DataFrame:
+    """Export exactly the rows that a batch staged, whatever its sources hold now, and return what the files hold."""
+    records = exchange.export_extracts(Batch.reopen(spark, output_dir, batch_id))
+    return records.select(F.lit(batch_id).alias("batch_id"), "*")
+
+
+def reconcile_export(spark: SparkSession, output_dir: str, batch_id: str, period: Period) -> DataFrame:
+    """Reconcile a batch from its exported files alone, publish, and return both reports with the announcement."""
+    paths = [exchange.exported_path(spark, output_dir, batch_id, side) for side in (GL, DOWNSTREAM)]
+    loaded = run_together(spark, *(partial(load_delimited, spark, path, EXTRACT_SEPARATOR) for path in paths))
+    compared, summary = exchange.reconcile_loaded(*loaded, output_dir, batch_id, period)
+    announced = {name: F.lit(value) for name, value in summary.first().asDict().items()}
+    in_gl_report = F.col("report") == GL_REPORT
+    size = F.when(in_gl_report, announced["gl_report_rows"]).otherwise(announced["downstream_report_rows"])
+    return compared.select(
+        announced["batch_id"].alias("batch_id"),
+        "*",
+        announced["period_start"].alias("period_start"),
+        announced["period_end"].alias("period_end"),
+        size.cast("long").alias("report_rows"),
+        announced["mismatches"].cast("long").alias("mismatches"),
     )
-    with VersionedFolder(spark, f"{folder}/extract_reports").new_version() as draft:
-        publishing.write_comparison(compared, draft.path)
-    return compared
 
 
 def ledger_extract(
@@ -79,7 +107,7 @@ def ledger_extract(
 ) -> DataFrame:
     """Stage the ledger lines of one account and period, and return the staged rows."""
     batch = Batch(spark, scope, output_dir, batch_id)
-    batch.stage_ledger(TableSource(CheckedParquetTables(spark, data_dir)))
+    batch.stage_ledger(TableSource(ParquetTables(spark, data_dir)))
     return batch.ledger.read()
 
 
@@ -92,7 +120,7 @@ def downstream_extract(
 ) -> DataFrame:
     """Stage the products' postings of one period with their requests' references, and return the staged rows."""
     batch = Batch(spark, scope, output_dir, batch_id)
-    batch.stage_downstream(TableSource(CheckedParquetTables(spark, data_dir)))
+    batch.stage_downstream(TableSource(ParquetTables(spark, data_dir)))
     return batch.downstream.read()
 
 
@@ -113,9 +141,8 @@ def mismatch_summary_strict(spark: SparkSession, data_dir: str, scope: Scope = D
     return comparison.mismatched_keys(both_sides, null_keys_match=False)
 
 
-def _publish_one_report(name: str, tables: ParquetTables, batch: Batch) -> DataFrame:
-    firsts = reports.period_report_rows(tables, batch.scope, described=[name]).where(F.col("report") == name)
-    report = reports.one_report(reports.number_reports(firsts), name)
+def _publish_one_report(name: str, firsts: DataFrame, batch: Batch) -> DataFrame:
+    report = reports.one_report(reports.number_reports(firsts.where(F.col("report") == name)), name)
     batch.publish_report(name, report)
     return report
 
@@ -128,8 +155,8 @@ def downstream_to_gl(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Publish every downstream key once, newest first, as matched or missing from the ledger."""
-    batch = Batch(spark, scope, output_dir, batch_id)
-    return _publish_one_report(DOWNSTREAM_REPORT, ParquetTables(spark, data_dir), batch)
+    firsts = reports.period_report_rows(ParquetTables(spark, data_dir), scope, described=[DOWNSTREAM_REPORT])
+    return _publish_one_report(DOWNSTREAM_REPORT, firsts, Batch(spark, scope, output_dir, batch_id))
 
 
 def gl_to_downstream(
@@ -140,8 +167,8 @@ def gl_to_downstream(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Publish once, oldest first, each ledger key that is missing downstream."""
-    batch = Batch(spark, scope, output_dir, batch_id)
-    return _publish_one_report(GL_REPORT, ParquetTables(spark, data_dir), batch)
+    firsts = reports.ledger_only_report_rows(ParquetTables(spark, data_dir), scope)
+    return _publish_one_report(GL_REPORT, firsts, Batch(spark, scope, output_dir, batch_id))
 
 
 def run_summary(
@@ -159,31 +186,10 @@ def snapshot_export(
     output_dir: str | None = None,
     batch_id: str | None = None,
 ) -> DataFrame:
-    """Write both extracts as semicolon-separated files and return their main columns as read back."""
-    tables, batch = ParquetTables(spark, data_dir), Batch(spark, scope, output_dir, batch_id)
-    postings = extracts.with_reference_copies(extracts.downstream_rows(tables, scope))
-    ledger, downstream = run_together(
-        spark,
-        lambda: batch.export_extract("ledger", extracts.ledger_rows(tables, scope)),
-        lambda: batch.export_extract("downstream", postings),
-    )
-
-    def listing(records: DataFrame, side: str, document: str, time: str, description: str) -> DataFrame:
-        return records.select(
-            F.lit(side).alias("side"),
-            F.col(document).alias("document_id"),
-            F.col(time).alias("posted_at"),
-            "branch_code",
-            "reference_no",
-            "reference_no_fwd",
-            F.col(description).alias("description"),
-            "amount_debit",
-            "amount_credit",
-        )
-
-    return listing(ledger, GL, "journal_no", "journaldate", "description").unionByName(
-        listing(downstream, DOWNSTREAM, "event_id", "request_datetime", "keterangan")
-    )
+    """Stage both extracts unless the batch has them, write them as semicolon-separated files, and read those back."""
+    source, batch = TableSource(ParquetTables(spark, data_dir)), Batch(spark, scope, output_dir, batch_id)
+    batch.stage(source, source)
+    return exchange.export_extracts(batch)
 
 
 def _compare_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,14 +220,14 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound staged files into one all-text table by batch and side, quarantining overlong records."""
     tables, folder = ParquetTables(spark, data_dir), f"{output_folder(spark, output_dir)}/loaded_files"
-    rated, records = snapshots.rate_files(tables["staged_files"]), tables["staged_records"]
+    parsed = snapshots.parse_records(snapshots.rate_files(tables["staged_files"]), tables["staged_records"])
     record = schema_of(file_name=TEXT, record_no=INTEGER, **dict.fromkeys(snapshots.LOADED_CELLS, TEXT))
     loaded = StoredTable(spark, f"{folder}/records", schema_of(record, batch_id=TEXT, side=TEXT), ["batch_id", "side"])
     quarantine = StoredTable(spark, f"{folder}/quarantine", TABLE_SCHEMAS["staged_records"])
     run_together(
         spark,
-        lambda: loaded.replace(snapshots.load_records(rated, records)),
-        lambda: quarantine.replace(snapshots.overlong_records(rated, records)),
+        lambda: loaded.replace(snapshots.load_records(parsed)),
+        lambda: quarantine.replace(snapshots.overlong_records(parsed)),
     )
     return loaded.read().select(*record.names)
 
@@ -237,12 +243,13 @@ def reconcile_snapshot(
         if files.isEmpty():
             raise ValueError(f"batch {batch_id} has no staged files")
     rated = scratch_table(snapshots.rate_files(files))
-    compared = snapshots.compare_files(rated, records)
+    parsed = snapshots.parse_records(rated, records, reports.CLEANERS)
+    compared = snapshots.compare_files(rated, parsed)
     publishing.publish_batches(
         compared,
         f"{folder}/file_reports",
         rejected_batches=snapshots.rejected_batches(rated),
-        quarantine=snapshots.overlong_records(rated, records),
+        quarantine=snapshots.overlong_records(parsed),
     )
     return compared
 
@@ -291,7 +298,10 @@ def break_register_merge(
 def late_arrival_refresh(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a comparison with the first request log, add the second, and return the keys that changed status."""
+    """Store a comparison with the first request log, add the second, and return the keys that changed status.
+
+    Run again on sources that have grown, it stores only the differences.
+    """
     tables = ParquetTables(spark, data_dir)
     early, late = HISTORIES
     folder = dedicate(spark, f"{output_folder(spark, output_dir)}/comparison", scope)

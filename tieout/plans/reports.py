@@ -16,13 +16,16 @@ from pyspark.sql.types import StringType
 from tieout.functions.dates import display_date, newest_first, try_parse_time
 from tieout.functions.text import MISSING_WORDS, null_if_missing, padded_branch, reference_key
 from tieout.operators.columns import has_column, with_clean_names, with_required
+from tieout.operators.joins import lookup
 from tieout.operators.ordering import number_rows
-from tieout.plans.comparison import MISMATCH_COLUMNS, status_of, unmatched
-from tieout.plans.entries import in_ledger
+from tieout.plans.comparison import MISMATCH_COLUMNS, mismatched_keys, status_of, unmatched
+from tieout.plans.entries import entries_of, in_ledger
 from tieout.plans.extracts import downstream_rows, journals_on_account, ledger_rows
 from tieout.scope import Period, Scope
 from tieout.session import built_once
+from tieout.sources.delimited import PLACE_IN_FILES
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
+from tieout.sources.scratch import scratch_table
 from tieout.sources.tables import Tables
 from tieout.terms import (
     DOWNSTREAM,
@@ -87,6 +90,8 @@ def _row_order(extract: DataFrame, side: str) -> Column:
         typed = has_column(extract, name) and extract.schema[name].dataType != StringType()
         return F.col(name).cast("timestamp_ntz") if typed else try_parse_time(optional(name))
 
+    if has_column(extract, PLACE_IN_FILES):
+        return F.col(PLACE_IN_FILES.upper())
     if has_column(extract, "RECORD_NO"):
         return F.struct(optional("FILE_NAME"), F.col("RECORD_NO").cast("long"))
     if side == GL:
@@ -178,6 +183,28 @@ def compare_extracts(
     return number_reports(first_report_rows(_stacked(ledger, downstream), per), per)
 
 
+def _of_ledger_only_keys(ledger: DataFrame, mismatches: DataFrame) -> DataFrame:
+    return lookup(ledger, mismatches.where(F.col("status") == GL_ONLY), ["reference_no"], "left_semi")
+
+
+def compare_stored_extracts(ledger: DataFrame, downstream: DataFrame) -> DataFrame:
+    """``compare_extracts`` for extracts that are cheap to read twice.
+
+    The keys are compared first, on their own, so that only the few ledger lines that a report shows are ever sorted.
+    """
+    ledger, downstream = report_rows(ledger, GL), report_rows(downstream, DOWNSTREAM)
+    mismatches = scratch_table(mismatched_keys(_stacked(ledger, downstream).withColumn("row_count", F.lit(1))))
+    firsts = first_report_rows(_stacked(_of_ledger_only_keys(ledger, mismatches), downstream)).drop("status")
+    return number_reports(lookup(firsts, mismatches, ["reference_no"], "left").fillna({"status": MATCHED}))
+
+
+def ledger_only_report_rows(tables: Tables, scope: Scope) -> DataFrame:
+    """The unnumbered rows of ``gl_to_downstream``. The keys are found first, and only their lines are fetched."""
+    mismatches = scratch_table(mismatched_keys(entries_of(tables, scope)))
+    lines = _of_ledger_only_keys(report_rows(ledger_rows(tables, scope), GL), mismatches)
+    return first_report_rows(lines.withColumns({"gl_place": F.col("place"), "downstream_place": F.lit(0)}))
+
+
 def one_report(reports: DataFrame, name: str) -> DataFrame:
     """The rows of one report, in their order."""
     return reports.where(F.col("report") == name).select(*REPORT.names)
@@ -217,13 +244,13 @@ def run_outcome() -> Column:
     )
 
 
-def summarize_run(sizes: DataFrame, batch_id: str, period: Period) -> DataFrame:
+def summarize_run(sizes: DataFrame, batch_id: str, period: Period | None) -> DataFrame:
     """The announcement of a finished run, from one row of ``extract_sizes`` and ``report_sizes``."""
     key_counts = ("downstream_report_rows", "gl_report_rows", "mismatches")
     return sizes.select(
         F.lit(batch_id).alias("batch_id"),
-        display_date(F.lit(period.start.isoformat()).cast("date")).alias("period_start"),
-        display_date(F.lit(period.end.isoformat()).cast("date")).alias("period_end"),
+        display_date(F.lit(period and period.start.isoformat()).cast("date")).alias("period_start"),
+        display_date(F.lit(period and period.end.isoformat()).cast("date")).alias("period_end"),
         F.col("gl_rows").cast("long"),
         F.col("downstream_rows").cast("long"),
         *(F.when(is_compared(), F.col(name)).alias(name) for name in key_counts),

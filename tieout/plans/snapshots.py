@@ -6,6 +6,8 @@ although each has its own separator and header.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tieout.functions.text import null_if_missing
 from tieout.operators.columns import with_computed_once
 from tieout.plans.entries import in_ledger
 from tieout.plans.reports import ABSENT_COLUMN_DEFAULTS, CLEANERS, SOURCE_COLUMNS, first_report_rows, number_reports
+from tieout.sources.scratch import scratch_table
 from tieout.terms import DOWNSTREAM, GL
 
 OK = "OK"
@@ -74,28 +77,26 @@ def audit_files(rated: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _sound(rated: DataFrame) -> DataFrame:
-    return rated.where(F.col("verdict") == OK)
-
-
-def _loadable_records(rated: DataFrame, records: DataFrame) -> DataFrame:
-    return _split_records(_sound(rated), records).where(_surplus_fields() <= 0)
+def parse_records(rated: DataFrame, records: DataFrame, cells: Iterable[str] = LOADED_CELLS) -> DataFrame:
+    """Split the sound files' records, once, into the wanted cells. Only overlong records keep their ``record_text``.
 
+    Empty records are skipped and short ones end in nulls.
+    """
+    split = _split_records(rated.where(F.col("verdict") == OK), records).dropna(subset="fields")
+    values = (unquote(F.try_element_at("fields", F.col("positions")[name])).alias(name) for name in cells)
+    overlong = F.when(_surplus_fields() > 0, F.col("record_text")).alias("record_text")
+    return scratch_table(split.select("file_name", "record_no", *values, "batch_id", "side", "positions", overlong))
 
-def _cell(name: str) -> Column:
-    return unquote(F.try_element_at("fields", F.col("positions")[name]))
 
+def load_records(parsed: DataFrame) -> DataFrame:
+    """The used cells of the records that fit their header, as text."""
+    cells = (null_if_missing(F.col(name)).alias(name) for name in LOADED_CELLS)
+    return parsed.where("record_text IS NULL").select("file_name", "record_no", *cells, "batch_id", "side")
 
-def load_records(rated: DataFrame, records: DataFrame) -> DataFrame:
-    """The used cells of the sound files' records, as text. Empty records are skipped and short ones end in nulls."""
-    cells = (null_if_missing(_cell(name)).alias(name) for name in LOADED_CELLS)
-    return _loadable_records(rated, records).select("file_name", "record_no", *cells, "batch_id", "side")
 
-
-def overlong_records(rated: DataFrame, records: DataFrame) -> DataFrame:
-    """The sound files' records that cannot be loaded because they have more fields than their header."""
-    overlong = _split_records(_sound(rated), records).where(_surplus_fields() > 0)
-    return overlong.select("file_name", "record_no", "record_text")
+def overlong_records(parsed: DataFrame) -> DataFrame:
+    """The records that cannot be loaded because they have more fields than their header."""
+    return parsed.dropna(subset="record_text").select("file_name", "record_no", "record_text")
 
 
 def rejected_batches(rated: DataFrame) -> DataFrame:
@@ -111,12 +112,10 @@ def rejected_batches(rated: DataFrame) -> DataFrame:
     return batches.where((F.col("gl_verdict") != OK) | (F.col("downstream_verdict") != OK))
 
 
-def compare_files(rated: DataFrame, records: DataFrame) -> DataFrame:
+def compare_files(rated: DataFrame, parsed: DataFrame) -> DataFrame:
     """Both reports of every batch that is not rejected."""
-    accepted = rated.join(rejected_batches(rated), "batch_id", "left_anti")
-    cells = _loadable_records(accepted.where(F.col("side").isin(GL, DOWNSTREAM)), records).withColumns(
-        {name: _cell(name) for name in CLEANERS}
-    )
+    fitting = parsed.where(F.col("record_text").isNull() & F.col("side").isin(GL, DOWNSTREAM))
+    cells = fitting.join(rejected_batches(rated), "batch_id", "left_anti")
 
     def shown(name: str) -> Column:
         default = F.lit(ABSENT_COLUMN_DEFAULTS.get(name))

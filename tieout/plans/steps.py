@@ -14,7 +14,7 @@ from tieout.functions.text import BRANCH_WIDTH, null_if_missing, strip, zero_pad
 from tieout.operators.columns import with_clean_names
 from tieout.operators.joins import join_as_text, mark_presence, missing_from
 from tieout.operators.ordering import keep_first, number_rows
-from tieout.plans import comparison, entries, extracts, reports, reruns
+from tieout.plans import comparison, entries, exchange, extracts, reports, reruns
 from tieout.plans.batch import Batch, TableSource
 from tieout.plans.publishing import CODES
 from tieout.scope import DEFAULT_SCOPE, Scope
@@ -100,8 +100,9 @@ def csv_snapshot_sink(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ledger extract as semicolon-separated files and read all its columns back."""
-    ledger = extracts.ledger_rows(ParquetTables(spark, data_dir), scope)
-    return Batch(spark, scope, output_dir).export_extract("ledger", ledger)
+    batch = Batch(spark, scope, output_dir)
+    batch.stage_ledger(TableSource(ParquetTables(spark, data_dir)))
+    return exchange.export_ledger(batch)
 
 
 def batch_scoped_io(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.delimited import BYTE_ORDER_MARK
+from tieout.functions.delimited import BYTE_ORDER_MARK, ends_inside_quotes, split_fields
+from tieout.sources.schemas import TEXT, schema_of
+from tieout.sources.scratch import measured_scratch_table
 from tieout.sources.tables import STRICT_READ
 
 EXTRACT_SEPARATOR = ";"
@@ -30,6 +33,11 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, **STRICT_READ}
 
+# The column that orders loaded records: by file, by the part that one task read, and by a number that rises in it.
+PLACE_IN_FILES = "_place_in_files"
+
+_RAW_RECORD = "_raw_record"
+
 
 def write_delimited(
     rows: DataFrame, path: str, separator: str, byte_order_mark: bool = False, partition_by: Sequence[str] = ()
@@ -41,18 +49,54 @@ def write_delimited(
     rows.write.options(sep=separator, **_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, separator: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file, or a folder of files with the same header.
+class Loaded(NamedTuple):
+    """Delimited records as text cells, and apart from them the raw text of those with more fields than their header."""
 
-    Without a schema all columns are text, which keeps leading zeros. With one, columns are taken by position and
-    a record that does not fit is an error.
-    """
-    reader = spark.read.options(sep=separator, **_READ_OPTIONS)
-    return reader.csv(path, schema=schema, mode="FAILFAST") if schema else reader.csv(path, enforceSchema=False)
+    records: DataFrame
+    record_count: int
+    overlong: DataFrame
+    overlong_count: int
+
+
+def load_delimited(spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool = True) -> Loaded:
+    """Parse a file, or a folder of files with one header, once. The records get the column ``PLACE_IN_FILES``.
 
+    All cells are text, which keeps leading zeros, and a short record ends in nulls. Only a task that reads a file from
+    its start can tell a quoted line break from the end of a record. Files that are declared free of
+    ``quoted_line_breaks`` are therefore read by many tasks each, and refused if they have one after all.
+    """
+    if not quoted_line_breaks:
+        lines = spark.read.options(**STRICT_READ).text(path)
+        if broken := lines.where(ends_inside_quotes(F.col("value"), separator)).select("_metadata.file_path").first():
+            raise ValueError(f"{broken.file_path} has a line break inside quotes")
+    options = {**_READ_OPTIONS, "sep": separator, "multiLine": quoted_line_breaks, "enforceSchema": False}
+    reader = spark.read.options(**options)
+    header = reader.csv(path).schema
+    parsed = reader.csv(path, schema_of(header, **{_RAW_RECORD: TEXT}), columnNameOfCorruptRecord=_RAW_RECORD)
 
-def with_file_order(records: DataFrame) -> DataFrame:
-    """Add ``file_name`` and a ``record_no`` that rises within each file to the result of ``read_delimited``."""
-    return records.withColumns(
-        {"file_name": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id()}
+    raw = F.col(_RAW_RECORD)
+    too_long = F.array_size(split_fields(raw, F.lit(separator))) > len(header)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("no"))
+    cells = F.array(*(F.col("`" + name.replace("`", "``") + "`") for name in header.names))
+    stored, counts = measured_scratch_table(
+        parsed.select(cells.alias("cells"), place.alias("place"), F.when(too_long, raw).alias("record_text")),
+        records=F.count("*"),
+        overlong=F.count("record_text"),
     )
+    named = (F.col("cells")[index].alias(name) for index, name in enumerate(header.names))
+    records = stored.where("record_text IS NULL").select(*named, F.col("place").alias(PLACE_IN_FILES))
+    overlong = stored.select("place.file_path", F.btrim("record_text", F.lit("\r\n")).alias("record_text")).dropna()
+    return Loaded(records, counts["records"] - counts["overlong"], overlong, counts["overlong"])
+
+
+def read_delimited(spark: SparkSession, path: str, separator: str, schema: StructType | None = None) -> DataFrame:
+    """Read a file, or a folder of files with one header, in which a record with too many fields is an error.
+
+    Without a schema all columns are text. With one, columns are taken by position and every record must fit it.
+    """
+    if schema:
+        return spark.read.options(sep=separator, **_READ_OPTIONS).csv(path, schema=schema, mode="FAILFAST")
+    loaded = load_delimited(spark, path, separator)
+    if loaded.overlong_count:
+        raise ValueError(f"{loaded.overlong_count} records in {path} have more fields than their header")
+    return loaded.records.drop(PLACE_IN_FILES)
