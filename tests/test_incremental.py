@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tieout.plans.entries import entries_of
 from tieout.plans.incremental import BreakRegister, EventTable, StoredComparison
 from tieout.plans.reruns import PeriodLists
 from tieout.scope import DEFAULT_SCOPE
-from tieout.sources.schemas import HISTORIES
+from tieout.sources.schemas import DOWNSTREAM_TABLES, HISTORIES, LEDGER_TABLES
 from tieout.sources.store import KeyedTable
 from tieout.sources.tables import ParquetTables
 
@@ -57,7 +58,22 @@ def test_the_register_resumes_with_the_first_unfinished_month(spark, sample_dir,
     )
     assert {row.state for row in register.read().collect()} == {"OPEN"}
     run_twice(spark, jobs.break_register_merge, sample_dir, tmp_path)
-    assert [commit.label for commit in register.table.versions.commits()] == ["2024-07-01", "2024-08-01", "2024-09-01"]
+    assert [commit.label[:7] for commit in register.table.versions.commits()] == ["2024-07", "2024-08", "2024-09"]
+
+
+@pytest.mark.parametrize("job", [jobs.late_arrival_refresh, jobs.break_register_merge])
+def test_a_rerun_takes_in_the_rows_that_came_since(spark, sample_dir, tmp_path, job):
+    sources, growing = LEDGER_TABLES + DOWNSTREAM_TABLES, ("journal", *HISTORIES)
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in sources}
+    job(spark, write_tables(tmp_path, tables | {name: tables[name][::2] for name in growing}), output_dir=str(tmp_path))
+
+    assert_meets_definition(job(spark, sample_dir, output_dir=str(tmp_path)), sample_dir, definition_of(job))
+    if job is jobs.late_arrival_refresh:
+        stored = StoredComparison(spark, str(tmp_path / "comparison"))
+        assert bag(stored.read()) == bag(sql_rows(sample_dir, "FROM presence"))
+    files = set(tmp_path.rglob("*"))
+    assert_meets_definition(job(spark, sample_dir, output_dir=str(tmp_path)), sample_dir, definition_of(job))
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_late_log_counts_once(spark, awkward_dir, tmp_path):

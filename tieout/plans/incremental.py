@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_of
 from tieout.operators.joins import lookup
-from tieout.plans.comparison import key_presence, rows_per_side, unmatched, with_status
+from tieout.plans.comparison import key_presence, rows_per_side, status_of, unmatched, with_status
 from tieout.plans.entries import in_ledger, with_usable_key
 from tieout.session import run_together
 from tieout.sources.schemas import DAY, INTEGER, REQUEST, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
-from tieout.sources.store import KeyedTable, StoredTable
+from tieout.sources.store import REMOVED, KeyedTable, StoredTable
 from tieout.terms import DOWNSTREAM_ONLY, GL_ONLY, MATCHED
 
 MONTHLY_MISMATCH = schema_of(month_start=DAY, reference_no=TEXT, status=TEXT)
@@ -63,19 +63,15 @@ class BreakRegister:
         self.table = KeyedTable(spark, location, schema, ["reference_no"])
 
     def catch_up(self, entries: DataFrame) -> None:
-        """Merge, oldest first, every month of the entries that was not merged before. Pass only closed months."""
-        month = month_of(F.col("posted_at")).alias("month")
-        merged = [commit.label for commit in self.table.versions.commits()]
-        sightings, found = measured_scratch_table(
-            with_usable_key(entries).select("reference_no", "side", month).where(~F.col("month").isin(merged)),
-            partition_by=["month"],
-            months=F.collect_set("month"),
-        )
-        for pending in sorted(found["months"]):
-            self.merge_month(pending, sightings.where(F.col("month") == pending))
-
-    def merge_month(self, month: date, entries: DataFrame) -> None:
-        """Insert the month's new keys and update those whose other side turned up. A month counts only once."""
+        """Merge, oldest first, every month of the entries that is new or whose keys have changed since its merge."""
+        sightings = with_usable_key(entries).select("reference_no", "side", month_of(F.col("posted_at")).alias("month"))
+        sightings = scratch_table(sightings.distinct(), partition_by=["month"])
+        contents = sightings.groupBy("month").agg(F.hex(F.bit_xor(F.xxhash64("reference_no", "side"))))
+        for month, digest in sorted(contents.collect()):
+            self._merge_month(month, sightings.where(F.col("month") == month), f"{month}-{digest}")
+
+    def _merge_month(self, month: date, entries: DataFrame, label: str) -> None:
+        """Insert the month's new keys and update those whose other side turned up. A label counts only once."""
         seen = entries.groupBy("reference_no").agg(
             F.when(F.bool_or(in_ledger()), month).alias("new_gl_month"),
             F.when(F.bool_or(~in_ledger()), month).alias("new_downstream_month"),
@@ -83,7 +79,7 @@ class BreakRegister:
         first_months = [F.least(name, f"new_{name}").alias(name) for name in self._FIRST_MONTHS]
         known = lookup(seen, self.table.read(), ["reference_no"], "left")
         changed = known.where(F.struct(*first_months) != F.struct(*self._FIRST_MONTHS))
-        self.table.upsert(changed.select("reference_no", *first_months), month.isoformat())
+        self.table.upsert(changed.select("reference_no", *first_months), label)
 
     def read(self) -> DataFrame:
         """The keys that one side had in an earlier month than the other, open or resolved."""
@@ -101,40 +97,52 @@ class BreakRegister:
 
 
 class StoredComparison:
-    """A period's comparison as a table, to which late downstream rows are added without extracting anything again."""
+    """A period's comparison as a table, to which late downstream rows are added without extracting anything again.
+
+    Each key's counts are kept per delivery. A delivery that comes again replaces its own counts, so it counts once
+    if it is unchanged and in full if it has grown.
+    """
+
+    _FIRST = ""
+    _COUNTS = ("gl_rows", "downstream_rows")
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = schema_of(
-            reference_no=TEXT,
-            gl_rows=INTEGER,
-            downstream_rows=INTEGER,
-            status=TEXT,
-            delivery=TEXT,
-            old_status=TEXT,
-            added_rows=INTEGER,
-        )
-        self.table = KeyedTable(spark, location, schema, ["reference_no"])
+        schema = schema_of(reference_no=TEXT, delivery=TEXT, gl_rows=INTEGER, downstream_rows=INTEGER)
+        self.table = KeyedTable(spark, location, schema, ["reference_no", "delivery"])
 
     def create(self, entries: DataFrame) -> None:
-        """Store the first comparison, unless there is one."""
-        self.table.upsert(key_presence(entries), "first-comparison")
+        """Store the first comparison, or bring it up to date."""
+        self._replace(self._FIRST, entries)
 
     def add_delivery(self, name: str, downstream_entries: DataFrame) -> DataFrame:
-        """Add late downstream rows and return the keys whose status they changed. A name counts only once."""
-        label = f"delivery-{name}"
-        added = downstream_entries.groupBy("reference_no").agg(F.sum("row_count").alias("added_rows"))
-        known = lookup(added, self.read().withColumnRenamed("status", "old_status"), ["reference_no"], "left")
-        counted = known.fillna(0, ["gl_rows", "downstream_rows"])
-        counted = counted.withColumn("downstream_rows", F.col("downstream_rows") + F.col("added_rows"))
-        self.table.upsert(with_status(counted).withColumn("delivery", F.lit(name)), label)
-
-        delivered = self.table.versions.read_labelled(label).where(F.col("delivery") == name)
-        changed = delivered.where(~F.col("status").eqNullSafe(F.col("old_status")))
-        return changed.select("reference_no", "old_status", F.col("status").alias("new_status"), "added_rows")
+        """Store a delivery of late downstream rows and return the keys whose status would be another without it."""
+        self._replace(name, downstream_entries)
+        added = F.sum(F.when(F.col("delivery") == name, F.col("downstream_rows"))).alias("added_rows")
+        before = status_of(F.col("gl_rows") > 0, F.col("downstream_rows") > F.col("added_rows")).alias("old_status")
+        keys = self._totals(added).select("reference_no", before, F.col("status").alias("new_status"), "added_rows")
+        return keys.where("added_rows > 0 AND old_status IS DISTINCT FROM new_status")
 
     def read(self) -> DataFrame:
         """Each key's rows on both sides, and its status."""
-        return self.table.read().drop("delivery", "old_status", "added_rows")
+        return self._totals()
+
+    def _totals(self, *measures: Column) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._COUNTS)
+        return with_status(self.table.read().groupBy("reference_no").agg(*sums, *measures))
+
+    def _replace(self, delivery: str, entries: DataFrame) -> None:
+        """Write the keys whose counts in this delivery differ from the stored ones, if there are any."""
+        counts = F.struct(*self._COUNTS)
+        offered = key_presence(entries).select("reference_no", counts.alias("offered"))
+        stored = self.table.read().where(F.col("delivery") == delivery).select("reference_no", counts.alias("stored"))
+        both = offered.unionByName(stored, allowMissingColumns=True).groupBy("reference_no")
+        compared = both.agg(F.max("offered").alias("offered"), F.max("stored").alias("stored"))
+        changes = compared.where("offered IS DISTINCT FROM stored").select(
+            "reference_no", F.lit(delivery).alias("delivery"), "offered.*", F.isnull("offered").alias(REMOVED)
+        )
+        changes, found = measured_scratch_table(changes, keys=F.count("*"))
+        if found["keys"]:
+            self.table.upsert(changes, f"change-{len(self.table.versions.commits())}")
 
 
 class EventTable:
