@@ -10,6 +10,7 @@ from tests.support import MID_AUGUST, bag, sql_rows, transactions, write_table,
 from tieout.sources.store import StoredTable
 from tieout.streaming import jobs
 from tieout.streaming.feeds import STREAMED_TABLES, Inbox
+from tieout.streaming.monitors import HourlyTotals
 
 BATCH_RESULTS = {
     jobs.stream_downstream_extract: "SELECT * EXCLUDE (history) FROM all_downstream",
@@ -89,3 +90,16 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
         alerts = jobs.stream_overdue_requests(spark, data_dir, Inbox(str(inbox)), output_dir=str(tmp_path))
         states.append([row.state for row in alerts.collect()])
     assert states == [[], ["UNBOOKED"], ["BOOKED_LATE"], []]
+
+
+def test_a_delivery_is_joined_under_adaptive_execution(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def record(monitor, delivered, aggregate=HourlyTotals._aggregate):
+        plans.append(delivered._jdf.queryExecution().executedPlan().toString())
+        return aggregate(monitor, delivered)
+
+    monkeypatch.setattr(HourlyTotals, "_aggregate", record)
+    deliver(tmp_path, "all", awkward_tables())
+    jobs.stream_hourly_totals(spark, awkward_dir, Inbox(str(tmp_path)))
+    assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan") and "Join" in plans[0]

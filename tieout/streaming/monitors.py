@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +13,46 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.amounts import total
 from tieout.functions.dates import epoch_micros, slot_start
+from tieout.operators.joins import lookup
 from tieout.plans import entries, extracts
-from tieout.plans.comparison import key_timelines
+from tieout.plans.comparison import key_timelines, with_status
 from tieout.scope import Scope
-from tieout.session import run_together
 from tieout.sources.schemas import INTEGER, MONEY_TOTAL, TEXT, TIME, schema_of
 from tieout.sources.scratch import scratch_table
 from tieout.sources.store import REMOVED, KeyedTable, dedicate
 from tieout.sources.tables import Tables
-from tieout.streaming.live import LiveTable, cached, on_changed_rows
+from tieout.streaming.live import LiveTable, cached, delivery_label
 
 DEFAULT_DEADLINE = timedelta(hours=24)
 
 _WAITING = "WAITING"
 
 
+def arrivals(feeds: Tables, scope: Scope) -> DataFrame:
+    """The scope's journal headers and parsed requests in one stream, each row with a ``header`` or a ``request``."""
+    requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(feeds), scope))
+    headers = extracts.booked_journals(feeds, scope).drop("description").select(F.struct("*").alias("header"))
+    requests = requests.drop("request_data").select(F.struct("*").alias("request"))
+    return headers.unionByName(requests, allowMissingColumns=True)
+
+
+def delivered_entries(delivery: DataFrame, tables: Tables, journal_totals: DataFrame, scope: Scope) -> DataFrame:
+    """The entries of one delivery of ``arrivals``."""
+    headers, requests = (delivery.dropna(subset=name).select(f"{name}.*") for name in ("header", "request"))
+    postings = extracts.requested_postings(tables, scope, requests)
+    return entries.stack(entries.header_entries(headers, journal_totals), entries.downstream_entries(postings))
+
+
 class _Monitor(LiveTable):
-    """A keyed table that follows an aggregate over the entries of both sides."""
+    """A keyed table of aggregates over the entries of both sides, into which each delivery's own are merged.
+
+    The stream itself keeps no state. A delivery is joined and added up as a batch job, where adaptive execution
+    splits bulk events and repeated headers.
+    """
 
     schema: StructType
     keys: tuple[str, ...]
+    mergers: Mapping[str, Callable]
 
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
         super().__init__(spark, dedicate(spark, location, scope))
@@ -40,46 +62,51 @@ class _Monitor(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _entries(self, feeds: Tables) -> DataFrame:
-        """The stream of entries.
-
-        The static tables are joined and added up once, at the start, as batch jobs: a stateful stream runs without
-        adaptive execution and could not split their bulk journals and pooled accounts.
-        """
-        scope = self._scope
-        totals, postings = run_together(
-            self.spark,
-            lambda: scratch_table(entries.journal_totals(extracts.account_lines(feeds, scope))),
-            lambda: scratch_table(extracts.product_postings(feeds, scope)),
-        )
-        requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(feeds), scope))
-        return entries.stack(
-            entries.header_entries(extracts.booked_journals(feeds, scope), totals),
-            entries.downstream_entries(extracts.join_requests(postings, requests)),
-        )
+    @abstractmethod
+    def _aggregate(self, delivered: DataFrame) -> DataFrame:
+        """The table's rows as they would be with only these entries."""
+
+    def _writer(self, feeds: Tables) -> DataStreamWriter:
+        totals = scratch_table(entries.journal_totals(extracts.account_lines(feeds, self._scope)))
+
+        def deliver(delivery: DataFrame, number: int) -> None:
+            news = self._aggregate(delivered_entries(delivery, feeds, totals, self._scope))
+            with cached(delivery), cached(news):
+                self._take_in(news, delivery_label(number))
+
+        return arrivals(feeds, self._scope).writeStream.foreachBatch(deliver)
+
+    def _stored(self, news: DataFrame) -> DataFrame:
+        """The table's rows for the keys that a delivery touches."""
+        return lookup(self.table.read(), news.select(*self.keys), self.keys, "left_semi")
+
+    def _take_in(self, news: DataFrame, label: str) -> None:
+        both = news.select(*self.schema.names).unionByName(self._stored(news))
+        merged = (merge(name).alias(name) for name, merge in self.mergers.items())
+        self.table.upsert(both.groupBy(*self.keys).agg(*merged), label)
 
 
 class ReferenceStatus(_Monitor):
     """Each key's rows and first time on either side, and its status."""
 
     keys = ("reference_no",)
+    mergers = {"gl_rows": F.sum, "downstream_rows": F.sum, "first_booked_at": F.min, "first_requested_at": F.min}
     schema = schema_of(
-        reference_no=TEXT,
-        gl_rows=INTEGER,
-        downstream_rows=INTEGER,
-        first_booked_at=TIME,
-        first_requested_at=TIME,
-        status=TEXT,
+        reference_no=TEXT, gl_rows=INTEGER, downstream_rows=INTEGER, first_booked_at=TIME, first_requested_at=TIME
     )
 
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
-        return on_changed_rows(key_timelines(self._entries(feeds)), self.table)
+    def read(self) -> DataFrame:
+        return with_status(self.table.read())
+
+    def _aggregate(self, delivered: DataFrame) -> DataFrame:
+        return key_timelines(delivered, F.max("posted_at").alias("last_seen_at"))
 
 
 class HourlyTotals(_Monitor):
     """Rows, debits and credits per side, hour and branch. A late row corrects its own hour."""
 
     keys = ("side", "hour_start", "branch_code")
+    mergers = dict.fromkeys(("row_count", "total_debit", "total_credit"), F.sum)
     schema = schema_of(
         side=TEXT,
         hour_start=TIME,
@@ -89,47 +116,38 @@ class HourlyTotals(_Monitor):
         total_credit=MONEY_TOTAL,
     )
 
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
-        hours = self._entries(feeds).groupBy(
-            "side", slot_start(F.col("posted_at"), 60).alias("hour_start"), "branch_code"
-        )
-        totals = hours.agg(
+    def _aggregate(self, delivered: DataFrame) -> DataFrame:
+        return delivered.groupBy("side", slot_start(F.col("posted_at"), 60).alias("hour_start"), "branch_code").agg(
             F.sum("row_count").alias("row_count"),
             total(F.col("debit")).alias("total_debit"),
             total(F.col("credit")).alias("total_credit"),
         )
-        return on_changed_rows(totals, self.table)
 
 
-class OverdueRequests(_Monitor):
+class OverdueRequests(ReferenceStatus):
     """Alerts for usable keys that the ledger did not book within the deadline of their first request.
 
-    The clock is the latest time in the data. The stored table is a watch list of the keys not booked in time, so
+    The clock is the latest time in the data. A second table is a watch list of the keys not booked in time, so
     an alert can be raised when the clock passes a key that got no new row, and withdrawn when a late journal
     shows that the key was booked in time after all.
     """
 
-    keys = ("reference_no",)
-    schema = schema_of(reference_no=TEXT, requested_at=TIME, due_at=TIME, booked_at=TIME, state=TEXT)
-
     def __init__(self, spark: SparkSession, location: str, scope: Scope, deadline: timedelta = DEFAULT_DEADLINE):
         super().__init__(spark, location, scope)
         self._deadline = deadline
+        watched = schema_of(reference_no=TEXT, requested_at=TIME, due_at=TIME, booked_at=TIME, state=TEXT)
+        self.watch_list = KeyedTable(spark, f"{location}/watch_list", watched, self.keys)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("state") != _WAITING)
-
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
-        timelines = key_timelines(self._entries(feeds), F.max("posted_at").alias("last_seen_at"))
-        return on_changed_rows(timelines, self.table, self._review)
+        return self.watch_list.read().where(F.col("state") != _WAITING)
 
-    def _review(self, changed: DataFrame, label: str) -> None:
-        """Advance the clock, which each commit records, and upsert the keys whose times or state now differ."""
-        with cached(changed):
-            seen = changed.agg(epoch_micros(F.max("last_seen_at"))).first()[0]
-            recorded = (self.table.versions.facts() or {}).get("clock")
-            clock = max((reading for reading in (seen, recorded) if reading is not None), default=None)
-            self.table.upsert(self._changes(changed, clock), label, clock=clock)
+    def _take_in(self, news: DataFrame, label: str) -> None:
+        """Also advance the clock, which each commit records, and upsert the keys whose times or state now differ."""
+        super()._take_in(news, label)
+        seen = news.agg(epoch_micros(F.max("last_seen_at"))).first()[0]
+        recorded = (self.watch_list.versions.facts() or {}).get("clock")
+        clock = max((reading for reading in (seen, recorded) if reading is not None), default=None)
+        self.watch_list.upsert(self._changes(self._stored(news), clock), label, clock=clock)
 
     def _changes(self, changed: DataFrame, clock: int | None) -> DataFrame:
         due, booked = F.col("times.due_at"), F.col("times.booked_at")
@@ -155,5 +173,5 @@ class OverdueRequests(_Monitor):
         ).alias("new_times")
         old_times = F.struct("requested_at", "due_at", "booked_at").alias("old_times")
         news = entries.with_usable_key(changed).where(requested.isNotNull()).select("reference_no", new_times)
-        watched = self.table.read().select("reference_no", old_times, F.col("state").alias("old_state"))
+        watched = self.watch_list.read().select("reference_no", old_times, F.col("state").alias("old_state"))
         return watched.join(news, "reference_no", "full").withColumn("times", F.coalesce("new_times", "old_times"))

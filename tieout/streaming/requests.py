@@ -12,11 +12,13 @@ from tieout.plans import extracts
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, LOGGED_REQUEST, REQUEST, schema_of
-from tieout.sources.scratch import scratch_table
 from tieout.sources.store import StoredTable, dedicate
 from tieout.sources.tables import Tables
 from tieout.streaming.live import LiveTable, cached, delivery_label
 
+# Deliveries are merged in groups of this many, which keeps a table quick to open however long its stream has run.
+MERGE_EVERY = 8
+
 
 def _by_request_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows of a delivery into few files. Rebalancing, unlike repartitioning, splits a busy date."""
@@ -32,23 +34,21 @@ class LiveExtract(LiveTable):
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
         super().__init__(spark, dedicate(spark, location, scope))
         self._scope = scope
-        self.rows = StoredTable(
-            spark, f"{location}/rows", schema_of(DOWNSTREAM_ROW, request_date=DAY), ["request_date"]
-        )
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST)
+        schema = schema_of(DOWNSTREAM_ROW, request_date=DAY)
+        self.rows = StoredTable(spark, f"{location}/rows", schema, ["request_date"], MERGE_EVERY)
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST, merge_every=MERGE_EVERY)
 
     def read(self) -> DataFrame:
         return self.rows.read().select(*DOWNSTREAM_ROW.names)
 
     def _writer(self, feeds: Tables) -> DataStreamWriter:
-        postings = scratch_table(extracts.product_postings(feeds, self._scope))
-
         def deliver(requests: DataFrame, number: int) -> None:
             label = delivery_label(number)
             with cached(extracts.unpacked_for_quarantine(requests)) as parsed:
+                postings = extracts.requested_postings(feeds, self._scope, parsed)
                 run_together(
                     self.spark,
-                    lambda: self.rows.append(_by_request_date(extracts.join_requests(postings, parsed)), label),
+                    lambda: self.rows.append(_by_request_date(postings), label),
                     lambda: self.quarantine.append(parsed.where(extracts.has_invalid_payload()), label),
                 )
 
@@ -68,8 +68,8 @@ class DistinctRequests(LiveTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = schema_of(REQUEST, payload_digest=BYTES, request_date=DAY)
-        self.rows = StoredTable(spark, f"{location}/rows", schema, ["request_date"])
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST)
+        self.rows = StoredTable(spark, f"{location}/rows", schema, ["request_date"], MERGE_EVERY)
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", LOGGED_REQUEST, merge_every=MERGE_EVERY)
 
     def read(self) -> DataFrame:
         return self.rows.read().select(*REQUEST.names)
