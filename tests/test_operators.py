@@ -101,6 +101,13 @@ def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     assert bag(two_part_sums(*tables, ["key"], shard_size)) == bag(expected)
 
 
+def test_two_part_sums_are_exact_beyond_64_bits(spark):
+    large, cent = Decimal(10) ** 20, Decimal("0.01")
+    amounts = ([("a", large + cent), ("a", large + 2 * cent)], [("a", large), ("a", cent)])
+    tables = (frame(spark, "key string, amount decimal(38,2)", rows) for rows in amounts)
+    assert bag(two_part_sums(*tables, ["key"])) == bag([("a", large + cent, cent, large)])
+
+
 def _edits(word, alphabet):
     cuts = [(word[:index], word[index:]) for index in range(len(word) + 1)]
     edited = {head + new + tail: "INSERT" for head, tail in cuts for new in alphabet}

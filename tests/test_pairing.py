@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.support import MID_AUGUST, bag, frame, sql_rows
 from tieout.matching.jobs import many_to_many_netting, one_to_one_break_matching
 from tieout.matching.netting import netting_sets
+from tieout.operators.blocks import solve_blocks
 from tieout.operators.pairing import closest_first_pairs, pair_block
 
 
@@ -72,6 +73,20 @@ def test_keys_larger_than_a_block_give_the_same_pairs(spark):
     assert bag(closest_first_pairs(rows, ["shape"], 150, block_rows=32)) == bag(expected)
 
 
+def test_only_contested_stretches_are_solved_in_python(spark, monkeypatch):
+    lone = [(0, True, "a"), (3, False, "c"), (-3, False, "b"), (100, False, "d"), (105, True, "e"), (111, True, "f")]
+    contested, sent = [(200, True, "g"), (201, False, "h"), (202, True, "i"), (207, False, "j")], []
+
+    def record(rows, *arguments):
+        sent.extend(row.label for row in rows.collect())
+        return solve_blocks(rows, *arguments)
+
+    monkeypatch.setattr("tieout.operators.pairing.solve_blocks", record)
+    rows = frame(spark, "key int, at long, is_left boolean, label string", [(1, *item) for item in lone + contested])
+    assert bag(closest_first_pairs(rows, ["key"], 5).drop("key")) == bag(greedy_pairs(lone + contested, 5))
+    assert sorted(sent) == list("ghij")
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_breaks_are_cleared_closest_first(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tieout.controls.jobs import largest_breaks
 from tieout.operators.joins import mark_presence
+from tieout.operators.sums import AMOUNTS_PER_SHARD, shards
 from tieout.plans import entries, extracts
 from tieout.plans.jobs import mismatch_summary
 from tieout.scope import DEFAULT_SCOPE
 from tieout.sources.tables import ParquetTables
+from tieout.streaming.monitors import arrivals, delivered_entries
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Adaptive execution with its byte thresholds scaled down to the sample.
@@ -50,11 +52,31 @@ def test_a_top_list_is_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(largest_breaks(spark, sample_dir)))
 
 
+def test_postings_meet_the_periods_requests_before_their_accounts(spark, configure, sample_dir):
+    configure(NO_BROADCAST)
+    plan = plan_of(extracts.downstream_rows(ParquetTables(spark, sample_dir), DEFAULT_SCOPE))
+    assert re.findall(r"Join \[([a-z_]+)#", plan) == ["account_id", "event_id"]
+
+
+def test_a_busy_cells_search_for_sums_is_spread_over_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    amounts = spark.range(8000).selectExpr("id DIV 8000 AS key", "id DIV 2 + 1 AS cents", "id % 2 = 0 AS is_total")
+    tasks = [row[0] for row in shards(amounts, ["key"], AMOUNTS_PER_SHARD).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 45 and len(set(tasks)) > 20
+
+
+def entries_of_one_delivery(tables, scope):
+    totals = entries.journal_totals(extracts.account_lines(tables, scope))
+    return delivered_entries(arrivals(tables, scope), tables, totals, scope)
+
+
 HOT_JOINS = {
     "bulk journal": ("journalitem", "fl_journal", extracts.ledger_rows),
     "repeated header": ("journal", "journal_no", entries.journal_entries),
     "pooled account": ("gl_posting", "account_id", extracts.downstream_rows),
     "bulk event": ("gl_posting", "event_id", extracts.downstream_rows),
+    "bulk event in a delivery": ("gl_posting", "event_id", entries_of_one_delivery),
+    "repeated header in a delivery": ("journal", "journal_no", entries_of_one_delivery),
     "placeholder reference": (
         "journal",
         "reference_no",

@@ -1,9 +1,9 @@
 """Finding a journal's downstream event without its reference, from what the pairs matched by reference look like.
 
-An event is a candidate if it is close in time and agrees on the account, or on the amount and branch. The model
-is constrained so that agreement never lowers a score and distance never raises it. The best candidate is thus
-always the nearest earlier or later event for one of the ``AGREEMENTS``, and only those need scoring, however many
-others there are.
+An event is a candidate if it agrees on the account, or on the amount and branch, however far away in time it is.
+The model is constrained so that agreement never lowers a score and distance never raises it. The best candidate is
+thus always the nearest earlier or later event for one of the ``AGREEMENTS``, and only those need scoring, however
+many others there are.
 """
 
 from __future__ import annotations
@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import as_micros, epoch_micros
 from tieout.learning.models import fit_classifier, probability
-from tieout.operators.proximity import nearest_points
-from tieout.plans.entries import in_ledger, net_amount, with_usable_key
+from tieout.operators.proximity import nearest_at_any_distance
+from tieout.plans.entries import customer_account, in_ledger, net_amount, with_usable_key
 
-REACH = timedelta(minutes=15)
 AGREEMENTS = (("amount", "account"), ("amount", "branch_code"), ("account",))
 
-# How a ledger line names the customer's account in its description.
-ACCOUNT_IN_DESCRIPTION = r"(?i)\ba/c\s*(\d+)"
+_CELL = timedelta(hours=1)
 
 # The least and greatest weight of each predictor.
 _WEIGHT_BOUNDS = {
@@ -41,10 +39,9 @@ _WEIGHT_BOUNDS = {
 
 def keyed_documents(line_entries: DataFrame) -> DataFrame:
     """Entries reduced to one row per document and key, from which both documents and known pairs can be had."""
-    named_account = F.nullif(F.regexp_extract("description", ACCOUNT_IN_DESCRIPTION, 1), F.lit(""))
     row = F.struct(
         F.abs(F.when(in_ledger(), net_amount()).otherwise(F.col("amount"))).alias("amount"),
-        F.when(in_ledger(), named_account).otherwise(F.col("account_id").cast("string")).alias("account"),
+        customer_account().alias("account"),
         "branch_code",
     )
     return line_entries.withColumn("largest", row).groupBy("reference_no", "document_id", "side").agg(*_summary())
@@ -87,18 +84,18 @@ def candidate_pairs(described: DataFrame) -> DataFrame:
 
     keyed = described.select("side", "label", "posted_at", "at", F.inline(F.array(*map(agreement, AGREEMENTS))))
     keyed = keyed.dropna(subset="agreed")
-    found = nearest_points(keyed.where(in_ledger()), keyed.where(~in_ledger()), ["agreed"], as_micros(REACH))
-    pairs = found.withColumn("event", F.explode(F.array("behind", "ahead"))).dropna(subset="event")
+    pairs = nearest_at_any_distance(keyed.where(in_ledger()), keyed.where(~in_ledger()), ["agreed"], as_micros(_CELL))
+    lag = F.max(F.col("at") - F.col("point.at"))
 
     def log_seconds(gap: Column) -> Column:
         return F.round(F.log1p(F.greatest(gap, F.lit(0)) / 1e6), 1)
 
-    return pairs.groupBy(F.col("label").alias("journal_no"), "posted_at", F.col("event.label").alias("event_id")).agg(
+    return pairs.groupBy(F.col("label").alias("journal_no"), "posted_at", F.col("point.label").alias("event_id")).agg(
         F.max("same_amount").alias("same_amount"),
         F.max("same_account").alias("same_account"),
-        F.max("event.distance").alias("distance"),
-        log_seconds(F.max(F.col("at") - F.col("event.at"))).alias("log_seconds_earlier"),
-        log_seconds(F.max(F.col("event.at") - F.col("at"))).alias("log_seconds_later"),
+        F.abs(lag).alias("distance"),
+        log_seconds(lag).alias("log_seconds_earlier"),
+        log_seconds(-lag).alias("log_seconds_later"),
     )
 
 

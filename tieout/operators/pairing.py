@@ -4,8 +4,9 @@ The result is that of going through all left-right pairs within a radius by dist
 and accepting each whose two items are still free. Those pairs are never listed: the best remaining one is always
 between neighbouring positions, and the items at one position are always taken in label order.
 
-A key with up to ``block_rows`` items is solved in one go. A larger key is worn down in passes that accept only
-pairs that are certain, until what is left of it fits.
+No pair spans a gap wider than the radius, so a key's items are first cut there into stretches. A stretch with a
+single item on one side needs only an aggregate. A contested one with up to ``block_rows`` items is solved in one go,
+and a larger one is worn down in passes that accept only pairs that are certain, until what is left of it fits.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tieout.operators.blocks import BLOCK_ROWS, solve_blocks
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import number_rows
 from tieout.operators.proximity import nearest_opposites
+from tieout.operators.running import in_stretches
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 
@@ -173,6 +175,28 @@ def _pair_queues(reachable: DataFrame, keys: Sequence[str], radius: int) -> Data
     return met.where(F.abs("gap") < F.col("limit")).select(*keys, *_PAIR.names)
 
 
+def _two_sided_stretches(items: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
+    """The items of stretches with both sides, with their stretch's ``size`` and its ``lone`` item of a side, if any."""
+    stretched, stretch = in_stretches(items.select(*keys, *_ITEM), keys, radius), [*keys, "stretch"]
+
+    def only(side: Column) -> Column:
+        return F.when(F.count_if(side) == 1, F.min(F.when(side, F.struct(*_ITEM))))
+
+    left = F.col("is_left")
+    size = F.when(F.bool_or(left) & F.bool_or(~left), F.count("*")).alias("size")
+    sizes = stretched.groupBy(*stretch).agg(size, F.coalesce(only(left), only(~left)).alias("lone"))
+    return lookup(stretched, sizes.dropna(subset="size"), stretch)
+
+
+def _pair_lone_items(sized: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
+    """An item without a rival on its side simply takes the nearest of the others."""
+    lone, distance = F.col("lone"), F.abs(F.col("at") - F.col("lone.at"))
+    offers = sized.where((F.col("is_left") != lone.is_left) & (distance <= radius))
+    nearest = offers.groupBy(*keys, "lone").agg(F.min_by(F.struct(*_ITEM), F.struct(distance, "label")).alias("other"))
+    left, right = (F.when(lone.is_left == side, lone).otherwise(F.col("other")) for side in (True, False))
+    return nearest.select(*keys, left.label, right.label, left.at - right.at).toDF(*keys, *_PAIR.names)
+
+
 def _still_free(items: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = pairs.select(F.explode(F.array("left", "right")).alias("label"))
     return scratch_table(items.join(taken, "label", "left_anti").select(*keys, *_ITEM))
@@ -187,15 +211,15 @@ def closest_first_pairs(items: DataFrame, keys: Sequence[str], radius: int, bloc
         raise ValueError("block_rows must be at least 8")
     accepted = []
     for passes in count():
-        sizes = items.groupBy(*keys).agg(F.count("*").alias("size"), F.count_if("is_left").alias("lefts"))
-        sized = lookup(items, sizes.where(F.col("lefts").between(1, F.col("size") - 1)), keys)
-        fits = F.col("size") <= block_rows
-        sized, found = measured_scratch_table(sized, too_large=F.count_if(~fits))
-        accepted.append(_solve(sized.where(fits).withColumn("outside", F.lit(False)), keys, radius))
+        contested, fits = F.col("lone").isNull(), F.col("size") <= block_rows
+        sized = _two_sided_stretches(items, keys, radius)
+        sized, found = measured_scratch_table(sized, too_large=F.count_if(contested & ~fits))
+        small = sized.where(contested & fits).withColumn("outside", F.lit(False))
+        accepted += [_pair_lone_items(sized, keys, radius), _solve(small, [*keys, "stretch"], radius).drop("stretch")]
         if not found["too_large"]:
             return reduce(DataFrame.unionByName, accepted)
 
-        items = sized.where(~fits).select(*keys, *_ITEM)
+        items = sized.where(contested & ~fits).select(*keys, *_ITEM)
         accepted.append(scratch_table(_pair_in_blocks(items, keys, radius, block_rows, passes % 2 * block_rows // 2)))
         items = scratch_table(nearest_opposites(_still_free(items, accepted[-1], keys), keys, radius))
         accepted.append(scratch_table(_pair_queues(items, keys, radius)))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import floor_div
 from tieout.operators.joins import lookup
+from tieout.operators.running import before_each
+from tieout.sources.scratch import scratch_table
 
 
 def in_own_cell(probes: DataFrame, radius: int) -> DataFrame:
@@ -87,6 +89,21 @@ def nearest_points(probes: DataFrame, points: DataFrame, keys: Sequence[str], ra
     return _answer(probes, answers.withColumns({side: measured(side) for side in ("behind", "ahead")}), keys)
 
 
+def nearest_at_any_distance(probes: DataFrame, points: DataFrame, keys: Sequence[str], cell_width: int) -> DataFrame:
+    """Each probe once for the nearest ``point`` behind it and once for that ahead, as ``label`` and ``at``.
+
+    Ties go to the least label. Each cell hands its outermost points on to the others, so ``cell_width`` only bounds
+    the positions in a window and has no effect on the result.
+    """
+    stacked = points.select(*keys, "at", "label").unionByName(probes.select(*keys, "at"), allowMissingColumns=True)
+    positions = scratch_table(stacked.groupBy(*keys, "at").agg(F.min("label").alias("label")))
+    ways, place = positions.withColumn("way", F.explode(F.lit([1, -1]))), F.col("at") * F.col("way")
+    own = F.when(F.col("label").isNotNull(), F.struct(place.alias("place"), "label", "at"))
+    passed = before_each(ways, [*keys, "way"], place, cell_width, passed=(F.max, own))
+    answers = passed.select(*keys, "at", F.coalesce(own, "passed").dropFields("place").alias("point"))
+    return lookup(probes, answers.dropna(subset="point"), [*keys, "at"])
+
+
 def nearest_opposites(items: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
     """``nearest_points`` in both directions at once: every item asks, and those with the other ``is_left`` answer."""
     probes, points = items.withColumn("sought", ~F.col("is_left")), items.withColumn("sought", F.col("is_left"))

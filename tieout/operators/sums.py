@@ -4,54 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 
 AMOUNTS_PER_SHARD = 1000
 
+_CENTS = "decimal(34,0)"
 
-def _shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFrame:
-    """Gather each key's ``totals`` and ``parts`` into arrays such that every sum lies in exactly one shard.
 
-    A key with many amounts is divided by the remainder of the amount in cents. A shard stands for the remainders
-    of two parts, and these fix the remainder of their total. The modulus is a power of three, so that amounts
-    ending in zeros spread evenly.
+def shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFrame:
+    """Gather each key's ``totals`` and ``parts``, in cents, into arrays such that every sum lies in exactly one shard.
+
+    A key with many amounts is divided by the remainder of the ``cents``. A shard stands for the remainders of two
+    parts, and these fix the remainder of their total. The modulus is a power of three, so that amounts ending in zeros
+    spread evenly. Shards are small in bytes but not in work, so they go to an explicit number of partitions, which
+    adaptive execution does not merge.
     """
     exponent = F.greatest(F.ceil(F.log(3.0, F.count("*") / shard_size)), F.lit(0))
-    moduli = amounts.groupBy(*keys).agg(F.pow(F.lit(3), exponent).cast("int").alias("modulus"))
+    modulus = F.when(F.bool_or("is_total") & ~F.bool_and("is_total"), F.pow(F.lit(3), exponent).cast("int"))
+    moduli = amounts.groupBy(*keys).agg(modulus.alias("modulus")).dropna(subset="modulus")
 
-    amount, is_total, modulus, other = map(F.col, ("amount", "is_total", "modulus", "other"))
-    remainder = F.pmod(amount * 100, modulus).cast("int")
+    cents, is_total, modulus, other = map(F.col, ("cents", "is_total", "modulus", "other"))
+    remainder = F.pmod(cents, modulus).cast("int")
     own = F.when(is_total, F.pmod(remainder - other, modulus)).otherwise(remainder)
+    tasks = int(amounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup(amounts, moduli, keys)
         .withColumn("other", F.explode(F.sequence(F.lit(0), modulus - 1)))
-        .groupBy(*keys, F.least(own, other), F.greatest(own, other))
+        .withColumn("shard", F.struct(F.least(own, other), F.greatest(own, other)))
+        .repartition(tasks, *keys, "shard")
+        .groupBy(*keys, "shard")
         .agg(
-            F.collect_set(F.when(is_total, amount)).alias("totals"),
-            F.collect_set(F.when(~is_total, amount)).alias("parts"),
+            F.collect_list(F.when(is_total, cents)).alias("totals"),
+            F.sort_array(F.collect_list(F.when(~is_total, cents))).alias("parts"),
         )
     )
 
 
+def _places_of_sums(totals: str, sorted_parts: str) -> Column:
+    """Per shard, the places of each total and of a smaller part whose rest is a part too."""
+
+    @F.arrow_udf("array<struct<total: long, smaller: long>>")
+    def search(all_totals: pa.Array, all_parts: pa.Array) -> pa.Array:
+        found = []
+        for own_totals, own_parts in zip(all_totals.to_pylist(), all_parts.to_pylist()):
+            # Python's integers take over where 64 bits would overflow.
+            whole = np.int64 if max(own_totals + own_parts, default=0) < 2**63 else object
+            parts, places = np.array([int(part) for part in own_parts], whole), []
+            for number, total in enumerate(map(int, own_totals)):
+                rests = total - parts[: parts.searchsorted(total // 2, side="right")]
+                hits = np.flatnonzero(parts.take(parts.searchsorted(rests), mode="clip") == rests)
+                places += [(number, hit) for hit in hits.tolist()]
+            found.append(places)
+        return pa.array(found, pa.list_(pa.struct({"total": pa.int64(), "smaller": pa.int64()})))
+
+    return search(totals, sorted_parts)
+
+
 def two_part_sums(
     totals: DataFrame, parts: DataFrame, keys: Sequence[str], shard_size: int = AMOUNTS_PER_SHARD
 ) -> DataFrame:
     """Every ``total`` = ``smaller`` + ``larger`` among the positive ``amount`` values of each key; parts may be equal.
 
-    Only distinct amounts take part, and only the sums that work out become rows: each total is tested by
-    intersecting the parts with what they leave of it.
+    Only distinct amounts take part, and only the sums that work out become rows.
     """
-    totals = totals.select(*keys, "amount", F.lit(True).alias("is_total"))
-    parts = parts.select(*keys, "amount", F.lit(False).alias("is_total"))
-    total = F.col("total")
-    larger_parts = F.filter("parts", lambda part: (part < total) & (total - part <= part))
-    rests = F.transform(larger_parts, lambda part: total - part)
-    return (
-        _shards(totals.unionByName(parts).distinct(), keys, shard_size)
-        .withColumn("total", F.explode("totals"))
-        .select(*keys, total, F.explode(F.array_intersect(rests, "parts")).alias("smaller"))
-        .withColumn("larger", total - F.col("smaller"))
-    )
+    cents = (F.col("amount") * 100).cast(_CENTS).alias("cents")
+    amounts = totals.select(*keys, cents, F.lit(True).alias("is_total")).union(parts.select(*keys, cents, F.lit(False)))
+    found = shards(amounts.distinct(), keys, shard_size).select("*", F.inline(_places_of_sums("totals", "parts")))
+    total, smaller = F.col("totals")[F.col("total")], F.col("parts")[F.col("smaller")]
+    sums = {"total": total, "smaller": smaller, "larger": total - smaller}
+    amount_type = totals.schema["amount"].dataType
+    return found.select(*keys, *((value / 100).cast(amount_type).alias(name) for name, value in sums.items()))

@@ -28,6 +28,9 @@ ENTRY_COLUMNS = (
     "row_count", "debit", "credit", "gross",
 )
 
+# How a ledger line names the customer's account in its description.
+_ACCOUNT_IN_DESCRIPTION = r"(?i)\ba/c\s*(\d+)"
+
 
 def in_ledger() -> Column:
     """Whether an entry comes from the ledger."""
@@ -39,6 +42,12 @@ def net_amount() -> Column:
     return F.col("credit") - F.col("debit")
 
 
+def customer_account() -> Column:
+    """The account that a posting is on, or that a ledger line names in its description, as text."""
+    named = F.nullif(F.regexp_extract("description", _ACCOUNT_IN_DESCRIPTION, 1), F.lit(""))
+    return F.when(in_ledger(), named).otherwise(F.col("account_id").cast("string"))
+
+
 def in_period(scope: Scope) -> Column:
     """Whether an entry falls in the scope's period, by the rule of its side."""
     moment = F.col("posted_at")
