@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import total
 from tieout.functions.dates import day_of, midnight
 from tieout.operators.joins import lookup
-from tieout.plans.comparison import key_presence, unmatched
+from tieout.plans.comparison import key_presence, mismatched_keys, unmatched
 from tieout.plans.entries import in_ledger, in_period, net_amount, with_usable_key
 from tieout.scope import Scope
+from tieout.sources.scratch import scratch_table
 from tieout.terms import GL_ONLY
 
 BREAK_COLUMNS = ("reference_no", "status", "branch_code", "occurred_at", "row_count", "net_amount")
@@ -40,9 +41,10 @@ def _breaks(entries: DataFrame, counted: Column, *measures: Column) -> DataFrame
     return unmatched(keys).withColumn("row_count", F.col("gl_rows") + F.col("downstream_rows"))
 
 
-def find_breaks(entries: DataFrame) -> DataFrame:
-    """One row per break, with its least branch, earliest time, number of rows and credit minus debit."""
-    return _breaks(entries, F.lit(True)).select(*BREAK_COLUMNS)
+def find_breaks(entries: DataFrame, **measures: Column) -> DataFrame:
+    """One row per break: its least branch, earliest time, number of rows, credit minus debit and any other measures."""
+    named = (measure.alias(name) for name, measure in measures.items())
+    return _breaks(entries, F.lit(True), *named).select(*BREAK_COLUMNS, *measures)
 
 
 def breaks_with_sightings(all_entries: DataFrame, scope: Scope) -> DataFrame:
@@ -70,10 +72,11 @@ def timing_differences(sighted: DataFrame) -> DataFrame:
     )
 
 
-def rows_behind(mismatches: DataFrame, line_entries: DataFrame) -> DataFrame:
+def rows_behind_mismatches(line_entries: DataFrame) -> DataFrame:
     """Every ledger line and posting whose key is mismatched."""
     details = ("document_id", "posted_at", "branch_code", "amount_debit", "amount_credit", "description")
-    return lookup(line_entries, mismatches, ["reference_no"]).select("status", "reference_no", *details)
+    lines = scratch_table(line_entries.select("reference_no", "side", "row_count", *details))
+    return lookup(lines, mismatched_keys(lines), ["reference_no"]).select("status", "reference_no", *details)
 
 
 def largest_per_branch(breaks: DataFrame, count: int) -> DataFrame:

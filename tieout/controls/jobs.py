@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.controls import accountability, amounts, breaks, timing
 from tieout.operators.sampling import stratified_sample
-from tieout.plans.comparison import mismatched_keys
 from tieout.plans.entries import entries_of, journal_entries, line_entries_of, posting_entries, with_usable_key
 from tieout.plans.reports import period_report_rows
 from tieout.scope import DEFAULT_SCOPE, Scope
@@ -25,8 +24,7 @@ def break_worklist(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
 
 def unmatched_row_detail(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Drill down from the mismatched keys to every ledger line and posting behind them."""
-    tables = ParquetTables(spark, data_dir)
-    return breaks.rows_behind(mismatched_keys(entries_of(tables, scope)), line_entries_of(tables, scope))
+    return breaks.rows_behind_mismatches(line_entries_of(ParquetTables(spark, data_dir), scope))
 
 
 def largest_breaks(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, count: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.controls.breaks import is_ledger_break
@@ -26,14 +26,19 @@ DEFAULT_TOLERANCE = timedelta(minutes=10)
 SAME_MONEY = ("branch_code", "net_amount")
 
 
-def on_time_line(breaks: DataFrame) -> DataFrame:
-    """The breaks that have a branch and move money, in the terms of the proximity and pairing operators."""
-    return breaks.where(F.col("branch_code").isNotNull() & (F.col("net_amount") != 0)).select(
-        *SAME_MONEY,
+def line_columns() -> list[Column]:
+    """A break in the terms of the proximity and pairing operators."""
+    return [
+        *map(F.col, SAME_MONEY),
         epoch_micros(F.col("occurred_at")).alias("at"),
         is_ledger_break().alias("is_left"),
         F.col("reference_no").alias("label"),
-    )
+    ]
+
+
+def on_time_line(breaks: DataFrame) -> DataFrame:
+    """The ``line_columns`` of the breaks that have a branch and move money."""
+    return breaks.where(F.col("branch_code").isNotNull() & (F.col("net_amount") != 0)).select(*line_columns())
 
 
 def nearest_candidates(breaks: DataFrame, tolerance: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.controls.breaks import BREAK_COLUMNS, breaks_with_sightings, timing_differences
 from tieout.matching.amounts import having_candidate
 from tieout.matching.references import forwarded_partners, mistyped_pairs, sharing_loose_key
-from tieout.plans.entries import entries_of
+from tieout.plans.entries import entries_of, in_period
 from tieout.scope import Scope
 from tieout.sources.scratch import scratch_table
 from tieout.sources.tables import Tables
@@ -24,13 +24,14 @@ def explain_breaks(tables: Tables, scope: Scope, tolerance: timedelta) -> DataFr
 
     Every rule looks at all breaks, so the rules run side by side and the two breaks of a pair may differ.
     """
-    breaks = scratch_table(breaks_with_sightings(entries_of(tables, scope.all_dates()), scope))
+    history = scratch_table(entries_of(tables, scope.all_dates()).drop("document_id", "raw_reference", "gross"))
+    breaks = scratch_table(breaks_with_sightings(history, scope))
     either_key = F.explode(F.array("gl_reference", "downstream_reference")).alias("reference_no")
     rules = {
         "CUTOFF": timing_differences(breaks),
         "LOOSE_KEY": sharing_loose_key(breaks),
         "MISTYPED": mistyped_pairs(breaks).select(either_key),
-        "FORWARDED": forwarded_partners(breaks, entries_of(tables, scope)),
+        "FORWARDED": forwarded_partners(breaks, history.where(in_period(scope))),
         "AMOUNT_TIME": having_candidate(breaks, tolerance),
     }
     findings = (rows.select("reference_no", F.lit(rank).alias("rank")) for rank, rows in enumerate(rules.values()))

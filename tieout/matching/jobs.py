@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.controls.jobs import break_worklist
-from tieout.matching import amounts, explanations, forwarding, netting, references
+from tieout.matching import amounts, evidence, explanations, forwarding, netting, references
 from tieout.matching.amounts import DEFAULT_TOLERANCE
 from tieout.plans.comparison import mismatched_keys
-from tieout.plans.entries import entries_of, with_usable_key
+from tieout.plans.entries import entries_of, line_entries_of, with_usable_key
 from tieout.scope import DEFAULT_SCOPE, Scope
 from tieout.sources.scratch import scratch_table
 from tieout.sources.tables import ParquetTables
@@ -63,7 +63,14 @@ def many_to_many_netting(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, tolerance: timedelta = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Group breaks from both sides into disjoint sets whose amounts cancel."""
-    return netting.netting_sets(break_worklist(spark, data_dir, scope), tolerance)
+    breaks = evidence.breaks_with_evidence(line_entries_of(ParquetTables(spark, data_dir), scope))
+    return netting.netting_sets(breaks, tolerance, evidence=evidence.EXTRACT_EVIDENCE)
+
+
+def merchant_settlements(spark: SparkSession, data_dir: str, tolerance: timedelta = DEFAULT_TOLERANCE) -> DataFrame:
+    """Group the single payments and the totals of merchants that settle in bulk into sets whose amounts cancel."""
+    breaks = evidence.clearing_breaks(ParquetTables(spark, data_dir)["clearing_entries"])
+    return netting.netting_sets(breaks, tolerance, evidence=evidence.CLEARING_EVIDENCE)
 
 
 def break_explanations(

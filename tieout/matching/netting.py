@@ -3,24 +3,26 @@
 Among many breaks some subset nearly always cancels by chance, so sets are not searched for freely. They are found
 by rules that each demand further evidence, and each rule works on what the earlier ones left:
 
+``SHARED``
+    any number of breaks that follow one another among those with the same account, forwarded reference or other
+    evidence, and bring their running balance back to where it was, whatever else lies between them;
 ``PAIR``
     two breaks of the same branch and amount within the tolerance, closest first;
 ``RUN``
     any number of breaks that follow one another at a branch, with no pause longer than the tolerance, and bring
     its running balance back to where it was;
 ``SPLIT``
-    one downstream break and two ledger breaks of its branch within the tolerance, whatever lies between them;
+    one break and two of the other side at its branch within the tolerance, whatever lies between them;
 ``DAY``
     everything that is left of a branch's day.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,105 +30,154 @@ from pyspark.sql import functions as F
 from tieout.controls.breaks import is_ledger_break
 from tieout.functions.amounts import total
 from tieout.functions.dates import as_micros, floor_div
-from tieout.matching.amounts import SAME_MONEY, on_time_line, splits_on_line
-from tieout.operators.blocks import BLOCK_ROWS, solve_blocks
+from tieout.matching.amounts import SAME_MONEY, line_columns, splits_on_line
+from tieout.operators.blocks import BLOCK_ROWS
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import number_rows
 from tieout.operators.pairing import closest_first_pairs
-from tieout.sources.schemas import TEXT, schema_of
+from tieout.operators.running import before_each, in_stretches
 from tieout.sources.scratch import measured_scratch_table, scratch_table
 
-_MEMBER = schema_of(label=TEXT, set_id=TEXT)
-
 
 def _balance_change() -> Column:
     return F.when(F.col("is_left"), F.col("net_amount")).otherwise(-F.col("net_amount"))
 
 
+def _returns_to_balance(placed: DataFrame, block_rows: int) -> DataFrame:
+    """The two-sided runs, from a ``start`` place up to an ``end``, between two visits of a thread to one balance."""
+    booked = F.col("is_left").cast("long")
+    sums = {"balance": (F.sum, F.col("change")), "booked": (F.sum, booked)}
+    summed = before_each(placed, [], F.col("place"), block_rows, **sums)
+    after = F.struct(
+        (F.col("place") + 1).alias("place"), *((F.col(name) + step).alias(name) for name, (_, step) in sums.items())
+    )
+    visits = scratch_table(summed.select("thread", F.inline(F.array(F.struct("place", *sums), after))).distinct())
+
+    last_visit = (F.max, F.struct("place", "booked"))
+    returns = before_each(visits, ["thread", "balance"], F.col("place"), block_rows, last=last_visit)
+    two_sided = (F.col("booked") - F.col("last.booked")).between(1, F.col("place") - F.col("last.place") - 1)
+    return returns.where(two_sided).select(F.col("last.place").alias("start"), F.col("place").alias("end"), "balance")
+
+
+def _cancelling_runs(threaded: DataFrame, block_rows: int) -> DataFrame:
+    """Disjoint runs of consecutive breaks of one ``thread`` that cancel, however long they are.
+
+    Of runs that overlap, the one that is complete first counts, and so do the later ones at the same balance.
+    """
+    steps = threaded.select("thread", "at", "label", "is_left", _balance_change().alias("change"))
+    placed = number_rows(steps, ["thread", "at", "label"], name="place")
+    runs, end = scratch_table(_returns_to_balance(placed, block_rows)), F.col("end")
+    runs = before_each(runs, [], end, block_rows, last_end=(F.max, end))
+    leading = F.when(F.col("start") >= F.zeroifnull("last_end"), F.struct("end", "balance"))
+    runs = before_each(runs, [], end, block_rows, leader=(F.max, leading))
+    taken = runs.where(F.greatest(leading, "leader")["balance"] == F.col("balance"))
+
+    parts = taken.withColumn("first", F.explode(F.sequence("start", end - 1, F.lit(block_rows)))).repartition("first")
+    places = F.sequence("first", F.least(end, F.col("first") + block_rows) - 1)
+    return parts.select(F.col("start").alias("group"), F.explode(places).alias("place")).join(placed, "place")
+
+
+def _shared(line: DataFrame, evidence: Sequence[str], block_rows: int) -> DataFrame:
+    """A break in runs of several kinds of evidence goes to the first kind; a run needs all of its breaks."""
+    clues = line.select("*", F.posexplode(F.array(*evidence)).alias("kind", "clue")).where(F.col("clue") != "")
+    runs = _cancelling_runs(clues.withColumn("thread", F.struct("kind", F.md5("clue"))), block_rows)
+    return _uncontested(scratch_table(runs.select("group", "label")))
+
+
+def _uncontested(claims: DataFrame) -> DataFrame:
+    """The members of the groups that are the least claimant of each of their members."""
+    granted = claims.groupBy("label").agg(F.min("group").alias("group"))
+    losers = claims.join(granted, ["label", "group"], "left_anti").select("group").distinct()
+    return lookup(granted, losers, ["group"], "left_anti")
+
+
 def _pairs(line: DataFrame, radius: int) -> DataFrame:
     pairs = closest_first_pairs(line, SAME_MONEY, radius)
-    return pairs.select(F.explode(F.array("left", "right")).alias("label"), F.least("left", "right").alias("set_id"))
+    return pairs.select(F.explode(F.array("left", "right")).alias("label"), F.col("left").alias("group"))
 
 
-def _cancelling_runs(records: list[tuple[int, str, bool, Decimal]], radius: int) -> Iterator[tuple[str, str]]:
-    """Walk through breaks in time order, taking out the shortest run that cancels as soon as it is complete.
+def _runs(line: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    stretched = in_stretches(line, ["branch_code"], radius)
+    return _cancelling_runs(stretched.withColumn("thread", F.struct("branch_code", "stretch")), block_rows)
 
-    ``pending`` holds the breaks since the last pause, each with the balance and the number of ledger breaks before
-    it; ``starts`` says where in ``pending`` each such balance occurs.
-    """
-    pending, starts = [], defaultdict(list)
-    balance, booked, previous_at = 0, 0, records[0][0]
-    for at, label, is_left, change in records:
-        if at - previous_at > radius:
-            pending, starts = [], defaultdict(list)
-        starts[balance].append(len(pending))
-        pending.append((label, balance, booked))
-        balance, booked, previous_at = balance + change, booked + is_left, at
-        if not starts.get(balance):
-            continue
-        start = starts[balance][-1]
-        _, _, booked_before = pending[start]
-        if 0 < booked - booked_before < len(pending) - start:
-            set_id = min(member for member, _, _ in pending[start:])
-            while len(pending) > start:
-                member, balance, booked = pending.pop()
-                starts[balance].pop()
-                yield member, set_id
-
-
-def _runs(line: DataFrame, radius: int, block_rows: int, shift: int) -> DataFrame:
-    placed = number_rows(line, ["at", "label"], ["branch_code"], "place")
-    blocks = placed.withColumns(
-        {"block": floor_div(F.col("place") - 1 + shift, block_rows), "change": _balance_change()}
+
+def _split_offers(line: DataFrame, radius: int) -> DataFrame:
+    """Each break, of either side, as a ``group`` with the least two ``pieces`` of the other side that add up to it."""
+    mirrored = line.withColumn("mirrored", F.explode(F.lit([False, True]))).withColumns(
+        {"branch_code": F.struct("branch_code", "mirrored"), "is_left": F.col("is_left") != F.col("mirrored")}
     )
-    columns = ["at", "label", "is_left", "change"]
-    return solve_blocks(blocks, ["branch_code", "block"], columns, _cancelling_runs, _MEMBER, radius)
+    pieces = F.array("first_gl_reference", "second_gl_reference").alias("pieces")
+    return splits_on_line(mirrored, radius).select(F.col("downstream_reference").alias("group"), pieces)
 
 
-def _splits(line: DataFrame, radius: int) -> DataFrame:
-    """A piece that several payments could use goes to the least of them; a payment needs both of its pieces."""
-    claims = splits_on_line(line, radius).select(
-        "downstream_reference", F.explode(F.array("first_gl_reference", "second_gl_reference")).alias("piece")
-    )
-    granted = claims.groupBy("piece").agg(F.min("downstream_reference").alias("payment"))
-    whole = granted.groupBy("payment").agg(F.min("piece").alias("first"), F.max("piece").alias("second"))
-    labels = F.array("payment", "first", "second")
-    return whole.where(F.col("first") != F.col("second")).select(
-        F.explode(labels).alias("label"), F.array_min(labels).alias("set_id")
+def _claim_named_pieces(offers: DataFrame, line: DataFrame, radius: int) -> DataFrame:
+    return offers.select("group", F.explode(F.array_append("pieces", F.col("group"))).alias("label"))
+
+
+def _claim_equal_pieces(offers: DataFrame, line: DataFrame, radius: int) -> DataFrame:
+    """Hand out any pieces of the offered amounts, so that a crowd of equal totals does not queue for the same two."""
+    totals = line.select(F.col("label").alias("group"), "at")
+    wanted = offers.select("group", F.posexplode("pieces").alias("turn", "label")).join(line.drop("at"), "label")
+    wanted = wanted.join(totals, "group").withColumn("label", F.concat("turn", "group"))
+    stock = line.withColumn("label", F.concat(F.lit("-"), "label"))
+    items = wanted.unionByName(stock, allowMissingColumns=True).select(
+        *SAME_MONEY, "at", "label", F.col("is_left").alias("in_ledger"), F.isnotnull("group").alias("is_left")
     )
+    served = closest_first_pairs(scratch_table(items), [*SAME_MONEY, "in_ledger"], radius)
+    pieces = F.collect_list(F.substr("right", F.lit(2))).alias("pieces")
+    complete = served.groupBy(F.substr("left", F.lit(2)).alias("group")).agg(pieces).where(F.size("pieces") == 2)
+    return scratch_table(_claim_named_pieces(complete, line, radius))
+
+
+def _splits(line: DataFrame, radius: int) -> DataFrame:
+    """Totals that lose a piece to another try again on what is left. Every other pass settles the least of them."""
+    settled = []
+    for claim in cycle([_claim_named_pieces, _claim_equal_pieces]):
+        offers, offered = measured_scratch_table(_split_offers(line, radius), totals=F.count("*"))
+        members, taken = measured_scratch_table(_uncontested(claim(offers, line, radius)), breaks=F.count("*"))
+        settled.append(members)
+        if taken["breaks"] == 3 * offered["totals"]:
+            return reduce(DataFrame.unionByName, settled)
+        line = scratch_table(line.join(members, "label", "left_anti"))
 
 
 def _days(line: DataFrame) -> DataFrame:
     dated = line.withColumn("day", floor_div(F.col("at"), as_micros(timedelta(days=1))))
     cancels = (F.sum(_balance_change()) == 0) & F.bool_or("is_left") & ~F.bool_and("is_left")
-    days = dated.groupBy("branch_code", "day").agg(cancels.alias("cancels"), F.min("label").alias("set_id"))
+    days = dated.groupBy("branch_code", "day").agg(cancels.alias("cancels"), F.min("label").alias("group"))
     return lookup(dated, days.where("cancels"), ["branch_code", "day"])
 
 
-def netting_sets(breaks: DataFrame, tolerance: timedelta, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def netting_sets(
+    breaks: DataFrame, tolerance: timedelta, block_rows: int = BLOCK_ROWS, evidence: Sequence[str] = ()
+) -> DataFrame:
     """One row per break that is in a set. A set is named after its least key, and no break is in two.
 
-    A busy branch is walked in blocks, and then once more with shifted blocks for the runs that a boundary cut.
+    ``evidence`` names text columns of the breaks, the most telling first. ``block_rows`` bounds the rows of a window
+    and has no effect on the result.
     """
-    radius = as_micros(tolerance)
-    breaks, found = measured_scratch_table(breaks, breaks=F.count("*"))
-    shifts = [0] if found["breaks"] <= block_rows else [0, block_rows // 2]
-    rules = [
-        ("PAIR", partial(_pairs, radius=radius)),
-        *(("RUN", partial(_runs, radius=radius, block_rows=block_rows, shift=shift)) for shift in shifts),
-        ("SPLIT", partial(_splits, radius=radius)),
-        ("DAY", _days),
-    ]
-    line, netted = on_time_line(breaks), []
-    for name, rule in rules:
-        netted.append(scratch_table(rule(line).select(*_MEMBER.names, F.lit(name).alias("rule"))))
+    radius, breaks = as_micros(tolerance), scratch_table(breaks)
+    rules = {"SHARED": partial(_shared, evidence=evidence, block_rows=block_rows)} if evidence else {}
+    rules |= {
+        "PAIR": partial(_pairs, radius=radius),
+        "RUN": partial(_runs, radius=radius, block_rows=block_rows),
+        "SPLIT": partial(_splits, radius=radius),
+        "DAY": _days,
+    }
+    line, netted = breaks.select(*line_columns(), *evidence).where("net_amount != 0 AND at IS NOT NULL"), []
+    for name, rule in rules.items():
+        if name != "SHARED":
+            line = scratch_table(line.drop(*evidence).dropna(subset="branch_code"))
+        found = rule(line).select("label", F.col("group").cast("string"), F.lit(name).alias("rule"))
+        netted.append(scratch_table(found))
         line = line.join(netted[-1], "label", "left_anti")
 
     members = breaks.join(reduce(DataFrame.unionByName, netted), F.col("reference_no") == F.col("label"))
-    sets = members.groupBy("set_id").agg(
+    sets = members.groupBy("rule", "group").agg(
+        F.min("reference_no").alias("set_id"),
         F.count_if(is_ledger_break()).alias("gl_breaks"),
         F.count_if(~is_ledger_break()).alias("downstream_breaks"),
         total(F.col("net_amount"), is_ledger_break()).alias("set_amount"),
     )
-    listed = members.select("set_id", "rule", "reference_no", "status", "branch_code", "occurred_at", "net_amount")
-    return lookup(listed, sets, ["set_id"])
+    shown = ("set_id", "rule", "reference_no", "status", "branch_code", "occurred_at", "net_amount")
+    return lookup(members, sets, ["rule", "group"]).select(*shown, "gl_breaks", "downstream_breaks", "set_amount")
