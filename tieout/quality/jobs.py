@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.entries import entries_of, line_entries_of
 from tieout.plans.extracts import PAYLOAD_MEMBERS, logged_requests, with_payload_members
-from tieout.quality import cells, completeness, references, requests
+from tieout.quality import cells, completeness, references, requests, tracing
 from tieout.scope import DEFAULT_SCOPE, Scope
 from tieout.sources.scratch import output_folder
 from tieout.sources.tables import ParquetTables
@@ -64,3 +64,13 @@ def snapshot_typing(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn the all-text staged ledger into a typed table, setting aside the rows that cannot be read."""
     staged = ParquetTables(spark, data_dir)["staged_ledger"]
     return cells.type_ledger(staged, f"{output_folder(spark, output_dir)}/typed_ledger")
+
+
+def break_source_trace(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Tell the breaks that the other system really lacks from those that its extract dropped, and say why it did."""
+    return tracing.trace_breaks(ParquetTables(spark, data_dir), scope)
+
+
+def control_account_discovery(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Find which ledger account mirrors each downstream product, from the movements that they share."""
+    return tracing.mirrored_accounts(ParquetTables(spark, data_dir), scope)
