@@ -119,7 +119,8 @@ def train_compression_classifier(
             bad=_build_dictionary(examples.where(~calibrates & ~F.col("is_good")), dictionary_bytes, max_pieces),
         )
         advantage = map_texts(dictionaries.advantage, "double", chunk_bytes=_CHUNK_BYTES).alias("advantage")
-        points = bounded_sample(examples.where(calibrates).select(advantage, "is_good", "doc_id"), max_examples, "doc_id")
+        measured = examples.where(calibrates).select(advantage, "is_good", "doc_id")
+        points = bounded_sample(measured, max_examples, "doc_id")
         advantages, is_good, _ = (column.to_numpy() for column in points.toArrow().columns)
     return CompressionClassifier(dictionaries, *calibrate(advantages, is_good))
 

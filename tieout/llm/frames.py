@@ -6,10 +6,16 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.texts import CHUNK_BYTES, chunks
+from tieout.sources.tables import STRICT_READ
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of a folder's tables, with whatever columns it has. An unreadable file fails the job."""
+    return spark.read.options(**STRICT_READ).parquet(f"{data_dir}/{name}.parquet")
 
 
 def map_texts(

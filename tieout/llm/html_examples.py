@@ -140,6 +140,9 @@ class _PageWriter:
         name = self.any_class() if tag == "p" and self.chance(0.1) else ""
         return f"<{tag}{name}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
+    def cell(self) -> str:
+        return self.kept(self.pick("td", "th"), self.words(1, 5))
+
     def passage(self, paragraph: str) -> str:
         """What follows an article's first paragraph: mostly more of them, sometimes other content or an intruder."""
         writers = [
@@ -151,7 +154,7 @@ class _PageWriter:
             (2, lambda: self.kept(self.pick("blockquote", "pre"), self.prose())),
             (1, lambda: f"<section>{self.kept('h2', self.words(1, 7))}{self.kept('p', self.prose())}</section>"),
             (1, lambda: f"<figure><img>{self.kept('figcaption', self.words(3, 12))}</figure>"),
-            (1, lambda: f"<table><tr>{self.some(lambda: self.kept(self.pick('td', 'th'), self.words(1, 5)), 2, 4)}</table>"),
+            (1, lambda: f"<table><tr>{self.some(self.cell, 2, 4)}</table>"),
             (3, lambda: self.random.choice([self.advert, self.advert, self.sidebar, self.notice])(always_marked=True)),
             (1, lambda: self.pick(self.form(), self.box(self.links(6)))),
             (1, lambda: self.pick("<div hidden>{}</div>", '<p style="display:none">{}</p>').format(self.prose())),
@@ -187,7 +190,8 @@ class _PageWriter:
         middle = self.article(headline) + self.several(self.comments, self.advert)
         middle = self.part("main", middle) if self.chance(0.5) else middle
         columns = self.random.sample([middle, self.some(self.sidebar, 0, 1)], 2)
-        table = f"<table><tr><td>{self.links()}<tr><td>{{}}<td>{{}}<tr><td>{self.pick(*_LEGAL)} {self.words(1, 9)}</table>"
+        top, bottom = self.links(), f"{self.pick(*_LEGAL)} {self.words(1, 9)}"
+        table = f"<table><tr><td>{top}<tr><td>{{}}<td>{{}}<tr><td>{bottom}</table>"
         middle = self.pick(*["{}{}"] * 5, self.box("{}{}"), table).format(*columns)
         body = self.several(self.header, self.menu, self.notice, self.advert) + middle
         body += self.several(self.form, self.notice) * self.chance(0.4) + self.footer() * self.chance(0.85)

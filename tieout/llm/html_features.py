@@ -140,7 +140,8 @@ def block_features(page: Page) -> list[list[str]]:
 
     described, previous_parent, section = [], -1, "none"
     for number, block in enumerate(page.blocks):
-        element, route, other_route = page.elements[block.element], from_lead[block.element], from_fullest[block.element]
+        element = page.elements[block.element]
+        route, other_route = from_lead[block.element], from_fullest[block.element]
         tag = "heading" if element.tag in HEADINGS else element.tag
         side = "none" if headline < 0 else "at" if number == headline else "before" if number < headline else "after"
         marked = bool(route.marks - structure - {"content"})

@@ -189,7 +189,7 @@ class Mixture:
         self._parts = _cut_blocks(self._sized, recipe).join(slots, ["source_no", "block"])
 
     def schedule(self) -> DataFrame:
-        """What a trainer reads: from word ``place`` on, a ``slot`` holds ``n_words`` from a document's ``first_word``."""
+        """What a trainer reads: at ``place``, a ``slot`` holds ``n_words`` of a document from its ``first_word``."""
         return self._parts.select("slot", "place", "source", "key.doc_id", "epoch", "first_word", "n_words")
 
     def usage(self) -> DataFrame:

@@ -73,7 +73,9 @@ def _seat_at_hubs(candidates: DataFrame, slice_bytes: int) -> DataFrame:
 def _hub_tiles(seats: DataFrame) -> DataFrame:
     """One tile per slice, which its hub joins too. Nothing is known yet, so all its members are compared."""
     guests = seats.select("hub", "slice", F.explode(F.array("node", "hub")).alias("node")).distinct()
-    return guests.selectExpr("hub AS pool", "slice AS low", "slice AS high", "node", "node AS component", "node AS side")
+    return guests.selectExpr(
+        "hub AS pool", "slice AS low", "slice AS high", "node", "node AS component", "node AS side"
+    )
 
 
 def _rest_tiles(buckets: DataFrame, seats: DataFrame, slice_bytes: int, store: Callable) -> DataFrame:

@@ -50,14 +50,14 @@ class _ExampleWriter:
         return self.random.choice([str, str, str.upper, str.capitalize])(self.random.choice(names))
 
     def key(self) -> str:
-        url_safe = _ALPHANUMERIC + "-_"
+        digits, url_safe = string.digits, _ALPHANUMERIC + "-_"
         makers = (
             lambda: self.random.choice(_TOKEN_PREFIXES) + self.draw(_ALPHANUMERIC, 20, 48),
-            lambda: f"xoxb-{self.draw(string.digits, 11)}-{self.draw(string.digits, 12)}-{self.draw(_ALPHANUMERIC, 24)}",
+            lambda: f"xoxb-{self.draw(digits, 11)}-{self.draw(digits, 12)}-{self.draw(_ALPHANUMERIC, 24)}",
             lambda: self.draw(_ALPHANUMERIC, 18, 64),
             lambda: self.draw(url_safe, 24, 64),
-            lambda: self.draw(string.ascii_uppercase + string.digits, 20, 32),
-            lambda: self.draw(string.ascii_lowercase + string.digits, 24, 40),
+            lambda: self.draw(string.ascii_uppercase + digits, 20, 32),
+            lambda: self.draw(string.ascii_lowercase + digits, 24, 40),
             lambda: self.draw(self.random.choice([_HEX, _HEX.upper()]), 24, 64),
             lambda: self.draw(_ALPHANUMERIC + "+/", 30, 64) + self.draw("=", 0, 2),
             lambda: f"eyJ{self.draw(url_safe, 17, 33)}.eyJ{self.draw(url_safe, 30, 80)}.{self.draw(url_safe, 43)}",

@@ -57,7 +57,8 @@ def _find(strings: pa.Array, tagger: SecretTagger) -> dict[int, list[tuple[int,
         # Arrow's linear-time matcher finds the few texts whose matches are worth listing.
         for row in pc.indices_nonzero(pc.match_substring_regex(strings, rule.pattern)).to_pylist():
             spans = (match.span("secret") for match in re.finditer(rule.pattern, strings[row].as_py(), re.ASCII))
-            found.setdefault(row, []).extend((start, kind, end) for start, end in spans if end - start >= rule.min_length)
+            long_enough = ((start, kind, end) for start, end in spans if end - start >= rule.min_length)
+            found.setdefault(row, []).extend(long_enough)
     for row, start, end in tagger.spans(Texts.of(strings)):
         found.setdefault(row, []).append((start, len(RULES), end))
 
