@@ -1,3 +1,5 @@
+import runpy
+
 import numpy as np
 
 import corpus_pipeline
@@ -19,3 +21,10 @@ def test_every_stages_decision_reaches_the_batches(spark, tmp_path):
     assert {doc_id for doc_id, _ in seen} == set(clean) and all(row.batch_id is not None for row in packed)
     assert [text for doc_id, text in seen if doc_id == 0] == [f"password=[SECRET] {clean[0]}"] * 2
     assert abs(sum(len(words_of(text)) for _, text in seen) - 1.5 * 4001) <= 1
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, sample_dir, sample_docs, tmp_path, monkeypatch):
+    saved = str(tmp_path / "verdicts")
+    monkeypatch.setattr("sys.argv", ["tieout", "quality_verdicts", "--data-dir", sample_dir, "--save-to", saved])
+    runpy.run_module("tieout.llm", run_name="__main__")
+    assert spark.read.parquet(saved).count() == sample_docs.count()

@@ -10,7 +10,8 @@ from typing import NamedTuple
 # HTML elements by their part in the layout: those inside a line, breaks, and those that show no text of the page.
 _INLINE = frozenset(
     "a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd link mark "
-    "meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split()
+    "meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u "
+    "var wbr".split()
 )
 _BREAKS = frozenset({"br", "hr"})
 _UNSEEN = {
