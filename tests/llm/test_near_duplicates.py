@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.plain import components_of, documents, prose, shingles_of
 from tests.support import bag
+from tieout.llm import near_duplicates
 from tieout.llm.minhash import Likeness
 from tieout.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
@@ -51,6 +52,21 @@ def test_groups_equal_comparing_every_two_documents(spark, percent, slice_bytes)
     assert bag(near_duplicate_classes(documents(spark, rows.items()), Likeness(percent), slice_bytes)) == bag(expected)
 
 
+def test_a_crowd_on_one_template_is_settled_without_its_members_meeting(spark, monkeypatch):
+    seated = []
+
+    def count_seats(tiles, *arguments, link=near_duplicates._link_tiles):
+        seated.append(tiles.count())
+        return link(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", count_seats)
+    # With up to 17 words of its own a page has 85% of its shingles in common with the bare template, page 0.
+    pages = [(n, counting(0, 100) + "".join(f" own{n}x{word}" for word in range(n % 30))) for n in range(3000)]
+    found = near_duplicate_classes(documents(spark, pages), Likeness(85), slice_bytes=20_000)
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n if n % 30 > 17 else 0) for n in range(3000))
+    assert sum(seated) < 1.5 * len(pages)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (2, other), (None, text), (4, None), (5, None)]

@@ -57,6 +57,10 @@ class Likeness:
                 sets.append(shingles[changes(shingles)])
         return sets
 
+    def shingle_lists(self, strings: pa.Array) -> pa.Array:
+        sets = self.shingle_sets(strings)
+        return list_of(np.concatenate(sets).astype(np.int64), offsets_of([len(shingles) for shingles in sets]))
+
     def _sample(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         """Per set (row) and permutation (column), a hash of the permutation's number and the set's least element."""
         elements = np.concatenate(sets).astype(np.uint32)

@@ -5,13 +5,14 @@
 3. Each candidate meets the best-connected member of its buckets, in a tile of bounded size. A task screens a tile by
    odd sketches, confirms on full sets and returns only a spanning forest. This settles most buckets, however large,
    with work in proportion to their size.
-4. Where a bucket still holds several components, its members outside the main one meet all others, again in bounded
-   tiles. That is the exact way for the rest; its work is outsiders times members, spread over tasks.
+4. Where a bucket still holds several components, members with too many shingles of their own to reach the threshold
+   are ruled out, as are most pages built on one template. Those left outside the main component meet all others,
+   again in bounded tiles. That is the exact way for the rest; its work is outsiders times members, spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import floor_div
 from tieout.llm.frames import document_key, map_texts
 from tieout.llm.minhash import SIGNATURE, Likeness
 from tieout.operators.graph import connected_components
@@ -35,7 +37,7 @@ _TILE = ("pool", "low", "high")
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     """One numbered ``node`` per shingle set, with the key of its first document."""
-    first = F.min_by(F.struct("key", "sketch", "bands"), "key")
+    first = F.min_by(F.struct("key", "n_shingles", "sketch", "bands"), "key")
     sets = signed.where("digest IS NOT NULL").groupBy("digest").agg(first.alias("first"))
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
 
@@ -54,7 +56,7 @@ def _candidates(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFra
     ranks = buckets.groupBy("node").agg(F.struct(F.sum("size").alias("mates"), F.col("node")).alias("rank"))
     leaders = buckets.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("leader"))
     hubs = lookup(buckets, leaders, ["bucket"]).groupBy("node").agg(F.max("leader")["node"].alias("hub"))
-    wanted = sets.select("node", "key", "sketch").join(ranks, "node").join(hubs, "node")
+    wanted = sets.select("node", "key", "n_shingles", "sketch").join(ranks, "node").join(hubs, "node")
     found = docs.select(document_key(), "text").join(wanted, "key").drop("key").dropDuplicates(["node"])
     return found.withColumn("weight", F.octet_length("text").cast("long") + _MEMBER_BYTES)
 
@@ -67,7 +69,7 @@ def _seat_at_hubs(candidates: DataFrame, slice_bytes: int) -> DataFrame:
     """Divide each hub's followers into slices of about ``slice_bytes``."""
     counts = candidates.groupBy("hub").agg(_slice_count(F.col("weight"), slice_bytes).alias("slices"))
     seat = F.pmod(F.xxhash64("node"), "slices").alias("slice")
-    return lookup(candidates, counts, ["hub"]).select("node", "rank", "weight", "hub", seat)
+    return lookup(candidates, counts, ["hub"]).select("node", "n_shingles", "rank", "weight", "hub", seat)
 
 
 def _hub_tiles(seats: DataFrame) -> DataFrame:
@@ -78,11 +80,10 @@ def _hub_tiles(seats: DataFrame) -> DataFrame:
     )
 
 
-def _rest_tiles(buckets: DataFrame, seats: DataFrame, slice_bytes: int, store: Callable) -> DataFrame:
-    """Tiles that bring together all bucket mates that have neither met nor been connected.
+def _open_pools(buckets: DataFrame, seats: DataFrame) -> DataFrame:
+    """The members of buckets that have neither met in one tile nor been connected.
 
-    Open buckets are pooled by their leader's component, so that a family's many bands are worked through once.
-    A pool's outsiders fill its first slices, and a tile is two slices of which at least one holds outsiders.
+    Buckets are pooled by their leader's component, so that a family's many bands are worked through once.
     """
     members = buckets.join(seats, "node")
     seat = F.xxhash64("hub", "slice")
@@ -90,10 +91,41 @@ def _rest_tiles(buckets: DataFrame, seats: DataFrame, slice_bytes: int, store: C
         F.max_by("component", "rank").alias("pool"),
         ((F.min("component") != F.max("component")) & (F.min(seat) != F.max(seat))).alias("is_open"),
     )
-    pooled = lookup(members, verdicts.where("is_open"), ["bucket"]).select("pool", "node", "component", "weight")
-    pooled = store(pooled.distinct())
+    pooled = lookup(members, verdicts.where("is_open"), ["bucket"])
+    return pooled.select("pool", "node", "component", "n_shingles", "weight").distinct()
 
-    outside, draw = F.col("component") != F.col("pool"), F.xxhash64("node")
+
+def _is_outsider() -> Column:
+    return F.col("component") != F.col("pool")
+
+
+def _able_to_link(pooled: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the members that provably have no new link in their pool.
+
+    A shingle that no other pooled text has is in no intersection. The rest bound what a member can share, and with
+    that its ``reach``: the size of the largest set that it could be linked with. Insiders need only meet outsiders.
+    """
+    texts = candidates.join(pooled, "node", "left_semi")
+    shingles = texts.select("node", F.explode(map_texts(likeness.shingle_lists, "array<long>")).alias("shingle"))
+    private = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    counts = private.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
+
+    size, reach = F.col("n_shingles"), F.col("reach")
+    shareable = size - F.zeroifnull("private")
+    largest_partner = floor_div((100 + likeness.percent) * shareable, likeness.percent) - size
+    hopeful = pooled.join(counts, "node", "left").withColumn("reach", largest_partner).where(reach >= shareable)
+
+    def extremes(among: Column) -> Column:
+        return F.struct(F.min(F.when(among, size)).alias("size"), F.max(F.when(among, reach)).alias("reach"))
+
+    pools = hopeful.groupBy("pool").agg(extremes(F.lit(True)).alias("all"), extremes(_is_outsider()).alias("outsiders"))
+    partners = F.when(_is_outsider(), F.col("all")).otherwise(F.col("outsiders"))
+    return lookup(hopeful, pools, ["pool"]).where((partners["size"] <= reach) & (size <= partners["reach"]))
+
+
+def _rest_tiles(pooled: DataFrame, slice_bytes: int) -> DataFrame:
+    """A pool's outsiders fill its first slices, and a tile is two slices of which at least one holds outsiders."""
+    outside, draw = _is_outsider(), F.xxhash64("node")
     counts = pooled.groupBy("pool").agg(
         _slice_count(F.when(outside, F.col("weight")), slice_bytes).alias("outer"),
         _slice_count(F.when(~outside, F.col("weight")), slice_bytes).alias("inner"),
@@ -145,7 +177,8 @@ def _classes(docs: DataFrame, likeness: Likeness, slice_bytes: int) -> DataFrame
 
         seats = _seat_at_hubs(candidates, slice_bytes)
         links = store(_link_tiles(_hub_tiles(seats), candidates, likeness))
-        rest = _rest_tiles(buckets, store(_with_components(seats, links)), slice_bytes, store)
+        pooled = store(_open_pools(buckets, store(_with_components(seats, links))))
+        rest = _rest_tiles(store(_able_to_link(pooled, candidates, likeness)), slice_bytes)
         links = links.unionByName(store(_link_tiles(rest, candidates, likeness)))
 
         grouped = store(_with_components(sets.select("node", "digest", "key.doc_id"), links))
