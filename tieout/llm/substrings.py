@@ -58,7 +58,7 @@ class Windows:
         return (batch[rows] for batch in batches for rows in chunks(batch["text"], self.block_bytes))
 
 
-def _survey(texts: DataFrame, windows: Windows) -> tuple[int, np.ndarray]:
+def _census(texts: DataFrame, windows: Windows) -> tuple[int, np.ndarray]:
     """The number of windows in the corpus, and the sorted minimisers that would fill a tenth of a bucket alone."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,7 @@ def _identity() -> list[Column]:
 def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     """Per document that loses words, the ``spans`` of word numbers that go. Its length bounds their number."""
     ordered = docs.where("doc_id IS NOT NULL")
-    total, crowded = _survey(ordered.select("text"), windows)
+    total, crowded = _census(ordered.select("text"), windows)
     n_buckets = total // windows.bucket_windows + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +193,9 @@ def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
             for runs in _judge_bucket(bucket, windows):
                 yield pa.record_batch({name: np.ascontiguousarray(runs[name]) for name in _RUN.names})
 
-    parcels = ordered.select(*_identity(), "text").mapInArrow(send, "bucket long, runs binary, words binary")
+    # A run's route depends on its block, so a task that is run again must cut the same blocks.
+    texts = ordered.select(*_identity(), "text").sortWithinPartitions("doc_id", "content")
+    parcels = texts.mapInArrow(send, "bucket long, runs binary, words binary")
     arrived = parcels.repartition("bucket").sortWithinPartitions("bucket")
     runs = arrived.mapInArrow(judge, "doc_id long, content int, start int, size int")
     span = F.struct("start", (F.col("start") + F.col("size") + (windows.words - 1)).alias("end"))
