@@ -62,6 +62,13 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
         assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_what_is_pruned_stays_as_likely_as_it_was_frequent(spark):
+    # Half of what follows an "a" is one of 24 letters that are each too rare to keep.
+    rows = [("xx", "ab " * 2400), *(("xx", f"a{letter} " * 100) for letter in "cdefghijklmnopqrstuvwxyz")]
+    tree = train_language_model(table(spark, rows), order=1, max_nodes=40).trees["xx"]
+    assert tree.code_lengths(np.array([int.from_bytes(b"ab")]), 1) == pytest.approx([1], abs=0.01)
+
+
 def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, model):
     late = prose(1, 500) + " " + prose(2, 5000, SYLLABLES["zw"])
     texts = {"zw": [late], "kl": [prose(3, 9).upper()], "und": [None, "", "12 -- 34 €", "😀"]}

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import changes, find_sorted, offsets_of, segment_sums
@@ -61,12 +61,13 @@ def _grams(strings: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 class ContextTree:
     """One language's frozen statistics, as the bits for each byte in each context and for each escape."""
 
-    def __init__(self, nodes: np.ndarray, counts: np.ndarray):
-        """``nodes`` are sorted, and hold every node's suffix too."""
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, context_totals: np.ndarray):
+        """``nodes`` are sorted, and hold every node's suffix too. What pruning took from a total counts as escapes."""
         opens = changes(nodes >> 8)
         context_of = np.cumsum(opens) - 1
         distinct = np.bincount(context_of)
-        mass = np.bincount(context_of, counts) + distinct
+        mass = context_totals[opens] + distinct
+        escapes = mass - np.bincount(context_of, counts)
 
         # A context's bytes are among its suffix's, so exclusion shrinks the suffix's mass by a fixed amount.
         context_bytes = (np.frexp(nodes)[1].astype(np.int64) - 1) // 8 - 1
@@ -75,7 +76,7 @@ class ContextTree:
         remaining = 1 - excluded / mass[context_of[suffix[opens]]]
 
         self.nodes, self.node_bits = nodes, np.log2(mass[context_of] / counts)
-        self.contexts, self.escape_bits = nodes[opens] >> 8, np.log2(mass / distinct * remaining)
+        self.contexts, self.escape_bits = nodes[opens] >> 8, np.log2(mass / escapes * remaining)
         self.novel_bits = np.log2(256 - distinct[0])
         self.bytes_seen = mass[0] - distinct[0]
 
@@ -155,13 +156,15 @@ def train_language_model(labelled: DataFrame, order: int = 4, max_nodes: int = 4
         allowance = max_nodes / max(1, totals.count() * (order + 1))
         suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(size)) + (1 << 8 * size) for size in range(1, order + 2)))
         counts = grams.withColumn("node", F.explode(suffixes)).groupBy("lang", "node").agg(F.sum("count").alias("n"))
+        context = Window.partitionBy("lang", F.shiftright("node", 8))
+        counts = counts.withColumn("context_total", F.sum("n").over(context))
         kept = counts.join(totals, "lang").where(F.col("n") * allowance >= F.col("total"))
-        nodes = kept.select("lang", "node", "n").toArrow().sort_by("node")
+        nodes = kept.select("lang", "node", "n", "context_total").toArrow().sort_by("node")
 
     trees = {}
     for language in sorted(nodes["lang"].unique().to_pylist()):
         own = nodes.filter(pc.equal(nodes["lang"], language))
-        trees[language] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy())
+        trees[language] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), own["context_total"].to_numpy())
     return LanguageModel(trees, order)
 
 
