@@ -3,8 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+# A Parquet file ends in its footer, the footer's length in four bytes, and a four-byte mark.
+_TRAILER_BYTES = 8
+
+
+def first_file_schema(scan: DataFrame) -> pa.Schema | None:
+    """The schema in the footer of a Parquet scan's first file, if it has one. Spark would start a job to infer it."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    trailer_start = file_system.getFileStatus(path).getLen() - _TRAILER_BYTES
+    with closing(file_system.open(path)) as stream:
+        stream.seek(trailer_start)
+        stream.seek(trailer_start - int.from_bytes(stream.readNBytes(4), "little"))
+        return pq.read_schema(pa.BufferReader(stream.readAllBytes()))
 
 
 class Folder:

@@ -6,9 +6,11 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.operators.columns import has_column, with_clean_names, with_required
+from tieout.sources.files import first_file_schema
 from tieout.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -45,11 +47,12 @@ class ParquetTables(Tables):
         return len(TABLE_SCHEMAS)
 
     def _open(self, name: str) -> DataFrame:
-        declared = TABLE_SCHEMAS[name]
-        stored = self._spark.read.options(**STRICT_READ).parquet(f"{self._folder}/{name}.parquet")
-        if stored.schema == declared:
-            return stored
-        stored = with_required(with_clean_names(stored), REQUIRED_COLUMNS[name], f"the table {name}")
+        declared, path = TABLE_SCHEMAS[name], f"{self._folder}/{name}.parquet"
+        as_declared = self._spark.read.schema(declared).options(**STRICT_READ).parquet(path)
+        if first_file_schema(as_declared) == to_arrow_schema(declared):
+            return as_declared
+        stored = with_clean_names(self._spark.read.options(**STRICT_READ).parquet(path))
+        stored = with_required(stored, REQUIRED_COLUMNS[name], f"the table {name}")
         present = (field for field in declared if has_column(stored, field.name))
         return stored.select(*(F.col(field.name.upper()).cast(field.dataType).alias(field.name) for field in present))
 
