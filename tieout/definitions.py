@@ -25,5 +25,7 @@ def with_shared_terms(query: str) -> str:
 
 def definition_of(job: Callable) -> str | None:
     """The SQL for a job's result under its default arguments, or ``None`` if the result is not fixed."""
-    source = _sql_file(job.__module__.rpartition(".")[0], job.__name__)
-    return with_shared_terms(source.read_text()) if source.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if package and (source := _sql_file(package, job.__name__)).is_file():
+        return with_shared_terms(source.read_text())
+    return None
