@@ -39,8 +39,8 @@ def shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFram
         .repartition(tasks, *keys, "shard")
         .groupBy(*keys, "shard")
         .agg(
-            F.collect_list(F.when(is_total, cents)).alias("totals"),
-            F.sort_array(F.collect_list(F.when(~is_total, cents))).alias("parts"),
+            F.collect_set(F.when(is_total, cents)).alias("totals"),
+            F.sort_array(F.collect_set(F.when(~is_total, cents))).alias("parts"),
         )
     )
 
