@@ -23,7 +23,7 @@ from tieout.llm.texts import Texts
 from tieout.operators.joins import lookup
 from tieout.sources.scratch import scratch_table
 
-_SHUFFLE_ROUNDS = 3
+_SHUFFLE_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def _permuted(ranks: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
     pending = np.arange(len(values))
     while len(pending):
         value, key, width = values[pending], keys[pending], bits[pending]
-        for _ in range(_SHUFFLE_ROUNDS):
+        for _ in range(_SHUFFLE_STEPS):
             key = scramble(key + 1)
             value = (value * (key | 1) + (key >> 32)) & ((1 << width) - 1)
             value ^= value >> (width // 2 + 1)
