@@ -174,6 +174,15 @@ def test_payloads_are_read_as_strictly_as_python_reads_them(spark):
         assert (member if member is None or isinstance(expected, str) else json.loads(member)) == expected, payload
 
 
+def test_numbers_keep_their_digits(spark):
+    numbers = ["12345678901234567890.5", "1e999", "-1E+999", "1e-999", "0.10", "123456789012345678901234567890"]
+    cases = {f'{{"b":"\\" 2.5","a":7.0,"c":[1.5],"a": {number} }}': number for number in numbers}
+    cases |= {'{"a":"1.50"}': "1.50", '{"a":"\\"Infinity\\""}': '"Infinity"'}
+    rows = frame(spark, "payload string", [(payload,) for payload in cases])
+    unpacked = rows.select("payload", payloads.unpack_payload(F.col("payload"), ["a"]))
+    assert dict(unpacked.select("payload", "a").collect()) == cases
+
+
 def test_member_types(spark):
     payload = '{"s":"7","n":-7e2,"b":false,"z":null,"o":{"x":1,"x":"\\""},"\\u0061":["s"],"":""}'
     found = evaluate(spark, payloads.typed_members, [payload])[payload]

@@ -21,6 +21,8 @@ _FAULT = "_parser_fault"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 _SPACE = r"[ \t\n\r]*+"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER_LITERAL = r"(-?\d[\d.eE+-]*+)"
+_PRINTED_DOUBLE = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
 
 
 def _hash(payload: Column) -> Column:
@@ -44,11 +46,18 @@ def _is_one_value(payload: Column) -> Column:
     return F.get(values, 1).eqNullSafe(mark)
 
 
+def _as_written(payload: Column, name: str, parsed: Column) -> Column:
+    """A member's text. The parser rounds fractions to doubles, so those are read again with every number quoted."""
+    quoted = F.regexp_replace(payload, f"{_STRING_LITERAL}|{_NUMBER_LITERAL}", '"$1$2"')
+    exact = F.from_json(quoted, f"`{name}` string", _STRICT)
+    return F.when(parsed[name].rlike(_PRINTED_DOUBLE), exact[name]).otherwise(parsed[name]).alias(name)
+
+
 def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
     """Expand to ``payload_state`` and one text column per wanted top-level member; the last of repeated ones wins.
 
-    As a generator it is evaluated once per row, however many filters use its columns. Only the rare payloads that
-    are not objects with members are parsed a second time.
+    A member that is a number keeps all its digits. As a generator this is evaluated once per row, however many filters
+    use its columns. Only the rare payloads with a wanted fraction, or without members, are parsed a second time.
     """
 
     def columns(parsed: Column) -> Column:
@@ -59,7 +68,8 @@ def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
             .when(payload.rlike(rf"\A{_SPACE}\{{"), OBJECT)
             .otherwise(NOT_OBJECT)
         )
-        found = F.struct(F.lit(OBJECT).alias("payload_state"), *(parsed[name].alias(name) for name in members))
+        values = (_as_written(payload, name, parsed) for name in members)
+        found = F.struct(F.lit(OBJECT).alias("payload_state"), *values)
         none = F.struct(state.alias("payload_state"), *(F.lit(None).cast("string").alias(name) for name in members))
         return F.when(whole, found).otherwise(none)
 
