@@ -14,7 +14,7 @@ from tieout.functions.amounts import total
 from tieout.functions.text import words
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import keep_first
-from tieout.plans.entries import downstream_entries, ledger_entries, stack
+from tieout.plans.entries import ENTRY_COLUMNS, downstream_entries, in_period, journal_entries, ledger_entries, stack
 from tieout.plans.extracts import downstream_rows, ledger_rows
 from tieout.scope import Scope
 from tieout.sources.scratch import measured_scratch_table, scratch_table
@@ -28,12 +28,23 @@ _WORD_DIMENSIONS = 256
 _TRAIT_DIMENSIONS = 256
 
 
-def describe_breaks(breaks: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
-    """Add the ``description`` and ``channel`` of each break's largest row."""
+def described_history(tables: Tables, scope: Scope) -> DataFrame:
+    """The entries of all dates. Those of the period stand for single rows and have a ``description`` and ``channel``.
+
+    It serves both to explain and to describe the breaks, so that every payload is parsed once.
+    """
     system = F.nullif(F.lower(F.regexp_extract("userid_create", SYSTEM_USER, 1)), F.lit(""))
     booked = ledger_entries(ledger_rows(tables, scope)).withColumn("channel", F.coalesce(system, F.lit(MANUAL_CHANNEL)))
-    posted = downstream_entries(downstream_rows(tables, scope, extra_members=["channel"]))
-    rows = stack(booked, posted, "description", "channel").select("reference_no", "gross", "description", "channel")
+    posted = downstream_entries(downstream_rows(tables, scope.all_dates(), extra_members=["channel"]))
+    traits = {name: F.when(in_period(scope), F.col(name)) for name in ("description", "channel")}
+    other_journals = journal_entries(tables, scope.all_dates()).where(~in_period(scope)).select(*ENTRY_COLUMNS)
+    history = stack(booked, posted, *traits).withColumns(traits).unionByName(other_journals, allowMissingColumns=True)
+    return history.drop("document_id", "raw_reference")
+
+
+def describe_breaks(breaks: DataFrame, history: DataFrame, scope: Scope) -> DataFrame:
+    """Add the ``description`` and ``channel`` of each break's largest row in the period."""
+    rows = history.where(in_period(scope)).select("reference_no", "gross", "description", "channel")
     return keep_first(lookup(rows, breaks, ["reference_no"]), ["reference_no"], [-F.col("gross")]).drop("gross")
 
 

@@ -70,7 +70,7 @@ def break_clusters(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, count: int = 12, seed: int = 0
 ) -> DataFrame:
     """Cluster the unexplained breaks by description, channel, time of day and amount."""
-    tables = ParquetTables(spark, data_dir)
-    explained = explain_breaks(tables, scope, DEFAULT_TOLERANCE)
+    history = scratch_table(clusters.described_history(ParquetTables(spark, data_dir), scope))
+    explained = explain_breaks(history, scope, DEFAULT_TOLERANCE)
     unexplained = explained.where(F.col("explanation") == UNEXPLAINED).drop("explanation", "row_count")
-    return clusters.cluster_breaks(clusters.describe_breaks(unexplained, tables, scope), count, seed)
+    return clusters.cluster_breaks(clusters.describe_breaks(unexplained, history, scope), count, seed)

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from tieout.controls.breaks import BREAK_COLUMNS, breaks_with_sightings, timing_differences
 from tieout.matching.amounts import having_candidate
 from tieout.matching.references import forwarded_partners, mistyped_pairs, sharing_loose_key
-from tieout.plans.entries import entries_of, in_period
+from tieout.plans.entries import in_period
 from tieout.scope import Scope
 from tieout.sources.scratch import scratch_table
-from tieout.sources.tables import Tables
 
 UNEXPLAINED = "UNEXPLAINED"
 
 
-def explain_breaks(tables: Tables, scope: Scope, tolerance: timedelta) -> DataFrame:
+def explain_breaks(history: DataFrame, scope: Scope, tolerance: timedelta) -> DataFrame:
     """Each break of the period with the first rule that applies to it as its ``explanation``.
 
-    Every rule looks at all breaks, so the rules run side by side and the two breaks of a pair may differ.
+    ``history`` holds the entries of all dates and is read twice, so it should be stored. Every rule looks at all
+    breaks, so the rules run side by side and the two breaks of a pair may differ.
     """
-    history = scratch_table(entries_of(tables, scope.all_dates()).drop("document_id", "raw_reference", "gross"))
     breaks = scratch_table(breaks_with_sightings(history, scope))
     either_key = F.explode(F.array("gl_reference", "downstream_reference")).alias("reference_no")
     rules = {

@@ -77,7 +77,9 @@ def break_explanations(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, tolerance: timedelta = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Give every break its likeliest cause, leaving those that are truly unexplained."""
-    explained = explanations.explain_breaks(ParquetTables(spark, data_dir), scope, tolerance)
+    entries = entries_of(ParquetTables(spark, data_dir), scope.all_dates())
+    history = scratch_table(entries.drop("document_id", "raw_reference", "gross"))
+    explained = explanations.explain_breaks(history, scope, tolerance)
     return explained.select("reference_no", "status", "net_amount", "explanation")
 
 
