@@ -49,6 +49,15 @@ def test_the_repeats_of_a_row_are_drawn_apart(spark):
     assert packed.select("doc_id", "batch_id").distinct().count() > 380
 
 
+def test_sequences_without_ids_are_placed_alike_in_any_input_order(spark):
+    rows = [(None, 0, 1, n.to_bytes(2)) for n in range(200)]
+    forward, backward = (
+        pack_batches(frame(spark, f"{SEQUENCE}, token_ids binary", order), token_budget=10).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert bag(forward) == bag(backward)
+
+
 def test_a_sequence_beyond_the_budget_is_refused(spark):
     with pytest.raises(ValueError, match="does not fit"):
         pack_batches(frame(spark, SEQUENCE, [(1, 0, 101)]), token_budget=100)

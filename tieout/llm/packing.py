@@ -73,18 +73,20 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
 
     Adds ``bucket``, the ``bucket_length`` that the sequence is padded to, ``batch_id`` (from 0, without gaps) and
     ``batch_row``. A padded batch has at most ``token_budget`` tokens, and all but the last of a bucket are full.
-    Sequences are shuffled by a hash, alike on every run, and the repeats of a row are drawn apart. Null ids are ids.
+    Sequences are shuffled by a hash, alike on every run, and the repeats of a row are drawn apart. Null ids are ids,
+    and ``token_ids``, if present, tell apart sequences that share an id, so that those are spread over tasks too.
     A sequence whose length is null or zero stays, with nulls; one that is longer than the budget is an error.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
-    stored = scratch_table(sequences.drop(*_PLACEMENT).select(F.struct("*").alias("row"), row_no))
-    sized = stored.select("row_no", "row.doc_id", "row.piece", F.col("row.n_tokens").cast("long").alias("n_tokens"))
+    identity = F.xxhash64("doc_id", "piece", *{"token_ids"}.intersection(sequences.columns)).alias("identity")
+    stored = scratch_table(sequences.drop(*_PLACEMENT).select(F.struct("*").alias("row"), row_no, identity))
+    sized = stored.select("row_no", "identity", F.col("row.n_tokens").cast("long").alias("n_tokens"))
     sized = sized.where("n_tokens > 0")
     buckets = sequences.sparkSession.createDataFrame(_plan_buckets(sized, n_buckets, token_budget))
 
-    identity = ["doc_id", "piece", "n_tokens"]
-    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy("row_no"))
-    drawn = sized.withColumn("draw", F.xxhash64(*identity, repeat, F.lit(seed))).join(F.broadcast(buckets), "n_tokens")
+    repeat = F.row_number().over(Window.partitionBy("identity", "n_tokens").orderBy("row_no"))
+    draw = F.xxhash64("identity", "n_tokens", repeat, F.lit(seed))
+    drawn = sized.withColumn("draw", draw).drop("identity").join(F.broadcast(buckets), "n_tokens")
     placed = shuffled_offsets(drawn, ["bucket"], F.lit(1), F.col("slices")).withColumns(
         {"batch_id": F.expr("first_batch + offset div capacity"), "batch_row": F.expr("offset % capacity")}
     )
