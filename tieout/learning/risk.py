@@ -16,9 +16,9 @@ from tieout.plans.extracts import downstream_rows
 from tieout.scope import Scope
 from tieout.sources.tables import Tables
 
-# All predictors are categories, so the model needs no assumption about the shape of their effect. Branch, amount
-# and direction are left out: on a held-out month they only added noise.
-PREDICTORS = ("channel", "response", "forwarded", "postings")
+# All predictors are categories, so the model needs no assumption about the shape of their effect. They come from
+# forward selection within the training months, where branch, amount, direction, time and postings added only noise.
+PREDICTORS = ("channel", "response", "forwarded")
 
 # The upper ends, in seconds, of the bands of response time.
 RESPONSE_BANDS = (0, 1, 2, 4)
@@ -44,10 +44,9 @@ def request_examples(tables: Tables, scope: Scope) -> DataFrame:
     )
     keys = with_usable_key(entries).groupBy("reference_no").agg(
         F.min("request").alias("request"),
-        F.least(F.count("request"), F.lit(3)).cast("string").alias("postings"),
         (~F.bool_or(in_ledger())).alias("missing_from_gl"),
     )
-    return keys.dropna(subset="request").select("reference_no", "request.*", "postings", "missing_from_gl")
+    return keys.dropna(subset="request").select("reference_no", "request.*", "missing_from_gl")
 
 
 def train(examples: DataFrame) -> PipelineModel:
