@@ -52,14 +52,20 @@ def test_groups_equal_comparing_every_two_documents(spark, percent, slice_bytes)
     assert bag(near_duplicate_classes(documents(spark, rows.items()), Likeness(percent), slice_bytes)) == bag(expected)
 
 
-def test_a_crowd_on_one_template_is_settled_without_its_members_meeting(spark, monkeypatch):
-    seated = []
+@pytest.fixture
+def seated(monkeypatch):
+    """How many texts each pass sends to its tiles."""
+    counts = []
 
     def count_seats(tiles, *arguments, link=near_duplicates._link_tiles):
-        seated.append(tiles.count())
+        counts.append(tiles.count())
         return link(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_link_tiles", count_seats)
+    return counts
+
+
+def test_a_crowd_on_one_template_is_settled_without_its_members_meeting(spark, seated):
     # With up to 17 words of its own a page has 85% of its shingles in common with the bare template, page 0.
     pages = [(n, counting(0, 100) + "".join(f" own{n}x{word}" for word in range(n % 30))) for n in range(3000)]
     found = near_duplicate_classes(documents(spark, pages), Likeness(85), slice_bytes=20_000)
@@ -67,6 +73,23 @@ def test_a_crowd_on_one_template_is_settled_without_its_members_meeting(spark, m
     assert sum(seated) < 1.5 * len(pages)
 
 
+def test_versions_of_pages_on_one_template_meet_only_each_other(spark, seated):
+    def version(n):
+        return counting(0, 100) + "".join(f" page{n // 3}x{word}" for word in range(14)) + f" version{n}"
+
+    pages = [(n, version(n)) for n in range(1500)]
+    found = near_duplicate_classes(documents(spark, pages), Likeness(85), slice_bytes=40_000)
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n - n % 3) for n in range(1500))
+    assert sum(seated) < 3 * len(pages)
+
+
+def test_two_large_families_just_below_the_threshold_do_not_meet(spark, seated):
+    copies = [(n, f"{counting(10 * (n % 2), 100)} copy{n}") for n in range(1500)]
+    found = near_duplicate_classes(documents(spark, copies), Likeness(85), slice_bytes=40_000)
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n % 2) for n in range(1500))
+    assert sum(seated) < 3 * len(copies)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (2, other), (None, text), (4, None), (5, None)]

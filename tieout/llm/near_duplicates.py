@@ -5,14 +5,16 @@
 3. Each candidate meets the best-connected member of its buckets, in a tile of bounded size. A task screens a tile by
    odd sketches, confirms on full sets and returns only a spanning forest. This settles most buckets, however large,
    with work in proportion to their size.
-4. Where a bucket still holds several components, members with too many shingles of their own to reach the threshold
-   are ruled out, as are most pages built on one template. Those left outside the main component meet all others,
-   again in bounded tiles. That is the exact way for the rest; its work is outsiders times members, spread over tasks.
+4. Where a bucket still holds several components, each member meets the leader of its smallest such bucket too. That
+   gathers the families within a crowd, such as the versions of one page among many built on the same template.
+5. Members with too many shingles that only their own component has cannot reach the threshold, and are ruled out.
+   Those left outside a bucket's main component meet all others, again in bounded tiles. That is the exact way for the
+   rest; its work is outsiders times members, spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -34,6 +36,8 @@ SLICE_BYTES = 1 << 21
 _MEMBER_BYTES = 1024
 _TILE = ("pool", "low", "high")
 
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     """One numbered ``node`` per shingle set, with the key of its first document."""
@@ -80,40 +84,54 @@ def _hub_tiles(seats: DataFrame) -> DataFrame:
     )
 
 
-def _open_pools(buckets: DataFrame, seats: DataFrame) -> DataFrame:
-    """The members of buckets that have neither met in one tile nor been connected.
+def _open_buckets(buckets: DataFrame, seats: DataFrame) -> DataFrame:
+    """The members of buckets that have neither met in one tile nor been connected, with the bucket's ``leader``.
 
     Buckets are pooled by their leader's component, so that a family's many bands are worked through once.
     """
     members = buckets.join(seats, "node")
     seat = F.xxhash64("hub", "slice")
     verdicts = members.groupBy("bucket").agg(
+        F.max("rank")["node"].alias("leader"),
         F.max_by("component", "rank").alias("pool"),
         ((F.min("component") != F.max("component")) & (F.min(seat) != F.max(seat))).alias("is_open"),
     )
-    pooled = lookup(members, verdicts.where("is_open"), ["bucket"])
-    return pooled.select("pool", "node", "component", "n_shingles", "weight").distinct()
+    return lookup(members, verdicts.where("is_open"), ["bucket"])
 
 
 def _is_outsider() -> Column:
     return F.col("component") != F.col("pool")
 
 
-def _able_to_link(pooled: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+def _second_hubs(members: DataFrame) -> DataFrame:
+    """Give each outsider a new ``hub``: the leader of its smallest open bucket, whose members are most like it."""
+    unmet = members.where(_is_outsider() & (F.col("leader") != F.col("hub")))
+    nearest = F.min_by("leader", F.struct("size", "bucket"))
+    return unmet.groupBy("node", "n_shingles", "rank", "weight").agg(nearest.alias("hub"))
+
+
+def _pooled_shingles(pooled: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    texts = candidates.select("node", "text").join(pooled.select("node", "component").distinct(), "node")
+    shingle = F.explode(map_texts(likeness.shingle_lists, "array<long>"))
+    return texts.select("node", "component", shingle.alias("shingle"))
+
+
+def _bridging(shingles: DataFrame) -> DataFrame:
+    """The shingles that several components have. No other is in an intersection that could still make a new link."""
+    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("bridges"))
+    return spread.where("bridges").select("shingle")
+
+
+def _able_to_link(pooled: DataFrame, shingles: DataFrame, bridging: DataFrame, likeness: Likeness) -> DataFrame:
     """Leave out the members that provably have no new link in their pool.
 
-    A shingle that no other pooled text has is in no intersection. The rest bound what a member can share, and with
-    that its ``reach``: the size of the largest set that it could be linked with. Insiders need only meet outsiders.
+    A member's bridging shingles bound what it can share, and with that its ``reach``: the size of the largest set that
+    it could be linked with. Insiders need only meet outsiders.
     """
-    texts = candidates.join(pooled, "node", "left_semi")
-    shingles = texts.select("node", F.explode(map_texts(likeness.shingle_lists, "array<long>")).alias("shingle"))
-    private = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    counts = private.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-
-    size, reach = F.col("n_shingles"), F.col("reach")
-    shareable = size - F.zeroifnull("private")
+    counts = shingles.join(bridging, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shareable"))
+    size, reach, shareable = F.col("n_shingles"), F.col("reach"), F.col("shareable")
     largest_partner = floor_div((100 + likeness.percent) * shareable, likeness.percent) - size
-    hopeful = pooled.join(counts, "node", "left").withColumn("reach", largest_partner).where(reach >= shareable)
+    hopeful = pooled.join(counts, "node").withColumn("reach", largest_partner).where(reach >= shareable)
 
     def extremes(among: Column) -> Column:
         return F.struct(F.min(F.when(among, size)).alias("size"), F.max(F.when(among, reach)).alias("reach"))
@@ -166,6 +184,26 @@ def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select(*nodes.columns, F.coalesce("leader", "node").alias("component"))
 
 
+def _links(buckets: DataFrame, candidates: DataFrame, likeness: Likeness, slice_bytes: int, store: _Store) -> DataFrame:
+    """Enough links to connect all that the buckets' links connect: at two hubs for each node, then among the rest."""
+    seats = store(_seat_at_hubs(candidates, slice_bytes))
+
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        return store(_link_tiles(tiles, candidates, likeness))
+
+    def open_after(known: DataFrame) -> DataFrame:
+        return _open_buckets(buckets, store(_with_components(seats, known)))
+
+    links = confirmed(_hub_tiles(seats))
+    second_seats = _seat_at_hubs(store(_second_hubs(open_after(links))), slice_bytes)
+    links = links.unionByName(confirmed(_hub_tiles(second_seats)))
+
+    pooled = store(open_after(links).select("pool", "node", "component", "n_shingles", "weight").distinct())
+    shingles = _pooled_shingles(pooled, candidates, likeness)
+    hopeful = store(_able_to_link(pooled, shingles, store(_bridging(shingles)), likeness))
+    return links.unionByName(confirmed(_rest_tiles(hopeful, slice_bytes)))
+
+
 def _classes(docs: DataFrame, likeness: Likeness, slice_bytes: int) -> DataFrame:
     """Per input row its ``key``, ``n_shingles``, ``component_id`` and ``kept``, stored in the shared folder."""
     with workspace(docs.sparkSession) as store:
@@ -173,13 +211,7 @@ def _classes(docs: DataFrame, likeness: Likeness, slice_bytes: int) -> DataFrame
         signed = store(signed.withColumn("digest", F.when(F.col("key.doc_id").isNotNull(), F.col("digest"))))
         sets = store(_distinct_sets(signed))
         buckets = store(_shared_buckets(sets))
-        candidates = store(_candidates(docs, sets, buckets))
-
-        seats = _seat_at_hubs(candidates, slice_bytes)
-        links = store(_link_tiles(_hub_tiles(seats), candidates, likeness))
-        pooled = store(_open_pools(buckets, store(_with_components(seats, links))))
-        rest = _rest_tiles(store(_able_to_link(pooled, candidates, likeness)), slice_bytes)
-        links = links.unionByName(store(_link_tiles(rest, candidates, likeness)))
+        links = _links(buckets, store(_candidates(docs, sets, buckets)), likeness, slice_bytes, store)
 
         grouped = store(_with_components(sets.select("node", "digest", "key.doc_id"), links))
         smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
