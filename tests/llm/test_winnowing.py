@@ -38,6 +38,15 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
         assert row.found and all(row.one[here:][:GRAM] == row.other[there:][:GRAM] for here, there in row.found)
 
 
+def test_a_passage_is_located_in_two_very_long_texts(spark):
+    dice, passage = random.Random(0), prose(1, 40)
+    one, other = (dice.randbytes(size).hex() for size in (1_000_000, 1_500_000))
+    rows = paired(spark, [(f"{one}#{passage}", f"{other}%{passage}")])
+    absent = F.when(F.length("one") == 0, F.col("b"))
+    found, with_null = rows.select(matches(F.col("a"), F.col("b")), matches(F.col("a"), absent)).first()
+    assert {there - here for here, there in found} == {len(other) - len(one)} and with_null == []
+
+
 def test_resemblance_follows_the_shared_part(spark):
     text, other = prose(1, 3000), prose(2, 3000, "zor wük ach pf ung ei")
     pairs = [(text, text), (text + other, text), (text, other), (None, ""), (text, None)]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import changes, offsets_of, rolling_hashes, window_minima
+from tieout.llm.arrays import changes, find_sorted, offsets_of, rolling_hashes, window_minima
 from tieout.llm.frames import map_texts
 from tieout.llm.texts import list_of, struct_of
 
@@ -57,14 +57,27 @@ def resemblance(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(common, F.size(F.array_union(one["hashes"], other["hashes"]))), F.lit(1.0))
 
 
+def _match(one: pa.StructScalar, other: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    if not (one.is_valid and other.is_valid):
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+    known, firsts = np.unique(other["hashes"].values.to_numpy(), return_index=True)
+    places, found = find_sorted(known, one["hashes"].values.to_numpy())
+    return one["positions"].values.to_numpy()[found], other["positions"].values.to_numpy()[firsts[places[found]]]
+
+
 def matches(one: Column, other: Column) -> Column:
-    """Where two texts agree: each ``position`` in one whose hash the other has, with its first ``other_position``."""
+    """Where two texts agree: each ``position`` in one whose hash the other has, with its first ``other_position``.
+
+    The hashes are sorted and searched, so two whole books are no harder than their fingerprints. Null matches nothing.
+    """
 
-    def match(value: Column, position: Column) -> Column:
-        there = F.get(other["positions"], (F.array_position(other["hashes"], value) - 1).cast("int"))
-        return F.struct(position.alias("position"), there.alias("other_position"))
+    @F.arrow_udf("array<struct<position: int, other_position: int>>")
+    def match_all(ones: pa.Array, others: pa.Array) -> pa.Array:
+        here, there = zip(*map(_match, ones, others))
+        pairs = struct_of(position=np.concatenate(here), other_position=np.concatenate(there))
+        return list_of(pairs, offsets_of([len(found) for found in here]))
 
-    return F.filter(F.zip_with(one["hashes"], one["positions"], match), lambda pair: pair["other_position"].isNotNull())
+    return match_all(one, other)
 
 
 def as_text(prints: Column) -> Column:
