@@ -70,6 +70,13 @@ def test_mixed_documents_hold_exactly_the_words_taken(spark):
     assert held == planned
 
 
+def test_the_repeats_of_a_row_are_spread_over_the_whole_stream(spark):
+    rows = [(None, "again", "en", "a", 5)] * 300 + [(n, "once", "en", "a", 4) for n in range(600)]
+    parts = Mixture(frame(spark, DOCUMENT, rows).repartition(7), Recipe(share=1, block_words=10)).schedule()
+    slots = [part.slot for part in parts.where("doc_id IS NULL").collect()]
+    assert len(slots) == 300 and len(set(slots)) > 80
+
+
 def test_too_many_sources_are_refused(spark):
     with pytest.raises(ValueError, match="sources"):
         Mixture(frame(spark, DOCUMENT, ROWS), Recipe(max_sources=4))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tieout.llm.texts import CHUNK_BYTES, chunks
 from tieout.sources.tables import STRICT_READ
 
+_RUN_BITS = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a folder's tables, with whatever columns it has. An unreadable file fails the job."""
@@ -68,15 +70,31 @@ def slices_for(rows: int) -> int:
     return math.isqrt(rows) + 1
 
 
+def _sliced_offsets(
+    rows: DataFrame, group: Sequence[str], slice_no: Column, order: Sequence[str], size: Column, name: str
+) -> DataFrame:
+    """Add the sum of the sizes before each row in its group. Slices are summed apart and then shifted."""
+    sliced = rows.withColumn("slice", slice_no)
+    totals = sliced.groupBy(*group, "slice").agg(F.sum(size).alias("total"))
+    earlier_slices = F.sum("total").over(Window.partitionBy(*group).orderBy("slice")) - F.col("total")
+    shifted = sliced.join(totals.select(*group, "slice", earlier_slices.alias("shift")), [*group, "slice"])
+    so_far = Window.partitionBy(*group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return shifted.select(*rows.columns, (F.col("shift") + F.sum(size).over(so_far) - size).alias(name))
+
+
+def with_repeat_numbers(rows: DataFrame) -> DataFrame:
+    """Number the rows that share a non-null ``identity`` from 0, as ``repeat``.
+
+    ``row_no`` is a stored ``monotonically_increasing_id``. Rows are numbered within runs of it, so no window holds
+    all copies of a row, however many there are.
+    """
+    return _sliced_offsets(rows, ["identity"], F.shiftright("row_no", _RUN_BITS), ["row_no"], F.lit(1), "repeat")
+
+
 def shuffled_offsets(rows: DataFrame, group: Sequence[str], size: Column, slices: Column) -> DataFrame:
     """Put each group's rows in an order fixed by their hash ``draw``, and add the ``offset`` of all sizes before them.
 
     Equal draws go by ``row_no``. A group is cut into ``slices`` that are summed apart and then shifted, so no window
     holds a whole group.
     """
-    sliced = rows.withColumn("slice", F.pmod("draw", slices))
-    totals = sliced.groupBy(*group, "slice").agg(F.sum(size).alias("total"))
-    earlier_slices = F.sum("total").over(Window.partitionBy(*group).orderBy("slice")) - F.col("total")
-    shifted = sliced.join(totals.select(*group, "slice", earlier_slices.alias("shift")), [*group, "slice"])
-    so_far = Window.partitionBy(*group, "slice").orderBy("draw", "row_no").rowsBetween(Window.unboundedPreceding, 0)
-    return shifted.select(*rows.columns, (F.col("shift") + F.sum(size).over(so_far) - size).alias("offset"))
+    return _sliced_offsets(rows, group, F.pmod("draw", slices), ["draw", "row_no"], size, "offset")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import offsets_of, scramble
-from tieout.llm.frames import document_key, map_texts, shuffled_offsets, slices_for, with_text
+from tieout.llm.frames import document_key, map_texts, shuffled_offsets, slices_for, with_repeat_numbers, with_text
 from tieout.llm.texts import Texts
 from tieout.operators.joins import lookup
 from tieout.sources.scratch import scratch_table
@@ -141,7 +141,7 @@ def _cut_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     passes = documents.where("size > 0 AND quota > 0").withColumn(
         "epoch", F.explode(F.expr("sequence(0L, (quota - 1) div source_size)"))
     )
-    passes = passes.withColumn("draw", F.xxhash64("key", "epoch", F.lit(recipe.seed)))
+    passes = passes.withColumn("draw", F.xxhash64("identity", "repeat", "epoch", F.lit(recipe.seed)))
     placed = shuffled_offsets(passes, ["source_no", "epoch"], F.col("size"), F.col("slices"))
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
     spans = placed.withColumns({"start": start, "stop": F.least(start + F.col("size"), "quota")}).where("start < stop")
@@ -173,7 +173,8 @@ class Mixture:
 
     Each source gives its target, rounded to whole words; to that end its last document may be cut short. Null is a
     source like any other and a null id an id. Texts without words are never taken. Rows that agree in id, source and
-    text each count, and one of them lends the others its further columns. An empty table gives an empty mix.
+    text each count and are shuffled apart; one of them lends the others its further columns. An empty table gives an
+    empty mix.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe = Recipe()):
@@ -181,6 +182,7 @@ class Mixture:
         size = map_texts(lambda strings: pa.array(Texts.of(strings).words().counts()), "long").alias("size")
         row_no = F.monotonically_increasing_id().alias("row_no")
         sized = scratch_table(docs.select(document_key("source"), "source", size).select("*", row_no))
+        sized = scratch_table(with_repeat_numbers(sized.withColumn("identity", F.xxhash64("key"))))
         sources = _plan_sources(sized, recipe)
 
         self._docs = docs

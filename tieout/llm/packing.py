@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import offsets_of
-from tieout.llm.frames import shuffled_offsets, slices_for
+from tieout.llm.frames import shuffled_offsets, slices_for, with_repeat_numbers
 from tieout.sources.scratch import scratch_table
 
 _PLACEMENT = ("bucket", "bucket_length", "batch_id", "batch_row")
@@ -78,15 +78,15 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     A sequence whose length is null or zero stays, with nulls; one that is longer than the budget is an error.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
-    identity = F.xxhash64("doc_id", "piece", *{"token_ids"}.intersection(sequences.columns)).alias("identity")
+    content = {"token_ids"}.intersection(sequences.columns)
+    identity = F.xxhash64("doc_id", "piece", "n_tokens", *content).alias("identity")
     stored = scratch_table(sequences.drop(*_PLACEMENT).select(F.struct("*").alias("row"), row_no, identity))
     sized = stored.select("row_no", "identity", F.col("row.n_tokens").cast("long").alias("n_tokens"))
-    sized = sized.where("n_tokens > 0")
+    sized = scratch_table(with_repeat_numbers(sized.where("n_tokens > 0")))
     buckets = sequences.sparkSession.createDataFrame(_plan_buckets(sized, n_buckets, token_budget))
 
-    repeat = F.row_number().over(Window.partitionBy("identity", "n_tokens").orderBy("row_no"))
-    draw = F.xxhash64("identity", "n_tokens", repeat, F.lit(seed))
-    drawn = sized.withColumn("draw", draw).drop("identity").join(F.broadcast(buckets), "n_tokens")
+    draw = F.xxhash64("identity", "repeat", F.lit(seed)).alias("draw")
+    drawn = sized.select("row_no", "n_tokens", draw).join(F.broadcast(buckets), "n_tokens")
     placed = shuffled_offsets(drawn, ["bucket"], F.lit(1), F.col("slices")).withColumns(
         {"batch_id": F.expr("first_batch + offset div capacity"), "batch_row": F.expr("offset % capacity")}
     )
