@@ -183,6 +183,15 @@ def test_numbers_keep_their_digits(spark):
     assert dict(unpacked.select("payload", "a").collect()) == cases
 
 
+def test_one_rounded_member_changes_no_other_and_nested_numbers_keep_their_digits(spark):
+    nested = '{"|":[0.10,"|7|",-1E+999,"",true,null],"q\\"|":{"a":1.50}}'
+    others = {'"|a|"': "|a|", '"7|"': "7|", '""': "", "false": "false", "null": None, "12": "12", nested: nested}
+    rows = frame(spark, "payload string", [(f'{{"a":2.50,"|b":1,"\\u0062":{written}}}',) for written in others])
+    unpacked = rows.select(payloads.unpack_payload(F.col("payload"), ["a", "b", "absent"]))
+    assert unpacked.collect() == [(payloads.OBJECT, "2.50", read, None) for read in others.values()]
+    assert rows.select(payloads.unpack_payload(F.col("payload"), ["b"])).collect()[-1].b == nested
+
+
 def test_member_types(spark):
     payload = '{"s":"7","n":-7e2,"b":false,"z":null,"o":{"x":1,"x":"\\""},"\\u0061":["s"],"":""}'
     found = evaluate(spark, payloads.typed_members, [payload])[payload]

@@ -45,7 +45,30 @@ def test_the_comparison_pushes_filters_prunes_columns_and_stays_in_the_jvm(spark
         assert condition in pushed
     assert not re.search("description|amount|branch_code", read)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
-    assert plan.count("from_json(StructField") == 1
+
+
+def nodes_of(expression, ancestors=()):
+    """Every node of an expression, with the kinds of the nodes above it and the number of the child taken in each."""
+    yield expression, ancestors
+    children = expression.children()
+    for number in range(children.size()):
+        yield from nodes_of(children.apply(number), (*ancestors, (expression.nodeName(), number)))
+
+
+def test_a_payload_is_parsed_once_and_all_its_members_share_one_guarded_fallback(spark, sample_dir):
+    comparison = mismatch_summary(spark, sample_dir)
+    steps = (step for step, _ in nodes_of(comparison._jdf.queryExecution().optimizedPlan()))
+    (unpacking,) = (step.generator() for step in steps if "from_json" in step.simpleString(1000))
+    parses = [
+        (node.dataType().catalogString(), sum(kind == "CaseWhen" and number > 0 for kind, number in ancestors))
+        for node, ancestors in nodes_of(unpacking)
+        if node.nodeName() == "JsonToStructs"
+    ]
+    (always,) = (schema for schema, guards in parses if not guards)
+    (fallback,) = (schema for schema, guards in parses if guards and schema.startswith("struct"))
+    assert all(f"{name}:" in always and f"{name}:" in fallback for name in extracts.PAYLOAD_MEMBERS)
+    # One guard says that the payload is an object, and the other that a wanted member may have been rounded.
+    assert dict(parses)[fallback] == 2
 
 
 def test_a_top_list_is_limited_before_the_shuffle(spark, sample_dir):

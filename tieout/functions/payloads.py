@@ -6,7 +6,9 @@ therefore parsed with its own hash added at the very end, and counts as whole on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _SPACE = r"[ \t\n\r]*+"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_LITERAL = r"(-?\d[\d.eE+-]*+)"
-_PRINTED_DOUBLE = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
+_DOUBLE_OR_NESTED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z|[\[{])'
+_REWRITTEN_LITERAL = r'"([^"|]++)\|"|(")\|((?:[^"\\]++|\\.)*+")'
 
 
 def _hash(payload: Column) -> Column:
@@ -46,18 +49,46 @@ def _is_one_value(payload: Column) -> Column:
     return F.get(values, 1).eqNullSafe(mark)
 
 
-def _as_written(payload: Column, name: str, parsed: Column) -> Column:
-    """A member's text. The parser rounds fractions to doubles, so those are read again with every number quoted."""
-    quoted = F.regexp_replace(payload, f"{_STRING_LITERAL}|{_NUMBER_LITERAL}", '"$1$2"')
-    exact = F.from_json(quoted, f"`{name}` string", _STRICT)
-    return F.when(parsed[name].rlike(_PRINTED_DOUBLE), exact[name]).otherwise(parsed[name]).alias(name)
+def _may_be_rounded(value: Column) -> Column:
+    """Whether a member's text may hold a number that went through a double. Plain comparisons rule out nearly all."""
+    opens_like_json = (value < ":") | value.startswith("[") | value.startswith("{")
+    return opens_like_json & (value.contains(".") | value.contains('Infinity"')) & value.rlike(_DOUBLE_OR_NESTED)
+
+
+def _as_written(payload: Column, members: Sequence[str]) -> Column:
+    """An object's members from a parse in which no number is converted.
+
+    Every string ``"text"`` is first rewritten as ``"|text"`` and every number as ``"number|"``.
+    """
+
+    def restored(value: Column) -> Column:
+        return (
+            F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+            .when(value.endswith("|"), F.rtrim(value, F.lit("|")))
+            .otherwise(F.regexp_replace(value, _REWRITTEN_LITERAL, "$1$2$3"))
+        )
+
+    rewritten = F.regexp_replace(payload, f"{_STRING_LITERAL}|{_NUMBER_LITERAL}", '"$2|$1"')
+    parsed = F.from_json(rewritten, ", ".join(f"`|{name}` string" for name in members), _STRICT)
+    return _using(parsed, lambda found: _row(F.lit(OBJECT), {name: restored(found[f"|{name}"]) for name in members}))[0]
+
+
+def _using(costly: Column, build: Callable[[Column], Column]) -> Column:
+    """An array of the one value that ``build`` makes. However often that uses its argument, it is evaluated once."""
+    return F.transform(F.array(costly), build)
+
+
+def _row(state: Column, values: Mapping[str, Column]) -> Column:
+    return F.struct(state.alias("payload_state"), *(value.alias(name) for name, value in values.items()))
 
 
 def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
     """Expand to ``payload_state`` and one text column per wanted top-level member; the last of repeated ones wins.
 
-    A member that is a number keeps all its digits. As a generator this is evaluated once per row, however many filters
-    use its columns. Only the rare payloads with a wanted fraction, or without members, are parsed a second time.
+    As a generator this is evaluated once per row, however many filters use its columns, and an ordinary payload is
+    parsed once. The parser rounds fractions to doubles, so a payload whose wanted members may hold one, at any depth,
+    is parsed once more for all of them together, and its numbers keep their digits. A payload that is not an object
+    with members is parsed once more to tell its state.
     """
 
     def columns(parsed: Column) -> Column:
@@ -68,12 +99,14 @@ def unpack_payload(payload: Column, members: Sequence[str]) -> Column:
             .when(payload.rlike(rf"\A{_SPACE}\{{"), OBJECT)
             .otherwise(NOT_OBJECT)
         )
-        values = (_as_written(payload, name, parsed) for name in members)
-        found = F.struct(F.lit(OBJECT).alias("payload_state"), *values)
-        none = F.struct(state.alias("payload_state"), *(F.lit(None).cast("string").alias(name) for name in members))
-        return F.when(whole, found).otherwise(none)
-
-    return F.inline(F.transform(F.array(_parse_marked_object(payload, members)), columns))
+        values = {name: parsed[name] for name in members}
+        found = _row(F.lit(OBJECT), values)
+        if members:
+            rounded = reduce(or_, map(_may_be_rounded, values.values()))
+            found = F.when(rounded, _as_written(payload, members)).otherwise(found)
+        return F.when(whole, found).otherwise(_row(state, dict.fromkeys(members, F.lit(None).cast("string"))))
+
+    return F.inline(_using(_parse_marked_object(payload, members), columns))
 
 
 def typed_members(payload: Column) -> Column:
