@@ -14,15 +14,43 @@ from tieout.functions.delimited import BYTE_ORDER_MARK
 log = logging.getLogger(__name__)
 
 
+def clean_name(name: str) -> str:
+    """A column name in upper case, without surrounding white space or a byte-order mark."""
+    return name.removeprefix(BYTE_ORDER_MARK).strip().upper()
+
+
+def _colliding(names: Sequence[str]) -> str:
+    return ", ".join(sorted(name for name, uses in Counter(map(clean_name, names)).items() if uses > 1))
+
+
 def with_clean_names(rows: DataFrame) -> DataFrame:
     """Strip and upper-case all column names. Names that then collide are an error."""
-    names = [name.removeprefix(BYTE_ORDER_MARK).strip().upper() for name in rows.columns]
-    colliding = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if colliding:
-        raise ValueError(f"several columns have the same cleaned name: {', '.join(colliding)}")
+    names = list(map(clean_name, rows.columns))
+    if len(set(names)) < len(names):
+        raise ValueError(f"several columns have the same cleaned name: {_colliding(names)}")
     return rows.toDF(*names)
 
 
+def check_file_columns(headers: Sequence[tuple[Sequence[str], str, int]], required: Sequence[str], table: str) -> None:
+    """Check the distinct headers of a table's files, each given as its names, its first file and its number of files.
+
+    Absent required columns raise ``KeyError``, and names that collide once cleaned ``ValueError``. The message names a
+    file for every faulty header, so that one run shows all that needs mending.
+    """
+    absences, collisions = [], []
+    for names, first_file, files in headers:
+        where = first_file if files == 1 else f"{first_file} and {files - 1} more like it"
+        cleaned = set(map(clean_name, names))
+        if absent := [name for name in required if clean_name(name) not in cleaned]:
+            absences.append(f"the column {', '.join(absent)} in {where}")
+        if len(cleaned) < len(names):
+            collisions.append(f"{_colliding(names)} in {where}")
+    if absences:
+        raise KeyError(f"{table} lacks {'; '.join(absences)}")
+    if collisions:
+        raise ValueError(f"several columns of {table} have the same cleaned name: {'; '.join(collisions)}")
+
+
 def has_column(rows: DataFrame, name: str) -> bool:
     """Whether there is a column of this name, in any case."""
     return name.upper() in map(str.upper, rows.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.plans.entries import entries_of, line_entries_of
 from tieout.plans.extracts import PAYLOAD_MEMBERS, logged_requests, with_payload_members
 from tieout.quality import cells, completeness, references, requests, tracing
+from tieout.quality.storage import audit_stored_columns
 from tieout.scope import DEFAULT_SCOPE, Scope
 from tieout.sources.scratch import output_folder
 from tieout.sources.tables import ParquetTables
@@ -74,3 +75,8 @@ def break_source_trace(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
 def control_account_discovery(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Find which ledger account mirrors each downstream product, from the movements that they share."""
     return tracing.mirrored_accounts(ParquetTables(spark, data_dir), scope)
+
+
+def stored_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the files of every table store each column, so that drift is seen before it stops a job."""
+    return audit_stored_columns(spark, data_dir)

@@ -47,6 +47,8 @@ def built_once(build: Callable) -> Callable:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results. Any failure is raised."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,29 +1,53 @@
-"""Small metadata files on any file system that Spark can write to."""
+"""Listings, footers and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 
+# A file that was skipped would turn into false mismatches, so reads fail whatever the session allows.
+STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 # A Parquet file ends in its footer, the footer's length in four bytes, and a four-byte mark.
 _TRAILER_BYTES = 8
+_PARQUET_MARK = b"PAR1"
+
+
+def _as_texts(spark: SparkSession, values: JavaArray) -> list[str]:
+    """A Java array's elements. They cross from the JVM as one text; a call for each would make a long listing slow."""
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(values).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def files_of(scan: DataFrame) -> list[str]:
+    """The sorted URIs of the files that a scan reads."""
+    return sorted(_as_texts(scan.sparkSession, scan._jdf.inputFiles()))
+
+
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers find exactly this file; they would expand any wildcards in its name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def first_file_schema(scan: DataFrame) -> pa.Schema | None:
-    """The schema in the footer of a Parquet scan's first file, if it has one. Spark would start a job to infer it."""
-    spark, files = scan.sparkSession, scan._jdf.inputFiles()
-    if not len(files):
-        return None
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+def read_footer(spark: SparkSession, uri: str) -> pa.Schema:
+    """The schema in a Parquet file's footer. A file that was cut short, or is of another kind, raises by name."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    trailer_start = file_system.getFileStatus(path).getLen() - _TRAILER_BYTES
+    trailer_start = max(file_system.getFileStatus(path).getLen() - _TRAILER_BYTES, 0)
     with closing(file_system.open(path)) as stream:
         stream.seek(trailer_start)
-        stream.seek(trailer_start - int.from_bytes(stream.readNBytes(4), "little"))
+        trailer = stream.readAllBytes()
+        footer_start = trailer_start - int.from_bytes(trailer[:4], "little")
+        if trailer[4:] != _PARQUET_MARK or footer_start < 0:
+            raise ValueError(f"{unquote(uri)} does not end in a Parquet footer")
+        stream.seek(footer_start)
         return pq.read_schema(pa.BufferReader(stream.readAllBytes()))
 
 
@@ -31,7 +55,7 @@ class Folder:
     """A folder that is reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,10 +64,9 @@ class Folder:
         """The sorted names of the files and folders inside, without hidden ones."""
         if not self._file_system.exists(self._path):
             return []
-        # The paths cross from the JVM as one text; one call for each would make a long commit log slow to read.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
-        listing = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        statuses = self._file_system.listStatus(self._path)
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        names = (path.rpartition("/")[2] for path in _as_texts(self._spark, paths))
         return sorted(name for name in names if not name.startswith("."))
 
     def discard_on_exit(self) -> None:

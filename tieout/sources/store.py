@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tieout.scope import Scope
-from tieout.sources.files import Folder
+from tieout.sources.files import STRICT_READ, Folder
 from tieout.sources.schemas import INTEGER, schema_of
-from tieout.sources.tables import STRICT_READ, empty_table
+from tieout.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 

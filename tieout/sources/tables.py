@@ -6,25 +6,27 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.operators.columns import has_column, with_clean_names, with_required
-from tieout.sources.files import first_file_schema
+from tieout.sources.layouts import DeclaredTable
 from tieout.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
-# A file that was skipped would turn into false mismatches, so reads fail whatever the session allows.
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+DECLARED_TABLES = {name: DeclaredTable(name, schema, REQUIRED_COLUMNS[name]) for name, schema in TABLE_SCHEMAS.items()}
+
+
+def table_path(folder: str, name: str) -> str:
+    """The file or folder that holds one table of a data folder."""
+    return f"{folder}/{name}.parquet"
 
 
 class ParquetTables(Tables):
     """Tables stored as ``<folder>/<name>.parquet``, with the names and types of their declared schemas.
 
-    Stored names may have any case and surrounding white space. A required column that is absent raises ``KeyError``;
-    read as null, its references would all match each other. A table's files are listed once, when it is first asked
-    for, so every use within a job sees the same ones.
+    Each file may give its names any case and surrounding white space. A required column that is absent from any one
+    file raises ``KeyError``; read as null, that file's references would turn into false mismatches. A table's files
+    are listed and checked once, when it is first asked for, so every use within a job sees the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,7 +36,7 @@ class ParquetTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = DECLARED_TABLES[name].read(self._spark, table_path(self._folder, name))
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -46,16 +48,6 @@ class ParquetTables(Tables):
     def __len__(self) -> int:
         return len(TABLE_SCHEMAS)
 
-    def _open(self, name: str) -> DataFrame:
-        declared, path = TABLE_SCHEMAS[name], f"{self._folder}/{name}.parquet"
-        as_declared = self._spark.read.schema(declared).options(**STRICT_READ).parquet(path)
-        if first_file_schema(as_declared) == to_arrow_schema(declared):
-            return as_declared
-        stored = with_clean_names(self._spark.read.options(**STRICT_READ).parquet(path))
-        stored = with_required(stored, REQUIRED_COLUMNS[name], f"the table {name}")
-        present = (field for field in declared if has_column(stored, field.name))
-        return stored.select(*(F.col(field.name.upper()).cast(field.dataType).alias(field.name) for field in present))
-
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows."""

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.files import STRICT_READ
 from tieout.sources.schemas import HISTORIES, TABLE_SCHEMAS
-from tieout.sources.tables import STRICT_READ, ParquetTables
+from tieout.sources.tables import ParquetTables
 
 STREAMED_TABLES = ("journal", *HISTORIES)
 
