@@ -1,4 +1,4 @@
-"""Splitting of delimited records whose separator is itself a column.
+"""Splitting of delimited text into records and fields. The separator of fields may itself be a column.
 
 ``from_csv`` needs one separator and one schema for all rows, and does not tell how many fields a record has.
 """
@@ -13,7 +13,8 @@ from tieout.functions.text import strip
 BYTE_ORDER_MARK = "\ufeff"
 
 # A quote that is never closed runs to the end of the record. Possessive matching keeps long fields off the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPEN_QUOTE}"?+'
 # These need no escaping in a pattern, which lets a record without quotes be split without compiling one.
 _PLAIN_SEPARATORS = (";", ",", "\t")
 
@@ -38,7 +39,33 @@ def header_names(header: Column, separator: Column) -> Column:
     return F.transform(fields, lambda field: F.upper(strip(unquote(field))))
 
 
-def ends_inside_quotes(line: Column, separator: str) -> Column:
-    """Whether a line's last field opens a quote that it does not close."""
-    last_field = F.element_at(split_fields(line, F.lit(separator)), -1)
-    return line.contains('"') & last_field.rlike(r'\A"(?:[^"]++|"")*+\z')
+def _field_patterns(separator: str) -> tuple[str, str]:
+    """Patterns for the separator and for a whole field. A quote that does not start a field is plain text."""
+    first, *rest = (rf"\x{{{ord(character):x}}}" for character in separator)
+    literal = first + "".join(rest)
+    return literal, rf'(?:{_OPEN_QUOTE}"|(?!"))(?:[^{first}\r]++|(?!{literal}){first})*+'
+
+
+def ends_inside_quotes(line: Column, separator: str, starts_inside: bool = False) -> Column:
+    """Whether a quoted field is open at the end of a line that starts a record, or that continues a quoted field."""
+    literal, field = _field_patterns(separator)
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    is_open = text.rlike(rf"\A(?:{field}(?:{literal}|\r))*+{_OPEN_QUOTE}\z")
+    return F.when(line.contains('"'), is_open).otherwise(starts_inside)
+
+
+def is_blank(line: Column, separator: str) -> Column:
+    """Whether a line holds nothing but white space that separates no fields."""
+    return F.ltrim(line, F.lit("".join(space for space in " \t\r" if space not in separator))) == ""
+
+
+def split_records(text: Column, separator: str) -> Column:
+    """The records that are not blank in a text whose line feeds are all quoted; a carriage return may end one too."""
+    literal, field = _field_patterns(separator)
+    records = F.regexp_extract_all(text, F.lit(rf"(?:{field}{literal})*+(?:{field}|{_OPEN_QUOTE})"), 0)
+    return F.filter(records, lambda record: ~is_blank(record, separator))
+
+
+def has_stray_quote(field: Column) -> Column:
+    """Whether a field spans lines and goes on after its closing quote, which was then meant to open another field."""
+    return field.contains("\n") & ~field.rlike(rf'\A{_OPEN_QUOTE}"\z')

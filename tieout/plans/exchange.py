@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from tieout.plans.batch import Batch, batch_folder, newest_request_first
 from tieout.plans.publishing import write_comparison
-from tieout.plans.reports import compare_stored_extracts, report_sizes, summarize_run
+from tieout.plans.reports import SOURCE_COLUMNS, compare_stored_extracts, report_sizes, summarize_run
 from tieout.scope import Period
 from tieout.session import run_together
-from tieout.sources.delimited import EXTRACT_SEPARATOR, REPORT_SEPARATOR, Loaded, read_delimited, write_delimited
+from tieout.sources.delimited import (
+    EXTRACT_SEPARATOR,
+    REPORT_SEPARATOR,
+    Loaded,
+    load_delimited,
+    read_delimited,
+    write_delimited,
+)
 from tieout.sources.store import StoredTable, VersionedFolder
 from tieout.terms import DOWNSTREAM, GL
 
@@ -72,6 +79,13 @@ def exported_path(spark: SparkSession, output_dir: str, batch_id: str, side: str
     return paths[-1]
 
 
+def load_extract(
+    spark: SparkSession, side: str, path: str, separator: str = EXTRACT_SEPARATOR, quoted_line_breaks: bool = True
+) -> Loaded:
+    """Load one side's files, each of which must have that side's reference column."""
+    return load_delimited(spark, path, separator, quoted_line_breaks, [SOURCE_COLUMNS[side]["reference_no"]])
+
+
 def reconcile_loaded(
     ledger: Loaded, downstream: Loaded, output_dir: str, batch_id: str, period: Period | None
 ) -> tuple[DataFrame, DataFrame]:

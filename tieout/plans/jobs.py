@@ -18,7 +18,7 @@ from tieout.plans.database_extracts import DatabaseSource
 from tieout.scope import DEFAULT_SCOPE, Period, Scope
 from tieout.session import run_together
 from tieout.sources.database import Database
-from tieout.sources.delimited import EXTRACT_SEPARATOR, load_delimited
+from tieout.sources.delimited import EXTRACT_SEPARATOR
 from tieout.sources.schemas import HISTORIES, INTEGER, TABLE_SCHEMAS, TEXT, schema_of
 from tieout.sources.scratch import output_folder, scratch_table
 from tieout.sources.store import StoredTable, VersionedFolder, dedicate
@@ -64,12 +64,13 @@ def reconcile_files(
 ) -> DataFrame:
     """Compare two delimited extracts, each a file or a folder of files, in file order, and publish the reports.
 
-    Records with too many fields are quarantined. Without ``quoted_line_breaks``, many tasks read even a single file.
+    Records with too many fields are quarantined. Nothing is published if a file lacks its reference column or has a
+    quote that swallows records. Without ``quoted_line_breaks``, any record of several lines counts as such.
     """
     loaded = run_together(
         spark,
-        partial(load_delimited, spark, ledger_path, ledger_separator, quoted_line_breaks),
-        partial(load_delimited, spark, downstream_path, downstream_separator, quoted_line_breaks),
+        partial(exchange.load_extract, spark, GL, ledger_path, ledger_separator, quoted_line_breaks),
+        partial(exchange.load_extract, spark, DOWNSTREAM, downstream_path, downstream_separator, quoted_line_breaks),
     )
     return exchange.reconcile_loaded(*loaded, output_folder(spark, output_dir), batch_id or new_batch_id(), period)[0]
 
@@ -82,8 +83,8 @@ def export_batch(spark: SparkSession, output_dir: str, batch_id: str) -> DataFra
 
 def reconcile_export(spark: SparkSession, output_dir: str, batch_id: str, period: Period) -> DataFrame:
     """Reconcile a batch from its exported files alone, publish, and return both reports with the announcement."""
-    paths = [exchange.exported_path(spark, output_dir, batch_id, side) for side in (GL, DOWNSTREAM)]
-    loaded = run_together(spark, *(partial(load_delimited, spark, path, EXTRACT_SEPARATOR) for path in paths))
+    paths = {side: exchange.exported_path(spark, output_dir, batch_id, side) for side in (GL, DOWNSTREAM)}
+    loaded = run_together(spark, *(partial(exchange.load_extract, spark, *located) for located in paths.items()))
     compared, summary = exchange.reconcile_loaded(*loaded, output_dir, batch_id, period)
     announced = {name: F.lit(value) for name, value in summary.first().asDict().items()}
     in_gl_report = F.col("report") == GL_REPORT

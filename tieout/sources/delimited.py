@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import urllib.parse
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.delimited import BYTE_ORDER_MARK, ends_inside_quotes, split_fields
-from tieout.sources.schemas import TEXT, schema_of
-from tieout.sources.scratch import measured_scratch_table
-from tieout.sources.tables import STRICT_READ
+from tieout.functions.delimited import BYTE_ORDER_MARK, unquote
+from tieout.operators.columns import check_file_columns, clean_name
+from tieout.sources.files import STRICT_READ
+from tieout.sources.records import MAX_RECORD_LINES, Records, read_records
+from tieout.sources.scratch import scratch_table
 
 EXTRACT_SEPARATOR = ";"
 REPORT_SEPARATOR = ","
 
-# A file whose fields hold line breaks cannot be split between tasks, so files are kept to a readable size.
+# Files of this many records still open in a spreadsheet.
 RECORDS_PER_FILE = 1_000_000
 
+MAX_HEADERS = 1_000
+
 # Spark's defaults would trim values, escape quotes with a backslash and cut times to milliseconds.
 _WRITE_OPTIONS = {
     "header": True,
@@ -33,11 +37,9 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, **STRICT_READ}
 
-# The column that orders loaded records: by file, by the part that one task read, and by a number that rises in it.
+# The column that orders loaded records as their files do; see ``Records``.
 PLACE_IN_FILES = "_place_in_files"
 
-_RAW_RECORD = "_raw_record"
-
 
 def write_delimited(
     rows: DataFrame, path: str, separator: str, byte_order_mark: bool = False, partition_by: Sequence[str] = ()
@@ -58,41 +60,64 @@ class Loaded(NamedTuple):
     overlong_count: int
 
 
-def load_delimited(spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool = True) -> Loaded:
-    """Parse a file, or a folder of files with one header, once. The records get the column ``PLACE_IN_FILES``.
-
-    All cells are text, which keeps leading zeros, and a short record ends in nulls. Only a task that reads a file from
-    its start can tell a quoted line break from the end of a record. Files that are declared free of
-    ``quoted_line_breaks`` are therefore read by many tasks each, and refused if they have one after all.
+def _distinct_headers(records: Records, path: str, required: Sequence[str]) -> dict[int, list[str]]:
+    """The names in each checked header, by its hash and in the order of the files. A nameless column gets a number."""
+    grouped = records.headers.groupBy("fields").agg(F.min("file_no").alias("file_no"), F.count("*").alias("files"))
+    first_uses = grouped.join(records.files, "file_no").orderBy("file_no").limit(MAX_HEADERS + 1)
+    found = first_uses.select(F.xxhash64("fields"), F.transform("fields", unquote), "file_path", "files").collect()
+    if not 0 < len(found) <= MAX_HEADERS:
+        raise ValueError(f"{path} must have from 1 to {MAX_HEADERS} different headers")
+    headers, uses = {}, []
+    for header_id, names, first_file, files in found:
+        headers[header_id] = [name if clean_name(name) else f"_c{index}" for index, name in enumerate(names)]
+        uses.append((headers[header_id], urllib.parse.unquote(first_file), files))
+    check_file_columns(uses, required, "the extract")
+    return headers
+
+
+def load_delimited(
+    spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool = True, required: Sequence[str] = ()
+) -> Loaded:
+    """Parse a file, or a folder of files, once and with many tasks per file. Records get the column ``PLACE_IN_FILES``.
+
+    All cells are text, which keeps leading zeros. An empty cell is null, and a short record ends in nulls. Each file is
+    read by its own header: columns are matched by their cleaned names, keep their first spelling, and are null in the
+    files that lack them. A file without a ``required`` column raises ``KeyError``, and one whose quotes do not add up
+    ``ValueError``. Without ``quoted_line_breaks``, so does any record of more than one line.
     """
-    if not quoted_line_breaks:
-        lines = spark.read.options(**STRICT_READ).text(path)
-        if broken := lines.where(ends_inside_quotes(F.col("value"), separator)).select("_metadata.file_path").first():
-            raise ValueError(f"{broken.file_path} has a line break inside quotes")
-    options = {**_READ_OPTIONS, "sep": separator, "multiLine": quoted_line_breaks, "enforceSchema": False}
-    reader = spark.read.options(**options)
-    header = reader.csv(path).schema
-    parsed = reader.csv(path, schema_of(header, **{_RAW_RECORD: TEXT}), columnNameOfCorruptRecord=_RAW_RECORD)
-
-    raw = F.col(_RAW_RECORD)
-    too_long = F.array_size(split_fields(raw, F.lit(separator))) > len(header)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("no"))
-    cells = F.array(*(F.col("`" + name.replace("`", "``") + "`") for name in header.names))
-    stored, counts = measured_scratch_table(
-        parsed.select(cells.alias("cells"), place.alias("place"), F.when(too_long, raw).alias("record_text")),
-        records=F.count("*"),
-        overlong=F.count("record_text"),
-    )
-    named = (F.col("cells")[index].alias(name) for index, name in enumerate(header.names))
-    records = stored.where("record_text IS NULL").select(*named, F.col("place").alias(PLACE_IN_FILES))
-    overlong = stored.select("place.file_path", F.btrim("record_text", F.lit("\r\n")).alias("record_text")).dropna()
-    return Loaded(records, counts["records"] - counts["overlong"], overlong, counts["overlong"])
+    records = read_records(spark, path, separator, MAX_RECORD_LINES if quoted_line_breaks else 1)
+    headers, body = _distinct_headers(records, path, required), records.body
+    if len(headers) > 1:
+        body = body.join(scratch_table(records.headers.select("file_no", F.xxhash64("fields").alias("id"))), "file_no")
+
+    def by_header(numbers: list[int]) -> Column:
+        if len(set(numbers)) == 1:
+            return F.lit(numbers[0])
+        return F.map_from_arrays(F.lit(list(headers)), F.lit(numbers))[F.col("id")]
+
+    def cell(name: str) -> Column:
+        field = F.get("fields", by_header([indices.get(clean_name(name), -1) for indices in positions]))
+        return F.nullif(unquote(field), F.lit("")).alias(name)
+
+    positions = [{clean_name(name): index for index, name in enumerate(names)} for names in headers.values()]
+    spellings = {}
+    for name in (name for names in headers.values() for name in names):
+        spellings.setdefault(clean_name(name), name)
+
+    fits = F.col("n_fields") <= by_header([len(names) for names in headers.values()])
+    record_count, overlong_count = body.agg(F.count_if(fits), F.count_if(~fits)).first()
+    cells = body.where(fits).select(*map(cell, spellings.values()), F.col("place").alias(PLACE_IN_FILES))
+    overlong = body.where(~fits & F.lit(overlong_count > 0)).join(records.files, "file_no").orderBy("place")
+    raw = overlong.select("file_path", F.array_join("fields", separator).alias("record_text"))
+    return Loaded(cells, record_count, raw, overlong_count)
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file, or a folder of files with one header, in which a record with too many fields is an error.
+    """Read a file or a folder of files, in which a record with too many fields is an error.
 
-    Without a schema all columns are text. With one, columns are taken by position and every record must fit it.
+    Without a schema, this is ``load_delimited`` less the order of the records. A schema is for reading back what
+    ``write_delimited`` wrote, whose files are small enough for one task each. Columns are then taken by position, and
+    every record must fit them.
     """
     if schema:
         return spark.read.options(sep=separator, **_READ_OPTIONS).csv(path, schema=schema, mode="FAILFAST")
