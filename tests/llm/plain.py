@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +91,81 @@ def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def repair_of(turns: Sequence[tuple[int | None, str | None, str | None]]) -> tuple:
+    """One conversation's gaps, three fault counts, illegal pairs, cost, audit and digest, from its ordered turns."""
+    faults, seen = [], set()
+    for _, role, text in turns:
+        last = "".join(words_of(text))[-1:]
+        checks = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        faults.append(next((fault for fault, applies in checks.items() if applies), None))
+        seen.add((role, text))
+
+    # The best cost, audit and lines from each turn on, by the initial of the last role so far.
+    follows, best = {"": "su", "s": "u", "u": "a", "a": "u"}, {}
+    for place in reversed(range(len(turns) + 1)):
+        options = {last: [(0, "", ())] if place == len(turns) and last in ("", "a") else [] for last in follows}
+
+        def offer(last, cost, letter, role, text, rest):
+            if role is None or role[:1] in [*follows[last]]:
+                later_cost, audit, lines = rest[last if role is None else role[0]]
+                options[last].append((cost + later_cost, letter + audit, (f"{role}:{text}",) * bool(role) + lines))
+
+        for last in follows if place < len(turns) else ():
+            _, role, text = turns[place]
+            offer(last, 4, "D", None, None, best)
+            if faults[place] in (None, "truncated"):
+                for cost, letter, new_role in ((0, "K", role or "?"), (3, "R", "user"), (3, "R", "assistant")):
+                    offer(last, cost + 3 * bool(faults[place]), letter, new_role, text, best)
+        for _ in range(4):
+            best = {last: min(found, default=(math.inf, "", ())) for last, found in options.items()}
+            for last, role in product(follows, ("user", "assistant")):
+                offer(last, 3, "I", role, "", best)
+
+    numbers = {turn for turn, _, _ in turns if turn is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one + other not in ("su", "ua", "au") for one, other in pairwise((t[1] or "?")[0] for t in turns))
+    cost, audit, lines = best[""]
+    counts = map(faults.count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, audit, sha256("\n".join(lines))
+
+
+def sorted_groups(rows: Iterable[tuple]) -> dict[object, list[tuple]]:
+    """The rest of each row by its first value, all sorted with nulls first."""
+    grouped = defaultdict(list)
+    for first, *rest in sorted(rows, key=lambda row: [(value is not None, value) for value in row]):
+        grouped[first].append(tuple(rest))
+    return grouped
+
+
+def leaf_of(doc_id, text, lang, source, n_chars) -> str:
+    values = (doc_id, source, lang, n_chars, text)
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def tree_of(nodes: list[str], arity: int) -> tuple[str, list[str]]:
+    """The root, and each leaf's siblings from the bottom up."""
+    places, siblings = list(range(len(nodes))), [""] * len(nodes)
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for leaf, place in enumerate(places):
+            siblings[leaf] += "".join(node for at, node in enumerate(runs[place // arity]) if at != place % arity)
+        nodes, places = [sha256("".join(run)) for run in runs], [place // arity for place in places]
+    return nodes[0], siblings
+
+
+def proofs_of(rows: Sequence[tuple], arity: int = 3) -> list[tuple]:
+    """Per row of ``DOCUMENT``: its id, leaf, subroot, root and the digest of its siblings."""
+    sources = sorted_groups((row[3], row[0], leaf_of(*row)) for row in rows)
+    trees = [tree_of([leaf for _, leaf in leaves], arity) for leaves in sources.values()]
+    root, above = tree_of([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, leaf, subroot, root, sha256(own + upper))
+        for leaves, (subroot, below), upper in zip(sources.values(), trees, above)
+        for (doc_id, leaf), own in zip(leaves, below)
+    ]
