@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -54,19 +55,29 @@ def test_code_lengths_are_those_of_the_textbook_coder(model):
     assert list(model.trees) == list(SYLLABLES) and np.allclose(model.code_lengths(pa.array(texts))[0], expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
-    pruned = train_language_model(table(spark, LABELLED), order=3, max_nodes=800)
-    assert 0 < sum(len(tree.nodes) for tree in pruned.trees.values()) <= 800
+def test_a_large_language_keeps_even_the_contexts_that_it_saw_once(spark):
+    training = [*(prose(n, 2000) for n in range(120)), "a quixotic jay"]
+    texts = [prose(999, 40), "quixotic", "quick jazz"]
+    assert sum(map(len, training)) > 1_000_000
+    found, _ = train_language_model(table(spark, [("kl", text) for text in training])).code_lengths(pa.array(texts))
+    assert np.allclose(found, [[textbook_bits(training, text, 4) for text in texts]])
+
+
+def test_every_context_gives_a_distribution(model):
     for context in (b" ka", b"kal", b"qqq", b"zzo"):
-        bits = pruned.trees["kl"].code_lengths(int.from_bytes(context) * 256 + np.arange(256), 3)
+        bits = model.trees["kl"].code_lengths(int.from_bytes(context) * 256 + np.arange(256), 3)
         assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
-def test_what_is_pruned_stays_as_likely_as_it_was_frequent(spark):
-    # Half of what follows an "a" is one of 24 letters that are each too rare to keep.
-    rows = [("xx", "ab " * 2400), *(("xx", f"a{letter} " * 100) for letter in "cdefghijklmnopqrstuvwxyz")]
-    tree = train_language_model(table(spark, rows), order=1, max_nodes=40).trees["xx"]
-    assert tree.code_lengths(np.array([int.from_bytes(b"ab")]), 1) == pytest.approx([1], abs=0.01)
+def test_the_sample_is_bounded_per_language_and_a_rare_one_keeps_all(spark):
+    common = [("xx", "".join(letters)) for letters in product("abcdefgh", repeat=3)]
+    trees = train_language_model(table(spark, [*common, ("yy", "one"), ("yy", "two")]), max_texts=20).trees
+    assert {language: tree.bytes_seen for language, tree in trees.items()} == {"xx": 60, "yy": 6}
+
+
+def test_a_model_that_is_too_large_is_refused_and_not_cut(spark):
+    with pytest.raises(ValueError, match="max_nodes"):
+        train_language_model(table(spark, LABELLED), order=3, max_nodes=800)
 
 
 def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, model):

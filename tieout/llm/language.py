@@ -10,7 +10,7 @@ shouting, numbers and markup do not count as a language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,13 +61,12 @@ def _grams(strings: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 class ContextTree:
     """One language's frozen statistics, as the bits for each byte in each context and for each escape."""
 
-    def __init__(self, nodes: np.ndarray, counts: np.ndarray, context_totals: np.ndarray):
-        """``nodes`` are sorted, and hold every node's suffix too. What pruning took from a total counts as escapes."""
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray):
+        """``nodes`` are sorted, and hold every node's suffix too."""
         opens = changes(nodes >> 8)
         context_of = np.cumsum(opens) - 1
         distinct = np.bincount(context_of)
-        mass = context_totals[opens] + distinct
-        escapes = mass - np.bincount(context_of, counts)
+        mass = np.bincount(context_of, counts) + distinct
 
         # A context's bytes are among its suffix's, so exclusion shrinks the suffix's mass by a fixed amount.
         context_bytes = (np.frexp(nodes)[1].astype(np.int64) - 1) // 8 - 1
@@ -76,7 +75,7 @@ class ContextTree:
         remaining = 1 - excluded / mass[context_of[suffix[opens]]]
 
         self.nodes, self.node_bits = nodes, np.log2(mass[context_of] / counts)
-        self.contexts, self.escape_bits = nodes[opens] >> 8, np.log2(mass / escapes * remaining)
+        self.contexts, self.escape_bits = nodes[opens] >> 8, np.log2(mass / distinct * remaining)
         self.novel_bits = np.log2(256 - distinct[0])
         self.bytes_seen = mass[0] - distinct[0]
 
@@ -138,33 +137,45 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                     grams, counts = np.unique(_grams(strings[rows], order)[0], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
-    partial = labelled.select("lang", "text").dropna().mapInArrow(count, "lang string, gram long, count long")
+    partial = labelled.mapInArrow(count, "lang string, gram long, count long")
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def train_language_model(labelled: DataFrame, order: int = 4, max_nodes: int = 4_000_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``. Repeated rows count repeatedly.
+def _sample_per_language(labelled: DataFrame, max_texts: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of at most ``max_texts`` different texts per language, chosen by hash. Only hashes are ranked."""
+    draw = F.xxhash64("text")
+    is_drawn = F.pmod(draw, "one_in") == 0
+    rates = store(labelled.groupBy("lang").agg(F.expr(f"greatest(count(*) div {2 * max_texts}, 1)").alias("one_in")))
+    drawn = labelled.join(rates, "lang").where(is_drawn).select("lang", "one_in", draw.alias("draw")).distinct()
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    cuts = store(ranked.where(F.col("rank") <= max_texts).groupBy("lang", "one_in").agg(F.max("draw").alias("cut")))
+    return labelled.join(cuts, "lang").where(is_drawn & (draw <= F.col("cut"))).select("lang", "text")
 
-    The model travels to every task, so it has at most ``max_nodes`` nodes: each language gets an equal allowance per
-    context length, and keeps the nodes that hold at least one such part of its bytes. Rarer bytes are escaped to.
+
+def train_language_model(
+    labelled: DataFrame, order: int = 4, max_texts: int = 10_000, max_nodes: int = 4_000_000
+) -> LanguageModel:
+    """Count contexts of up to ``order`` bytes in the whole ``text`` of rows that have a ``lang``.
+
+    Each language learns from a fixed sample of at most ``max_texts`` different texts, so a rare one keeps all it has.
+    Repeated rows count repeatedly. Every node that is counted is kept. The model travels to every task, so one of more
+    than ``max_nodes`` nodes raises ``ValueError``.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order is 0 to {MAX_ORDER}, not {order}")
     with workspace(labelled.sparkSession) as store:
-        grams = store(_count_grams(labelled, order))
-        totals = grams.groupBy("lang").agg(F.sum("count").alias("total"))
-        allowance = max_nodes / max(1, totals.count() * (order + 1))
+        grams = _count_grams(_sample_per_language(labelled.select("lang", "text").dropna(), max_texts, store), order)
         suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(size)) + (1 << 8 * size) for size in range(1, order + 2)))
-        counts = grams.withColumn("node", F.explode(suffixes)).groupBy("lang", "node").agg(F.sum("count").alias("n"))
-        context = Window.partitionBy("lang", F.shiftright("node", 8))
-        counts = counts.withColumn("context_total", F.sum("n").over(context))
-        kept = counts.join(totals, "lang").where(F.col("n") * allowance >= F.col("total"))
-        nodes = kept.select("lang", "node", "n", "context_total").toArrow().sort_by("node")
+        by_node = grams.withColumn("node", F.explode(suffixes)).groupBy("lang", "node")
+        counts = store(by_node.agg(F.sum("count").alias("n")))
+        if (n_nodes := counts.count()) > max_nodes:
+            raise ValueError(f"the model has {n_nodes} nodes; lower max_texts or the order, or raise max_nodes")
+        nodes = counts.toArrow().sort_by("node")
 
     trees = {}
     for language in sorted(nodes["lang"].unique().to_pylist()):
         own = nodes.filter(pc.equal(nodes["lang"], language))
-        trees[language] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), own["context_total"].to_numpy())
+        trees[language] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy())
     return LanguageModel(trees, order)
 
 
