@@ -59,6 +59,38 @@ def test_blocks_are_read_as_a_browser_shows_them(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+INTERRUPTIONS = {
+    "unclosed drawing": '<div><svg><path d="M0"></div>',
+    "unclosed drawing in a link": '<a href="/"><svg><text>logo</a>',
+    "unclosed drawing without a parent": "<svg><g><text>label",
+    "nested drawings": "<svg><svg><text>inner</text></svg><text>outer</text><title/></path></svg>",
+    "markup in a drawing": "<svg><foreignObject><div><p>legend</p></div></foreignObject><text>axis</text></svg>",
+    "unclosed choices": "<form><select><option>a<input></form>",
+    "unclosed template": "<div><template><div><p>row</p></div></div>",
+    "unquoted script address": "<script src=https://cdn.example.com/>var code = 1;</script>",
+    "script with a slash": '<script src="a.js"/>var code = 1;</script>',
+    "frame that closes itself": '<iframe src="a.html"/>',
+}
+
+
+@pytest.mark.parametrize("interruption", INTERRUPTIONS)
+def test_unseen_markup_neither_leaks_nor_swallows_the_article(extractor, interruption):
+    page = f"<article><h1>{HEADLINE}</h1><p>{FIRST}</p>{INTERRUPTIONS[interruption]}<p>{SECOND}</p></article>"
+    assert [block.text for block in Page(page).blocks] == [HEADLINE, FIRST, SECOND]
+    assert extractor.main_texts(pa.array([page] * 2)).to_pylist() == [f"{HEADLINE}\n{FIRST}\n{SECOND}"] * 2
+
+
+def test_unknown_elements_and_formulas_stay_inside_their_line():
+    formula = "<math><semantics><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x+1</annotation></semantics></math>"
+    page = Page(f"<p>The toll is <x-price>five euros</x-price> for {formula} axles.</p>")
+    assert [block.text for block in page.blocks] == ["The toll is five euros for x+1 axles."]
+
+
+def test_a_custom_element_around_blocks_is_their_ancestor():
+    page = Page('<app-box class="sidebar"><p>inside</p></app-box><p>outside</p>')
+    assert [page.elements[page.elements[block.element].parent].tag for block in page.blocks] == ["app-box", ""]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_a_hand_written_layout(extractor, layout):
     page = f"<html><head><title>{HEADLINE} - Daily</title></head><body>{LAYOUTS[layout]}</body></html>"

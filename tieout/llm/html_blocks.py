@@ -7,18 +7,26 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# HTML elements by their part in the layout: those inside a line, breaks, and those that show no text of the page.
-_INLINE = frozenset(
-    "a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd link mark "
-    "meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u "
-    "var wbr".split()
+# HTML elements by their part in the layout: blocks and form controls, breaks, those whose content is not markup, and
+# those whose markup shows no text of the page. Every other element stays inside its line.
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_BLOCKS = HEADINGS | frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form head header hgroup html label legend li main menu nav ol optgroup option p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset({"br", "hr"})
-_UNSEEN = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
-    for tag in "iframe noscript script select style svg template textarea title".split()
+_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript script style textarea title".split()
+}
+_UNSEEN = frozenset("annotation annotation-xml audio canvas datalist select svg template video".split())
+
+# The start tags that show a drawing or a list of choices to have been left open.
+_FOREIGN_TO = {
+    "svg": _BLOCKS | _BREAKS | frozenset("b code em i img small span strong sub sup u".split()),
+    "select": _BLOCKS - {"optgroup", "option"} | {"input", "select", "textarea"},
 }
-HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # The open elements that a start tag ends, besides a paragraph and the page's head.
 _ENDS = {
@@ -63,6 +71,35 @@ def _clean(parts: list[str]) -> str:
     return " ".join("".join(decoded).split())
 
 
+class _Unseen:
+    """The open tags from an element that shows no text downwards. There are none while the page's text is read."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self._counts = Counter()
+
+    def open(self, tag: str) -> None:
+        self.tags.append(tag)
+        self._counts[tag] += 1
+
+    def close(self, tag: str) -> bool:
+        """End the innermost element with this tag, and tell whether there was one."""
+        before = self._counts[tag]
+        while before and self._counts[tag] == before:
+            self._counts[self.tags.pop()] -= 1
+        return bool(before)
+
+    def close_all(self) -> None:
+        self.tags.clear()
+        self._counts.clear()
+
+    def is_drawing(self) -> bool:
+        return self._counts["svg"] > self._counts["foreignobject"]
+
+    def cannot_hold(self, tag: str) -> bool:
+        return tag in _FOREIGN_TO.get(self.tags[0], ()) and not self._counts["foreignobject"]
+
+
 class Page:
     """A page's ``title``, ``elements`` and ``blocks``. Element 0 stands for the page itself."""
 
@@ -70,31 +107,40 @@ class Page:
         self.title = ""
         self.elements = [Element("", "", 0)]
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [0], Counter()
+        self._open, self._open_tags, self._unseen = [0], Counter(), _Unseen()
+        self._open_inline, self._never_closed = {}, set()
         self._text, self._link_text, self._lead_in, self._link_depth = [], [], "", 0
 
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup["tag"] or "").lower()
+            position, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
             if markup["closing"]:
                 self._end(tag)
-            elif tag in _UNSEEN:
-                position = position if markup["attributes"].endswith("/") else self._skip(html, tag, position)
             elif tag:
-                self._start(tag, markup["attributes"])
+                if self._unseen.tags and self._unseen.cannot_hold(tag):
+                    self._unseen.close_all()
+                if tag in _RAW_TEXT and not self._unseen.is_drawing():
+                    position = self._skip(html, tag, position, attributes.endswith("/"))
+                elif not self._unseen.tags and tag not in _UNSEEN:
+                    self._start(tag, attributes)
+                elif not attributes.endswith("/"):
+                    self._unseen.open(tag)
         self._add_text(html[position:])
         self._end_block()
 
-    def _skip(self, html: str, tag: str, start: int) -> int:
-        closing = _UNSEEN[tag].search(html, start)
-        end = closing.start() if closing else len(html)
+    def _skip(self, html: str, tag: str, start: int, has_slash: bool) -> int:
+        """Where an element of raw text ends. A slash closes its start tag only if no end tag follows at all."""
+        closing = None if tag in self._never_closed else _RAW_TEXT[tag].search(html, start)
+        if not closing:
+            self._never_closed.add(tag)
+            return len(html) if tag in ("script", "style") and not has_slash else start
         if tag == "title":
-            self.title = self.title or _clean([html[start:end]])
-        return end
+            self.title = self.title or _clean([html[start : closing.start()]])
+        return closing.end()
 
     def _add_text(self, text: str) -> None:
-        if text and (self._text or not text.isspace()):
+        if text and not self._unseen.tags and (self._text or not text.isspace()):
             self._text.append(text)
             if self._link_depth:
                 self._link_text.append(text)
@@ -105,30 +151,47 @@ class Page:
         self._text, self._link_text, self._lead_in = [], [], ""
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _INLINE:
+        if tag in _BREAKS:
+            self._end_block()
+        elif tag in _BLOCKS:
+            self._end_block()
+            while self.elements[self._open[-1]].tag in ("p", "head", *_ENDS.get(tag, ())):
+                self._pop()
+            # A custom element that turns out to hold blocks is a container like any other.
+            for wrapper in self._open_inline.items():
+                if "-" in wrapper[0]:
+                    self._push(*wrapper)
+            self._open_inline.clear()
+            self._push(tag, attributes)
+        else:
+            if not attributes.endswith("/"):
+                self._open_inline[tag] = attributes
             if tag == "a":
                 self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             if not self._text:
                 self._lead_in = self._lead_in or tag
-            return
-        self._end_block()
-        if tag not in _BREAKS:
-            while self.elements[self._open[-1]].tag in ("p", "head", *_ENDS.get(tag, ())):
-                self._pop()
-            self.elements.append(Element(tag, attributes, self._open[-1]))
-            self._open.append(len(self.elements) - 1)
-            self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
+        if self._unseen.tags:
+            if self._unseen.close(tag) or not (self._open_tags[tag] or tag in self._open_inline):
+                return
+            self._unseen.close_all()
+        was_inline = self._open_inline.pop(tag, None) is not None
         if tag == "a":
             self._link_depth = 0
-        elif self._open_tags[tag]:
+        elif self._open_tags[tag] and not was_inline:
             self._end_block()
+            self._open_inline.clear()
             while self._pop() != tag:
                 pass
         elif tag == "p":
             self._end_block()
 
+    def _push(self, tag: str, attributes: str) -> None:
+        self.elements.append(Element(tag, attributes, self._open[-1]))
+        self._open.append(len(self.elements) - 1)
+        self._open_tags[tag] += 1
+
     def _pop(self) -> str:
         tag = self.elements[self._open.pop()].tag
         self._open_tags[tag] -= 1
