@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from tests.llm.plain import documents, measures_of, prose
 from tests.support import frame
@@ -71,7 +72,33 @@ def test_the_classifier_reads_to_the_end_of_a_text(spark):
     assert [row.predicted for row in scored_after_training(spark, 90, 400)] == [1, 0, 0]
 
 
-def test_too_little_text_for_trained_dictionaries_still_ranks_good_above_bad(spark):
+@pytest.mark.parametrize("words", [1, 400])
+def test_measures_are_those_of_plain_calls_with_trained_dictionaries(spark, words):
+    docs = documents(spark, [(n, (junk, prose)[n % 2](n, words)) for n in range(90)])
+    labels = frame(spark, "doc_id long, label int", [(n, n % 2) for n in range(90)])
+    classifier = train_compression_classifier(docs, labels)
+    dictionaries = [zstandard.ZstdCompressionDict(content) for content in classifier.dictionaries]
+    assert all(dictionary.dict_id() for dictionary in dictionaries)
+
+    def size(data, dictionary):
+        compress = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_dict_id=False).compress
+        return sum(len(compress(data[at : at + 1024])) - len(compress(b"")) for at in range(0, len(data), 1024))
+
+    texts = [prose(100, 900), junk(101, 300), "é" * 1500, "k"]
+    for row in score_quality(documents(spark, enumerate(texts)), classifier).collect():
+        good, bad = (size(row.text.encode(), dictionary) / len(row.text.encode()) for dictionary in dictionaries)
+        assert (row.advantage, row.density) == pytest.approx((bad - good, min(good, bad)))
+
+
+def test_texts_without_content_are_rejected(spark, sample_dir, sample_docs):
+    labels = read_table(spark, sample_dir, "labels").withColumnRenamed("quality", "label")
+    word = sample_docs.first().text.split()[0]
+    hollow = documents(spark, enumerate([None, "", " " * 500, f"{word} " * 80, f"{word} " * 9000]))
+    scored = score_quality(hollow, train_compression_classifier(sample_docs, labels))
+    assert [row.predicted for row in scored.collect()] == [0] * 5
+
+
+def test_little_training_text_still_ranks_good_above_bad(spark):
     good, *bad = (row.score for row in scored_after_training(spark, 90, 8))
     assert good > max(bad)
 

@@ -2,10 +2,14 @@
 
 A compressor soon learns from the text itself and forgets its dictionary, so texts are compressed in short pieces. The
 end of a long text then counts as much as its start.
+
+Text that only repeats itself shrinks to almost nothing under either dictionary, so their difference cannot judge it.
+Calibration therefore also looks at a text's density: how much of it is left after compression.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,37 +31,49 @@ _SEGMENT_BYTES = 64
 _DMER_BYTES = 6
 _MIN_TRAINING_BYTES = 16 * PIECE_BYTES
 _CALIBRATION_ONE_IN = 3
+_MEASURES = "advantage double, density double"
 
 
 class Dictionaries(NamedTuple):
     good: bytes
     bad: bytes
 
-    def advantage(self, strings: pa.Array) -> pa.Array:
-        """Per text, the bytes that the good dictionary saves over the bad one, as a share of the text's bytes."""
+    def measure(self, strings: pa.Array) -> pa.Array:
+        """Two shares of each text's bytes: what the good dictionary saves over the bad one, and what the better leaves."""
         texts = Texts.of(strings)
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
             for content in self
         )
-        shares = []
-        for start, end in pairwise(texts.offsets.tolist()):
+        sizes, frame_bytes = np.zeros((len(strings), 2)), len(good(b""))
+        for row, (start, end) in enumerate(pairwise(texts.offsets.tolist())):
             pieces = [texts.data[at : min(at + PIECE_BYTES, end)] for at in range(start, end, PIECE_BYTES)]
-            with_good, with_bad = (sum(len(compress(piece)) for piece in pieces) for compress in (good, bad))
-            shares.append((with_bad - with_good) / max(end - start, 1))
-        return pa.array(shares, pa.float64())
+            sizes[row] = [sum(len(compress(piece)) - frame_bytes for piece in pieces) for compress in (good, bad)]
+        lengths = np.maximum(np.diff(texts.offsets), 1)
+        return struct_of(advantage=(sizes[:, 1] - sizes[:, 0]) / lengths, density=sizes.min(axis=1) / lengths)
+
+
+class Curve(NamedTuple):
+    """A rising curve through some corners, which is level beyond them."""
+
+    corners: np.ndarray
+    heights: np.ndarray
+
+    def at(self, values: np.ndarray) -> np.ndarray:
+        return np.interp(values, self.corners, self.heights)
 
 
 class CompressionClassifier(NamedTuple):
-    """The dictionaries, and the corners of the rising curve that turns an advantage into the chance of being good."""
+    """The dictionaries, the ``chance`` of being good by advantage, and the ``discount`` on that chance by density."""
 
     dictionaries: Dictionaries
-    advantages: np.ndarray
-    chances: np.ndarray
+    chance: Curve
+    discount: Curve
 
     def score(self, strings: pa.Array) -> pa.Array:
-        advantage = self.dictionaries.advantage(strings)
-        return struct_of(advantage=advantage, score=np.interp(advantage.to_numpy(), self.advantages, self.chances))
+        advantage, density = (column.to_numpy() for column in self.dictionaries.measure(strings).flatten())
+        score = self.chance.at(advantage) * self.discount.at(density)
+        return struct_of(advantage=advantage, density=density, score=score)
 
 
 def _build_dictionary(examples: DataFrame, size: int, max_pieces: int) -> bytes:
@@ -67,23 +83,23 @@ def _build_dictionary(examples: DataFrame, size: int, max_pieces: int) -> bytes:
     cut = F.explode(F.transform(starts, lambda start: F.substring(data, start, PIECE_BYTES))).alias("piece")
     drawn = bounded_sample(examples.where("text != ''").select(cut), max_pieces, "piece")
     pieces = drawn.toArrow()["piece"].to_pylist()
-    content = b"".join(pieces)
-    if len(content) < _MIN_TRAINING_BYTES:
-        # Too little to select from: the text itself is the dictionary.
-        return content[:size]
-    return zstandard.train_dictionary(size, pieces, k=_SEGMENT_BYTES, d=_DMER_BYTES, level=_LEVEL).as_bytes()
+    if not pieces:
+        return b""
+    # The trainer refuses little input. Repeating all pieces alike leaves the ranking of their segments as it is.
+    samples = pieces * math.ceil(_MIN_TRAINING_BYTES / sum(map(len, pieces)))
+    return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_DMER_BYTES, level=_LEVEL).as_bytes()
 
 
-def calibrate(advantages: np.ndarray, is_good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The corners of the isotonic curve: neighbours are pooled until the share of good texts never falls.
+def calibrate(measures: np.ndarray, is_good: np.ndarray) -> Curve:
+    """The isotonic curve: neighbours are pooled until the share of good texts never falls.
 
     A logistic curve fits badly, because junk ranges from far below zero to repetitive text that no dictionary helps.
     The labels are softened as by Platt, so that a small sample claims no certainty.
     """
-    if not len(advantages):
-        return np.zeros(1), np.full(1, 0.5)
+    if not len(measures):
+        return Curve(np.zeros(1), np.full(1, 0.5))
     good, bad = is_good.sum(), (~is_good).sum()
-    values, codes, counts = np.unique(advantages, return_inverse=True, return_counts=True)
+    values, codes, counts = np.unique(measures, return_inverse=True, return_counts=True)
     totals = np.bincount(codes, np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2)))
     pools = []
     for value, total, count in zip(values, totals, counts):
@@ -93,7 +109,15 @@ def calibrate(advantages: np.ndarray, is_good: np.ndarray) -> tuple[np.ndarray,
             total, count = total + earlier_total, count + earlier_count
         pools.append((low, value, total, count))
     table = np.array(pools)
-    return table[:, :2].ravel(), np.repeat(table[:, 2] / table[:, 3], 2)
+    return Curve(table[:, :2].ravel(), np.repeat(table[:, 2] / table[:, 3], 2))
+
+
+def _discount(densities: np.ndarray, is_good: np.ndarray) -> Curve:
+    """The share of good texts by density, relative to its peak. Once any text is bad, one without content is too."""
+    if is_good.all():
+        return Curve(np.zeros(1), np.ones(1))
+    corners, shares = calibrate(densities[densities > 0], is_good[densities > 0])
+    return Curve(np.append(0, corners), np.append(0, shares / shares[-1]))
 
 
 def train_compression_classifier(
@@ -118,18 +142,18 @@ def train_compression_classifier(
             good=_build_dictionary(examples.where(~calibrates & F.col("is_good")), dictionary_bytes, max_pieces),
             bad=_build_dictionary(examples.where(~calibrates & ~F.col("is_good")), dictionary_bytes, max_pieces),
         )
-        advantage = map_texts(dictionaries.advantage, "double", chunk_bytes=_CHUNK_BYTES).alias("advantage")
-        measured = examples.where(calibrates).select(advantage, "is_good", "doc_id")
-        points = bounded_sample(measured, max_examples, "doc_id")
-        advantages, is_good, _ = (column.to_numpy() for column in points.toArrow().columns)
-    return CompressionClassifier(dictionaries, *calibrate(advantages, is_good))
+        measures = map_texts(dictionaries.measure, _MEASURES, chunk_bytes=_CHUNK_BYTES).alias("measures")
+        measured = examples.where(calibrates).select(measures, "is_good", "doc_id")
+        points = bounded_sample(measured, max_examples, "doc_id").select("measures.*", "is_good")
+        advantages, densities, is_good = (column.to_numpy() for column in points.toArrow().columns)
+    return CompressionClassifier(dictionaries, calibrate(advantages, is_good), _discount(densities, is_good))
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier, threshold: float = 0.3) -> DataFrame:
-    """Add the whole text's ``advantage``, its chance ``score`` of being good, and ``predicted``: 1 from the threshold.
+    """Add the whole text's ``advantage``, ``density``, chance ``score`` of being good, and ``predicted`` label.
 
-    A null or empty text has no advantage either way and gets the score for 0. Each row is judged on its own, by its
-    text alone and without a shuffle.
+    The label is 1 from the threshold on. A null or empty text has no density and scores 0, unless the classifier has
+    seen no bad text. Each row is judged on its own, by its text alone and without a shuffle.
     """
-    scored = with_fields(docs, map_texts(classifier.score, "advantage double, score double", chunk_bytes=_CHUNK_BYTES))
+    scored = with_fields(docs, map_texts(classifier.score, f"{_MEASURES}, score double", chunk_bytes=_CHUNK_BYTES))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
