@@ -49,6 +49,39 @@ def test_look_alikes_are_left_alone(spark, tagger):
     assert [row.secrets for row in find_secrets(documents(spark, enumerate(texts)), tagger).collect()] == [[]] * 5
 
 
+HAND_WRITTEN_SECRETS = {
+    'password: "{}"': "p@ss!w0rd#2024",
+    "db_password={}": "Xk9$mQ2@vL7!pR4",
+    "SMTP_PASSWORD='{}'\nSMTP_PORT=587": "r&D?42(blue)Fox",
+    '{{"user": "ann", "passwd": "{}"}}': "Gr33n&T3a?Cup",
+    "Log in with the password {} and change it afterwards.": "W!nter@2031x",
+    "mysql --user root --password {} shop": "h0use#Boat@9",
+    "secret_key: {}": "u8*Kq^z2~Lm&5Rt",
+    "user=ann&token={}&page=3": "Zk81mQp0Lw7Xc2Vb",
+    "See https://maps.example.com/tiles?key={} for the map.": RANDOM,
+    "REDIS=redis://default:{}@cache.example.net:6379": "n4Vq8sLk2Pz7",
+}
+HAND_WRITTEN_HARMLESS = [
+    "Watch https://www.example.com/watch?v=dQ7w9Xg4WcZ before the lesson.",
+    f"The minutes are at https://docs.example.com/document/d/1{RANDOM}_k-9ZpQ3xYv/edit now.",
+    f'<script src="a.js" integrity="sha384-{RANDOM}/{RANDOM[::-1]}+x"></script>',
+    f'<img alt="dot" src="data:image/png;base64,{"/".join([RANDOM, RANDOM[::-1]] * 30)}==">',
+    f"background: url(data:image/gif;base64,{RANDOM}+{RANDOM[::-1]});",
+    "Forgot your password? Write to help@example.org or ask Q&A!",
+    "Our R&D team (est. 2019) met AT&T at 10:30; tickets cost $25.",
+    "Short link: https://t.example/3xK9mQ2 (expires soon).",
+    "The key is under the mat, and the secret is patience.",
+    'name = "O\'Brien & Sons", contact = "sales@shop24.example.com"',
+]
+
+
+def test_hand_written_secrets_are_redacted_whole_and_nothing_else_is(spark, tagger):
+    expected = {place.format(secret): place.format("[SECRET]") for place, secret in HAND_WRITTEN_SECRETS.items()}
+    expected |= {text: text for text in HAND_WRITTEN_HARMLESS}
+    redacted = redact_secrets(documents(spark, enumerate(expected)), tagger)
+    assert [row.text for row in redacted.collect()] == list(expected.values())
+
+
 def test_held_out_secrets_are_found_exactly(tagger):
     texts, starts, ends = zip(*planted_examples([prose(n, 40, "ka lo mi ne su") for n in range(50)], 2000, seed=1))
     found = set(tagger.spans(Texts.of(pa.array(texts))))

@@ -12,6 +12,10 @@ from collections.abc import Iterator, Sequence
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
+_BASE64 = _ALPHANUMERIC + "+/"
+_URL_SAFE = _ALPHANUMERIC + "-_"
+_PUNCTUATION = "!#$%&*+-?@^_~"
+_RESPELLING = str.maketrans("aeios", "@310$")
 
 # Publicly documented prefixes of access tokens.
 _TOKEN_PREFIXES = "AIza AKIA ASIA gho_ ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ sk_test_ xoxb- xoxp-".split()
@@ -27,6 +31,7 @@ _ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}
 _STATEMENTS = ("the {} is {}", "my {} is {}", "use {} {}", "with {} {}")
 _KEY_PLACES = ("{}", "{}", "{}", '"{}"', "Authorization: Bearer {}", "https://api.example.com/v1?key={}&page=2")
 _PASSWORD_PLACES = ("postgres://app:{}@db.example.com:5432/main", "https://admin:{}@example.org/")
+_PUBLIC_PLACES = ("{}", "{}", "({})", 'src="{}"', '"integrity": "{}"')
 _PLACEHOLDERS = ("None", "null", "true", "${VALUE}", "<hidden>", "********", "required", "missing", "os.environ")
 _PROSE = "the report is on the table and we read it again before the next meeting with our team in the morning".split()
 
@@ -50,17 +55,17 @@ class _ExampleWriter:
         return self.random.choice([str, str, str.upper, str.capitalize])(self.random.choice(names))
 
     def key(self) -> str:
-        digits, url_safe = string.digits, _ALPHANUMERIC + "-_"
+        digits = string.digits
         makers = (
             lambda: self.random.choice(_TOKEN_PREFIXES) + self.draw(_ALPHANUMERIC, 20, 48),
             lambda: f"xoxb-{self.draw(digits, 11)}-{self.draw(digits, 12)}-{self.draw(_ALPHANUMERIC, 24)}",
             lambda: self.draw(_ALPHANUMERIC, 18, 64),
-            lambda: self.draw(url_safe, 24, 64),
+            lambda: self.draw(_URL_SAFE, 24, 64),
             lambda: self.draw(string.ascii_uppercase + digits, 20, 32),
             lambda: self.draw(string.ascii_lowercase + digits, 24, 40),
             lambda: self.draw(self.random.choice([_HEX, _HEX.upper()]), 24, 64),
-            lambda: self.draw(_ALPHANUMERIC + "+/", 30, 64) + self.draw("=", 0, 2),
-            lambda: f"eyJ{self.draw(url_safe, 17, 33)}.eyJ{self.draw(url_safe, 30, 80)}.{self.draw(url_safe, 43)}",
+            lambda: self.draw(_BASE64, 30, 64) + self.draw("=", 0, 2),
+            lambda: f"eyJ{self.draw(_URL_SAFE, 17, 33)}.eyJ{self.draw(_URL_SAFE, 30, 80)}.{self.draw(_URL_SAFE, 43)}",
         )
         return self.random.choice(makers)()
 
@@ -74,13 +79,20 @@ class _ExampleWriter:
         )
         return self.random.choice(makers)()
 
+    def punctuated_password(self) -> str:
+        makers = (lambda: self.draw(_ALPHANUMERIC, 2, 5), lambda: self.name(_PLAIN_NAMES).translate(_RESPELLING))
+        part = self.random.choice(makers)
+        body = "".join(part() + self.draw(_PUNCTUATION, 1) for _ in range(self.random.randint(2, 4)))
+        return body + self.random.choice([part(), self.draw(string.digits, 1, 4), ""])
+
     def secret(self) -> tuple[str, str]:
         """A line with a ``{}`` in it, and the secret that belongs there."""
         kind = self.random.random()
-        if kind < 0.5:
-            form = self.random.choice(_ASSIGNMENTS + _STATEMENTS)
-            return form.format(self.name(_SECRET_NAMES), "{}"), self.random.choice([self.key, self.password])()
         if kind < 0.6:
+            form = self.random.choice(_ASSIGNMENTS + _STATEMENTS)
+            maker = self.random.choice([self.key, self.password, self.punctuated_password])
+            return form.format(self.name(_SECRET_NAMES), "{}"), maker()
+        if kind < 0.7:
             return self.random.choice(_PASSWORD_PLACES), self.password()
         return self.random.choice(_KEY_PLACES), self.key()
 
@@ -106,13 +118,29 @@ class _ExampleWriter:
         )
         return self.random.choice(makers)()
 
+    def public_identifier(self) -> str:
+        """Text as random as a key, which its setting shows to be an address, a checksum or a picture."""
+        host = f"{self.random.choice(['https://', 'https://www.', 'http://', 'www.'])}{self.word()}.example.com"
+        digest = f"sha{self.random.choice([256, 384, 512])}-{self.draw(_BASE64, 43, 86)}{self.draw('=', 0, 2)}"
+        picture = f"data:image/{self.word()};base64,{self.draw(_BASE64, 40, 400)}{self.draw('=', 0, 2)}"
+        makers = (
+            lambda: f"{host}/{self.word()}?{self.draw(string.ascii_lowercase, 1, 3)}={self.draw(_URL_SAFE, 8, 34)}",
+            lambda: f"{host}/{self.word()}/{self.draw(_URL_SAFE, 10, 44)}/{self.word()}",
+            lambda: f"{host}/{self.draw(_ALPHANUMERIC, 7, 30)}",
+            lambda: digest,
+            lambda: picture,
+        )
+        return self.random.choice(_PUBLIC_PLACES).format(self.random.choice(makers)())
+
     def decoy(self) -> str:
         kind, form = self.random.random(), self.random.choice(_ASSIGNMENTS + _STATEMENTS)
         if kind < 0.1:
             return form.format(self.name(_SECRET_NAMES), self.random.choice(_PLACEHOLDERS))
         if kind < 0.3:
             return self.random.choice(_STATEMENTS).format(self.name(_SECRET_NAMES), self.prose(4) or self.word())
-        return form.format(self.name(_PLAIN_NAMES), self.look_alike()) if kind < 0.55 else self.look_alike()
+        if kind > 0.8:
+            return self.public_identifier()
+        return form.format(self.name(_PLAIN_NAMES), self.look_alike()) if kind < 0.5 else self.look_alike()
 
     def prose(self, most_words: int) -> str:
         words = self.random.choice(self.carriers)

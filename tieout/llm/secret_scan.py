@@ -18,8 +18,6 @@ from tieout.llm.texts import Texts
 TAGGED = "tagged"
 REDACTED = "[SECRET]"
 
-_EXCERPT_CHARS = 300
-
 
 class _Rule(NamedTuple):
     """The group ``secret`` of each leftmost, non-overlapping match counts if it has ``min_length`` characters."""
@@ -38,16 +36,19 @@ RULES = {
 _KINDS = [*RULES, TAGGED]
 
 
-def train_secret_tagger(docs: DataFrame, max_excerpts: int = 2_000, n_examples: int = 5_000) -> SecretTagger:
+def train_secret_tagger(
+    docs: DataFrame, max_excerpts: int = 2_000, excerpt_chars: int = 300, n_examples: int = 8_000, max_words: int = 400
+) -> SecretTagger:
     """Train the tagger on ``n_examples`` made-up secrets and look-alikes, planted in the corpus's own prose.
 
-    The prose is one short excerpt from each of a fixed sample of at most ``max_excerpts`` documents; it teaches what
-    harmless words look like in this corpus. An empty corpus gives a tagger trained on plain English words.
+    The prose is ``excerpt_chars`` from anywhere in each of a fixed sample of at most ``max_excerpts`` documents; it
+    teaches what harmless words look like in this corpus. The ``max_words`` commonest tokens get weights of their own,
+    and the others count by their shape. An empty corpus gives a tagger trained on plain English words.
     """
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpts = docs.select("doc_id", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
+    excerpts = docs.select("doc_id", F.substring("text", start, excerpt_chars).alias("excerpt"))
     sample = [excerpt for _, excerpt in bounded_sample(excerpts, max_excerpts, "doc_id").collect() if excerpt]
-    return SecretTagger.fit(list(planted_examples(sample, n_examples)))
+    return SecretTagger.fit(list(planted_examples(sample, n_examples)), max_words)
 
 
 def _find(strings: pa.Array, tagger: SecretTagger) -> dict[int, list[tuple[int, int, int]]]:
@@ -76,7 +77,8 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
     The kinds are ``assign`` (the value given to a password, token or key), ``access`` (an access key id), ``hex`` (a
     long hexadecimal string) and ``tagged`` (what the tagger finds beyond those). Spans go by start, then by kind in
-    that order, and may overlap. A null or empty text has none. Each row is scanned on its own, without a shuffle.
+    that order, and may overlap; where the tagger's labels tie, a token is no secret. A null or empty text has none.
+    Each row is scanned on its own, without a shuffle, so repeated rows get equal results.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 

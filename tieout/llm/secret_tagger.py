@@ -1,12 +1,13 @@
 """A conditional random field that tags tokens as outside a secret, as its beginning or as inside it.
 
-It sees each token's shape, the shape of the value that the token is part of, the words around that value, and what
-kind of file the text is. A value is a run of tokens without white space, quotes, brackets or other separators.
+It sees each token's shape, the shape of the value that the token is part of, the words around that value, whether it
+stands in quotes, in a URL or in encoded content, and what kind of file the text is. A value is a run of tokens without
+white space or quotes. Which other marks end it depends on that setting: ``@`` does in a URL, but not in a password.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,16 @@ _LABELS = _OUTSIDE, _BEGIN, _INSIDE = range(3)
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _FOREIGN, _SYMBOL, _SEPARATOR, _ASSIGNS = (1 << bit for bit in range(8))
 _CASES, _SHAPE = _LOWER | _UPPER | _DIGIT, _SEPARATOR - 1
 
-# Words that announce a secret.
+_SETTINGS = _BARE, _QUOTED, _IN_URL, _ENCODED = range(4)
+
+# Words that announce a secret, and words that mark content as encoded or hashed.
 _CUES = "apikey auth authorization bearer credentials key pass passphrase passwd password pwd secret token".split()
+_ENCODINGS = "base64 sha1 sha256 sha384 sha512".split()
 _CUE_REACH = 4
 
 _LENGTH_CLASS = np.searchsorted([2, 4, 6, 8, 12, 16, 20, 24, 32], np.arange(33), side="right")
 _LENGTHS = int(_LENGTH_CLASS[-1]) + 1
 _LEVELS = 4
-_MAX_WORDS = 400
 
 
 def _flags(byte: int) -> int:
@@ -71,6 +74,36 @@ def _word_hashes(tokens: Spans) -> np.ndarray:
     return tokens._replace(data=tokens.data.lower()).hashes()
 
 
+def _hashes_of(words: Sequence[str]) -> np.ndarray:
+    return Texts.of(pa.array(words)).words().hashes()
+
+
+def _values(tokens: Spans, flags: np.ndarray, hashes: np.ndarray, is_glued: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token opens a value, and the setting of its stretch: the tokens between white space or quotes."""
+    marks = np.frombuffer(tokens.data, np.uint8)[tokens.starts]
+
+    def is_one_of(characters: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters))[marks]
+
+    is_quote = is_one_of(b"\"'`")
+    begins = ~is_glued | is_quote | np.roll(is_quote, 1)
+    firsts = np.flatnonzero(begins)
+
+    def anywhere(found: np.ndarray) -> np.ndarray:
+        return np.logical_or.reduceat(found, firsts)
+
+    is_encoded = anywhere(np.isin(hashes, _hashes_of(_ENCODINGS)))
+    is_url = anywhere((hashes == _hashes_of(["//"])) & np.roll(is_one_of(b":"), 1) | (hashes == _hashes_of(["www"])))
+    is_quoted = anywhere(is_glued & np.roll(is_quote, 1)) & anywhere(np.roll(is_glued & is_quote, -1))
+    settings = np.select([is_url, is_encoded, is_quoted], [_IN_URL, _ENCODED, _QUOTED], _BARE)[np.cumsum(begins) - 1]
+
+    assigns = flags & _ASSIGNS != 0
+    may_be_content = np.where(settings == _QUOTED, ~assigns & ~is_quote, (settings == _BARE) & is_one_of(b"@&?|"))
+    leads_next_name = is_one_of(b"&?,;") & _shifted(assigns, 2, tokens.offsets) & np.roll(is_glued, -1)
+    separates = (flags & _SEPARATOR != 0) & (~may_be_content | leads_next_name)
+    return begins | separates | np.roll(separates, 1), settings
+
+
 class Lexicon(NamedTuple):
     """The sorted hashes of the words that have weights of their own, and which of them are cues."""
 
@@ -78,10 +111,10 @@ class Lexicon(NamedTuple):
     is_cue: np.ndarray
 
     @classmethod
-    def of(cls, tokens: Spans) -> Lexicon:
-        cues = Texts.of(pa.array(_CUES)).words().hashes()
+    def of(cls, tokens: Spans, max_words: int) -> Lexicon:
+        cues = _hashes_of(_CUES)
         hashes, counts = np.unique(_word_hashes(tokens), return_counts=True)
-        known = np.union1d(hashes[np.argsort(-counts, kind="stable")[:_MAX_WORDS]], cues)
+        known = np.union1d(hashes[np.argsort(-counts, kind="stable")[:max_words]], cues)
         return cls(known, np.isin(known, cues))
 
     def features(self, texts: Texts, tokens: Spans) -> Iterator[tuple[np.ndarray, int]]:
@@ -93,18 +126,17 @@ class Lexicon(NamedTuple):
         switches = np.add.reduceat(is_switch, tokens.starts, dtype=np.int32)
         yield from _shapes(flags, sizes, switches)
 
-        separates = flags & _SEPARATOR != 0
-        is_glued = _shifted(tokens.ends + 1, -1, offsets) == tokens.starts + 1
-        opens = ~is_glued | separates | np.roll(separates, 1)
+        hashes, is_glued = _word_hashes(tokens), _shifted(tokens.ends + 1, -1, offsets) == tokens.starts + 1
+        opens, settings = _values(tokens, flags, hashes, is_glued)
         firsts, value_of = np.flatnonzero(opens), np.cumsum(opens) - 1
         lasts = np.append(firsts, len(opens))[1:] - 1
         value_flags, value_sizes = np.bitwise_or.reduceat(flags, firsts), tokens.ends[lasts] - tokens.starts[firsts]
         yield 8 * opens + 4 * np.roll(opens, -1) + 2 * is_glued + (flags & _SYMBOL != 0), 16
 
-        places, known = find_sorted(self.hashes, _word_hashes(tokens))
+        places, known = find_sorted(self.hashes, hashes)
         words, n_words = np.where(known, places + 2, 1), len(self.hashes) + 2
         yield 2 * words + np.roll(opens, -1), 2 * n_words
-        yield _shifted(words, 1, offsets)[lasts][value_of], n_words
+        yield 2 * _shifted(words, 1, offsets)[lasts][value_of] + (settings == _IN_URL), 2 * n_words
         for distance in (-1, -2, -3):
             yield _shifted(words, distance, offsets)[firsts][value_of], n_words
 
@@ -113,6 +145,8 @@ class Lexicon(NamedTuple):
         for shape, count in _shapes(value_flags, value_sizes, np.add.reduceat(switches, firsts)):
             yield shape[value_of], count
             yield (2 * shape + announced)[value_of], 2 * count
+            yield shape[value_of] * len(_SETTINGS) + settings, count * len(_SETTINGS)
+        yield 2 * settings + announced[value_of], 2 * len(_SETTINGS)
 
         counts = tokens.counts()
         symbols = _level(segment_sums(flags & _SYMBOL != 0, offsets), counts, (0.1, 0.25, 0.4))
@@ -125,8 +159,8 @@ class SecretTagger(NamedTuple):
     field: Field
 
     @classmethod
-    def fit(cls, examples: list[tuple[str, int, int]], epochs: int = 3) -> SecretTagger:
-        """Learn from texts, each with the byte span of its secret."""
+    def fit(cls, examples: list[tuple[str, int, int]], max_words: int, epochs: int = 3) -> SecretTagger:
+        """Learn from texts, each with the byte span of its secret. The ``max_words`` commonest tokens get weights."""
         strings, starts, ends = zip(*examples)
         texts = Texts.of(pa.array(strings))
         tokens = texts.tokens()
@@ -134,7 +168,7 @@ class SecretTagger(NamedTuple):
         places, starts, ends = tokens.starts - texts.offsets[owners], np.array(starts)[owners], np.array(ends)[owners]
         labels = np.select([(places < starts) | (places >= ends), places == starts], [_OUTSIDE, _BEGIN], _INSIDE)
 
-        lexicon = Lexicon.of(tokens)
+        lexicon = Lexicon.of(tokens, max_words)
         values, counts = zip(*lexicon.features(texts, tokens))
         features = (np.column_stack(values) + offsets_of(counts)[:-1]).ravel()
         chains = Examples(features, len(counts) * np.arange(len(labels) + 1), labels, tokens.offsets)
