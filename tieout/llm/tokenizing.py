@@ -52,6 +52,7 @@ def token_sequences(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2
 
     Returns ``doc_id``, ``piece`` (from 0), ``n_tokens`` and ``token_ids``, the bytes of an array of
     ``vocabulary.dtype``. A null or empty text gives one piece without tokens, and a repeated row repeated pieces.
+    A run of over 50,000 characters without a space is tokenised in portions. No text is lost, but no token spans a cut.
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
