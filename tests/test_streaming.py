@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import MID_AUGUST, bag, sql_rows, transactions, write_table, write_tables
+from tieout.sources.clustered import ClusteredTable
 from tieout.sources.store import StoredTable
 from tieout.streaming import jobs
 from tieout.streaming.feeds import STREAMED_TABLES, Inbox
@@ -92,6 +93,28 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
     assert states == [[], ["UNBOOKED"], ["BOOKED_LATE"], []]
 
 
+def test_a_small_delivery_reads_a_small_part_of_every_stored_table(spark, tmp_path, monkeypatch):
+    references = [f"R{n:06d}" for n in range(60_000)]
+    tables, inbox = transactions(references, references), tmp_path / "inbox"
+    data_dir, shares = write_tables(tmp_path / "data", tables), {}
+
+    def catch_up():
+        return jobs.stream_reference_status(spark, data_dir, Inbox(str(inbox)), output_dir=str(tmp_path))
+
+    def measure(table, keys, read_around=ClusteredTable.read_around):
+        rows = read_around(table, keys)
+        shares[table.location.rpartition("/")[2]] = rows.count() / table.read().count()
+        return rows
+
+    deliver(inbox, "history", {name: rows[:-50] for name, rows in tables.items()})
+    catch_up()
+    deliver(inbox, "news", {name: rows[-51:] for name, rows in tables.items()})
+    monkeypatch.setattr(ClusteredTable, "read_around", measure)
+    assert bag(catch_up().groupBy("gl_rows", "downstream_rows").count()) == bag([(1, 1, 59_999), (2, 2, 1)])
+    assert all(0 < shares[name] < 0.15 for name in ("gl_posting", "journalitem", "rows"))
+    assert len(list(tmp_path.glob("reference_status/lookups/*/version=*"))) == 3
+
+
 def test_a_delivery_is_joined_under_adaptive_execution(spark, awkward_dir, tmp_path, monkeypatch):
     plans = []
 

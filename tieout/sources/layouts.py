@@ -80,9 +80,9 @@ class DeclaredTable:
             return as_declared
         return self._united(spark, layouts, {"basePath": path})
 
-    def read_files(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
-        """``read`` for one or more files, given as URIs, whose folders mean nothing."""
-        return self._united(spark, self._layouts(self._survey(spark, files, None)), {})
+    def read_files(self, spark: SparkSession, files: Sequence[str], path: str | None = None) -> DataFrame:
+        """``read`` for one or more files, given as URIs. Their folders mean nothing, unless below a table's ``path``."""
+        return self._united(spark, self._layouts(self._survey(spark, files, path)), {"basePath": path} if path else {})
 
     def _survey(self, spark: SparkSession, files: Sequence[str], path: str | None) -> dict[StoredColumns, list[str]]:
         groups = defaultdict(list)

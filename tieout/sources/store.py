@@ -185,14 +185,17 @@ class StoredTable(VersionedFolder):
             span *= self._merge_every
         since = commits[1 - span].version if span > 1 else None
         if since:
-            recent = self.read_with_versions().where(F.col("version") >= since).drop("version")
-            rows = rows.to(self.schema).unionByName(recent).hint("rebalance", *self._partition_by)
+            newest = rows.to(self.schema).withColumn("version", F.lit(commits[-1].version + 1))
+            rows = self._merged(newest.unionByName(self.read_with_versions().where(F.col("version") >= since)))
         self._write(rows, label, since, facts)
 
     def compact(self) -> None:
         """Rewrite the present rows as one version, for a table that many small appends have made slow to open."""
         self.replace(self.read().hint("rebalance", *self._partition_by), "compaction")
 
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return versions.drop("version").hint("rebalance", *self._partition_by)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = schema_of(self.schema, version=INTEGER)
         if not paths:
@@ -215,7 +218,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int | None = 16,
     ):
         self.versions = StoredTable(spark, location, schema_of(schema, **{REMOVED: BooleanType()}))
         self._columns = schema.names
@@ -225,9 +233,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The latest row of every key that is not removed."""
         rows = self.versions.read_with_versions()
-        if len(self.versions.current_paths()) > 1:
-            rows = self._latest(rows)
-        return rows.where(~F.col(REMOVED)).select(*self._columns)
+        return self._present(self._latest(rows) if len(self.versions.current_paths()) > 1 else rows)
 
     def upsert(self, changes: DataFrame, label: str, **facts: object) -> None:
         """Insert or replace one row per key, unless this label was applied before.
@@ -238,7 +244,7 @@ class KeyedTable:
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if len(self.versions.current_paths()) < self._compact_after:
+        if self._compact_after is None or len(self.versions.current_paths()) < self._compact_after:
             self.versions.append(changes, label, **facts)
         else:
             newest = changes.withColumn("version", F.lit(self.versions.commits()[-1].version + 1))
@@ -246,6 +252,9 @@ class KeyedTable:
             merged = self._latest(stored.unionByName(newest.select(*stored.columns)))
             self.versions.replace(merged.where(~F.col(REMOVED)), label, **facts)
 
+    def _present(self, latest: DataFrame) -> DataFrame:
+        return latest.where(~F.col(REMOVED)).select(*self._columns)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.versions.schema.names if name not in self._keys]
         latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "version").alias("latest"))

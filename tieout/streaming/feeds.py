@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.clustered import ClusteredTable, clustered_copy
 from tieout.sources.files import STRICT_READ
 from tieout.sources.schemas import HISTORIES, TABLE_SCHEMAS
-from tieout.sources.tables import ParquetTables
+from tieout.sources.tables import DECLARED_TABLES, ParquetTables, table_path
 
 STREAMED_TABLES = ("journal", *HISTORIES)
 
@@ -39,4 +41,11 @@ class Feeds(ParquetTables):
         self._inbox = inbox
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._inbox.follow(self._spark, name) if name in STREAMED_TABLES else super().__getitem__(name)
+        return self._inbox.follow(self.spark, name) if name in STREAMED_TABLES else super().__getitem__(name)
+
+    def clustered(
+        self, name: str, location: str, key: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> ClusteredTable:
+        """An up-to-date copy of one of the other tables below ``location``, prepared and clustered by ``key``."""
+        source, copy = table_path(self.folder, name), f"{location}/lookups/{name}"
+        return clustered_copy(self.spark, DECLARED_TABLES[name], source, copy, key, prepare)

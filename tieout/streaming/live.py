@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tieout.sources.tables import Tables
+from tieout.streaming.feeds import Feeds
 
 
 @contextmanager
@@ -38,15 +38,15 @@ class LiveTable(ABC):
         """The table as of the last finished delivery."""
 
     @abstractmethod
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
+    def _writer(self, feeds: Feeds) -> DataStreamWriter:
         """The stream that feeds the table."""
 
-    def start(self, feeds: Tables, **trigger: object) -> StreamingQuery:
+    def start(self, feeds: Feeds, **trigger: object) -> StreamingQuery:
         """Start following the feeds, for example with ``processingTime="1 minute"``."""
         writer = self._writer(feeds).option("checkpointLocation", f"{self.location}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, feeds: Tables) -> DataFrame:
+    def catch_up(self, feeds: Feeds) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
         stream = self.start(feeds, availableNow=True)
         try:

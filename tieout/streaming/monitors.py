@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,17 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.amounts import total
 from tieout.functions.dates import epoch_micros, slot_start
-from tieout.operators.joins import lookup
 from tieout.plans import entries, extracts
 from tieout.plans.comparison import key_timelines, with_status
 from tieout.scope import Scope
+from tieout.session import run_together
+from tieout.sources.clustered import ClusteredKeyedTable
 from tieout.sources.schemas import INTEGER, MONEY_TOTAL, TEXT, TIME, schema_of
-from tieout.sources.scratch import scratch_table
-from tieout.sources.store import REMOVED, KeyedTable, dedicate
+from tieout.sources.store import REMOVED, dedicate
 from tieout.sources.tables import Tables
+from tieout.streaming.feeds import Feeds
 from tieout.streaming.live import LiveTable, cached, delivery_label
+from tieout.streaming.lookups import LineLookup, PostingLookup
 
 DEFAULT_DEADLINE = timedelta(hours=24)
 
@@ -36,9 +39,14 @@ def arrivals(feeds: Tables, scope: Scope) -> DataFrame:
     return headers.unionByName(requests, allowMissingColumns=True)
 
 
+def _sides(delivery: DataFrame) -> list[DataFrame]:
+    """The headers and the requests among some ``arrivals``."""
+    return [delivery.dropna(subset=name).select(f"{name}.*") for name in ("header", "request")]
+
+
 def delivered_entries(delivery: DataFrame, tables: Tables, journal_totals: DataFrame, scope: Scope) -> DataFrame:
     """The entries of one delivery of ``arrivals``."""
-    headers, requests = (delivery.dropna(subset=name).select(f"{name}.*") for name in ("header", "request"))
+    headers, requests = _sides(delivery)
     postings = extracts.requested_postings(tables, scope, requests)
     return entries.stack(entries.header_entries(headers, journal_totals), entries.downstream_entries(postings))
 
@@ -47,17 +55,18 @@ class _Monitor(LiveTable):
     """A keyed table of aggregates over the entries of both sides, into which each delivery's own are merged.
 
     The stream itself keeps no state. A delivery is joined and added up as a batch job, where adaptive execution
-    splits bulk events and repeated headers.
+    splits bulk events and repeated headers. It reads only the parts of the stored tables that its keys fall in.
     """
 
     schema: StructType
     keys: tuple[str, ...]
+    cluster_by: str
     mergers: Mapping[str, Callable]
 
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
         super().__init__(spark, dedicate(spark, location, scope))
         self._scope = scope
-        self.table = KeyedTable(spark, f"{location}/rows", self.schema, self.keys)
+        self.table = ClusteredKeyedTable(spark, f"{location}/rows", self.schema, self.keys, self.cluster_by)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -66,30 +75,32 @@ class _Monitor(LiveTable):
     def _aggregate(self, delivered: DataFrame) -> DataFrame:
         """The table's rows as they would be with only these entries."""
 
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
-        totals = scratch_table(entries.journal_totals(extracts.account_lines(feeds, self._scope)))
+    def _writer(self, feeds: Feeds) -> DataStreamWriter:
+        lookups = (partial(kind, feeds, self.location, self._scope) for kind in (LineLookup, PostingLookup))
+        lines, postings = run_together(self.spark, *lookups)
 
         def deliver(delivery: DataFrame, number: int) -> None:
-            news = self._aggregate(delivered_entries(delivery, feeds, totals, self._scope))
-            with cached(delivery), cached(news):
-                self._take_in(news, delivery_label(number))
+            with cached(delivery):
+                headers, requests = _sides(delivery)
+                searches = partial(lines.totals_for, headers), partial(postings.tables_for, requests)
+                totals, tables = run_together(self.spark, *searches)
+                with cached(self._aggregate(delivered_entries(delivery, tables, totals, self._scope))) as news:
+                    self._take_in(news, delivery_label(number))
 
         return arrivals(feeds, self._scope).writeStream.foreachBatch(deliver)
 
-    def _stored(self, news: DataFrame) -> DataFrame:
-        """The table's rows for the keys that a delivery touches."""
-        return lookup(self.table.read(), news.select(*self.keys), self.keys, "left_semi")
-
     def _take_in(self, news: DataFrame, label: str) -> None:
-        both = news.select(*self.schema.names).unionByName(self._stored(news))
+        both = news.select(*self.schema.names).unionByName(self.table.find(news))
         merged = (merge(name).alias(name) for name, merge in self.mergers.items())
-        self.table.upsert(both.groupBy(*self.keys).agg(*merged), label)
+        with cached(both.groupBy(*self.keys).agg(*merged)) as changes:
+            self.table.upsert(changes, label)
 
 
 class ReferenceStatus(_Monitor):
     """Each key's rows and first time on either side, and its status."""
 
     keys = ("reference_no",)
+    cluster_by = "reference_no"
     mergers = {"gl_rows": F.sum, "downstream_rows": F.sum, "first_booked_at": F.min, "first_requested_at": F.min}
     schema = schema_of(
         reference_no=TEXT, gl_rows=INTEGER, downstream_rows=INTEGER, first_booked_at=TIME, first_requested_at=TIME
@@ -106,6 +117,7 @@ class HourlyTotals(_Monitor):
     """Rows, debits and credits per side, hour and branch. A late row corrects its own hour."""
 
     keys = ("side", "hour_start", "branch_code")
+    cluster_by = "hour_start"
     mergers = dict.fromkeys(("row_count", "total_debit", "total_credit"), F.sum)
     schema = schema_of(
         side=TEXT,
@@ -136,7 +148,7 @@ class OverdueRequests(ReferenceStatus):
         super().__init__(spark, location, scope)
         self._deadline = deadline
         watched = schema_of(reference_no=TEXT, requested_at=TIME, due_at=TIME, booked_at=TIME, state=TEXT)
-        self.watch_list = KeyedTable(spark, f"{location}/watch_list", watched, self.keys)
+        self.watch_list = ClusteredKeyedTable(spark, f"{location}/watch_list", watched, self.keys, self.cluster_by)
 
     def read(self) -> DataFrame:
         return self.watch_list.read().where(F.col("state") != _WAITING)
@@ -147,9 +159,16 @@ class OverdueRequests(ReferenceStatus):
         seen = news.agg(epoch_micros(F.max("last_seen_at"))).first()[0]
         recorded = (self.watch_list.versions.facts() or {}).get("clock")
         clock = max((reading for reading in (seen, recorded) if reading is not None), default=None)
-        self.watch_list.upsert(self._changes(self._stored(news), clock), label, clock=clock)
+        watched = self.watch_list.find(news.select(*self.keys).union(self._fallen_due(recorded, clock)).distinct())
+        with cached(self._changes(watched, self.table.find(news), clock)) as changes:
+            self.watch_list.upsert(changes, label, clock=clock)
+
+    def _fallen_due(self, before: int | None, clock: int | None) -> DataFrame:
+        """The keys that were waiting for a deadline which the clock has just passed. Files of old alerts are skipped."""
+        is_passed = epoch_micros(F.col("due_at")).between(F.lit(before), F.lit(clock))
+        return self.watch_list.versions.read().where((F.col("state") == _WAITING) & is_passed).select(*self.keys)
 
-    def _changes(self, changed: DataFrame, clock: int | None) -> DataFrame:
+    def _changes(self, watched: DataFrame, changed: DataFrame, clock: int | None) -> DataFrame:
         due, booked = F.col("times.due_at"), F.col("times.booked_at")
         state = (
             F.when(booked <= due, None)
@@ -158,12 +177,12 @@ class OverdueRequests(ReferenceStatus):
             .otherwise("BOOKED_LATE")
         )
         return (
-            self._watched_and_changed(changed)
+            self._watched_and_changed(watched, changed)
             .where(~state.eqNullSafe(F.col("old_state")) | (F.col("times") != F.col("old_times")))
             .select("reference_no", "times.*", state.alias("state"), state.isNull().alias(REMOVED))
         )
 
-    def _watched_and_changed(self, changed: DataFrame) -> DataFrame:
+    def _watched_and_changed(self, watched: DataFrame, changed: DataFrame) -> DataFrame:
         """The watched keys and the changed, requested ones, with their present ``times`` and what the table has."""
         requested = F.col("first_requested_at")
         new_times = F.struct(
@@ -173,5 +192,5 @@ class OverdueRequests(ReferenceStatus):
         ).alias("new_times")
         old_times = F.struct("requested_at", "due_at", "booked_at").alias("old_times")
         news = entries.with_usable_key(changed).where(requested.isNotNull()).select("reference_no", new_times)
-        watched = self.watch_list.read().select("reference_no", old_times, F.col("state").alias("old_state"))
-        return watched.join(news, "reference_no", "full").withColumn("times", F.coalesce("new_times", "old_times"))
+        known = watched.select("reference_no", old_times, F.col("state").alias("old_state"))
+        return known.join(news, "reference_no", "full").withColumn("times", F.coalesce("new_times", "old_times"))

@@ -11,13 +11,12 @@ from tieout.operators.joins import lookup
 from tieout.plans import extracts
 from tieout.scope import Scope
 from tieout.session import run_together
+from tieout.sources.clustered import MERGE_EVERY
 from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, LOGGED_REQUEST, REQUEST, schema_of
 from tieout.sources.store import StoredTable, dedicate
-from tieout.sources.tables import Tables
+from tieout.streaming.feeds import Feeds
 from tieout.streaming.live import LiveTable, cached, delivery_label
-
-# Deliveries are merged in groups of this many, which keeps a table quick to open however long its stream has run.
-MERGE_EVERY = 8
+from tieout.streaming.lookups import PostingLookup
 
 
 def _by_request_date(rows: DataFrame) -> DataFrame:
@@ -41,11 +40,13 @@ class LiveExtract(LiveTable):
     def read(self) -> DataFrame:
         return self.rows.read().select(*DOWNSTREAM_ROW.names)
 
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
+    def _writer(self, feeds: Feeds) -> DataStreamWriter:
+        known = PostingLookup(feeds, self.location, self._scope)
+
         def deliver(requests: DataFrame, number: int) -> None:
             label = delivery_label(number)
             with cached(extracts.unpacked_for_quarantine(requests)) as parsed:
-                postings = extracts.requested_postings(feeds, self._scope, parsed)
+                postings = extracts.requested_postings(known.tables_for(parsed), self._scope, parsed)
                 run_together(
                     self.spark,
                     lambda: self.rows.append(_by_request_date(postings), label),
@@ -74,7 +75,7 @@ class DistinctRequests(LiveTable):
     def read(self) -> DataFrame:
         return self.rows.read().select(*REQUEST.names)
 
-    def _writer(self, feeds: Tables) -> DataStreamWriter:
+    def _writer(self, feeds: Feeds) -> DataStreamWriter:
         return extracts.logged_requests(feeds).writeStream.foreachBatch(self._deliver)
 
     def _deliver(self, requests: DataFrame, number: int) -> None:
