@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_meets_definition
 from tieout.controls.jobs import largest_breaks
+from tieout.definitions import definition_of
 from tieout.operators.joins import mark_presence
+from tieout.operators.membership import SCREENED_FROM
 from tieout.operators.sums import AMOUNTS_PER_SHARD, shards
 from tieout.plans import entries, extracts
-from tieout.plans.jobs import mismatch_summary
+from tieout.plans.jobs import downstream_extract, downstream_to_gl, gl_to_downstream, mismatch_summary
 from tieout.scope import DEFAULT_SCOPE
 from tieout.sources.tables import ParquetTables
 from tieout.streaming.monitors import arrivals, delivered_entries
@@ -81,6 +84,29 @@ def test_postings_meet_the_periods_requests_before_their_accounts(spark, configu
     assert re.findall(r"Join \[([a-z_]+)#", plan) == ["account_id", "event_id"]
 
 
+@pytest.mark.parametrize("job", [mismatch_summary, gl_to_downstream, downstream_to_gl, downstream_extract])
+def test_screening_by_the_periods_ids_changes_no_result(spark, configure, awkward_dir, job):
+    configure({SCREENED_FROM: "0"})
+    assert_meets_definition(job(spark, awkward_dir), awkward_dir, definition_of(job))
+
+
+def test_lines_and_postings_of_other_months_are_dropped_before_any_shuffle(spark, configure):
+    configure({**NO_BROADCAST, SCREENED_FROM: "0"})
+    five_years = spark.range(180_000).selectExpr(
+        "string(id + 5000000) AS id", "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(int(id / 100)) AS time"
+    )
+    requests = five_years.selectExpr("id event_id", "time request_datetime", "time response_datetime", "'' request_data")
+    tables = {
+        "journal": five_years.toDF("journal_no", "journal_date"),
+        "journalitem": five_years.selectExpr("id AS fl_journal", f"'{DEFAULT_SCOPE.account}' AS fl_account"),
+        "gl_posting": five_years.selectExpr("id AS event_id"),
+    }
+    postings = extracts.period_postings(tables, DEFAULT_SCOPE, extracts.requests_in_scope(requests, DEFAULT_SCOPE))
+    for screened in (extracts.period_lines(tables, DEFAULT_SCOPE), postings):
+        assert 3_100 <= screened.count() <= 5_000
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(screened)) == ["_groupingexpression"]
+
+
 def test_a_busy_cells_search_for_sums_is_spread_over_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "64"})
     amounts = spark.range(8000).selectExpr("id DIV 8000 AS key", "id DIV 2 + 1 AS cents", "id % 2 = 0 AS is_total")

@@ -14,19 +14,35 @@ from pyspark.sql import functions as F
 from tieout.operators.joins import lookup
 
 MAX_BROADCAST_WORDS = 2_000_000
+SCREENED_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+
+_ENDING_CHARS = 3
 
 # Together these let about two absent keys in a thousand pass for present.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 7
 
 
-def _bits(key: str) -> Column:
+def _bits(key: Column) -> Column:
     """The key's bits, each picked by six bits of one hash."""
     picks = F.xxhash64(F.lit(1), key)
     distances = (F.shiftright(picks, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
     return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in distances))
 
 
+def _tested(rows: DataFrame, key: Column, known: DataFrame, words: int, broadcast: bool) -> DataFrame:
+    """Add whether each row's key ``_passes`` a filter of this many words over the one column of ``known``."""
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(words))
+
+    summary = known.groupBy(word(known[0]).alias("_word")).agg(F.bit_or(_bits(known[0])).alias("_set"))
+    if broadcast:
+        summary = F.broadcast(summary)
+    found = lookup(rows.withColumn("_word", word(key)), summary, ["_word"], "left")
+    return found.withColumn("_passes", _bits(key).bitwiseAND(F.bitwise_not(F.coalesce("_set", F.lit(0)))) == 0)
+
+
 def certainly_absent(
     rows: DataFrame, known: DataFrame, key: str, capacity: int, max_broadcast: int = MAX_BROADCAST_WORDS
 ) -> DataFrame:
@@ -35,10 +51,28 @@ def certainly_absent(
     While the filter is small enough to broadcast, the rows are screened without a shuffle.
     """
     words = capacity // _KEYS_PER_WORD + 1024
-    word = F.pmod(F.xxhash64(key), F.lit(words))
-    summary = known.groupBy(word.alias("_word")).agg(F.bit_or(_bits(key)).alias("_set"))
-    if words <= max_broadcast:
-        summary = F.broadcast(summary)
-    tested = lookup(rows.withColumn("_word", word), summary, ["_word"], "left")
-    unset = _bits(key).bitwiseAND(F.bitwise_not(F.coalesce("_set", F.lit(0))))
-    return tested.where(unset != 0).select(*rows.columns)
+    tested = _tested(rows, F.col(key), known.select(key), words, words <= max_broadcast)
+    return tested.where("NOT _passes").select(*rows.columns)
+
+
+def is_worth_screening(rows: DataFrame) -> bool:
+    """Whether a table is as large as those to which Spark would apply a Bloom filter of its own."""
+    spark = rows.sparkSession
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= as_bytes(spark.conf.get(SCREENED_FROM))
+
+
+def near_known_ids(rows: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """Every row whose id, as text, is a ``known`` one, and few others besides those that differ only in their ending.
+
+    Spark's own filter gives up beyond a few million keys. This one holds ids without their last characters, so ids that
+    were issued in order share entries and billions of them fit its fixed size. With too many scattered ids it only lets
+    more rows pass. The rows are not shuffled.
+    """
+
+    def stem(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.left(text, F.length(text) - _ENDING_CHARS)
+
+    tested = _tested(rows, stem(key), known.select(stem(known_key)), MAX_BROADCAST_WORDS, broadcast=True)
+    return tested.where("_passes").select(*rows.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero
 from tieout.functions.text import padded_branch, reference_key
 from tieout.operators.joins import lookup
-from tieout.plans.extracts import HEADER_ALIASES, account_lines, booked_journals, downstream_rows, ledger_rows
+from tieout.plans.extracts import HEADER_ALIASES, booked_journals, downstream_rows, ledger_rows, period_lines
 from tieout.scope import Scope
 from tieout.session import built_once
 from tieout.sources.schemas import HISTORIES
@@ -120,7 +120,7 @@ def header_entries(headers: DataFrame, totals: DataFrame) -> DataFrame:
 
 def journal_entries(tables: Tables, scope: Scope) -> DataFrame:
     """The ledger side of the scope, as one entry per header."""
-    return header_entries(booked_journals(tables, scope), journal_totals(account_lines(tables, scope)))
+    return header_entries(booked_journals(tables, scope), journal_totals(period_lines(tables, scope)))
 
 
 def posting_entries(tables: Tables, scope: Scope, histories: Sequence[str] = HISTORIES) -> DataFrame:

@@ -3,6 +3,9 @@
 Nothing is cleaned or de-duplicated here. Text compares exactly, nulls never join, and repeated source rows
 multiply. Every join takes both inputs straight from a shuffle, so adaptive execution can split a bulk journal or
 a pooled account over many tasks.
+
+Lines and postings carry no date. Large tables of them are screened by the period's ids as they are scanned, so that
+one month's extract does not shuffle those of all time.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from tieout.functions.amounts import CREDIT, DEBIT, amount_in_direction
 from tieout.functions.payloads import INVALID, unpack_payload
 from tieout.operators.columns import with_copies
 from tieout.operators.joins import join_as_text, lookup
+from tieout.operators.membership import is_worth_screening, near_known_ids
 from tieout.scope import Scope
 from tieout.session import built_once
 from tieout.sources.schemas import DOWNSTREAM_ROW, HISTORIES, LEDGER_EXTRACT, REQUEST
@@ -42,6 +46,14 @@ def account_lines(tables: Tables, scope: Scope) -> DataFrame:
     return tables["journalitem"].where(F.col("fl_account") == scope.account)
 
 
+def period_lines(tables: Tables, scope: Scope) -> DataFrame:
+    """The lines on the account, less some or most of those whose journal is not of the period."""
+    lines = account_lines(tables, scope)
+    if scope.period and is_worth_screening(tables["journalitem"]):
+        return near_known_ids(lines, "fl_journal", booked_journals(tables, scope), "journal_no")
+    return lines
+
+
 def join_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per header and line of the same journal, with their two descriptions kept apart."""
     return headers.withColumnsRenamed(HEADER_ALIASES).join(lines, F.col("journal_no") == F.col("fl_journal"))
@@ -49,12 +61,12 @@ def join_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def ledger_rows(tables: Tables, scope: Scope) -> DataFrame:
     """The ledger extract: the lines on the account whose journal was booked in the period."""
-    return join_lines(booked_journals(tables, scope), account_lines(tables, scope)).select(*LEDGER_EXTRACT.names)
+    return join_lines(booked_journals(tables, scope), period_lines(tables, scope)).select(*LEDGER_EXTRACT.names)
 
 
 def journals_on_account(tables: Tables, scope: Scope) -> DataFrame:
     """The header columns of the ledger extract, once per header however many lines it has."""
-    journals = account_lines(tables, scope).select(F.col("fl_journal").alias("journal_no")).dropna().distinct()
+    journals = period_lines(tables, scope).select(F.col("fl_journal").alias("journal_no")).dropna().distinct()
     return lookup(booked_journals(tables, scope).withColumnsRenamed(HEADER_ALIASES), journals, ["journal_no"])
 
 
@@ -116,12 +128,22 @@ def join_requests(postings: DataFrame, parsed: DataFrame) -> DataFrame:
     return with_debit_and_credit(join_as_text(parsed.where(~has_invalid_payload()), postings, "event_id"))
 
 
-def requested_postings(tables: Tables, scope: Scope, parsed: DataFrame) -> DataFrame:
+def period_postings(tables: Tables, scope: Scope, requests: DataFrame) -> DataFrame:
+    """The postings, less some or most of those whose event is not among the period's requests."""
+    postings = tables["gl_posting"]
+    if scope.period and is_worth_screening(postings):
+        return near_known_ids(postings, "event_id", requests, "event_id")
+    return postings
+
+
+def requested_postings(tables: Tables, scope: Scope, parsed: DataFrame, unparsed: DataFrame | None = None) -> DataFrame:
     """The postings of these requests on accounts of the reconciled products.
 
     The requests are joined first, so that only their postings, and not those of all time, are shuffled by account.
+    Unless they are stored, pass them ``unparsed`` too, so that their ids can be read without their payloads.
     """
-    return join_accounts(join_requests(tables["gl_posting"], parsed), product_accounts(tables, scope))
+    postings = period_postings(tables, scope, parsed if unparsed is None else unparsed)
+    return join_accounts(join_requests(postings, parsed), product_accounts(tables, scope))
 
 
 def downstream_rows(
@@ -133,7 +155,7 @@ def downstream_rows(
     """
     requests = requests_in_scope(logged_requests(tables, histories), scope)
     parsed = with_payload_members(requests, (*PAYLOAD_MEMBERS, *extra_members))
-    return requested_postings(tables, scope, parsed).select(*DOWNSTREAM_ROW.names, *extra_members)
+    return requested_postings(tables, scope, parsed, requests).select(*DOWNSTREAM_ROW.names, *extra_members)
 
 
 def with_reference_copies(downstream: DataFrame) -> DataFrame:

@@ -201,7 +201,10 @@ def compare_stored_extracts(ledger: DataFrame, downstream: DataFrame) -> DataFra
 def ledger_only_report_rows(tables: Tables, scope: Scope) -> DataFrame:
     """The unnumbered rows of ``gl_to_downstream``. The keys are found first, and only their lines are fetched."""
     mismatches = scratch_table(mismatched_keys(entries_of(tables, scope)))
-    lines = _of_ledger_only_keys(report_rows(ledger_rows(tables, scope), GL), mismatches)
+    raw = F.col("reference_no")
+    keyed = tables["journal"].withColumns({"raw_reference": raw, "reference_no": reference_key(raw)})
+    headers = _of_ledger_only_keys(keyed, mismatches).withColumn("reference_no", F.col("raw_reference"))
+    lines = report_rows(ledger_rows({"journal": headers, "journalitem": tables["journalitem"]}, scope), GL)
     return first_report_rows(lines.withColumns({"gl_place": F.col("place"), "downstream_place": F.lit(0)}))
 
 
