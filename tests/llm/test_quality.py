@@ -87,7 +87,7 @@ def test_measures_are_those_of_plain_calls_with_trained_dictionaries(spark, word
     texts = [prose(100, 900), junk(101, 300), "é" * 1500, "k"]
     for row in score_quality(documents(spark, enumerate(texts)), classifier).collect():
         good, bad = (size(row.text.encode(), dictionary) / len(row.text.encode()) for dictionary in dictionaries)
-        assert (row.advantage, row.density) == pytest.approx((bad - good, min(good, bad)))
+        assert (row.advantage, row.density) == pytest.approx((bad - good, max(good, bad)))
 
 
 def test_texts_without_content_are_rejected(spark, sample_dir, sample_docs):

@@ -39,7 +39,7 @@ class Dictionaries(NamedTuple):
     bad: bytes
 
     def measure(self, strings: pa.Array) -> pa.Array:
-        """Two shares of each text's bytes: what the good dictionary saves over the bad one, and what the better leaves."""
+        """Two shares of each text's bytes: what the good dictionary saves over the bad, and what the worse leaves."""
         texts = Texts.of(strings)
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
@@ -50,7 +50,7 @@ class Dictionaries(NamedTuple):
             pieces = [texts.data[at : min(at + PIECE_BYTES, end)] for at in range(start, end, PIECE_BYTES)]
             sizes[row] = [sum(len(compress(piece)) - frame_bytes for piece in pieces) for compress in (good, bad)]
         lengths = np.maximum(np.diff(texts.offsets), 1)
-        return struct_of(advantage=(sizes[:, 1] - sizes[:, 0]) / lengths, density=sizes.min(axis=1) / lengths)
+        return struct_of(advantage=(sizes[:, 1] - sizes[:, 0]) / lengths, density=sizes.max(axis=1) / lengths)
 
 
 class Curve(NamedTuple):
