@@ -1,9 +1,12 @@
 import random
+from collections import Counter
+from statistics import mean
 
 import pytest
 
 from tests.llm.plain import documents, prose, without_repeats
 from tests.support import bag
+from tieout.llm import substrings
 from tieout.llm.substrings import Windows, remove_repeated_passages
 
 
@@ -16,8 +19,8 @@ def test_a_passage_stays_only_where_it_first_appears(spark):
 
 @pytest.mark.parametrize(
     "windows",
-    [Windows(), Windows(block_bytes=2000, bucket_windows=30), Windows(5, 2, 500, 200), Windows(words=1)],
-    ids=["default", "crowded buckets", "short windows", "single words"],
+    [Windows(), Windows(13, 4, 2000, 30), Windows(5, 2, 500, 200), Windows(words=1), Windows(13, 4, 900, 200, 5)],
+    ids=["default", "crowded buckets", "short windows", "single words", "three legs"],
 )
 def test_removal_equals_looking_up_every_window(spark, windows):
     dice, passage = random.Random(0), prose(0, 60).split()
@@ -31,3 +34,26 @@ def test_removal_equals_looking_up_every_window(spark, windows):
     rows += [rows[0], (rows[0][0], texts[1]), (None, texts[2]), (5, prose(555, 20)), (5, prose(555, 21))]
     found = remove_repeated_passages(documents(spark, rows).repartition(5), windows).drop("text")
     assert bag(found) == bag(without_repeats(rows, windows.words))
+
+
+def delivered(spark, rows, windows):
+    texts = documents(spark, rows).selectExpr("doc_id", "0 AS content", "text")
+    return substrings._delivered(texts, windows, substrings._census(texts, windows)).collect()
+
+
+def test_a_phrase_that_is_rare_in_every_block_overfills_no_bucket(spark):
+    # A block has three documents, and each has the phrase once among words of its own.
+    rows = [(n, f"{prose(n, 12)} {prose(0, 11)} {prose(n + 10_000, 12)}") for n in range(1, 3001)]
+    windows, sizes = Windows(block_bytes=650, bucket_windows=2000), Counter()
+    for parcel in delivered(spark, rows, windows):
+        sizes[parcel.stop] += sum(runs["size"].sum() for runs, _ in substrings._unpacked([parcel], 1))
+    assert len(sizes) > 30 and max(sizes.values()) < 1.5 * windows.bucket_windows
+    assert bag(remove_repeated_passages(documents(spark, rows), windows).drop("text")) == bag(without_repeats(rows, 13))
+
+
+def test_parcels_do_not_shrink_as_the_buckets_become_more(spark):
+    def mean_parcel_bytes(count):
+        parcels = delivered(spark, [(n, prose(n, 412)) for n in range(count)], Windows(13, 4, 2000, 401, fan_out=6))
+        return mean(len(parcel.words) for parcel in parcels)
+
+    assert mean_parcel_bytes(216) > 0.9 * mean_parcel_bytes(6)

@@ -4,16 +4,22 @@ A window's minimiser is the least hash among its short word grams. Equal windows
 neighbouring windows mostly share theirs, so a run of them (a super-k-mer) travels to the minimiser's bucket as one
 string that names each word once. There the windows are sorted by their bytes, which makes the result exact.
 
-Three things keep a bucket small whatever the corpus repeats. Equal super-k-mers are settled before they travel.
-Windows with a crowded minimiser go by their own hash instead. A bucket that still grows is settled as it arrives.
+Two things keep a bucket small whatever the corpus repeats. Windows with a crowded minimiser, however thinly it is
+spread, go by their own hash instead. And equal super-k-mers are settled before they travel and again as they arrive.
+
+Super-k-mers travel in compressed parcels, which must not get small. With more buckets than a block can fill parcels
+for, they therefore go in several legs, each to a narrower range of buckets, as in a radix sort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress, groupby, pairwise
+from functools import partial
+from itertools import compress, count, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +33,32 @@ from tieout.llm.texts import Spans, Texts, chunks, struct_of
 from tieout.sources.scratch import scratch_table, workspace
 
 # Consecutive windows of a document: its id, a hash that tells texts with one id apart, the first word and the count.
-_RUN = np.dtype([("doc_id", "<i8"), ("content", "<i4"), ("start", "<i4"), ("size", "<i4")])
+_PLACE = [("doc_id", "<i8"), ("content", "<i4"), ("start", "<i4"), ("size", "<i4")]
+_RUN = np.dtype([*_PLACE, ("bucket", "<i4")])
+_PARCEL = "stop int, runs binary, words binary"
 
-_MAX_CROWDED = 100_000
-_REPORTED_FROM = 4
+_CROWDED_CELLS = 1 << 26
+_REPORTS_WHEN_CROWDED = 32
 _TOTAL = -1
+_BUCKETS_PER_TASK = 4
+_MOST_TASKS = 200_000
+
+_Parcel = tuple[int, bytes, bytes]
 
 
 @dataclass(frozen=True)
 class Windows:
     """Windows of ``words`` words with minimisers of ``minimiser_words``.
 
-    A task cuts ``block_bytes`` of text and sorts about ``bucket_windows`` windows at a time. Only ``words`` has an
-    effect on the result.
+    A task cuts ``block_bytes`` of text into at most ``fan_out`` parcels, and sorts about ``bucket_windows`` windows at
+    a time. Only ``words`` has an effect on the result.
     """
 
     words: int = 13
     minimiser_words: int = 4
     block_bytes: int = 1 << 22
     bucket_windows: int = 300_000
+    fan_out: int = 4096
 
     def minimisers(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every window's text, first word and minimiser."""
@@ -58,40 +71,66 @@ class Windows:
         return (batch[rows] for batch in batches for rows in chunks(batch["text"], self.block_bytes))
 
 
-def _census(texts: DataFrame, windows: Windows) -> tuple[int, np.ndarray]:
-    """The number of windows in the corpus, and the sorted minimisers that would fill a tenth of a bucket alone."""
+class _Census(NamedTuple):
+    """The number of windows in the corpus, and a bitmap of fixed size in which crowded minimisers set their cells.
+
+    Only the bitmap's words that have a bit set are held. A minimiser that shares a cell is scattered for no harm.
+    """
+
+    total: int
+    word_numbers: np.ndarray
+    words: np.ndarray
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_crowded(self, minimisers: np.ndarray) -> np.ndarray:
+        cells = (minimisers % _CROWDED_CELLS).astype(np.int64)
+        places, found = find_sorted(self.word_numbers, cells >> 6)
+        found[found] = self.words[places[found]] >> (cells[found] & 63) & 1
+        return found
+
+
+def _census(texts: DataFrame, windows: Windows) -> _Census:
+    """Count all windows, and find the minimisers that would fill a tenth of a bucket alone.
+
+    A block rounds each small count to a whole unit or to nothing, by a hash and without bias. Few counts travel, yet
+    a minimiser adds up over all blocks however rare it is in each.
+    """
+    crowded_from = windows.bucket_windows // 10
+    unit = max(crowded_from // _REPORTS_WHEN_CROWDED, 1)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in windows.blocks(batches):
             words = Texts.of(block["text"]).words()
             owners, _, minimisers = windows.minimisers(words, words.hashes())
             opens = np.flatnonzero(changes(owners, minimisers))
-            values, codes, runs = np.unique(minimisers[opens], return_inverse=True, return_counts=True)
+            values, codes = np.unique(minimisers[opens], return_inverse=True)
             totals = np.bincount(codes, np.diff(opens, append=len(owners))).astype(np.int64)
-            frequent = runs >= _REPORTED_FROM
+            salt = scramble(np.append(values, block["doc_id"].to_numpy().view(np.uint64))).sum()
+            reported = scramble(values ^ salt) % unit < totals
             yield pa.record_batch(
                 {
-                    "minimiser": np.append(values[frequent].astype(np.int64), _TOTAL),
-                    "n": np.append(totals[frequent], len(owners)),
+                    "minimiser": np.append(values[reported].astype(np.int64), _TOTAL),
+                    "n": np.append(np.maximum(totals[reported], unit), len(owners)),
                 }
             )
 
-    counts = texts.mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
-    large = counts.where(F.col("n") > windows.bucket_windows // 10).orderBy(F.desc("n"), "minimiser")
-    found = dict(large.limit(_MAX_CROWDED).collect())
-    return found.pop(_TOTAL, 0), np.array(sorted(found), np.uint64)
+    counts = texts.mapInArrow(report, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
+    cell = (F.col("minimiser") % _CROWDED_CELLS).cast("int")
+    by_word = counts.where(F.col("n") > crowded_from).groupBy(F.shiftright(cell, 6).alias("number"))
+    bitmap = by_word.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), cell)), F.sum("n")).toArrow()
+    numbers, words, sums = (column.to_numpy() for column in bitmap.sort_by("number").columns)
+    return _Census(int(sums[numbers == _TOTAL].sum()), numbers, words)
 
 
-def _super_kmers(block: pa.RecordBatch, windows: Windows, crowded: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
+def _super_kmers(block: pa.RecordBatch, windows: Windows, census: _Census) -> tuple[np.ndarray, list, np.ndarray]:
     """A block's runs of windows with one minimiser, their words joined by single spaces, and those minimisers."""
     words = Texts.of(Texts.of(block["text"]).words().joined()).words()
     hashes = words.hashes()
     owners, firsts, minimisers = windows.minimisers(words, hashes)
-    _, scattered = find_sorted(crowded, minimisers)
+    scattered = census.is_crowded(minimisers)
     minimisers[scattered] = rolling_hashes(hashes, windows.words)[firsts[scattered]]
 
     opens = np.flatnonzero(changes(owners, minimisers))
-    runs = np.empty(len(opens), _RUN)
+    runs = np.zeros(len(opens), _RUN)
     runs["doc_id"], runs["content"] = (block[name].to_numpy()[owners[opens]] for name in ("doc_id", "content"))
     runs["start"] = firsts[opens] - words.offsets[owners[opens]]
     runs["size"] = np.diff(opens, append=len(owners))
@@ -115,30 +154,76 @@ def _merged(runs: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _parcels(block: pa.RecordBatch, windows: Windows, crowded: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """A block's super-k-mers, compressed together per bucket. Those already settled travel without their words."""
-    runs, strings, minimisers = _super_kmers(block, windows, crowded)
+def _addressed(block: pa.RecordBatch, windows: Windows, census: _Census, n_buckets: int) -> tuple[np.ndarray, list]:
+    """A block's super-k-mers with their buckets. Those already settled travel without their words."""
+    runs, strings, minimisers = _super_kmers(block, windows, census)
     settled = _settled(runs, strings)
     known = _merged(runs[settled])
-    routes = np.append(minimisers[~settled], known["doc_id"].astype(np.uint64))
-    buckets = (scramble(routes) % n_buckets).astype(np.int64)
-    order = np.argsort(buckets, kind="stable")
-    runs, buckets = np.append(runs[~settled], known)[order], buckets[order]
-    strings = np.array([*compress(strings, ~settled), *[b""] * len(known)], object)[order].tolist()
+    runs = np.append(runs[~settled], known)
+    runs["bucket"] = scramble(np.append(minimisers[~settled], known["doc_id"].astype(np.uint64))) % n_buckets
+    return runs, [*compress(strings, ~settled), *[b""] * len(known)]
+
 
-    opens = np.flatnonzero(changes(buckets))
+def _parcels(runs: np.ndarray, strings: list[bytes], span: int, sender: int) -> pa.RecordBatch:
+    """Compress together what goes to one range of ``span`` buckets. The senders share out the range's stops."""
+    order = np.argsort(runs["bucket"] // span, kind="stable")
+    runs, strings = runs[order], np.array(strings, object)[order].tolist()
+    stops = runs["bucket"] // span * span + sender % span
+
+    opens = np.flatnonzero(changes(stops))
     parts = [slice(*bounds) for bounds in pairwise([*opens.tolist(), len(runs)])]
     squeeze = zstandard.ZstdCompressor(level=1).compress
     planes = runs.view(np.uint8).reshape(-1, _RUN.itemsize)
     return pa.record_batch(
         {
-            "bucket": buckets[opens],
+            "stop": stops[opens],
             "runs": pa.array([squeeze(planes[part].T.tobytes()) for part in parts], pa.binary()),
             "words": pa.array([squeeze(b"\n".join(strings[part])) for part in parts], pa.binary()),
         }
     )
 
 
+def _by_stop(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[_Parcel]]]:
+    parcels = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+    return groupby(parcels, itemgetter(0))
+
+
+def _unpacked(parcels: Iterable[_Parcel], most: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The super-k-mers in these parcels, about ``most`` at a time."""
+    expand, held, strings = zstandard.ZstdDecompressor().decompress, [], []
+    for _, packed_runs, packed_words in parcels:
+        if len(strings) >= most:
+            yield np.frombuffer(b"".join(held), _RUN), strings
+            held, strings = [], []
+        held.append(np.frombuffer(expand(packed_runs), np.uint8).reshape(_RUN.itemsize, -1).T.tobytes())
+        strings += expand(packed_words).split(b"\n")
+    yield np.frombuffer(b"".join(held), _RUN), strings
+
+
+def _delivered(texts: DataFrame, windows: Windows, census: _Census) -> DataFrame:
+    """The parcels of all super-k-mers at their last ``stop``, which is their bucket, and sorted by it."""
+    wanted = census.total // windows.bucket_windows + 1
+    legs = next(legs for legs in count(1) if max(windows.fan_out, 2) ** legs >= wanted)
+    base = math.ceil(wanted ** (1 / legs))
+    usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(usual_tasks, wanted), min(wanted // _BUCKETS_PER_TASK, _MOST_TASKS))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in windows.blocks(batches):
+            sender = int(scramble(block["doc_id"].to_numpy().view(np.uint64)).sum())
+            yield _parcels(*_addressed(block, windows, census, base**legs), base ** (legs - 1), sender)
+
+    def send_on(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stop, parcels in _by_stop(batches):
+            yield from (_parcels(*content, span, stop) for content in _unpacked(parcels, windows.bucket_windows))
+
+    # A run's route depends on its block, so a task that is run again must cut the same blocks.
+    rows = texts.sortWithinPartitions("doc_id", "content")
+    for leg in (send, *(partial(send_on, base**left) for left in reversed(range(legs - 1)))):
+        rows = rows.mapInArrow(leg, _PARCEL).repartitionById(tasks, "stop").sortWithinPartitions("stop")
+    return rows
+
+
 def _later_windows(runs: np.ndarray, strings: list[bytes], width: int) -> np.ndarray:
     """The windows of these super-k-mers whose words also start in a document with a smaller id."""
     words = Texts.of(pa.array(strings, pa.large_binary())).words()
@@ -156,22 +241,20 @@ def _later_windows(runs: np.ndarray, strings: list[bytes], width: int) -> np.nda
     return _merged(found[found["doc_id"] > earliest[ranks]])
 
 
-def _judge_bucket(parcels: Iterable[tuple[int, bytes, bytes]], windows: Windows) -> Iterator[np.ndarray]:
-    """The runs of windows that one bucket's parcels show to be repeats."""
-    expand = zstandard.ZstdDecompressor().decompress
-    held, strings, limit = [], [], windows.bucket_windows
-    for _, packed_runs, packed_words in parcels:
-        planes = np.frombuffer(expand(packed_runs), np.uint8).reshape(_RUN.itemsize, -1)
-        held.append(planes.T.tobytes())
-        strings += expand(packed_words).split(b"\n")
-        if len(strings) > limit:
-            runs = np.frombuffer(b"".join(held), _RUN)
-            settled = _settled(runs, strings) | ~np.fromiter(map(bool, strings), bool)
-            yield runs[settled]
-            held, strings = [runs[~settled].tobytes()], list(compress(strings, ~settled))
-            limit = max(limit, 2 * len(strings))
-    runs, has_words = np.frombuffer(b"".join(held), _RUN), np.fromiter(map(bool, strings), bool)
-    yield np.append(runs[~has_words], _later_windows(runs[has_words], list(filter(None, strings)), windows.words))
+def _judge_bucket(parcels: Iterable[_Parcel], windows: Windows) -> Iterator[np.ndarray]:
+    """The runs of windows that one bucket's parcels show to be repeats.
+
+    Only the earliest document's copies of a super-k-mer are held, and the census has bounded the different ones.
+    """
+    runs, strings = np.zeros(0, _RUN), []
+    for arrived_runs, arrived_strings in _unpacked(parcels, windows.bucket_windows):
+        # A repeated row sends the very same runs again.
+        runs, firsts = np.unique(runs, return_index=True)
+        runs, strings = np.append(runs, arrived_runs), [*(strings[first] for first in firsts), *arrived_strings]
+        settled = _settled(runs, strings) | ~np.fromiter(map(bool, strings), bool)
+        yield _merged(runs[settled])
+        runs, strings = runs[~settled], list(compress(strings, ~settled))
+    yield _later_windows(runs, strings, windows.words)
 
 
 def _identity() -> list[Column]:
@@ -180,23 +263,14 @@ def _identity() -> list[Column]:
 
 def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     """Per document that loses words, the ``spans`` of word numbers that go. Its length bounds their number."""
-    ordered = docs.where("doc_id IS NOT NULL")
-    total, crowded = _census(ordered.select("text"), windows)
-    n_buckets = total // windows.bucket_windows + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(block, windows, crowded, n_buckets) for block in windows.blocks(batches))
+    texts = docs.where("doc_id IS NOT NULL").select(*_identity(), "text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
-        for _, bucket in groupby(parcels, itemgetter(0)):
+        for _, bucket in _by_stop(batches):
             for runs in _judge_bucket(bucket, windows):
-                yield pa.record_batch({name: np.ascontiguousarray(runs[name]) for name in _RUN.names})
+                yield pa.record_batch({name: np.ascontiguousarray(runs[name]) for name, _ in _PLACE})
 
-    # A run's route depends on its block, so a task that is run again must cut the same blocks.
-    texts = ordered.select(*_identity(), "text").sortWithinPartitions("doc_id", "content")
-    parcels = texts.mapInArrow(send, "bucket long, runs binary, words binary")
-    arrived = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    arrived = _delivered(texts, windows, _census(texts.drop("content"), windows))
     runs = arrived.mapInArrow(judge, "doc_id long, content int, start int, size int")
     span = F.struct("start", (F.col("start") + F.col("size") + (windows.words - 1)).alias("end"))
     return runs.groupBy("doc_id", "content").agg(F.collect_set(span).alias("spans"))
