@@ -90,6 +90,43 @@ def test_two_large_families_just_below_the_threshold_do_not_meet(spark, seated):
     assert sum(seated) < 3 * len(copies)
 
 
+def filled_templates(count):
+    """Pages of 300 words with 12 fields of 30 values. Every fortieth differs from the one before in 1 to 6 fields."""
+    dice, pages = random.Random(0), []
+    for n in range(count):
+        fields = [dice.randrange(30) for _ in range(12)]
+        pages.append(fields if n % 40 != 1 else fields[: 1 + n // 40 % 6] + pages[-1][1 + n // 40 % 6 :])
+    return np.array(pages)
+
+
+def filled_text(fields):
+    return " ".join(f"f{at}v{fields[at // 25]}" if at % 25 == 12 else f"w{at}" for at in range(300))
+
+
+def components_by_fields(pages, percent):
+    """Compare every two pages. Each field in which they differ replaces 5 of their 296 shingles."""
+    labels = np.arange(len(pages))
+    for fields in pages:
+        changed = 5 * (pages != fields).sum(axis=1)
+        linked = labels[100 * (296 - changed) >= percent * (296 + changed)]
+        labels[np.isin(labels, linked)] = linked.min()
+    return list(enumerate(labels.tolist()))
+
+
+@pytest.mark.parametrize(("count", "percent"), [(2000, 80), (8000, 85)])
+def test_pages_that_fill_in_one_template_neither_meet_nor_travel(spark, monkeypatch, seated, count, percent):
+    def count_meetings(pooled, *arguments, screened=near_duplicates.screened):
+        meetings.append(sum(size**2 / 2 for _, size in pooled.where("seeks").groupBy("pool").count().collect()))
+        return screened(pooled, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "screened", count_meetings)
+    pages, meetings = filled_templates(count), []
+    found = near_duplicate_classes(documents(spark, enumerate(map(filled_text, pages))), Likeness(percent))
+    assert bag(found.select("doc_id", "component_id")) == bag(components_by_fields(pages, percent))
+    assert sum(seated) < 3 * count and seated[-1] < count / 20
+    assert 0 < sum(meetings) < {80: 0.2, 85: 0.03}[percent] * count**2 / 2
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (2, other), (None, text), (4, None), (5, None)]

@@ -15,9 +15,9 @@ from tieout.llm.texts import Texts, list_of, struct_of
 
 SIGNATURE = "n_shingles long, digest binary, sketch binary, bands array<long>"
 SKETCH_BITS = 1024
+LEAST_PERCENT = 20
 
 _MAX_BAND_ROWS = 8
-_MAX_BANDS = 80
 _MISS_RATE = 1e-6
 _MARGIN_DEVIATIONS = 5.5
 
@@ -30,16 +30,16 @@ class Likeness:
     rarely. Long bands keep texts that merely share a passage out of each other's buckets.
     """
 
-    def __init__(self, percent: int = 80, words: int = 5):
-        if not 20 <= percent <= 100:
-            raise ValueError(f"the similarity is 20 to 100 percent, not {percent}")
+    def __init__(self, percent: int = 80, words: int = 5, max_bands: int = 80):
+        if not LEAST_PERCENT <= percent <= 100:
+            raise ValueError(f"the similarity is {LEAST_PERCENT} to 100 percent, not {percent}")
         self.percent, self.words = percent, words
         similarity = min(percent, 95) / 100
         layouts = (
             (rows, math.ceil(math.log(_MISS_RATE) / math.log1p(-(similarity**rows))))
             for rows in range(_MAX_BAND_ROWS, 0, -1)
         )
-        self.band_rows, self.bands = next(layout for layout in layouts if layout[1] <= _MAX_BANDS)
+        self.band_rows, self.bands = next(layout for layout in layouts if layout[1] <= max_bands)
         self.samples = self.band_rows * self.bands
         self.least_estimate = similarity - _MARGIN_DEVIATIONS * math.sqrt(similarity * (1 - similarity) / self.samples)
 
@@ -73,6 +73,14 @@ class Likeness:
         )
         return scramble(least | numbers << 32)
 
+    def _banded(self, samples: np.ndarray) -> pa.Array:
+        keys = samples.reshape(-1, self.band_rows).sum(axis=1).astype(np.int64)
+        return list_of(keys, self.bands * np.arange(len(samples) + 1))
+
+    def band_keys(self, sets: list[np.ndarray]) -> pa.Array:
+        """The band keys of any sets of hashes."""
+        return self._banded(self._sample(sets, np.array([len(elements) for elements in sets])))
+
     def sign(self, strings: pa.Array) -> pa.Array:
         """Each text's set size, a digest of its set (null if empty), its odd sketch and its band keys."""
         sets = self.shingle_sets(strings)
@@ -80,12 +88,11 @@ class Likeness:
         samples = self._sample(sets, sizes)
         flipped = (samples % SKETCH_BITS).astype(np.int64) + SKETCH_BITS * np.arange(count)[:, None]
         odd = np.bincount(flipped.ravel(), minlength=count * SKETCH_BITS).astype(np.uint8) & 1
-        bands = samples.reshape(-1, self.band_rows).sum(axis=1).astype(np.int64)
         return struct_of(
             n_shingles=sizes,
             digest=pa.array([xxhash.xxh128_digest(each) if len(each) else None for each in sets], pa.binary()),
             sketch=pa.array([bitmap.tobytes() for bitmap in np.packbits(odd).reshape(count, -1)], pa.binary()),
-            bands=list_of(bands, self.bands * np.arange(count + 1)),
+            bands=self._banded(samples),
         )
 
     def estimate(self, differing_bits: np.ndarray) -> np.ndarray:

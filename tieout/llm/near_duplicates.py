@@ -8,8 +8,8 @@
 4. Where a bucket still holds several components, each member meets the leader of its smallest such bucket too. That
    gathers the families within a crowd, such as the versions of one page among many built on the same template.
 5. Members with too many shingles that only their own component has cannot reach the threshold, and are ruled out.
-   Those left outside a bucket's main component meet all others, again in bounded tiles. That is the exact way for the
-   rest; its work is outsiders times members, spread over tasks.
+6. What is left are crowds, such as the pages of one template, which ``crowds`` bands again and screens without texts.
+   The survivors meet in bounded tiles. That is the exact way for the rest, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import floor_div
+from tieout.llm.crowds import MEMBER_BYTES, TILE, banded_again, pool_tiles, screened, slice_count
 from tieout.llm.frames import document_key, map_texts
 from tieout.llm.minhash import SIGNATURE, Likeness
 from tieout.operators.graph import connected_components
@@ -32,10 +33,6 @@ from tieout.sources.scratch import scratch_table, workspace
 
 SLICE_BYTES = 1 << 21
 
-# What a member weighs besides its text, which bounds the number of members in a slice as well as their bytes.
-_MEMBER_BYTES = 1024
-_TILE = ("pool", "low", "high")
-
 _Store = Callable[[DataFrame], DataFrame]
 
 
@@ -62,16 +59,12 @@ def _candidates(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFra
     hubs = lookup(buckets, leaders, ["bucket"]).groupBy("node").agg(F.max("leader")["node"].alias("hub"))
     wanted = sets.select("node", "key", "n_shingles", "sketch").join(ranks, "node").join(hubs, "node")
     found = docs.select(document_key(), "text").join(wanted, "key").drop("key").dropDuplicates(["node"])
-    return found.withColumn("weight", F.octet_length("text").cast("long") + _MEMBER_BYTES)
-
-
-def _slice_count(weight: Column, slice_bytes: int) -> Column:
-    return F.coalesce(F.ceil(F.sum(weight) / slice_bytes), F.lit(0))
+    return found.withColumn("weight", F.octet_length("text").cast("long") + MEMBER_BYTES)
 
 
 def _seat_at_hubs(candidates: DataFrame, slice_bytes: int) -> DataFrame:
     """Divide each hub's followers into slices of about ``slice_bytes``."""
-    counts = candidates.groupBy("hub").agg(_slice_count(F.col("weight"), slice_bytes).alias("slices"))
+    counts = candidates.groupBy("hub").agg(slice_count(F.col("weight"), slice_bytes).alias("slices"))
     seat = F.pmod(F.xxhash64("node"), "slices").alias("slice")
     return lookup(candidates, counts, ["hub"]).select("node", "n_shingles", "rank", "weight", "hub", seat)
 
@@ -141,31 +134,27 @@ def _able_to_link(pooled: DataFrame, shingles: DataFrame, bridging: DataFrame, l
     return lookup(hopeful, pools, ["pool"]).where((partners["size"] <= reach) & (size <= partners["reach"]))
 
 
-def _rest_tiles(pooled: DataFrame, slice_bytes: int) -> DataFrame:
-    """A pool's outsiders fill its first slices, and a tile is two slices of which at least one holds outsiders."""
-    outside, draw = _is_outsider(), F.xxhash64("node")
-    counts = pooled.groupBy("pool").agg(
-        _slice_count(F.when(outside, F.col("weight")), slice_bytes).alias("outer"),
-        _slice_count(F.when(~outside, F.col("weight")), slice_bytes).alias("inner"),
-    )
-    own = F.when(outside, F.pmod(draw, "outer")).otherwise(F.col("outer") + F.pmod(draw, "inner"))
-    to_meet = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
-    visits = lookup(pooled, counts, ["pool"]).select(
-        "pool", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("other")
-    )
-    return visits.selectExpr(
-        "pool",
-        "least(own, other) AS low",
-        "greatest(own, other) AS high",
-        "node",
-        "component",
-        "if(own = other, node, own) AS side",
-    )
+def _in_crowds(pooled: DataFrame, seats: DataFrame) -> DataFrame:
+    """Name each pool's ``crowd`` by its hub's hub, which nearly all pools of one template have in common."""
+    hubs = seats.selectExpr("node AS pool", "hub").join(seats.selectExpr("node AS hub", "hub AS crowd"), "hub")
+    return pooled.join(hubs, "pool").select("crowd", "pool", "node", "component", "rank", _is_outsider().alias("seeks"))
+
+
+def _rest_tiles(
+    pooled: DataFrame, candidates: DataFrame, likeness: Likeness, slice_bytes: int, store: _Store
+) -> DataFrame:
+    """The tiles of those members of crowds that may be linked after all."""
+    texts = candidates.join(pooled, "node", "left_semi")
+    sets = store(texts.select("node", map_texts(likeness.shingle_lists, "array<long>").alias("shingles")))
+    close = screened(store(banded_again(pooled, sets, likeness, store)), sets, likeness, slice_bytes)
+    members = store(close.join(candidates.select("node", "rank", "weight"), "node"))
+    mains = members.groupBy("pool").agg(F.max_by("component", "rank").alias("main"))
+    return pool_tiles(lookup(members, mains, ["pool"]).withColumn("seeks", F.expr("component != main")), slice_bytes)
 
 
 def _link_tiles(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The spanning links of every tile. A task streams through its tiles and holds one at a time."""
-    columns = [*_TILE, "node", "component", "side", "sketch", "text"]
+    columns = [*TILE, "node", "component", "side", "sketch", "text"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
@@ -176,7 +165,7 @@ def _link_tiles(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) ->
                 yield pa.RecordBatch.from_pylist(ends)
 
     filled = tiles.join(candidates.select("node", "sketch", "text"), "node").select(*columns)
-    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").mapInArrow(link, "source long, target long")
+    return filled.repartition(*TILE).sortWithinPartitions(*TILE, "node").mapInArrow(link, "source long, target long")
 
 
 def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -198,10 +187,12 @@ def _links(buckets: DataFrame, candidates: DataFrame, likeness: Likeness, slice_
     second_seats = _seat_at_hubs(store(_second_hubs(open_after(links))), slice_bytes)
     links = links.unionByName(confirmed(_hub_tiles(second_seats)))
 
-    pooled = store(open_after(links).select("pool", "node", "component", "n_shingles", "weight").distinct())
+    pooled = store(open_after(links).select("pool", "node", "component", "n_shingles", "rank").distinct())
     shingles = _pooled_shingles(pooled, candidates, likeness)
-    hopeful = store(_able_to_link(pooled, shingles, store(_bridging(shingles)), likeness))
-    return links.unionByName(confirmed(_rest_tiles(hopeful, slice_bytes)))
+    hopeful = store(_in_crowds(_able_to_link(pooled, shingles, store(_bridging(shingles)), likeness), seats))
+    if hopeful.isEmpty():
+        return links
+    return links.unionByName(confirmed(_rest_tiles(hopeful, candidates, likeness, slice_bytes, store)))
 
 
 def _classes(docs: DataFrame, likeness: Likeness, slice_bytes: int) -> DataFrame:
