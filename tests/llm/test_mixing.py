@@ -17,6 +17,21 @@ ROWS = [
     (301, None, None, "wordless", None),
     (302, " \n", None, "wordless", 2),
 ]
+WEIGHTS = {"B": 5, "a": 2, "wordless": 1, "é": 5, None: 2}
+
+
+def plain_sizes():
+    return {source: sum(len(words_of(row[1])) for row in ROWS if row[3] == source) for source in WEIGHTS}
+
+
+def plain_targets():
+    """Raise all sources by weight, each up to twice its size, until together they hold 150% of all sizes."""
+    sizes, low, high = plain_sizes(), 0, 1e9
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * weight, 2 * sizes[source]) for source, weight in WEIGHTS.items()}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sum(sizes.values()) else (low, level)
+    return targets
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_cap():
@@ -42,8 +57,7 @@ def test_sources_meet_their_targets_on_every_run(spark):
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     sizes, targets = ({row.source: row[name] for row in usage} for name in ("source_size", "target"))
-    in_order = ["B", "a", "wordless", "é", None]
-    assert [targets[s] for s in in_order] == Recipe().targets(in_order, np.array([sizes[s] for s in in_order])).tolist()
+    assert sizes == plain_sizes() and targets == pytest.approx(plain_targets())
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
@@ -59,6 +73,23 @@ def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
         assert np.abs(so_far - so_far[-1] * np.arange(1, len(so_far) + 1) / len(so_far)).max() < 4
 
 
+def test_the_schedule_equals_choosing_slot_by_slot(spark):
+    quotas = {source: round(target) for source, target in plain_targets().items()}
+    owners = [source for source, quota in quotas.items() for _ in range(0, quota, 8)]
+    bits = len(owners).bit_length()
+    points = (int(f"{step:0{bits}b}"[::-1], 2) for step in range(2**bits))
+    expected = [owners[point] for point in points if point < len(owners)]
+
+    parts = Mixture(frame(spark, DOCUMENT, ROWS), Recipe(block_words=8)).schedule().collect()
+    assert sorted({(part.slot, part.source) for part in parts}) == list(enumerate(expected))
+    read = Counter((p.source, p.epoch, p.doc_id, p.first_word + word) for p in parts for word in range(p.n_words))
+    for source, quota in quotas.items():
+        held = Counter((n, word) for n, text, _, own, _ in ROWS if own == source for word in range(len(words_of(text))))
+        first, second = (Counter({k[2:]: n for k, n in read.items() if k[:2] == (source, e)}) for e in (0, 1))
+        assert first <= held and second <= held
+        assert (first.total(), second.total()) == (min(quota, held.total()), max(quota - held.total(), 0))
+
+
 def test_mixed_documents_hold_exactly_the_words_taken(spark):
     mixture = Mixture(frame(spark, DOCUMENT, ROWS))
     planned, held = Counter(), Counter()

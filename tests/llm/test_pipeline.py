@@ -5,7 +5,9 @@ import numpy as np
 import corpus_pipeline
 from tests.llm.plain import DOCUMENT, prose, words_of
 from tests.support import frame
+from tieout.llm.mixing import Mixture
 from tieout.llm.tokenizing import Vocabulary
+from tieout.sources.scratch import scratch_table
 
 
 def test_every_stages_decision_reaches_the_batches(spark, tmp_path):
@@ -23,6 +25,24 @@ def test_every_stages_decision_reaches_the_batches(spark, tmp_path):
     assert abs(sum(len(words_of(text)) for _, text in seen) - 1.5 * 4001) <= 1
 
 
+def test_the_batches_follow_the_schedule_of_the_mix(spark):
+    rows = [(n, prose(n, (40, 400)[n % 2] + n % 5), "kl", f"source {n % 3}", None) for n in range(900)]
+    docs = frame(spark, DOCUMENT, rows)
+    begun = Mixture(docs).schedule().where("first_word = 0").orderBy("slot", "place")
+    mixed, encode, turns = corpus_pipeline.mix(spark, docs, ""), Vocabulary().encoding().encode_ordinary, {}
+    scheduled = [(row.doc_id, len(encode(row.text))) for row in mixed.collect()]
+    assert [doc_id for doc_id, _ in scheduled] == [row.doc_id for row in begun.collect()]
+
+    packed = corpus_pipeline.pack(spark, scratch_table(mixed), "").orderBy("batch_id", "batch_row").collect()
+    bucket_of = {(row.doc_id, row.n_tokens): row.bucket for row in packed}
+    for bucket in set(bucket_of.values()):
+        own = [row for row in packed if row.bucket == bucket]
+        due = [turn for turn, sequence in enumerate(scheduled) if bucket_of[sequence] == bucket]
+        assert [(row.doc_id, row.n_tokens) for row in own] == [scheduled[turn] for turn in due]
+        turns |= {row.batch_id: turn for row, turn in zip(own, due) if row.batch_row == 0}
+    assert sorted(turns, key=turns.get) == list(range(len(turns))) and len(turns) > len(set(bucket_of.values()))
+
+
 def test_a_corpus_job_runs_from_the_command_line(spark, sample_dir, sample_docs, tmp_path, monkeypatch):
     saved = str(tmp_path / "verdicts")
     monkeypatch.setattr("sys.argv", ["tieout", "quality_verdicts", "--data-dir", sample_dir, "--save-to", saved])

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def document_key(*more: str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text", F.isnull("text"), *more).alias("content")).alias("key")
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """A value that rises in the order in which rows were written to Parquet, or else in their present order.
+
+    Spark reads a table's files largest first, so the present order of a scan is not the one that was written.
+    """
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    name = F.col("_metadata.file_name")
+    return F.struct(F.length(name).alias("name_length"), name, "_metadata.row_index")
+
+
 def bounded_sample(rows: DataFrame, size: int, *identity: Column | str) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their ``identity`` and so the same on every run.
 

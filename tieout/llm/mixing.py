@@ -187,7 +187,8 @@ class Mixture:
 
         self._docs = docs
         self._sized = lookup(sized, F.broadcast(spark.createDataFrame(sources)), ["source"])
-        slots = _slots(spark, -(-sources["quota"].to_numpy() // recipe.block_words), recipe.seed)
+        block_counts = -(-sources["quota"].to_numpy() // recipe.block_words)
+        self._n_slots, slots = int(block_counts.sum()), _slots(spark, block_counts, recipe.seed)
         self._parts = _cut_blocks(self._sized, recipe).join(slots, ["source_no", "block"])
 
     def schedule(self) -> DataFrame:
@@ -201,9 +202,25 @@ class Mixture:
         return rows.select("key.doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
     def documents(self) -> DataFrame:
-        """The input rows, once for each epoch that takes them, with the text that it takes."""
-        passes = self._parts.groupBy("row_no", "epoch", "key", "size").agg(F.sum("n_words").alias("taken"))
-        rows = self._docs.select(document_key("source"), F.struct("*").alias("row")).dropDuplicates(["key"])
+        """The input rows, once for each epoch that takes them, with the text that it takes.
+
+        They are sorted by where the schedule begins them. Slots have no gaps, so that sort needs no sample.
+        """
+        key = ["identity", "content"]
+        by_pass = self._parts.groupBy("row_no", "epoch", "repeat", "size", "identity", "key.content")
+        begins = F.min_by(F.struct("slot", "place"), "first_word").alias("begins")
+        passes = scratch_table(by_pass.agg(F.sum("n_words").alias("taken"), begins))
+        keyed = self._docs.select(document_key("source"), F.struct("*").alias("row"))
+        rows = keyed.select(F.xxhash64("key").alias("identity"), "key.content", "row").dropDuplicates(key)
+
+        # Only the rows that have repeats are shuffled again, into a join that can be split however many those are.
+        repeats = passes.where("repeat > 0")
+        again = lookup(repeats, rows.join(repeats.select(*key).distinct(), key), key)
+        taken = rows.join(passes.where("repeat = 0"), key).unionByName(again)
+
+        tasks = int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.expr(f"int(begins.slot div {self._n_slots // tasks + 1})")
         text = _first_words(F.col("row.text"), F.nullif("taken", "size"))
-        taken = rows.join(passes, "key").select(F.col("row").withField("text", text).alias("row"))
-        return with_text(taken.select("row.*"), F.col("text"))
+        in_order = taken.repartitionById(tasks, task).sortWithinPartitions("begins")
+        cut = in_order.select(F.col("row").withField("text", text).alias("row"))
+        return with_text(cut.select("row.*"), F.col("text"))

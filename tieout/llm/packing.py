@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import offsets_of
 from tieout.llm.frames import shuffled_offsets, slices_for, with_repeat_numbers
+from tieout.operators.ordering import number_rows
 from tieout.sources.scratch import scratch_table
 
 _PLACEMENT = ("bucket", "bucket_length", "batch_id", "batch_row")
@@ -93,6 +94,28 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     return stored.join(placed.select("row_no", *_PLACEMENT), "row_no", "left").select("row.*", *_PLACEMENT)
 
 
+def pack_in_order(sequences: DataFrame, order: str, n_buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
+    """``pack_batches`` for sequences that are already shuffled, whose ``order`` is to be kept and is then dropped.
+
+    Each bucket fills its batches in that order, a document's pieces in theirs, and batches are numbered as they are
+    begun. Any stretch of batches thus holds the sources much as that stretch of a mix does. Ties go by ``doc_id``.
+    """
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    turn = F.struct(order, "doc_id", "piece").alias("turn")
+    row = F.struct("*").dropFields(order, *_PLACEMENT).alias("row")
+    stored = scratch_table(sequences.select(row, turn, row_no))
+    sized = stored.select("row_no", "turn", F.col("row.n_tokens").cast("long").alias("n_tokens")).where("n_tokens > 0")
+    buckets = sequences.sparkSession.createDataFrame(_plan_buckets(sized, n_buckets, token_budget))
+
+    ranked = number_rows(sized.join(F.broadcast(buckets), "n_tokens"), ["turn", "row_no"], ["bucket"], "rank")
+    placed = ranked.withColumns(
+        {"batch": F.expr("first_batch + (rank - 1) div capacity"), "batch_row": F.expr("(rank - 1) % capacity")}
+    )
+    begun = number_rows(placed.where("batch_row = 0").select("batch", "turn"), ["turn", "batch"], name="batch_no")
+    numbered = placed.join(begun.selectExpr("batch", "batch_no - 1 AS batch_id"), "batch")
+    return stored.join(numbered.select("row_no", *_PLACEMENT), "row_no", "left").select("row.*", *_PLACEMENT)
+
+
 def collate(packed: DataFrame, pad_token: bytes) -> DataFrame:
     """One row per batch, with its rows' ``doc_ids`` and ``lengths`` and its padded matrix of ``token_ids``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tieout.llm.arrays import offsets_of, ranges
 from tieout.llm.texts import chunks
+from tieout.sources.schemas import BYTES, INTEGER, schema_of
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -47,13 +48,17 @@ def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate([encoding.encode_to_numpy(portion, disallowed_special=()) for portion in portions])
 
 
-def token_sequences(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2048) -> DataFrame:
+def token_sequences(
+    docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2048, carried: Sequence[Column | str] = ()
+) -> DataFrame:
     """Tokenise every whole text and cut it into pieces of at most ``max_length`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``n_tokens`` and ``token_ids``, the bytes of an array of
+    Returns ``doc_id``, any ``carried`` columns, ``piece`` (from 0), ``n_tokens`` and ``token_ids``, an array's bytes in
     ``vocabulary.dtype``. A null or empty text gives one piece without tokens, and a repeated row repeated pieces.
     A run of over 50,000 characters without a space is tokenised in portions. No text is lost, but no token spans a cut.
     """
+    texts = docs.select(docs["doc_id"].cast("long"), *carried, "text")
+    kept = texts.drop("text").schema
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = vocabulary.encoding()
@@ -67,12 +72,11 @@ def token_sequences(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(tokens).astype(vocabulary.dtype))]
             yield pa.record_batch(
                 {
-                    "doc_id": part["doc_id"].take(owners),
+                    **{name: part[name].take(owners) for name in kept.names},
                     "piece": pieces,
                     "n_tokens": sizes,
                     "token_ids": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
                 }
             )
 
-    texts = docs.select(docs["doc_id"].cast("long"), "text")
-    return texts.mapInArrow(tokenise, "doc_id long, piece long, n_tokens long, token_ids binary")
+    return texts.mapInArrow(tokenise, schema_of(kept, piece=INTEGER, n_tokens=INTEGER, token_ids=BYTES))
