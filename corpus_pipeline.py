@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.llm.frames import read_table
+from tieout.llm.frames import read_table, stored_order
 from tieout.llm.language import keep_identified, train_language_model
 from tieout.llm.mixing import Mixture
 from tieout.llm.near_duplicates import drop_near_duplicates
-from tieout.llm.packing import pack_batches
+from tieout.llm.packing import pack_in_order
 from tieout.llm.secret_scan import redact_secrets, train_secret_tagger
 from tieout.llm.tokenizing import Vocabulary, token_sequences
 from tieout.sources.scratch import scratch_table
@@ -40,7 +40,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the weighted mix does, at most twice.
+    """Take each document as often as the weighted mix does, at most twice, in the order of its schedule.
 
     Null is a source of its own, and a text without words is never taken.
     """
@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and place its sequences in batches. A text without tokens is in none."""
-    return pack_batches(token_sequences(docs, Vocabulary()))
+    """Tokenise every row, repeats included, and fill batches in the rows' order. A text without tokens is in none."""
+    return pack_in_order(token_sequences(docs, Vocabulary(), carried=[stored_order(docs).alias("place")]), "place")
 
 
 STAGES = [
