@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
@@ -93,6 +94,25 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
     assert states == [[], ["UNBOOKED"], ["BOOKED_LATE"], []]
 
 
+def test_a_file_without_its_key_column_stops_the_stream_until_it_is_replaced(spark, tmp_path):
+    tables, inbox = transactions(["a", "b"], ["a", "b"]), tmp_path / "inbox"
+    data_dir, late_file = write_tables(tmp_path / "data", tables), inbox / "journal" / "day 2 [late].parquet"
+
+    def statuses():
+        live = jobs.stream_reference_status(spark, data_dir, Inbox(str(inbox)), output_dir=str(tmp_path))
+        return dict(live.select("reference_no", "status").collect())
+
+    deliver(inbox, "day 1", {**tables, "journal": tables["journal"][:1]})
+    assert statuses() == {"a": "MATCHED", "b": "DOWNSTREAM_ONLY"}
+    write_table(late_file, "journal", tables["journal"][1:])
+    late = pq.read_table(late_file)
+    pq.write_table(late.drop_columns("reference_no"), late_file)
+    with pytest.raises(Exception, match=r"KeyError.*day 2 \[late\]"):
+        statuses()
+    pq.write_table(late.rename_columns([f" {name.upper()}\t" for name in late.column_names]), late_file)
+    assert statuses() == {"a": "MATCHED", "b": "MATCHED"}
+
+
 def test_a_small_delivery_reads_a_small_part_of_every_stored_table(spark, tmp_path, monkeypatch):
     references = [f"R{n:06d}" for n in range(60_000)]
     tables, inbox = transactions(references, references), tmp_path / "inbox"

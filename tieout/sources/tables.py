@@ -30,13 +30,13 @@ class ParquetTables(Tables):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        self._spark = spark
+        self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = DECLARED_TABLES[name].read(self.spark, table_path(self.folder, name))
+            self._opened[name] = DECLARED_TABLES[name].read(self._spark, table_path(self._folder, name))
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

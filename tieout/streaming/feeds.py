@@ -1,22 +1,32 @@
-"""Source tables that arrive as files."""
+"""Source tables that arrive as files.
+
+A stream follows the files, and each delivery's are then read with their table's declared schema, through the same
+checks as any stored table. Spark's own streaming scan would read a column that a file lacks or pads as null, and that
+file's references would be reported as missing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.session import run_together
 from tieout.sources.clustered import ClusteredTable, clustered_copy
 from tieout.sources.files import STRICT_READ
-from tieout.sources.schemas import HISTORIES, TABLE_SCHEMAS
-from tieout.sources.tables import DECLARED_TABLES, ParquetTables, table_path
+from tieout.sources.schemas import HISTORIES
+from tieout.sources.tables import DECLARED_TABLES, Tables, empty_table, table_path
 
 STREAMED_TABLES = ("journal", *HISTORIES)
 
 # Spark would otherwise skip a file whose modification time is a week older than the newest it has seen.
 _MAX_FILE_AGE = "36500d"
 
+_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,27 +35,41 @@ class Inbox:
     folder: str
     files_per_delivery: int | None = None
 
-    def follow(self, spark: SparkSession, table: str) -> DataFrame:
-        """One table's files as a stream, with its declared schema."""
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(maxFileAge=_MAX_FILE_AGE, **STRICT_READ)
+    def follow(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The ``table`` and ``uri`` of these tables' files, as a stream."""
+        reader = spark.readStream.format("binaryFile").schema(_FILE)
+        reader = reader.options(maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True, **STRICT_READ)
         if self.files_per_delivery is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
-        return reader.parquet(f"{self.folder}/{table}", recursiveFileLookup=True)
+        uri = F.col("_metadata.file_path").alias("uri")
+        streams = (reader.load(f"{self.folder}/{name}").select(F.lit(name).alias("table"), uri) for name in names)
+        return reduce(DataFrame.unionByName, streams)
+
 
+def delivered_tables(files: DataFrame, names: Sequence[str]) -> Tables:
+    """The rows in one delivery of ``Inbox.follow``, by table. A file without a required column raises ``KeyError``."""
+    spark, uris = files.sparkSession, {name: [] for name in names}
+    for name, uri in files.collect():
+        uris[name].append(uri)
 
-class Feeds(ParquetTables):
-    """The source tables, with journal headers and requests as streams from an inbox."""
+    def read(name: str) -> DataFrame:
+        table = DECLARED_TABLES[name]
+        return table.read_files(spark, uris[name]).to(table.schema) if uris[name] else empty_table(spark, table.schema)
 
-    def __init__(self, spark: SparkSession, data_dir: str, inbox: Inbox):
-        super().__init__(spark, data_dir)
-        self._inbox = inbox
+    return dict(zip(names, run_together(spark, *(partial(read, name) for name in names))))
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """What a live table is fed from: journal headers and requests in an inbox, and the other tables in a folder."""
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._inbox.follow(self.spark, name) if name in STREAMED_TABLES else super().__getitem__(name)
+    spark: SparkSession
+    data_dir: str
+    inbox: Inbox
 
     def clustered(
         self, name: str, location: str, key: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> ClusteredTable:
         """An up-to-date copy of one of the other tables below ``location``, prepared and clustered by ``key``."""
-        source, copy = table_path(self.folder, name), f"{location}/lookups/{name}"
+        source, copy = table_path(self.data_dir, name), f"{location}/lookups/{name}"
         return clustered_copy(self.spark, DECLARED_TABLES[name], source, copy, key, prepare)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tieout.streaming.feeds import Feeds
+from tieout.sources.tables import Tables
+from tieout.streaming.feeds import Feeds, delivered_tables
+
+# Takes the new rows of the followed tables, and the label under which a stored table remembers their delivery.
+Intake = Callable[[Tables, str], None]
 
 
 @contextmanager
@@ -21,13 +25,13 @@ def cached(delivery: DataFrame) -> Iterator[DataFrame]:
         delivery.unpersist()
 
 
-def delivery_label(number: int) -> str:
-    """The label under which a stored table remembers a delivery."""
-    return f"delivery-{number}"
+class LiveTable(ABC):
+    """A stored table and the stream that feeds it. Started again on the same location, it resumes where it stopped.
 
+    A file that cannot be read stops the stream before anything of its delivery is stored. Replace it and start again.
+    """
 
-class LiveTable(ABC):
-    """A stored table and the stream that feeds it. Started again on the same location, it resumes where it stopped."""
+    follows: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -38,12 +42,18 @@ class LiveTable(ABC):
         """The table as of the last finished delivery."""
 
     @abstractmethod
-    def _writer(self, feeds: Feeds) -> DataStreamWriter:
-        """The stream that feeds the table."""
+    def _intake(self, feeds: Feeds) -> Intake:
+        """Prepare for a stream, and give what takes in each of its deliveries."""
 
     def start(self, feeds: Feeds, **trigger: object) -> StreamingQuery:
         """Start following the feeds, for example with ``processingTime="1 minute"``."""
-        writer = self._writer(feeds).option("checkpointLocation", f"{self.location}/progress")
+        take_in = self._intake(feeds)
+
+        def deliver(files: DataFrame, number: int) -> None:
+            take_in(delivered_tables(files, self.follows), f"delivery-{number}")
+
+        writer = feeds.inbox.follow(self.spark, self.follows).writeStream.foreachBatch(deliver)
+        writer = writer.option("checkpointLocation", f"{self.location}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feeds: Feeds) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tieout.functions.amounts import total
@@ -22,8 +21,8 @@ from tieout.sources.clustered import ClusteredKeyedTable
 from tieout.sources.schemas import INTEGER, MONEY_TOTAL, TEXT, TIME, schema_of
 from tieout.sources.store import REMOVED, dedicate
 from tieout.sources.tables import Tables
-from tieout.streaming.feeds import Feeds
-from tieout.streaming.live import LiveTable, cached, delivery_label
+from tieout.streaming.feeds import STREAMED_TABLES, Feeds
+from tieout.streaming.live import Intake, LiveTable, cached
 from tieout.streaming.lookups import LineLookup, PostingLookup
 
 DEFAULT_DEADLINE = timedelta(hours=24)
@@ -31,10 +30,10 @@ DEFAULT_DEADLINE = timedelta(hours=24)
 _WAITING = "WAITING"
 
 
-def arrivals(feeds: Tables, scope: Scope) -> DataFrame:
-    """The scope's journal headers and parsed requests in one stream, each row with a ``header`` or a ``request``."""
-    requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(feeds), scope))
-    headers = extracts.booked_journals(feeds, scope).drop("description").select(F.struct("*").alias("header"))
+def arrivals(tables: Tables, scope: Scope) -> DataFrame:
+    """The scope's journal headers and parsed requests in one table, each row with a ``header`` or a ``request``."""
+    requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(tables), scope))
+    headers = extracts.booked_journals(tables, scope).drop("description").select(F.struct("*").alias("header"))
     requests = requests.drop("request_data").select(F.struct("*").alias("request"))
     return headers.unionByName(requests, allowMissingColumns=True)
 
@@ -58,6 +57,7 @@ class _Monitor(LiveTable):
     splits bulk events and repeated headers. It reads only the parts of the stored tables that its keys fall in.
     """
 
+    follows = STREAMED_TABLES
     schema: StructType
     keys: tuple[str, ...]
     cluster_by: str
@@ -75,19 +75,19 @@ class _Monitor(LiveTable):
     def _aggregate(self, delivered: DataFrame) -> DataFrame:
         """The table's rows as they would be with only these entries."""
 
-    def _writer(self, feeds: Feeds) -> DataStreamWriter:
+    def _intake(self, feeds: Feeds) -> Intake:
         lookups = (partial(kind, feeds, self.location, self._scope) for kind in (LineLookup, PostingLookup))
         lines, postings = run_together(self.spark, *lookups)
 
-        def deliver(delivery: DataFrame, number: int) -> None:
-            with cached(delivery):
+        def deliver(delivered: Tables, label: str) -> None:
+            with cached(arrivals(delivered, self._scope)) as delivery:
                 headers, requests = _sides(delivery)
                 searches = partial(lines.totals_for, headers), partial(postings.tables_for, requests)
                 totals, tables = run_together(self.spark, *searches)
                 with cached(self._aggregate(delivered_entries(delivery, tables, totals, self._scope))) as news:
-                    self._take_in(news, delivery_label(number))
+                    self._take_in(news, label)
 
-        return arrivals(feeds, self._scope).writeStream.foreachBatch(deliver)
+        return deliver
 
     def _take_in(self, news: DataFrame, label: str) -> None:
         both = news.select(*self.schema.names).unionByName(self.table.find(news))

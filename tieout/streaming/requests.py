@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tieout.functions.dates import day_of
 from tieout.operators.joins import lookup
@@ -12,10 +11,11 @@ from tieout.plans import extracts
 from tieout.scope import Scope
 from tieout.session import run_together
 from tieout.sources.clustered import MERGE_EVERY
-from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, LOGGED_REQUEST, REQUEST, schema_of
+from tieout.sources.schemas import BYTES, DAY, DOWNSTREAM_ROW, HISTORIES, LOGGED_REQUEST, REQUEST, schema_of
 from tieout.sources.store import StoredTable, dedicate
+from tieout.sources.tables import Tables
 from tieout.streaming.feeds import Feeds
-from tieout.streaming.live import LiveTable, cached, delivery_label
+from tieout.streaming.live import Intake, LiveTable, cached
 from tieout.streaming.lookups import PostingLookup
 
 
@@ -30,6 +30,8 @@ def _by_request_date(rows: DataFrame) -> DataFrame:
 class LiveExtract(LiveTable):
     """The downstream extract by request date, with a quarantine for requests whose JSON is invalid."""
 
+    follows = HISTORIES
+
     def __init__(self, spark: SparkSession, location: str, scope: Scope):
         super().__init__(spark, dedicate(spark, location, scope))
         self._scope = scope
@@ -40,11 +42,11 @@ class LiveExtract(LiveTable):
     def read(self) -> DataFrame:
         return self.rows.read().select(*DOWNSTREAM_ROW.names)
 
-    def _writer(self, feeds: Feeds) -> DataStreamWriter:
+    def _intake(self, feeds: Feeds) -> Intake:
         known = PostingLookup(feeds, self.location, self._scope)
 
-        def deliver(requests: DataFrame, number: int) -> None:
-            label = delivery_label(number)
+        def deliver(delivered: Tables, label: str) -> None:
+            requests = extracts.requests_in_scope(extracts.logged_requests(delivered), self._scope)
             with cached(extracts.unpacked_for_quarantine(requests)) as parsed:
                 postings = extracts.requested_postings(known.tables_for(parsed), self._scope, parsed)
                 run_together(
@@ -53,8 +55,7 @@ class LiveExtract(LiveTable):
                     lambda: self.quarantine.append(parsed.where(extracts.has_invalid_payload()), label),
                 )
 
-        requests = extracts.requests_in_scope(extracts.logged_requests(feeds), self._scope)
-        return requests.writeStream.foreachBatch(deliver)
+        return deliver
 
 
 class DistinctRequests(LiveTable):
@@ -64,6 +65,7 @@ class DistinctRequests(LiveTable):
     needs no stream state, which would have to remember every request for ever.
     """
 
+    follows = HISTORIES
     _IDENTITY = ("event_id", "request_datetime", "response_datetime", "payload_digest")
 
     def __init__(self, spark: SparkSession, location: str):
@@ -75,12 +77,12 @@ class DistinctRequests(LiveTable):
     def read(self) -> DataFrame:
         return self.rows.read().select(*REQUEST.names)
 
-    def _writer(self, feeds: Feeds) -> DataStreamWriter:
-        return extracts.logged_requests(feeds).writeStream.foreachBatch(self._deliver)
+    def _intake(self, feeds: Feeds) -> Intake:
+        return self._deliver
 
-    def _deliver(self, requests: DataFrame, number: int) -> None:
+    def _deliver(self, delivered: Tables, label: str) -> None:
+        requests = extracts.logged_requests(delivered)
         identified = F.col("event_id").isNotNull() & F.col("request_datetime").isNotNull()
-        label = delivery_label(number)
         run_together(
             self.spark,
             lambda: self.rows.append(_by_request_date(self._unseen(requests.where(identified))), label),
