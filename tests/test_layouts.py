@@ -1,6 +1,7 @@
 """Tables of many files that store their columns in different ways. The faults are made up for the tests."""
 
 import re
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,11 +16,11 @@ from tieout.plans import jobs, steps
 from tieout.quality.jobs import stored_column_audit
 from tieout.sources import footers
 from tieout.sources.layouts import DeclaredTable
-from tieout.sources.schemas import INTEGER, MONEY, TEXT, schema_of
+from tieout.sources.schemas import INTEGER, MONEY, TEXT, TIME, schema_of
 
 KEYS = {"journal": "reference_no", "staged_ledger": "reference_no", "staged_downstream": "nomor_referensi"}
 JOBS = [jobs.reconcile_tables, steps.require_columns, steps.normalize_headers, jobs.mismatch_summary]
-TABLE = DeclaredTable("payments", schema_of(key=TEXT, number=INTEGER, amount=MONEY), required=["key", "number"])
+TABLE = DeclaredTable("payments", schema_of(key=TEXT, number=INTEGER, amount=MONEY), ["key", "number"], ids=["key"])
 MANY = 3 * footers.DIRECT_FILES
 
 
@@ -74,6 +75,25 @@ def test_files_may_differ_in_spelling_order_type_and_optional_columns(spark, tmp
     assert bag(rows) == bag([("k0", 0, 1), ("7", 1, None), ("007", 2, Decimal("2.50")), (None, 3, None)])
 
 
+def test_ids_that_were_stored_as_floating_point_numbers_get_their_digits_back(spark, tmp_path):
+    path = write_files(tmp_path, {"a.parquet": {"key": [240801123456.0, float("nan"), None], "number": [1, 2, 3]}})
+    assert bag(TABLE.read(spark, path)) == bag([("240801123456", 1), (None, 2), (None, 3)])
+
+
+@pytest.mark.parametrize("key", [pa.array([1.5]), pa.array([2.0**53]), pa.array([2.0**24], pa.float32())])
+def test_an_id_that_may_have_lost_digits_fails_the_job(spark, tmp_path, key):
+    path = write_files(tmp_path, {**clean_files(1), "lossy.parquet": {"key": key, "number": [1]}})
+    with pytest.raises(Exception, match=r"key in files like \S+lossy.parquet is no exact whole number"):
+        TABLE.read(spark, path).collect()
+
+
+def test_a_time_with_a_zone_is_read_in_utc_whatever_the_session(spark, tmp_path):
+    # In the session's zone, both are half past one on the night that the clocks go back.
+    times = [datetime(2024, 11, 3, hour, 30) for hour in (5, 6)]
+    path = write_files(tmp_path, {"a.parquet": {"at": [time.replace(tzinfo=UTC) for time in times]}})
+    assert [row.at for row in DeclaredTable("log", schema_of(at=TIME), ["at"]).read(spark, path).collect()] == times
+
+
 def test_a_column_in_folder_names_counts_as_present_and_keeps_its_zeros(spark, tmp_path):
     files = {"key=007/a.parquet": {"number": [1]}, "key=08/a.parquet": {" Number": [2]}}
     assert bag(TABLE.read(spark, write_files(tmp_path / "day=1" / "table", files))) == bag([("007", 1), ("08", 2)])

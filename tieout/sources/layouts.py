@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tieout.functions.conversion import as_declared
 from tieout.operators.columns import check_file_columns, clean_name
 from tieout.session import run_together
 from tieout.sources.files import STRICT_READ, files_of, literal_path
@@ -53,11 +53,12 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 @dataclass(frozen=True)
 class DeclaredTable:
-    """What a table should hold: its columns, and those among them that every file must have."""
+    """What a table should hold: its columns, those that every file must have, and the names that are ``ids``."""
 
     name: str
     schema: StructType
     required: Sequence[str]
+    ids: Collection[str] = ()
 
     def columns(self) -> StoredColumns:
         """The columns of a file that needs no cleaning."""
@@ -81,8 +82,9 @@ class DeclaredTable:
         return self._united(spark, layouts, {"basePath": path})
 
     def read_files(self, spark: SparkSession, files: Sequence[str], path: str | None = None) -> DataFrame:
-        """``read`` for one or more files, given as URIs. Their folders mean nothing, unless below a table's ``path``."""
-        return self._united(spark, self._layouts(self._survey(spark, files, path)), {"basePath": path} if path else {})
+        """``read`` for one or more files, given as URIs. Only folders below the table's ``path`` stand for columns."""
+        layouts = self._layouts(self._survey(spark, files, path))
+        return self._united(spark, layouts, {"basePath": path} if path else {})
 
     def _survey(self, spark: SparkSession, files: Sequence[str], path: str | None) -> dict[StoredColumns, list[str]]:
         groups = defaultdict(list)
@@ -125,4 +127,6 @@ class DeclaredTable:
         declared = {clean_name(field.name): field for field in self.schema}
         fields = [declared[clean_name(name)] for name in rows.columns]
         renamed = rows.toDF(*(field.name for field in fields))
-        return renamed.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        origin = f"files like {unquote(layout.files[0])}"
+        kinds = zip(renamed.schema, fields)
+        return renamed.select(*(as_declared(old.dataType, new, new.name in self.ids, origin) for old, new in kinds))

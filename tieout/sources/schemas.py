@@ -121,3 +121,9 @@ REQUIRED_COLUMNS = {name: schema.names for name, schema in TABLE_SCHEMAS.items()
     "staged_ledger": [*STAGED_RECORD_ID.names, "reference_no"],
     "staged_downstream": [*STAGED_RECORD_ID.names, "nomor_referensi"],
 }
+
+# The columns whose values are compared for equality, and so must keep every digit.
+ID_COLUMNS = frozenset(
+    "account_id batch_id branch_code entry_id event_id fl_account fl_journal journal_no nomor_referensi "
+    "nomor_referensi_fwd nomorseri record_no reference_no reference_no_fwd serial_no".split()
+)

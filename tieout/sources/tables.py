@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.sources.layouts import DeclaredTable
-from tieout.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from tieout.sources.schemas import ID_COLUMNS, REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
-DECLARED_TABLES = {name: DeclaredTable(name, schema, REQUIRED_COLUMNS[name]) for name, schema in TABLE_SCHEMAS.items()}
+DECLARED_TABLES = {
+    name: DeclaredTable(name, schema, REQUIRED_COLUMNS[name], ID_COLUMNS) for name, schema in TABLE_SCHEMAS.items()
+}
 
 
 def table_path(folder: str, name: str) -> str:
