@@ -95,7 +95,7 @@ def test_lines_and_postings_of_other_months_are_dropped_before_any_shuffle(spark
     five_years = spark.range(180_000).selectExpr(
         "string(id + 5000000) AS id", "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(int(id / 100)) AS time"
     )
-    requests = five_years.selectExpr("id event_id", "time request_datetime", "time response_datetime", "'' request_data")
+    requests = five_years.toDF("event_id", "request_datetime")
     tables = {
         "journal": five_years.toDF("journal_no", "journal_date"),
         "journalitem": five_years.selectExpr("id AS fl_journal", f"'{DEFAULT_SCOPE.account}' AS fl_account"),

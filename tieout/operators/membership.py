@@ -16,6 +16,7 @@ from tieout.operators.joins import lookup
 MAX_BROADCAST_WORDS = 2_000_000
 SCREENED_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
+_UNKNOWN_SIZE = 1 << 60
 _ENDING_CHARS = 3
 
 # Together these let about two absent keys in a thousand pass for present.
@@ -56,10 +57,11 @@ def certainly_absent(
 
 
 def is_worth_screening(rows: DataFrame) -> bool:
-    """Whether a table is as large as those to which Spark would apply a Bloom filter of its own."""
+    """Whether a table is known to be as large as those to which Spark would apply a Bloom filter of its own."""
     spark = rows.sparkSession
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= as_bytes(spark.conf.get(SCREENED_FROM))
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return as_bytes(spark.conf.get(SCREENED_FROM)) <= size < _UNKNOWN_SIZE
 
 
 def near_known_ids(rows: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:

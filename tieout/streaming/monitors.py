@@ -164,7 +164,7 @@ class OverdueRequests(ReferenceStatus):
             self.watch_list.upsert(changes, label, clock=clock)
 
     def _fallen_due(self, before: int | None, clock: int | None) -> DataFrame:
-        """The keys that were waiting for a deadline which the clock has just passed. Files of old alerts are skipped."""
+        """The keys that waited for a deadline which the clock has just passed. Files of only alerts are skipped."""
         is_passed = epoch_micros(F.col("due_at")).between(F.lit(before), F.lit(clock))
         return self.watch_list.versions.read().where((F.col("state") == _WAITING) & is_passed).select(*self.keys)
 
