@@ -69,6 +69,8 @@ INTERRUPTIONS = {
     "unclosed template": "<div><template><div><p>row</p></div></div>",
     "unquoted script address": "<script src=https://cdn.example.com/>var code = 1;</script>",
     "script with a slash": '<script src="a.js"/>var code = 1;</script>',
+    "video": "<video><source src=a.mp4><p>Your browser cannot play this.</p></video>",
+    "unclosed video": "<video src=a.mp4>",
     "frame that closes itself": '<iframe src="a.html"/>',
 }
 
@@ -82,7 +84,7 @@ def test_unseen_markup_neither_leaks_nor_swallows_the_article(extractor, interru
 
 def test_unknown_elements_and_formulas_stay_inside_their_line():
     formula = "<math><semantics><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x+1</annotation></semantics></math>"
-    page = Page(f"<p>The toll is <x-price>five euros</x-price> for {formula} axles.</p>")
+    page = Page(f"<p>The toll is <x-price>five euros</x-price> for {formula}<label></label> axles.</p>")
     assert [block.text for block in page.blocks] == ["The toll is five euros for x+1 axles."]
 
 

@@ -77,9 +77,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks, which ``<br>`` also
     ends, are joined by line feeds in page order. A page that is null, empty or without an article gives the empty
-    text. Stray tags are ignored, and a drawing or form control that is left open ends with its parent. Of equally likely
-    labels a block gets the first of before, article, amid and after. Each row is handled on its own, without a shuffle,
-    so repeated rows get equal results.
+    text. Stray tags are ignored, and a drawing or list of choices that is left open ends with its parent. Of equally
+    likely labels a block gets the first of before, article, amid and after. Each row is handled on its own, without a
+    shuffle, so repeated rows get equal results.
     """
     extracted = pages.withColumn("text", map_texts(extractor.main_texts, "string", "html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

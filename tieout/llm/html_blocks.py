@@ -7,25 +7,26 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# HTML elements by their part in the layout: blocks and form controls, breaks, those whose content is not markup, and
-# those whose markup shows no text of the page. Every other element stays inside its line.
+# HTML elements by their part in the layout: blocks and form controls, breaks, those that are skipped to their end
+# tag, and those whose markup shows no text of the page. Every other element stays inside its line.
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
     "figure footer form head header hgroup html label legend li main menu nav ol optgroup option p pre search section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+_INLINE_AMID_TEXT = frozenset({"button", "label"})
 _BREAKS = frozenset({"br", "hr"})
-_RAW_TEXT = {
+_SKIPPED = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
-    for tag in "iframe noembed noframes noscript script style textarea title".split()
+    for tag in "audio canvas iframe noembed noframes noscript script style textarea title video".split()
 }
-_UNSEEN = frozenset("annotation annotation-xml audio canvas datalist select svg template video".split())
+_UNSEEN = frozenset("annotation annotation-xml datalist select svg template".split())
 
 # The start tags that show a drawing or a list of choices to have been left open.
 _FOREIGN_TO = {
     "svg": _BLOCKS | _BREAKS | frozenset("b code em i img small span strong sub sup u".split()),
-    "select": _BLOCKS - {"optgroup", "option"} | {"input", "select", "textarea"},
+    **dict.fromkeys(("datalist", "select"), _BLOCKS - {"optgroup", "option"} | {"input", "select", "textarea"}),
 }
 
 # The open elements that a start tag ends, besides a paragraph and the page's head.
@@ -120,7 +121,7 @@ class Page:
             elif tag:
                 if self._unseen.tags and self._unseen.cannot_hold(tag):
                     self._unseen.close_all()
-                if tag in _RAW_TEXT and not self._unseen.is_drawing():
+                if tag in _SKIPPED and not self._unseen.is_drawing():
                     position = self._skip(html, tag, position, attributes.endswith("/"))
                 elif not self._unseen.tags and tag not in _UNSEEN:
                     self._start(tag, attributes)
@@ -130,8 +131,8 @@ class Page:
         self._end_block()
 
     def _skip(self, html: str, tag: str, start: int, has_slash: bool) -> int:
-        """Where an element of raw text ends. A slash closes its start tag only if no end tag follows at all."""
-        closing = None if tag in self._never_closed else _RAW_TEXT[tag].search(html, start)
+        """Where a skipped element ends. A slash closes its start tag only if no end tag follows at all."""
+        closing = None if tag in self._never_closed else _SKIPPED[tag].search(html, start)
         if not closing:
             self._never_closed.add(tag)
             return len(html) if tag in ("script", "style") and not has_slash else start
@@ -153,7 +154,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS:
             self._end_block()
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS and not (self._text and tag in _INLINE_AMID_TEXT):
             self._end_block()
             while self.elements[self._open[-1]].tag in ("p", "head", *_ENDS.get(tag, ())):
                 self._pop()

@@ -78,7 +78,9 @@ def _hashes_of(words: Sequence[str]) -> np.ndarray:
     return Texts.of(pa.array(words)).words().hashes()
 
 
-def _values(tokens: Spans, flags: np.ndarray, hashes: np.ndarray, is_glued: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _values(
+    tokens: Spans, flags: np.ndarray, hashes: np.ndarray, is_glued: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Whether each token opens a value, and the setting of its stretch: the tokens between white space or quotes."""
     marks = np.frombuffer(tokens.data, np.uint8)[tokens.starts]
 
