@@ -11,6 +11,7 @@ from tests.llm.plain import repair_of, sha256, sorted_groups
 from tests.support import bag, frame
 from tieout.llm import conversations
 from tieout.llm.conversations import repair_conversations, transcript_digests
+from tieout.llm.jobs import repaired_turns
 from tieout.llm.turn_grammar import INITIALS, MUST_GO, START, TRUNCATED, Costs, Grammar
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -98,3 +99,10 @@ def test_a_worked_repair_with_clashing_columns(spark):
 def test_an_empty_table_gives_empty_results(spark):
     repair = repair_conversations(frame(spark, TURN, []))
     assert [rows.collect() for rows in (*repair, transcript_digests(repair.turns))] == [[]] * 4
+
+
+def test_every_repaired_conversation_of_the_sample_alternates(spark, sample_dir):
+    initials = {}
+    for turn in repaired_turns(spark, sample_dir).orderBy("place").collect():
+        initials[turn.conv_id] = initials.get(turn.conv_id, "") + turn.role[0]
+    assert initials and all(re.fullmatch("s?(ua)+", roles) for roles in initials.values())

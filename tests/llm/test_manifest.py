@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.plain import DOCUMENT, proofs_of, prose, sha256, tree_of
 from tests.support import bag, frame
 from tieout.llm.jobs import corpus_manifest
-from tieout.llm.manifest import Manifest, fold_proof, proof_digest, write_manifest
+from tieout.llm.manifest import Manifest, changed_documents, fold_proof, proof_digest, write_manifest
 from tieout.llm.multiproof import expand_proofs, missing_nodes
 
 SIZES = {"hot": 250, None: 10, "": 1, "Z": 2, "a": 3, "é": 4, "Ａ": 9, "😀": 28, **{f"s{n}": 1 for n in range(30)}}
@@ -65,6 +65,13 @@ def test_full_partitions_fetch_only_the_nodes_at_their_edges(manifest):
     assert 0 < manifest.missing_nodes(manifest.leaves, 100).count() < len(ROWS) / 5
 
 
+def test_changes_since_the_manifest_are_named(spark, manifest):
+    assert changed_documents(manifest, frame(spark, DOCUMENT, ROWS[::-1])).collect() == []
+    later = [(-500, "reworded", *ROWS[0][2:]), *ROWS[2:], (None, None, None, None, None)]
+    expected = [("hot", -500, "ALTERED"), ("hot", ROWS[1][0], "REMOVED"), (None, None, "ADDED")]
+    assert bag(changed_documents(manifest, frame(spark, DOCUMENT, later))) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[:1]], ids=["no document", "one document"])
 def test_the_smallest_corpora(spark, tmp_path, rows):
     frame(spark, DOCUMENT, rows).write.parquet(str(tmp_path / "documents.parquet"))

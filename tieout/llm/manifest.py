@@ -154,6 +154,19 @@ class Manifest:
         return both.applyInArrow(expand, schema_of(leaves.schema, _PROVED))
 
 
+def changed_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Each ``source`` and ``doc_id`` whose rows are not those of the manifest, as ADDED, REMOVED or ALTERED.
+
+    Rows count with their repeats, so one more copy of a row is an addition. Only digests are shuffled, and equal ones
+    cancel within each task first. A corpus that is unchanged gives no rows.
+    """
+    present = docs.select("source", "doc_id", leaf_digest(manifest.fields).alias("leaf"), F.lit(1).alias("sign"))
+    recorded = manifest.leaves.select("source", "doc_id", "leaf", F.lit(-1).alias("sign"))
+    balances = present.unionByName(recorded).groupBy("source", "doc_id", "leaf").agg(F.sum("sign").alias("surplus"))
+    change = F.when(F.min("surplus") > 0, "ADDED").when(F.max("surplus") < 0, "REMOVED").otherwise("ALTERED")
+    return balances.where("surplus != 0").groupBy("source", "doc_id").agg(change.alias("change"))
+
+
 def _partitioned(leaves: DataFrame, partition_leaves: int) -> DataFrame:
     return leaves.withColumn("partition", F.expr(f"leaf_no div {partition_leaves}"))
 
