@@ -127,6 +127,27 @@ def test_pages_that_fill_in_one_template_neither_meet_nor_travel(spark, monkeypa
     assert 0 < sum(meetings) < {80: 0.2, 85: 0.03}[percent] * count**2 / 2
 
 
+def test_banding_again_loses_no_link_of_shortened_lengthened_or_nearly_blank_pages(spark, monkeypatch):
+    def count_pools(pooled, *arguments, banded_again=near_duplicates.banded_again):
+        both = pooled, banded_again(pooled, *arguments)
+        pools.extend(members.select("pool").distinct().count() for members in both)
+        return both[1]
+
+    dice, texts, pools = random.Random(3), [], []
+    for n in range(1800):
+        filled = dice.choice([5, 6] if n % 150 else [0, 1, 2])
+        words = [f"f{at}v{dice.randrange(40)}" if at in range(6, 12 * filled, 12) else f"w{at}" for at in range(130)]
+        if n % 6 == 1:
+            tail = [f"t{dice.randrange(9)}" for _ in range(dice.randrange(10, 26))]
+            words = dice.choice(texts).split()
+            words = dice.choice([words + tail, words[: -len(tail)]])
+        texts.append(" ".join(words))
+    monkeypatch.setattr(near_duplicates, "banded_again", count_pools)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Likeness(85), slice_bytes=30_000)
+    assert bag(found.select("doc_id", "component_id")) == bag(components_of(dict(enumerate(texts)), 85).items())
+    assert pools[0] < pools[1]
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (2, other), (None, text), (4, None), (5, None)]
