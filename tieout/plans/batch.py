@@ -23,7 +23,7 @@ from tieout.plans.entries import downstream_entries, ledger_entries, stack
 from tieout.plans.publishing import INDONESIAN, Wording, write_comparison, write_report
 from tieout.plans.reports import STACKED_REPORTS, compare_stored_extracts, report_sizes, summarize_run
 from tieout.scope import Scope
-from tieout.session import run_together
+from tieout.session import built_together, run_together
 from tieout.sources.delimited import REPORT_SEPARATOR, write_delimited
 from tieout.sources.schemas import (
     DOWNSTREAM_EXTRACT,
@@ -79,9 +79,7 @@ class TableSource:
         return DownstreamPull(rows.select(*DOWNSTREAM_ROW.names), parsed.where(extracts.has_invalid_payload()))
 
     def _open(self, names: Sequence[str]) -> Tables:
-        """Open a side's tables at the same time, since listing and checking files is mostly waiting."""
-        opened = run_together(SparkSession.active(), *(partial(getitem, self.tables, name) for name in names))
-        return dict(zip(names, opened))
+        return dict(zip(names, built_together(*(partial(getitem, self.tables, name) for name in names))))
 
 
 def new_batch_id() -> str:

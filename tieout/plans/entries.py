@@ -18,7 +18,7 @@ from tieout.functions.text import padded_branch, reference_key
 from tieout.operators.joins import lookup
 from tieout.plans.extracts import HEADER_ALIASES, booked_journals, downstream_rows, ledger_rows, period_lines
 from tieout.scope import Scope
-from tieout.session import built_once
+from tieout.session import built_once, built_together
 from tieout.sources.schemas import HISTORIES
 from tieout.sources.tables import Tables
 from tieout.terms import DOWNSTREAM, GL
@@ -135,7 +135,7 @@ def stack(ledger: DataFrame, downstream: DataFrame, *extra: str) -> DataFrame:
 
 def entries_of(tables: Tables, scope: Scope) -> DataFrame:
     """Both sides of the scope, for work that needs keys, counts and totals but not single ledger lines."""
-    return stack(journal_entries(tables, scope), posting_entries(tables, scope))
+    return stack(*built_together(lambda: journal_entries(tables, scope), lambda: posting_entries(tables, scope)))
 
 
 def line_entries_of(tables: Tables, scope: Scope) -> DataFrame:

@@ -22,7 +22,7 @@ from tieout.plans.comparison import MISMATCH_COLUMNS, mismatched_keys, status_of
 from tieout.plans.entries import entries_of, in_ledger
 from tieout.plans.extracts import downstream_rows, journals_on_account, ledger_rows
 from tieout.scope import Period, Scope
-from tieout.session import built_once
+from tieout.session import built_once, built_together
 from tieout.sources.delimited import PLACE_IN_FILES
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
 from tieout.sources.scratch import scratch_table
@@ -164,11 +164,13 @@ def period_report_rows(tables: Tables, scope: Scope, described: Collection[str]
     Descriptions are the widest column and the last tie-breaker, so they are only carried for the ``described``
     reports; no other column changes without them.
     """
-    ledger = ledger_rows(tables, scope) if GL_REPORT in described else journals_on_account(tables, scope)
-    downstream = downstream_rows(tables, scope)
-    if DOWNSTREAM_REPORT not in described:
-        downstream = downstream.drop("keterangan")
-    return first_report_rows(_stacked(report_rows(ledger, GL), report_rows(downstream, DOWNSTREAM)))
+    ledger = ledger_rows if GL_REPORT in described else journals_on_account
+    unwanted = [] if DOWNSTREAM_REPORT in described else ["keterangan"]
+    sides = built_together(
+        lambda: report_rows(ledger(tables, scope), GL),
+        lambda: report_rows(downstream_rows(tables, scope).drop(*unwanted), DOWNSTREAM),
+    )
+    return first_report_rows(_stacked(*sides))
 
 
 def compare_extracts(
@@ -178,9 +180,11 @@ def compare_extracts(
 
     With ``per``, for example ``["batch_id"]``, each group is compared and numbered on its own.
     """
-    ledger = report_rows(ledger, GL, per, missing_words)
-    downstream = report_rows(downstream, DOWNSTREAM, per, missing_words)
-    return number_reports(first_report_rows(_stacked(ledger, downstream), per), per)
+    sides = built_together(
+        lambda: report_rows(ledger, GL, per, missing_words),
+        lambda: report_rows(downstream, DOWNSTREAM, per, missing_words),
+    )
+    return number_reports(first_report_rows(_stacked(*sides), per), per)
 
 
 def _of_ledger_only_keys(ledger: DataFrame, mismatches: DataFrame) -> DataFrame:

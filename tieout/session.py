@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Joins on a bulk journal, a pooled account or a placeholder reference are split at run time.
@@ -52,3 +52,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def built_together(*builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build independent plans at the same time. That is mostly waiting, for listings, footers and Spark's analysis."""
+    return run_together(SparkSession.active(), *builders)
