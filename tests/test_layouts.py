@@ -99,6 +99,47 @@ def test_a_column_in_folder_names_counts_as_present_and_keeps_its_zeros(spark, t
     assert bag(TABLE.read(spark, write_files(tmp_path / "day=1" / "table", files))) == bag([("007", 1), ("08", 2)])
 
 
+@pytest.mark.parametrize("folders", [("", "late/"), ("07/", "08/"), ("", "day=1/"), ("month=1/", "month=2/day=1/")])
+def test_every_file_counts_however_the_folders_are_nested(spark, tmp_path, folders):
+    files = {folder + name: columns for folder, (name, columns) in zip(folders, clean_files(2).items())}
+    unfinished = {"_temporary/0/a.parquet": {"other": [1]}, ".staging/a.parquet": {"other": [1]}}
+    rows = TABLE.read(spark, write_files(tmp_path, files | unfinished))
+    assert rows.schema == TABLE.schema and bag(rows) == bag([("k0", 0, 1), ("k1", 1, 1)])
+
+    write_files(tmp_path, {f"{folders[1]}deeper/keyless.parquet": {"number": [1]}})
+    with pytest.raises(KeyError, match=r"key in \S+/deeper/keyless\.parquet"):
+        TABLE.read(spark, str(tmp_path))
+
+
+def test_journals_that_came_late_in_a_subfolder_cause_no_mismatch(spark, awkward_dir, tmp_path):
+    for table in Path(awkward_dir).glob("*.parquet"):
+        rows = pq.read_table(table)
+        write_files(tmp_path / table.name, {"a.parquet": rows[::2], "late/b.parquet": rows[1::2]})
+    found = jobs.mismatch_summary(spark, str(tmp_path))
+    assert_meets_definition(found, awkward_dir, definition_of(jobs.mismatch_summary))
+
+
+def test_a_column_may_be_in_the_folder_names_at_any_depth_or_in_the_file(spark, tmp_path):
+    folders = ["key=0", "key=1/day=1", "key=2/late/day=1", "2024/08/ KEY=3", "day=1/key=4/late"]
+    files = {f"{folder}/key=x.parquet": {"number": [n]} for n, folder in enumerate(folders)}
+    files |= {"a.parquet": {"key": ["5"], "number": [5]}, "key=6/number=6/a.parquet": {"key": ["overruled"]}}
+    files |= {"number=7/key=07/a.parquet": {"other": [1]}}
+    rows = TABLE.read(spark, write_files(tmp_path / "key=above" / "table", files) + "/")
+    assert bag(rows) == bag([*((str(n), n) for n in range(7)), ("07", 7)])
+
+
+def test_values_in_folder_names_come_back_as_written_and_filters_skip_the_other_files(spark, tmp_path):
+    keys = ["007", "a b", "a+b", "50%", "%41", "a/b=c:d", "x+y/z", "[1]*", None]
+    rows = [(key, number) for number, key in enumerate(keys)]
+    spark.createDataFrame(rows, "key string, number long").write.parquet(str(tmp_path / "table"), partitionBy="key")
+    table = TABLE.read(spark, str(tmp_path / "table"))
+    assert bag(table) == bag(rows)
+
+    for other in (tmp_path / "table").glob("key=007/*.parquet"):
+        other.write_bytes(b"no longer readable")
+    assert bag(table.where(table.key.isin(keys[1:-1]) | table.key.isNull())) == bag(rows[1:])
+
+
 def test_a_file_with_a_column_twice_is_refused(spark, tmp_path):
     files = clean_files(2) | {"twice.parquet": {"key": ["a"], "KEY ": ["b"], "number": [1]}}
     with pytest.raises(ValueError, match=r"same cleaned name: KEY in \S+/twice\.parquet"):

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 # A file that was skipped would turn into false mismatches, so reads fail whatever the session allows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Left to itself, Spark also skips the files in plain subfolders, and those that lie beside partition folders.
+WHOLE_FOLDER_READ = {"recursiveFileLookup": "true", **STRICT_READ}
+
 # A Parquet file ends in its footer, the footer's length in four bytes, and a four-byte mark.
 _TRAILER_BYTES = 8
 _PARQUET_MARK = b"PAR1"

@@ -1,7 +1,8 @@
 """One table from Parquet files that do not all spell, order or type their columns alike.
 
-Files are grouped by layout: how they store the declared columns. Each group is checked, read and cleaned on its own,
-and the groups are united. Renaming is a plain projection, so filters and column pruning still reach every scan.
+Every file below a table's folder belongs to it, at any depth. Files are grouped by layout: how they store the declared
+columns. Each group is checked, read and cleaned on its own, and the groups are united. Renaming is a plain projection,
+so filters and column pruning still reach every scan.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tieout.functions.conversion import as_declared
 from tieout.operators.columns import check_file_columns, clean_name
 from tieout.session import run_together
-from tieout.sources.files import STRICT_READ, files_of, literal_path
+from tieout.sources.files import WHOLE_FOLDER_READ, files_of, literal_path
+from tieout.sources.folder_columns import folder_columns, folder_value
 from tieout.sources.footers import StoredColumns, survey_footers
 
 log = logging.getLogger(__name__)
@@ -40,15 +42,22 @@ class Layout(NamedTuple):
         return [name for name, _ in self.columns]
 
 
-def _folder_columns(uri: str, table_folder: str | None) -> StoredColumns:
-    """The columns that the folders between a table's own and one of its files stand for."""
-    below = unquote(uri).rpartition(f"/{table_folder.rpartition('/')[2]}/") if table_folder else ("", "", "")
-    folders = below[2].split("/")[:-1] if below[1] else []
-    return tuple((unquote(folder.partition("=")[0]), IN_FOLDER_NAME) for folder in folders if "=" in folder)
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**WHOLE_FOLDER_READ)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**STRICT_READ)
+def _as_stored(spark: SparkSession, layout: Layout, table_folder: str | None) -> DataFrame:
+    """A layout's rows under their stored names and types: one scan for each way in which its folders are nested."""
+    inferred = _reader(spark).parquet(literal_path(layout.files[0])).schema
+    stored = StructType([inferred[name] for name, kind in layout.columns if kind != IN_FOLDER_NAME])
+    names, nestings = layout.names(), defaultdict(list)
+    for uri in layout.files:
+        nestings[tuple(column for column in folder_columns(uri, table_folder) if column.name in names)].append(uri)
+    scans = []
+    for in_folders, uris in nestings.items():
+        values = (folder_value(levels_up).alias(name) for name, levels_up in sorted(in_folders))
+        scans.append(_reader(spark).schema(stored).parquet(*map(literal_path, uris)).select("*", *values))
+    return reduce(DataFrame.union, scans)
 
 
 @dataclass(frozen=True)
@@ -79,19 +88,18 @@ class DeclaredTable:
         layouts = self._layouts(self._survey(spark, files_of(as_declared), path))
         if all(layout.columns == self.columns() for layout in layouts):
             return as_declared
-        return self._united(spark, layouts, {"basePath": path})
+        return self._united(spark, layouts, path)
 
     def read_files(self, spark: SparkSession, files: Sequence[str], path: str | None = None) -> DataFrame:
         """``read`` for one or more files, given as URIs. Only folders below the table's ``path`` stand for columns."""
-        layouts = self._layouts(self._survey(spark, files, path))
-        return self._united(spark, layouts, {"basePath": path} if path else {})
+        return self._united(spark, self._layouts(self._survey(spark, files, path)), path)
 
     def _survey(self, spark: SparkSession, files: Sequence[str], path: str | None) -> dict[StoredColumns, list[str]]:
         groups = defaultdict(list)
         for stored, uris in survey_footers(spark, files).items():
             for uri in uris:
                 # As in any Spark read, a folder's name takes the place of a stored column of that name.
-                in_folders = _folder_columns(uri, path)
+                in_folders = [(name, IN_FOLDER_NAME) for name, _ in folder_columns(uri, path)]
                 shadowed = {name.lower() for name, _ in in_folders}
                 groups[(*(column for column in stored if column[0].lower() not in shadowed), *in_folders)].append(uri)
         return groups
@@ -106,24 +114,18 @@ class DeclaredTable:
         check_file_columns(headers, self.required, f"the table {self.name}")
         return layouts
 
-    def _united(self, spark: SparkSession, layouts: Sequence[Layout], folder_options: Mapping[str, str]) -> DataFrame:
+    def _united(self, spark: SparkSession, layouts: Sequence[Layout], path: str | None) -> DataFrame:
         if len(layouts) > 1:
             log.info("the files of the table %s have %d layouts", self.name, len(layouts))
-        parts = run_together(spark, *(partial(self._cleaned, spark, layout, folder_options) for layout in layouts))
+        parts = run_together(spark, *(partial(self._cleaned, spark, layout, path) for layout in layouts))
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return rows.select(*(name for name in self.schema.names if name in rows.columns))
 
-    def _cleaned(self, spark: SparkSession, layout: Layout, folder_options: Mapping[str, str]) -> DataFrame:
-        paths = [literal_path(uri) for uri in layout.files]
+    def _cleaned(self, spark: SparkSession, layout: Layout, path: str | None) -> DataFrame:
         if layout.columns == self.columns():
-            return _reader(spark).schema(self.schema).parquet(*paths)
-
-        # Folder names are read as text, which keeps their leading zeros.
-        in_folders = [StructField(name, StringType()) for name, kind in layout.columns if kind == IN_FOLDER_NAME]
-        inferred = _reader(spark).parquet(paths[0]).schema
-        stored = StructType([inferred[name] for name, kind in layout.columns if kind != IN_FOLDER_NAME] + in_folders)
-        rows = _reader(spark).options(**(folder_options if in_folders else {})).schema(stored).parquet(*paths)
+            return _reader(spark).schema(self.schema).parquet(*map(literal_path, layout.files))
 
+        rows = _as_stored(spark, layout, path)
         declared = {clean_name(field.name): field for field in self.schema}
         fields = [declared[clean_name(name)] for name in rows.columns]
         renamed = rows.toDF(*(field.name for field in fields))
