@@ -14,7 +14,7 @@ from tieout.sources.records import read_records
 
 
 def written(path, content):
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content, newline="")
     return str(path)
 
@@ -96,6 +96,24 @@ def test_a_file_in_another_encoding_or_without_a_header_is_refused(spark, tmp_pa
         load_delimited(spark, str(tmp_path / "gl.csv"), ";")
 
 
+@pytest.mark.parametrize("content", ["", "\ufeff", "\r\n \n"])
+def test_one_empty_file_among_sound_ones_stops_the_reconciliation(spark, tmp_path, content):
+    written(tmp_path / "gl" / "part 1.csv", "REFERENCE_NO\nR1\n")
+    written(tmp_path / "gl" / "part 2.csv", content)
+    downstream = written(tmp_path / "pg.csv", "NOMOR_REFERENSI\nR1\nR2\n")
+    with pytest.raises(ValueError, match=r"not even a header in \S+/part 2\.csv$"):
+        jobs.reconcile_files(spark, str(tmp_path / "gl"), downstream, output_dir=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_files_at_any_depth_are_read_in_the_order_of_their_paths(spark, tmp_path):
+    names = ["a.csv", "late/08/b.csv", "late/c.csv", "value=1/d.csv"]
+    for name in [*names, "_temporary/e.csv"]:
+        written(tmp_path / name, f"key\n{name}\n")
+    written(tmp_path / "_SUCCESS", "")
+    assert [record.key for record in in_file_order(load_delimited(spark, str(tmp_path), ";"))] == names
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     written(tmp_path / "a.csv", "Key;Note\n1;one\n")
     written(tmp_path / "b.csv", ' NOTE ;;"key"\ntwo;x;2\n')

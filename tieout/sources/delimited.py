@@ -78,7 +78,7 @@ def _distinct_headers(records: Records, path: str, required: Sequence[str]) -> d
 def load_delimited(
     spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool = True, required: Sequence[str] = ()
 ) -> Loaded:
-    """Parse a file, or a folder of files, once and with many tasks per file. Records get the column ``PLACE_IN_FILES``.
+    """Parse a file, or all files below a folder, once and with many tasks per file. Records get ``PLACE_IN_FILES``.
 
     All cells are text, which keeps leading zeros. An empty cell is null, and a short record ends in nulls. Each file is
     read by its own header: columns are matched by their cleaned names, keep their first spelling, and are null in the

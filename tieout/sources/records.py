@@ -15,10 +15,10 @@ between tasks at LF.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, NoReturn
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.delimited import ends_inside_quotes, has_stray_quote, is_blank, split_fields, split_records
-from tieout.sources.files import STRICT_READ
+from tieout.sources.files import WHOLE_FOLDER_READ, files_of
 from tieout.sources.scratch import measured_scratch_table
 
 # Executors then need no installed copy of this package.
@@ -95,10 +95,9 @@ def _line_states(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(states)
 
 
-def _stored_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def _stored_lines(scan: DataFrame, separator: str) -> DataFrame:
     """Every line under both readings of its split. Its fields and its ``line_end`` give back its exact text."""
     text, origin = F.col("value"), ["_metadata.file_path", "_metadata.file_block_start"]
-    scan = spark.read.options(**STRICT_READ).text(path, lineSep="\n")
     lines = scan.select(text, *origin, F.xxhash64(*origin).alias("split"), is_blank(text, separator).alias("is_blank"))
     state = F.arrow_udf(_line_states, _LINE_STATE).asNondeterministic()(
         "split", "is_blank", *(ends_inside_quotes(text, separator, starts_inside) for starts_inside in (False, True))
@@ -189,6 +188,13 @@ def _refuse(files: DataFrame, record: Row, fault: str) -> NoReturn:
     raise ValueError(f"{unquote(path)} {fault}, in the record that begins on line {record.line_no}")
 
 
+def _refuse_headless(listed: Sequence[str], headed: DataFrame) -> NoReturn:
+    """An empty file gives no line at all, so only the listing knows of it. What is fetched is less than that listing."""
+    paths = {urlsplit(uri).path for (uri,) in headed.select("file_path").collect()}
+    first, *others = (unquote(uri) for uri in listed if urlsplit(uri).path not in paths)
+    raise ValueError(f"there is not even a header in {first}" + (f" and {len(others)} more like it" if others else ""))
+
+
 def read_records(
     spark: SparkSession,
     path: str,
@@ -196,19 +202,25 @@ def read_records(
     max_record_lines: int = MAX_RECORD_LINES,
     max_broadcast: int = MAX_BROADCAST_SPLITS,
 ) -> Records:
-    """Read a file or a folder of files. Blank lines are skipped, and each file's first record is its header.
+    """Read a file, or all files below a folder. Blank lines are skipped, and each file's first record is its header.
 
     A quote that is opened by mistake would swallow the records after it, and they would be reported as missing. So
     ``ValueError`` names the file and line if a file ends inside quotes, if a field that spans lines has text after its
-    closing quote, or if a record has over ``max_record_lines`` lines. A file that is not UTF-8 is refused too.
+    closing quote, or if a record has over ``max_record_lines`` lines. A file that is not UTF-8 is refused too, and so
+    is an empty or blank one, which is what a failed transfer leaves behind.
     """
-    lines = _stored_lines(spark, path, separator)
+    scan = spark.read.options(**WHOLE_FOLDER_READ).text(path, lineSep="\n")
+    listed, lines = files_of(scan), _stored_lines(scan, separator)
+    ends_headed_file = F.col("ends_file") & F.isnotnull("header_line")
     splits, found = measured_scratch_table(
         _scanned_splits(lines),
         splits=F.count("*"),
+        headed_files=F.count_if(ends_headed_file),
         unclosed=_first_record(F.col("ends_file") & F.col("ends_inside"), "last_record_line"),
     )
     files = splits.where("ends_file").select("file_no", "file_path")
+    if found["headed_files"] < len(listed):
+        _refuse_headless(listed, splits.where(ends_headed_file))
     if found["unclosed"]:
         _refuse(files, found["unclosed"], "ends inside quotes")
 
