@@ -36,9 +36,19 @@ def test_removal_equals_looking_up_every_window(spark, windows):
     assert bag(found) == bag(without_repeats(rows, windows.words))
 
 
-def delivered(spark, rows, windows):
+def waves(spark, rows, windows):
     texts = documents(spark, rows).selectExpr("doc_id", "0 AS content", "text")
-    return substrings._delivered(texts, windows, substrings._census(texts, windows)).collect()
+    return [wave.collect() for wave in substrings._delivered(texts, windows, substrings._census(texts, windows))]
+
+
+def delivered(spark, rows, windows):
+    return [parcel for wave in waves(spark, rows, windows) for parcel in wave]
+
+
+def test_a_wave_of_three_legs_carries_a_third_of_the_windows(spark):
+    found = waves(spark, [(n, prose(n, 412)) for n in range(216)], Windows(13, 4, 2000, 401, fan_out=6))
+    sizes = [sum(runs["size"].sum() for runs, _ in substrings._unpacked(wave, 1000)) for wave in found]
+    assert len(sizes) == 3 and sum(sizes) == 216 * 400 and max(sizes) < 0.36 * sum(sizes)
 
 
 def test_a_phrase_that_is_rare_in_every_block_overfills_no_bucket(spark):

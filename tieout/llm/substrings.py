@@ -8,15 +8,17 @@ Two things keep a bucket small whatever the corpus repeats. Windows with a crowd
 spread, go by their own hash instead. And equal super-k-mers are settled before they travel and again as they arrive.
 
 Super-k-mers travel in compressed parcels, which must not get small. With more buckets than a block can fill parcels
-for, they therefore go in several legs, each to a narrower range of buckets, as in a radix sort.
+for, they therefore go in several legs, each to a narrower range of buckets, as in a radix sort. Every leg is a
+shuffle that stays on disk until the last has been read, so the buckets are then served in as many waves as there are
+legs. That costs a scan of the texts per wave, and keeps the disk at one copy of the parcels for any corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import compress, count, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -121,8 +123,10 @@ def _census(texts: DataFrame, windows: Windows) -> _Census:
     return _Census(int(sums[numbers == _TOTAL].sum()), numbers, words)
 
 
-def _super_kmers(block: pa.RecordBatch, windows: Windows, census: _Census) -> tuple[np.ndarray, list, np.ndarray]:
-    """A block's runs of windows with one minimiser, their words joined by single spaces, and those minimisers."""
+def _super_kmers(
+    block: pa.RecordBatch, windows: Windows, census: _Census, n_buckets: int, wave: range
+) -> tuple[np.ndarray, list]:
+    """A block's runs of windows with one minimiser whose bucket is in the wave, and their words joined by spaces."""
     words = Texts.of(Texts.of(block["text"]).words().joined()).words()
     hashes = words.hashes()
     owners, firsts, minimisers = windows.minimisers(words, hashes)
@@ -134,7 +138,9 @@ def _super_kmers(block: pa.RecordBatch, windows: Windows, census: _Census) -> tu
     runs["doc_id"], runs["content"] = (block[name].to_numpy()[owners[opens]] for name in ("doc_id", "content"))
     runs["start"] = firsts[opens] - words.offsets[owners[opens]]
     runs["size"] = np.diff(opens, append=len(owners))
-    return runs, words.stretches(firsts[opens], runs["size"] + windows.words - 1), minimisers[opens]
+    runs["bucket"] = scramble(minimisers[opens]) % n_buckets
+    is_due = (wave.start <= runs["bucket"]) & (runs["bucket"] < wave.stop)
+    return runs[is_due], words.stretches(firsts[opens[is_due]], runs["size"][is_due] + windows.words - 1)
 
 
 def _settled(runs: np.ndarray, strings: list[bytes]) -> np.ndarray:
@@ -154,14 +160,18 @@ def _merged(runs: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _addressed(block: pa.RecordBatch, windows: Windows, census: _Census, n_buckets: int) -> tuple[np.ndarray, list]:
-    """A block's super-k-mers with their buckets. Those already settled travel without their words."""
-    runs, strings, minimisers = _super_kmers(block, windows, census)
+def _addressed(
+    block: pa.RecordBatch, windows: Windows, census: _Census, n_buckets: int, wave: range
+) -> tuple[np.ndarray, list]:
+    """A block's super-k-mers for one wave's buckets. Those already settled travel without their words, to any of them.
+
+    The minimiser alone decides a window's wave, so the waves need not cut the texts into the same blocks.
+    """
+    runs, strings = _super_kmers(block, windows, census, n_buckets, wave)
     settled = _settled(runs, strings)
     known = _merged(runs[settled])
-    runs = np.append(runs[~settled], known)
-    runs["bucket"] = scramble(np.append(minimisers[~settled], known["doc_id"].astype(np.uint64))) % n_buckets
-    return runs, [*compress(strings, ~settled), *[b""] * len(known)]
+    known["bucket"] = wave.start + scramble(known["doc_id"].astype(np.uint64)) % len(wave)
+    return np.append(runs[~settled], known), [*compress(strings, ~settled), *[b""] * len(known)]
 
 
 def _parcels(runs: np.ndarray, strings: list[bytes], span: int, sender: int) -> pa.RecordBatch:
@@ -200,28 +210,31 @@ def _unpacked(parcels: Iterable[_Parcel], most: int) -> Iterator[tuple[np.ndarra
     yield np.frombuffer(b"".join(held), _RUN), strings
 
 
-def _delivered(texts: DataFrame, windows: Windows, census: _Census) -> DataFrame:
-    """The parcels of all super-k-mers at their last ``stop``, which is their bucket, and sorted by it."""
+def _delivered(texts: DataFrame, windows: Windows, census: _Census) -> Iterator[DataFrame]:
+    """Wave by wave, the parcels of all super-k-mers at their last ``stop``, which is their bucket, and sorted by it."""
     wanted = census.total // windows.bucket_windows + 1
     legs = next(legs for legs in count(1) if max(windows.fan_out, 2) ** legs >= wanted)
     base = math.ceil(wanted ** (1 / legs))
+    first_span = base ** (legs - 1)
     usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(usual_tasks, wanted), min(wanted // _BUCKETS_PER_TASK, _MOST_TASKS))
+    tasks = max(min(usual_tasks, wanted), min(wanted // legs // _BUCKETS_PER_TASK, _MOST_TASKS))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(wave: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in windows.blocks(batches):
             sender = int(scramble(block["doc_id"].to_numpy().view(np.uint64)).sum())
-            yield _parcels(*_addressed(block, windows, census, base**legs), base ** (legs - 1), sender)
+            yield _parcels(*_addressed(block, windows, census, base**legs, wave), first_span, sender)
 
     def send_on(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stop, parcels in _by_stop(batches):
             yield from (_parcels(*content, span, stop) for content in _unpacked(parcels, windows.bucket_windows))
 
-    # A run's route depends on its block, so a task that is run again must cut the same blocks.
-    rows = texts.sortWithinPartitions("doc_id", "content")
-    for leg in (send, *(partial(send_on, base**left) for left in reversed(range(legs - 1)))):
-        rows = rows.mapInArrow(leg, _PARCEL).repartitionById(tasks, "stop").sortWithinPartitions("stop")
-    return rows
+    bounds = sorted({base * done // legs * first_span for done in range(legs + 1)})
+    for wave in map(range, bounds, bounds[1:]):
+        # A run's route depends on its block, so a task that is run again must cut the same blocks.
+        rows = texts.sortWithinPartitions("doc_id", "content")
+        for leg in (partial(send, wave), *(partial(send_on, base**left) for left in reversed(range(legs - 1)))):
+            rows = rows.mapInArrow(leg, _PARCEL).repartitionById(tasks, "stop").sortWithinPartitions("stop")
+        yield rows
 
 
 def _later_windows(runs: np.ndarray, strings: list[bytes], width: int) -> np.ndarray:
@@ -261,7 +274,7 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.hash("text").alias("content")]
 
 
-def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
+def _repeated_spans(docs: DataFrame, windows: Windows, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per document that loses words, the ``spans`` of word numbers that go. Its length bounds their number."""
     texts = docs.where("doc_id IS NOT NULL").select(*_identity(), "text")
 
@@ -270,8 +283,9 @@ def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
             for runs in _judge_bucket(bucket, windows):
                 yield pa.record_batch({name: np.ascontiguousarray(runs[name]) for name, _ in _PLACE})
 
-    arrived = _delivered(texts, windows, _census(texts.drop("content"), windows))
-    runs = arrived.mapInArrow(judge, "doc_id long, content int, start int, size int")
+    waves = _delivered(texts, windows, _census(texts.drop("content"), windows))
+    *earlier, last = (arrived.mapInArrow(judge, "doc_id long, content int, start int, size int") for arrived in waves)
+    runs = reduce(DataFrame.union, map(store, earlier), last)
     span = F.struct("start", (F.col("start") + F.col("size") + (windows.words - 1)).alias("end"))
     return runs.groupBy("doc_id", "content").agg(F.collect_set(span).alias("spans"))
 
@@ -295,8 +309,8 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> D
     unchanged and windows are judged on the input. Repeats within a document, or between rows with one id, stay. A text
     that is null or shorter than a window loses nothing, and a row without an id neither loses nor claims a passage.
     """
-    with workspace(docs.sparkSession):
-        spans = scratch_table(_repeated_spans(docs, windows))
+    with workspace(docs.sparkSession) as store:
+        spans = scratch_table(_repeated_spans(docs, windows, store))
     rows = docs.drop("n_words", "n_removed", "kept_text").select(*_identity(), F.struct("*").alias("row"))
     cut = F.arrow_udf(_cut, "n_words long, n_removed long, kept_text string")("row.text", "spans")
     return rows.join(spans, ["doc_id", "content"], "left").select("row.*", F.inline(F.array(cut)))
