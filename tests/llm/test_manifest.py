@@ -3,10 +3,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.plain import DOCUMENT, proofs_of, prose, sha256, tree_of
+from tests.llm.plain import DOCUMENT, leaf_of, proofs_of, prose, sha256, tree_of
 from tests.support import bag, frame
-from tieout.llm.jobs import corpus_manifest
-from tieout.llm.manifest import Manifest, changed_documents, fold_proof, proof_digest, write_manifest
+from tieout.llm.jobs import corpus_manifest, verified_documents
+from tieout.llm.manifest import Manifest, changed_documents, fold_proof, proof_digest, verify_documents, write_manifest
 from tieout.llm.multiproof import expand_proofs, missing_nodes
 
 SIZES = {"hot": 250, None: 10, "": 1, "Z": 2, "a": 3, "é": 4, "Ａ": 9, "😀": 28, **{f"s{n}": 1 for n in range(30)}}
@@ -72,6 +72,23 @@ def test_changes_since_the_manifest_are_named(spark, manifest):
     assert bag(changed_documents(manifest, frame(spark, DOCUMENT, later))) == bag(expected)
 
 
+def test_a_part_of_the_corpus_is_verified_row_by_row(spark, manifest, tmp_path):
+    genuine = [*ROWS[::9], *ROWS[-5:], ROWS[0]]
+    foreign = [(ROWS[1][0], "reworded", *ROWS[1][2:]), (*ROWS[2][:3], "a", ROWS[2][4]), (None, "", None, None, None)]
+    frame(spark, DOCUMENT, genuine + foreign).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(row[3], row[0], leaf_of(*row), row in genuine) for row in genuine + foreign]
+    assert bag(verified_documents(spark, str(tmp_path), manifest.folder)) == bag(expected)
+    assert verify_documents(manifest, frame(spark, DOCUMENT, [])).collect() == []
+
+
+def test_a_manifest_that_was_forged_to_match_does_not_reach_the_trusted_root(spark):
+    # The forgery is made up for the test.
+    docs = frame(spark, DOCUMENT, [(ROWS[0][0], "forged", *ROWS[0][2:]), *ROWS[1:20]]).withColumn("verified", F.lit(1))
+    forged, trusted_root = write_manifest(docs), proofs_of(ROWS[:20])[0][3]
+    assert [row.verified for row in verify_documents(forged, docs).collect()] == [True] * 20
+    assert [row.verified for row in verify_documents(forged, docs, trusted_root).collect()] == [False] * 20
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[:1]], ids=["no document", "one document"])
 def test_the_smallest_corpora(spark, tmp_path, rows):
     frame(spark, DOCUMENT, rows).write.parquet(str(tmp_path / "documents.parquet"))

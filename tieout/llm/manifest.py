@@ -25,11 +25,11 @@ from pyspark.sql.types import ArrayType
 
 from tieout.llm.multiproof import digest_of, expand_proofs, missing_nodes
 from tieout.operators.blocks import solve_blocks
-from tieout.operators.joins import lookup
-from tieout.operators.ordering import number_rows
+from tieout.operators.joins import lookup, mark_presence
+from tieout.operators.ordering import keep_first, number_rows
 from tieout.sources.files import STRICT_READ, Folder
 from tieout.sources.schemas import INTEGER, TEXT, schema_of
-from tieout.sources.scratch import fresh_folder, workspace
+from tieout.sources.scratch import fresh_folder, scratch_table, workspace
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 BLOCK_LEVELS = 6
@@ -153,12 +153,33 @@ class Manifest:
         both = partitions.cogroup(self.missing_nodes(leaves, partition_leaves).groupBy("partition"))
         return both.applyInArrow(expand, schema_of(leaves.schema, _PROVED))
 
+    def verify(self, leaves: DataFrame, presented: Column | str = "leaf", root: str | None = None) -> DataFrame:
+        """``prove`` some leaves, and fold the digest that is ``presented`` for each through its proof.
+
+        A leaf is ``verified`` if its ``folded_root`` is the trusted ``root``, by default the manifest's own.
+        """
+        folded = self.prove(leaves).withColumn("folded_root", fold_proof(presented))
+        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(self.root if root is None else root))
+
+
+def verify_documents(manifest: Manifest, docs: DataFrame, root: str | None = None) -> DataFrame:
+    """Per row of any part of a corpus: ``source``, ``doc_id``, ``leaf``, and whether a proof has ``verified`` it.
+
+    Only the ``root`` need be trusted, so keep it apart from the manifest's folder. A forged row then fails even if the
+    manifest was forged to match, and so may the rows whose proofs pass a forged node. Rows are hashed as they were for
+    the manifest, a repeated row is proved once, and an empty table gives an empty result.
+    """
+    presented = scratch_table(docs.select("source", "doc_id", leaf_digest(manifest.fields).alias("leaf")))
+    recorded = keep_first(manifest.leaves, ["leaf"], [F.col("leaf_no")])
+    claimed = scratch_table(recorded.join(presented.select("leaf").distinct(), "leaf"))
+    return mark_presence(presented, manifest.verify(claimed, root=root).where("verified"), ["leaf"], "verified")
+
 
 def changed_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """Each ``source`` and ``doc_id`` whose rows are not those of the manifest, as ADDED, REMOVED or ALTERED.
 
     Rows count with their repeats, so one more copy of a row is an addition. Only digests are shuffled, and equal ones
-    cancel within each task first. A corpus that is unchanged gives no rows.
+    cancel within each task first. A corpus that is unchanged gives no rows. The manifest's leaves are taken on trust.
     """
     present = docs.select("source", "doc_id", leaf_digest(manifest.fields).alias("leaf"), F.lit(1).alias("sign"))
     recorded = manifest.leaves.select("source", "doc_id", "leaf", F.lit(-1).alias("sign"))
