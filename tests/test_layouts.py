@@ -94,6 +94,28 @@ def test_a_time_with_a_zone_is_read_in_utc_whatever_the_session(spark, tmp_path)
     assert [row.at for row in DeclaredTable("log", schema_of(at=TIME), ["at"]).read(spark, path).collect()] == times
 
 
+def test_times_are_read_in_any_unit_and_from_any_writer(spark, configure, tmp_path):
+    times = [datetime(2024, 8, 31, 23, 59, 59, 999_000), datetime(1969, 12, 31, 23, 59, 59, 999_000), None]
+    units = [pa.timestamp(unit, zone) for unit in ("ms", "us", "ns") for zone in (None, "UTC")]
+    files = {f"{n}.parquet": {"at": pa.array(times, unit)} for n, unit in enumerate(units)}
+    nanoseconds = [count and count + 999 for count in pa.array(times, pa.timestamp("ns")).cast("int64").to_pylist()]
+    path = write_files(tmp_path, files | {"finer.parquet": {"at": pa.array(nanoseconds, pa.timestamp("ns"))}})
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    spark.createDataFrame(pa.table(files["3.parquet"])).write.parquet(f"{path}/from_spark")
+    rows = DeclaredTable("log", schema_of(at=TIME), ["at"]).read(spark, path)
+    assert bag(rows) == bag([(time,) for time in times] * 8)
+
+
+def test_types_that_spark_has_no_name_for_are_read_or_left_alone(spark, tmp_path):
+    unsigned = [pa.uint8(), pa.uint16(), pa.uint32(), pa.uint64()]
+    keys = [pa.array([2**kind.bit_width - 1], kind) for kind in unsigned]
+    keys += [pa.array(["7"], kind) for kind in (pa.string_view(), pa.large_string(), pa.json_())]
+    undeclared = {"loaded_at": pa.array([1], pa.timestamp("ns")), "cut_off": pa.array([1], pa.time64("ns"))}
+    files = {f"{n}.parquet": {"key": key, "number": [n], **undeclared} for n, key in enumerate(keys)}
+    expected = [(str(key[0].as_py()), n) for n, key in enumerate(keys)]
+    assert bag(TABLE.read(spark, write_files(tmp_path, files))) == bag(expected)
+
+
 def test_a_column_in_folder_names_counts_as_present_and_keeps_its_zeros(spark, tmp_path):
     files = {"key=007/a.parquet": {"number": [1]}, "key=08/a.parquet": {" Number": [2]}}
     assert bag(TABLE.read(spark, write_files(tmp_path / "day=1" / "table", files))) == bag([("007", 1), ("08", 2)])

@@ -2,13 +2,44 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, TimestampType
 
+from tieout.functions.dates import floor_div
+
 # Floating-point numbers hold every whole number below these exactly.
 _EXACT_BELOW = {FloatType(): 2**24, DoubleType(): 2**53}
 
+# Stored types that Spark has no name for, and the types as which it can scan them.
+_SCANNED_AS = {
+    pa.uint8(): pa.int16(),
+    pa.uint16(): pa.int32(),
+    pa.uint32(): pa.int64(),
+    pa.uint64(): pa.decimal128(20),
+    pa.string_view(): pa.string(),
+    pa.binary_view(): pa.binary(),
+    pa.null(): pa.int32(),
+}
+
+
+def as_scanned(name: str, stored: pa.DataType) -> tuple[StructField, Column]:
+    """The field under which Spark can scan a stored column, and the value that the scanned one stands for.
+
+    Spark refuses times in nanoseconds, as pandas writes them. They are scanned as numbers and cut to microseconds.
+    """
+    if pa.types.is_dictionary(stored):
+        return as_scanned(name, stored.value_type)
+    if isinstance(stored, pa.BaseExtensionType):
+        return as_scanned(name, stored.storage_type)
+    value = F.lit(None) if pa.types.is_null(stored) else F.col(name)
+    if pa.types.is_timestamp(stored) and stored.unit == "ns":
+        stored, value = pa.int64(), F.timestamp_micros(floor_div(value, 1000))
+    scanned = from_arrow_type(_SCANNED_AS.get(stored, stored), prefer_timestamp_ntz=True)
+    return StructField(name, scanned), value.alias(name)
+
 
 def _whole(number: Column, exact_below: int, fault: str) -> Column:
     is_exact = (F.abs(number) < exact_below) & (number == F.rint(number))

@@ -45,7 +45,7 @@ def _findings(table: DeclaredTable, stored: StoredColumns) -> Iterator[tuple]:
             "RESPELLED": stored_name != name,
         }
         finding = next((finding for finding, applies in checks.items() if applies), "AS_DECLARED")
-        yield name, stored_name, stored_type, finding, finding == "REPEATED"
+        yield name, stored_name, str(stored_type), finding, finding == "REPEATED"
     for name in table.schema.names:
         if not uses[clean_name(name)]:
             yield name, None, None, "ABSENT", name in table.required

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # A file that was skipped would turn into false mismatches, so reads fail whatever the session allows.
@@ -39,10 +40,15 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def read_footer(spark: SparkSession, uri: str) -> pa.Schema:
-    """The schema in a Parquet file's footer. A file that was cut short, or is of another kind, raises by name."""
+def _located(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    """A file's Hadoop file system and path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def read_footer(spark: SparkSession, uri: str) -> pq.FileMetaData:
+    """A Parquet file's footer. A file that was cut short, or is of another kind, raises by name."""
+    file_system, path = _located(spark, uri)
     trailer_start = max(file_system.getFileStatus(path).getLen() - _TRAILER_BYTES, 0)
     with closing(file_system.open(path)) as stream:
         stream.seek(trailer_start)
@@ -51,7 +57,7 @@ def read_footer(spark: SparkSession, uri: str) -> pa.Schema:
         if trailer[4:] != _PARQUET_MARK or footer_start < 0:
             raise ValueError(f"{unquote(uri)} does not end in a Parquet footer")
         stream.seek(footer_start)
-        return pq.read_schema(pa.BufferReader(stream.readAllBytes()))
+        return pq.read_metadata(pa.BufferReader(stream.readAllBytes()))
 
 
 class Folder:

@@ -33,7 +33,7 @@ def folder_columns(uri: str, table_folder: str | None) -> list[FolderColumn]:
 
 
 def _unescaped(text: Column) -> Column:
-    """Resolve the escapes that begin with a percent sign. A plus stays, and so does a text with a stray percent sign."""
+    """Resolve percent escapes. A plus stays as it is, and so does a text with a stray percent sign."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 

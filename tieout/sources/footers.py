@@ -6,7 +6,6 @@ does not help: it gives the union of all files' columns, and not which file has
 
 from __future__ import annotations
 
-import json
 import logging
 import sys
 from collections import defaultdict
@@ -28,8 +27,8 @@ log = logging.getLogger(__name__)
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The stored name and the Arrow type of each column.
-StoredColumns = tuple[tuple[str, str], ...]
+# The stored name and the Arrow type of each column. One that is not in the file has a word for where it is instead.
+StoredColumns = tuple[tuple[str, pa.DataType | str], ...]
 
 # Up to this many footers are read sooner than a job is started, as in Spark's own listing of files.
 DIRECT_FILES = 16
@@ -40,8 +39,15 @@ _FILES_PER_TASK = 256
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _described(schema: pa.Schema) -> str:
-    return json.dumps([(field.name, str(field.type)) for field in schema])
+def _described(footer: pq.FileMetaData) -> bytes:
+    """A file's names and types, serialised. Arrow would pass off Spark's 96-bit times as nanoseconds without a zone."""
+    zoned = {column.path: pa.timestamp("us", "UTC") for column in footer.schema if column.physical_type == "INT96"}
+    columns = [(field.name, zoned.get(field.name, field.type)) for field in footer.schema.to_arrow_schema()]
+    return pa.schema(columns).serialize().to_pybytes()
+
+
+def _stored_columns(description: bytes) -> StoredColumns:
+    return tuple((field.name, field.type) for field in pa.ipc.read_schema(pa.py_buffer(description)))
 
 
 def _arrow_file_system(scheme: str, authority: str) -> tuple[FileSystem | None, str]:
@@ -57,11 +63,11 @@ def _survey_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The numbers of each batch's files, grouped by their columns. Those are null where Arrow cannot read a footer."""
     connect = cache(_arrow_file_system)
 
-    def columns_of(uri: str) -> str | None:
+    def columns_of(uri: str) -> bytes | None:
         scheme, authority, path, *_ = urlsplit(uri)
         file_system, root = connect(scheme, authority)
         try:
-            return file_system and _described(pq.read_schema(root + unquote(path), filesystem=file_system))
+            return file_system and _described(pq.read_metadata(root + unquote(path), filesystem=file_system))
         except (OSError, pa.ArrowException):
             return None
 
@@ -69,16 +75,16 @@ def _survey_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         groups = defaultdict(list)
         for file_no, uri in zip(batch["file_no"].to_pylist(), batch["uri"].to_pylist()):
             groups[columns_of(uri)].append(file_no)
-        yield pa.record_batch({"columns": pa.array(list(groups), pa.string()), "file_nos": list(groups.values())})
+        yield pa.record_batch({"columns": pa.array(list(groups), pa.binary()), "file_nos": list(groups.values())})
 
 
-def _survey_on_executors(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
+def _survey_on_executors(spark: SparkSession, files: Sequence[str]) -> list[bytes | None]:
     tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FILES_PER_TASK)
     listing = spark.createDataFrame(pa.table({"file_no": range(len(files)), "uri": files})).repartition(tasks)
-    found: list[str | None] = [None] * len(files)
-    for columns, file_nos in listing.mapInArrow(_survey_batches, "columns string, file_nos array<long>").collect():
+    found: list[bytes | None] = [None] * len(files)
+    for columns, file_nos in listing.mapInArrow(_survey_batches, "columns binary, file_nos array<long>").collect():
         for file_no in file_nos:
-            found[file_no] = columns
+            found[file_no] = columns and bytes(columns)
     return found
 
 
@@ -96,10 +102,10 @@ def survey_footers(
     if len(unread) > direct_files:
         log.warning("the executors cannot open %d files such as %s through Arrow", len(unread), files[unread[0]])
     reads = [partial(read_footer, spark, files[file_no]) for file_no in unread]
-    for file_no, schema in zip(unread, run_together(spark, *reads)):
-        found[file_no] = _described(schema)
+    for file_no, footer in zip(unread, run_together(spark, *reads)):
+        found[file_no] = _described(footer)
 
     groups = defaultdict(list)
     for uri, columns in zip(files, found):
         groups[columns].append(uri)
-    return {tuple(map(tuple, json.loads(columns))): uris for columns, uris in groups.items()}
+    return {_stored_columns(columns): uris for columns, uris in groups.items()}

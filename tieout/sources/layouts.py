@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tieout.functions.conversion import as_declared
+from tieout.functions.conversion import as_declared, as_scanned
 from tieout.operators.columns import check_file_columns, clean_name
 from tieout.session import run_together
 from tieout.sources.files import WHOLE_FOLDER_READ, files_of, literal_path
@@ -42,21 +43,25 @@ class Layout(NamedTuple):
         return [name for name, _ in self.columns]
 
 
+def _by_name(columns: Iterable[tuple]) -> StoredColumns:
+    return tuple(sorted(columns, key=itemgetter(0)))
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**WHOLE_FOLDER_READ)
 
 
 def _as_stored(spark: SparkSession, layout: Layout, table_folder: str | None) -> DataFrame:
     """A layout's rows under their stored names and types: one scan for each way in which its folders are nested."""
-    inferred = _reader(spark).parquet(literal_path(layout.files[0])).schema
-    stored = StructType([inferred[name] for name, kind in layout.columns if kind != IN_FOLDER_NAME])
+    in_files = [as_scanned(name, kind) for name, kind in layout.columns if kind != IN_FOLDER_NAME]
+    reader = _reader(spark).schema(StructType([field for field, _ in in_files]))
     names, nestings = layout.names(), defaultdict(list)
     for uri in layout.files:
         nestings[tuple(column for column in folder_columns(uri, table_folder) if column.name in names)].append(uri)
     scans = []
     for in_folders, uris in nestings.items():
         values = (folder_value(levels_up).alias(name) for name, levels_up in sorted(in_folders))
-        scans.append(_reader(spark).schema(stored).parquet(*map(literal_path, uris)).select("*", *values))
+        scans.append(reader.parquet(*map(literal_path, uris)).select(*(value for _, value in in_files), *values))
     return reduce(DataFrame.union, scans)
 
 
@@ -71,7 +76,7 @@ class DeclaredTable:
 
     def columns(self) -> StoredColumns:
         """The columns of a file that needs no cleaning."""
-        return tuple(sorted((field.name, str(to_arrow_type(field.dataType))) for field in self.schema))
+        return _by_name((field.name, to_arrow_type(field.dataType)) for field in self.schema)
 
     def survey(self, spark: SparkSession, path: str) -> dict[StoredColumns, list[str]]:
         """The files at a path, grouped by all their columns, the undeclared ones too."""
@@ -108,8 +113,8 @@ class DeclaredTable:
         """The checked layouts. Column order and undeclared columns make no difference to a read, nor to a layout."""
         declared, groups = set(map(clean_name, self.schema.names)), defaultdict(list)
         for stored, uris in surveyed.items():
-            groups[tuple(sorted(column for column in stored if clean_name(column[0]) in declared))] += uris
-        layouts = [Layout(columns, sorted(uris)) for columns, uris in sorted(groups.items())]
+            groups[_by_name(column for column in stored if clean_name(column[0]) in declared)] += uris
+        layouts = [Layout(columns, sorted(groups[columns])) for columns in sorted(groups, key=str)]
         headers = [(layout.names(), unquote(layout.files[0]), len(layout.files)) for layout in layouts]
         check_file_columns(headers, self.required, f"the table {self.name}")
         return layouts

@@ -189,7 +189,7 @@ def _refuse(files: DataFrame, record: Row, fault: str) -> NoReturn:
 
 
 def _refuse_headless(listed: Sequence[str], headed: DataFrame) -> NoReturn:
-    """An empty file gives no line at all, so only the listing knows of it. What is fetched is less than that listing."""
+    """An empty file gives no line at all, so only the listing knows of it. No more than that listing is fetched."""
     paths = {urlsplit(uri).path for (uri,) in headed.select("file_path").collect()}
     first, *others = (unquote(uri) for uri in listed if urlsplit(uri).path not in paths)
     raise ValueError(f"there is not even a header in {first}" + (f" and {len(others)} more like it" if others else ""))
