@@ -60,6 +60,23 @@ def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, config
     assert [record[PLACE_IN_FILES].line_no for record in records[999:1002]] == [2000, 2002, 3003]
 
 
+def test_a_file_whose_records_end_in_cr_alone_is_divided_too(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    dice = random.Random(0)
+    bodies = {
+        "a.csv": "".join(f'{n};"one\rtwo"\r{n};plain\r' for n in range(400)),
+        "b.csv": "".join(random_record(dice, ";") for _ in range(300)),
+    }
+    for name, body in bodies.items():
+        written(tmp_path / name, '\ufeffkey;"two\nlines";n\r' + body)
+    records = filter(None, csv.reader(io.StringIO("".join(bodies.values()), newline=""), delimiter=";"))
+    expected = [tuple(cell or None for cell in [*record, ""][:3]) for record in records]
+
+    found = in_file_order(load_delimited(spark, str(tmp_path), ";", required=["key", "two\nlines"]))
+    assert [record[:3] for record in found] == expected
+    assert len({record[PLACE_IN_FILES].file_block_start for record in found[:800]}) > 5
+
+
 def test_records_of_one_line_are_not_shuffled_unless_the_splits_are_too_many(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     path = written(tmp_path / "gl.csv", 'key||note\n1||a|b\n2||"c\n||d"\n')
@@ -83,6 +100,16 @@ def test_a_quote_that_swallows_records_stops_the_reconciliation(spark, configure
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [(b'key\r"a\rb\r', "ends inside quotes.* line 2$"), (b'key\r"a\r"b"\r', "stray quote"), (b"key\r\xe9\r", "UTF-8")],
+)
+def test_a_file_whose_records_end_in_cr_alone_is_checked_alike(spark, tmp_path, content, fault):
+    (tmp_path / "gl.csv").write_bytes(content)
+    with pytest.raises(ValueError, match=fault):
+        read_records(spark, str(tmp_path / "gl.csv"), ";")
+
+
 def test_a_record_beyond_the_bound_on_lines_is_refused(spark, tmp_path):
     path = written(tmp_path / "gl.csv", 'key\n"a\nb\nc"\n"a\nb\nc\nd"\n')
     with pytest.raises(ValueError, match="beyond the 2 allowed.* line 5$"):

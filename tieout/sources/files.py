@@ -46,6 +46,13 @@ def _located(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def read_head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """A file's first bytes."""
+    file_system, path = _located(spark, uri)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def read_footer(spark: SparkSession, uri: str) -> pq.FileMetaData:
     """A Parquet file's footer. A file that was cut short, or is of another kind, raises by name."""
     file_system, path = _located(spark, uri)

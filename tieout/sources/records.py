@@ -8,12 +8,13 @@ A task that starts in the middle of a file cannot know whether it starts inside
    over those maps, one row per split, gives every split its true start, its first line number and the record left open.
 3. A line that is a whole record is used as it is. Only the lines of the other records are shuffled, to be joined up.
 
-A quote opens a field only at its start and is doubled inside it. Records end in LF, CR LF or CR, and files are divided
-between tasks at LF.
+A quote opens a field only at its start and is doubled inside it. Records end in LF, CR LF or CR. Files are divided
+between tasks at LF, so in an extract whose records end in CR alone, the two characters trade places while it is read.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.delimited import ends_inside_quotes, has_stray_quote, is_blank, split_fields, split_records
-from tieout.sources.files import WHOLE_FOLDER_READ, files_of
+from tieout.sources.files import WHOLE_FOLDER_READ, files_of, literal_path, read_head
 from tieout.sources.scratch import measured_scratch_table
 
 # Executors then need no installed copy of this package.
@@ -38,6 +39,7 @@ MAX_RECORD_LINES = 100_000
 # At under a hundred bytes each, these many splits of 128 MB stand for 128 TB.
 MAX_BROADCAST_SPLITS = 1_000_000
 
+_HEAD_BYTES = 1 << 16
 _READING = "struct<lines_back: long, ends_inside: boolean>"
 _LINE_STATE = f"line long, is_landmark boolean, if_outside {_READING}, if_inside {_READING}"
 
@@ -95,10 +97,25 @@ def _line_states(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(states)
 
 
-def _stored_lines(scan: DataFrame, separator: str) -> DataFrame:
+def _ends_records_in_cr(spark: SparkSession, uri: str) -> bool:
+    """A guess from a file's head. It decides where files are divided and how lines are counted, but never a record."""
+    unquoted = re.sub(rb'"[^"]*"?', b"", read_head(spark, uri, _HEAD_BYTES))
+    return b"\r" in unquoted and b"\n" not in unquoted
+
+
+def _traded(text: Column) -> Column:
+    return F.translate(text, "\r\n", "\n\r")
+
+
+def _stored_lines(scan: DataFrame, separator: str, at_cr: bool) -> DataFrame:
     """Every line under both readings of its split. Its fields and its ``line_end`` give back its exact text."""
     text, origin = F.col("value"), ["_metadata.file_path", "_metadata.file_block_start"]
-    lines = scan.select(text, *origin, F.xxhash64(*origin).alias("split"), is_blank(text, separator).alias("is_blank"))
+    lines = scan.select(
+        (_traded(text) if at_cr else text).alias("value"),
+        *origin,
+        F.xxhash64(*origin).alias("split"),
+        F.is_valid_utf8(text).alias("is_utf8"),
+    ).withColumn("is_blank", is_blank(text, separator))
     state = F.arrow_udf(_line_states, _LINE_STATE).asNondeterministic()(
         "split", "is_blank", *(ends_inside_quotes(text, separator, starts_inside) for starts_inside in (False, True))
     )
@@ -109,7 +126,6 @@ def _stored_lines(scan: DataFrame, separator: str) -> DataFrame:
         split_fields(content, F.lit(separator)).alias("fields"),
         F.repeat(F.lit("\r"), F.octet_length(text) - F.octet_length(content)).alias("line_end"),
         content.contains("\r").alias("has_inner_end"),
-        F.is_valid_utf8(text).alias("is_utf8"),
     )
     stored, found = measured_scratch_table(
         described.withColumn("n_fields", F.array_size("fields")),
@@ -210,7 +226,10 @@ def read_records(
     is an empty or blank one, which is what a failed transfer leaves behind.
     """
     scan = spark.read.options(**WHOLE_FOLDER_READ).text(path, lineSep="\n")
-    listed, lines = files_of(scan), _stored_lines(scan, separator)
+    listed = files_of(scan)
+    if at_cr := bool(listed) and _ends_records_in_cr(spark, listed[0]):
+        scan = spark.read.options(**WHOLE_FOLDER_READ).text(list(map(literal_path, listed)), lineSep="\r")
+    lines = _stored_lines(scan, separator, at_cr)
     ends_headed_file = F.col("ends_file") & F.isnotnull("header_line")
     splits, found = measured_scratch_table(
         _scanned_splits(lines),
@@ -236,6 +255,8 @@ def read_records(
     if found["stray"]:
         _refuse(files, found["stray"], "has a stray quote that joins several lines")
 
+    if at_cr:
+        joined = joined.withColumn("fields", F.transform("fields", _traded))
     single = placed.where(is_record & ~F.col("is_blank")).withColumn("part", F.lit(0))
     records = single.select(*joined.columns).unionByName(joined)
     is_header = (F.col("record_line") == F.col("header_line")) & (F.col("part") == 0)
