@@ -82,8 +82,9 @@ def exported_path(spark: SparkSession, output_dir: str, batch_id: str, side: str
 def load_extract(
     spark: SparkSession, side: str, path: str, separator: str = EXTRACT_SEPARATOR, quoted_line_breaks: bool = True
 ) -> Loaded:
-    """Load one side's files, each of which must have that side's reference column."""
-    return load_delimited(spark, path, separator, quoted_line_breaks, [SOURCE_COLUMNS[side]["reference_no"]])
+    """Load one side's files. Each must have that side's reference column, and may be several joined end to end."""
+    required = [SOURCE_COLUMNS[side]["reference_no"]]
+    return load_delimited(spark, path, separator, quoted_line_breaks, required, later_headers=True)
 
 
 def reconcile_loaded(

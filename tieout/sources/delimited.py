@@ -14,7 +14,7 @@ from tieout.functions.delimited import BYTE_ORDER_MARK, unquote
 from tieout.operators.columns import check_file_columns, clean_name
 from tieout.sources.files import STRICT_READ
 from tieout.sources.records import MAX_RECORD_LINES, Records, read_records
-from tieout.sources.scratch import scratch_table
+from tieout.sources.sections import with_header_ids, with_later_headers
 
 EXTRACT_SEPARATOR = ";"
 REPORT_SEPARATOR = ","
@@ -60,35 +60,44 @@ class Loaded(NamedTuple):
     overlong_count: int
 
 
+def _numbered(names: Sequence[str]) -> list[str]:
+    return [name if clean_name(name) else f"_c{index}" for index, name in enumerate(names)]
+
+
 def _distinct_headers(records: Records, path: str, required: Sequence[str]) -> dict[int, list[str]]:
-    """The names in each checked header, by its hash and in the order of the files. A nameless column gets a number."""
-    grouped = records.headers.groupBy("fields").agg(F.min("file_no").alias("file_no"), F.count("*").alias("files"))
-    first_uses = grouped.join(records.files, "file_no").orderBy("file_no").limit(MAX_HEADERS + 1)
+    """The names in each checked header, by its hash and in the order in which they first occur."""
+    grouped = records.headers.groupBy("fields").agg(F.min("place").alias("place"), F.count("*").alias("files"))
+    first_uses = grouped.join(records.files, F.expr("place.file_no = file_no")).orderBy("place").limit(MAX_HEADERS + 1)
     found = first_uses.select(F.xxhash64("fields"), F.transform("fields", unquote), "file_path", "files").collect()
     if not 0 < len(found) <= MAX_HEADERS:
         raise ValueError(f"{path} must have from 1 to {MAX_HEADERS} different headers")
-    headers, uses = {}, []
-    for header_id, names, first_file, files in found:
-        headers[header_id] = [name if clean_name(name) else f"_c{index}" for index, name in enumerate(names)]
-        uses.append((headers[header_id], urllib.parse.unquote(first_file), files))
+    uses = [(_numbered(names), urllib.parse.unquote(first_file), files) for _, names, first_file, files in found]
     check_file_columns(uses, required, "the extract")
-    return headers
+    return {header_id: names for header_id, names, _, _ in found}
 
 
 def load_delimited(
-    spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool = True, required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    separator: str,
+    quoted_line_breaks: bool = True,
+    required: Sequence[str] = (),
+    later_headers: bool = False,
 ) -> Loaded:
     """Parse a file, or all files below a folder, once and with many tasks per file. Records get ``PLACE_IN_FILES``.
 
     All cells are text, which keeps leading zeros. An empty cell is null, and a short record ends in nulls. Each file is
     read by its own header: columns are matched by their cleaned names, keep their first spelling, and are null in the
     files that lack them. A file without a ``required`` column raises ``KeyError``, and one whose quotes do not add up
-    ``ValueError``. Without ``quoted_line_breaks``, so does any record of more than one line.
+    ``ValueError``. Without ``quoted_line_breaks``, so does any record of more than one line. A nameless column gets a
+    number. With ``later_headers``, a file may be several that were joined end to end; see ``with_later_headers``.
     """
     records = read_records(spark, path, separator, MAX_RECORD_LINES if quoted_line_breaks else 1)
-    headers, body = _distinct_headers(records, path, required), records.body
-    if len(headers) > 1:
-        body = body.join(scratch_table(records.headers.select("file_no", F.xxhash64("fields").alias("id"))), "file_no")
+    headers = _distinct_headers(records, path, required)
+    if later_headers and (in_sections := with_later_headers(records, headers.values(), separator)) is not records:
+        records, headers = in_sections, _distinct_headers(in_sections, path, required)
+    headers = {header_id: _numbered(names) for header_id, names in headers.items()}
+    body = with_header_ids(records) if len(headers) > 1 else records.body
 
     def by_header(numbers: list[int]) -> Column:
         if len(set(numbers)) == 1:
