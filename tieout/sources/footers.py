@@ -6,12 +6,8 @@ does not help: it gives the union of all files' columns, and not which file has
 
 from __future__ import annotations
 
-import logging
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,10 +15,8 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from tieout.session import run_together
 from tieout.sources.files import read_footer
-
-log = logging.getLogger(__name__)
+from tieout.sources.survey import DIRECT_FILES, survey_files
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,14 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The stored name and the Arrow type of each column. One that is not in the file has a word for where it is instead.
 StoredColumns = tuple[tuple[str, pa.DataType | str], ...]
 
-# Up to this many footers are read sooner than a job is started, as in Spark's own listing of files.
-DIRECT_FILES = 16
-
-_FILES_PER_TASK = 256
-
-# Hadoop's names for the file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def _described(footer: pq.FileMetaData) -> bytes:
     """A file's names and types, serialised. Arrow would pass off Spark's 96-bit times as nanoseconds without a zone."""
@@ -50,62 +36,13 @@ def _stored_columns(description: bytes) -> StoredColumns:
     return tuple((field.name, field.type) for field in pa.ipc.read_schema(pa.py_buffer(description)))
 
 
-def _arrow_file_system(scheme: str, authority: str) -> tuple[FileSystem | None, str]:
-    """A file system with the prefix of its paths, or ``None`` if Arrow has no client for it."""
-    try:
-        file_system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    except (OSError, pa.ArrowException):
-        return None, ""
-    return file_system, root.rstrip("/")
-
-
-def _survey_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The numbers of each batch's files, grouped by their columns. Those are null where Arrow cannot read a footer."""
-    connect = cache(_arrow_file_system)
-
-    def columns_of(uri: str) -> bytes | None:
-        scheme, authority, path, *_ = urlsplit(uri)
-        file_system, root = connect(scheme, authority)
-        try:
-            return file_system and _described(pq.read_metadata(root + unquote(path), filesystem=file_system))
-        except (OSError, pa.ArrowException):
-            return None
-
-    for batch in batches:
-        groups = defaultdict(list)
-        for file_no, uri in zip(batch["file_no"].to_pylist(), batch["uri"].to_pylist()):
-            groups[columns_of(uri)].append(file_no)
-        yield pa.record_batch({"columns": pa.array(list(groups), pa.binary()), "file_nos": list(groups.values())})
-
-
-def _survey_on_executors(spark: SparkSession, files: Sequence[str]) -> list[bytes | None]:
-    tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FILES_PER_TASK)
-    listing = spark.createDataFrame(pa.table({"file_no": range(len(files)), "uri": files})).repartition(tasks)
-    found: list[bytes | None] = [None] * len(files)
-    for columns, file_nos in listing.mapInArrow(_survey_batches, "columns binary, file_nos array<long>").collect():
-        for file_no in file_nos:
-            found[file_no] = columns and bytes(columns)
-    return found
+def _through_arrow(file_system: FileSystem, path: str) -> bytes:
+    return _described(pq.read_metadata(path, filesystem=file_system))
 
 
 def survey_footers(
     spark: SparkSession, files: Sequence[str], direct_files: int = DIRECT_FILES
 ) -> dict[StoredColumns, list[str]]:
-    """Group files, given as URIs, by the columns that they store. A file without a readable footer raises.
-
-    The executors read the footers and send back each distinct schema with the numbers of its files, which is less than
-    the listing that Spark already holds. They read through Arrow. Whatever only the session's Hadoop configuration can
-    reach is read through that, from the session.
-    """
-    found = _survey_on_executors(spark, files) if len(files) > direct_files else [None] * len(files)
-    unread = [file_no for file_no, columns in enumerate(found) if columns is None]
-    if len(unread) > direct_files:
-        log.warning("the executors cannot open %d files such as %s through Arrow", len(unread), files[unread[0]])
-    reads = [partial(read_footer, spark, files[file_no]) for file_no in unread]
-    for file_no, footer in zip(unread, run_together(spark, *reads)):
-        found[file_no] = _described(footer)
-
-    groups = defaultdict(list)
-    for uri, columns in zip(files, found):
-        groups[columns].append(uri)
+    """Group files, given as URIs, by the columns that they store. A file without a readable footer raises."""
+    groups = survey_files(spark, files, _through_arrow, lambda uri: _described(read_footer(spark, uri)), direct_files)
     return {_stored_columns(columns): uris for columns, uris in groups.items()}

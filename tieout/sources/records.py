@@ -9,14 +9,14 @@ A task that starts in the middle of a file cannot know whether it starts inside
 3. A line that is a whole record is used as it is. Only the lines of the other records are shuffled, to be joined up.
 
 A quote opens a field only at its start and is doubled inside it. Records end in LF, CR LF or CR. Files are divided
-between tasks at LF, so in an extract whose records end in CR alone, the two characters trade places while it is read.
+between tasks at LF, so in a file whose records end in CR alone, the two characters trade places while it is read.
 """
 
 from __future__ import annotations
 
-import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple, NoReturn
 from urllib.parse import unquote, urlsplit
@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.delimited import ends_inside_quotes, has_stray_quote, is_blank, split_fields, split_records
-from tieout.sources.files import WHOLE_FOLDER_READ, files_of, literal_path, read_head
+from tieout.sources.files import WHOLE_FOLDER_READ, files_of, literal_path
+from tieout.sources.line_ends import survey_line_ends
 from tieout.sources.scratch import measured_scratch_table
 
 # Executors then need no installed copy of this package.
@@ -39,7 +40,6 @@ MAX_RECORD_LINES = 100_000
 # At under a hundred bytes each, these many splits of 128 MB stand for 128 TB.
 MAX_BROADCAST_SPLITS = 1_000_000
 
-_HEAD_BYTES = 1 << 16
 _READING = "struct<lines_back: long, ends_inside: boolean>"
 _LINE_STATE = f"line long, is_landmark boolean, if_outside {_READING}, if_inside {_READING}"
 
@@ -97,17 +97,11 @@ def _line_states(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(states)
 
 
-def _ends_records_in_cr(spark: SparkSession, uri: str) -> bool:
-    """A guess from a file's head. It decides where files are divided and how lines are counted, but never a record."""
-    unquoted = re.sub(rb'"[^"]*"?', b"", read_head(spark, uri, _HEAD_BYTES))
-    return b"\r" in unquoted and b"\n" not in unquoted
-
-
 def _traded(text: Column) -> Column:
     return F.translate(text, "\r\n", "\n\r")
 
 
-def _stored_lines(scan: DataFrame, separator: str, at_cr: bool) -> DataFrame:
+def _described_lines(scan: DataFrame, separator: str, at_cr: bool) -> DataFrame:
     """Every line under both readings of its split. Its fields and its ``line_end`` give back its exact text."""
     text, origin = F.col("value"), ["_metadata.file_path", "_metadata.file_block_start"]
     lines = scan.select(
@@ -120,13 +114,19 @@ def _stored_lines(scan: DataFrame, separator: str, at_cr: bool) -> DataFrame:
         "split", "is_blank", *(ends_inside_quotes(text, separator, starts_inside) for starts_inside in (False, True))
     )
     content = F.rtrim(text, F.lit("\r"))
-    described = lines.withColumn("state", state).select(
+    return lines.withColumn("state", state).select(
         *lines.drop("value").columns,
         "state.*",
         split_fields(content, F.lit(separator)).alias("fields"),
         F.repeat(F.lit("\r"), F.octet_length(text) - F.octet_length(content)).alias("line_end"),
         content.contains("\r").alias("has_inner_end"),
+        F.lit(at_cr).alias("at_cr"),
     )
+
+
+def _stored_lines(scans: Mapping[str, DataFrame], separator: str) -> DataFrame:
+    """The described lines of scans, each given by the character at which it divides its files."""
+    described = reduce(DataFrame.union, (_described_lines(scan, separator, end == "\r") for end, scan in scans.items()))
     stored, found = measured_scratch_table(
         described.withColumn("n_fields", F.array_size("fields")),
         undecodable=F.min(F.when(~F.col("is_utf8"), F.col("file_path"))),
@@ -185,7 +185,7 @@ def _joined_up(lines: DataFrame, separator: str, max_record_lines: int) -> DataF
     text = F.concat(F.array_join("fields", separator), "line_end")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))
     within_bound = lines.where(F.col("line_no") - F.col("record_line") < max_record_lines)
-    gathered = within_bound.groupBy("file_no", "record_line", "header_line").agg(
+    gathered = within_bound.groupBy("file_no", "record_line", "header_line", "at_cr").agg(
         F.min("file_block_start").alias("file_block_start"),
         F.bool_or("closes").alias("closes"),
         F.array_join(in_order["text"], "\n").alias("text"),
@@ -225,11 +225,15 @@ def read_records(
     closing quote, or if a record has over ``max_record_lines`` lines. A file that is not UTF-8 is refused too, and so
     is an empty or blank one, which is what a failed transfer leaves behind.
     """
-    scan = spark.read.options(**WHOLE_FOLDER_READ).text(path, lineSep="\n")
-    listed = files_of(scan)
-    if at_cr := bool(listed) and _ends_records_in_cr(spark, listed[0]):
-        scan = spark.read.options(**WHOLE_FOLDER_READ).text(list(map(literal_path, listed)), lineSep="\r")
-    lines = _stored_lines(scan, separator, at_cr)
+
+    def scan(paths: str | list[str], line_end: str) -> DataFrame:
+        return spark.read.options(**WHOLE_FOLDER_READ).text(paths, lineSep=line_end)
+
+    scans = {"\n": scan(path, "\n")}
+    listed = files_of(scans["\n"])
+    if "\r" in (by_line_end := survey_line_ends(spark, listed)):
+        scans = {end: scan(list(map(literal_path, uris)), end) for end, uris in by_line_end.items()}
+    lines = _stored_lines(scans, separator)
     ends_headed_file = F.col("ends_file") & F.isnotnull("header_line")
     splits, found = measured_scratch_table(
         _scanned_splits(lines),
@@ -255,8 +259,9 @@ def read_records(
     if found["stray"]:
         _refuse(files, found["stray"], "has a stray quote that joins several lines")
 
-    if at_cr:
-        joined = joined.withColumn("fields", F.transform("fields", _traded))
+    if "\r" in scans:
+        traded_back = F.when(F.col("at_cr"), F.transform("fields", _traded)).otherwise(F.col("fields"))
+        joined = joined.withColumn("fields", traded_back)
     single = placed.where(is_record & ~F.col("is_blank")).withColumn("part", F.lit(0))
     records = single.select(*joined.columns).unionByName(joined)
     is_header = (F.col("record_line") == F.col("header_line")) & (F.col("part") == 0)
