@@ -40,9 +40,10 @@ def test_no_script_is_cheaper_or_spelled_earlier(costs):
         assert found == min(every_script(codes, costs)), codes
 
 
-def assert_repaired_as_a_whole(spark, rows, chunk_turns):
-    repair = repair_conversations(frame(spark, TURN, rows).repartition(3), chunk_turns=chunk_turns)
+def assert_repaired_as_a_whole(spark, rows, **settings):
+    repair = repair_conversations(frame(spark, TURN, rows).repartition(3), **settings)
     digests = dict(transcript_digests(repair.turns).collect())
+    assert bag(repair.digests) == bag(digests.items())
     found = [(*audit, digests.get(audit.conv_id, sha256(""))) for audit in repair.audits.collect()]
     assert bag(found) == bag((conv_id, *repair_of(turns)) for conv_id, turns in sorted_groups(rows).items())
 
@@ -81,6 +82,18 @@ def test_a_conversation_that_never_forgets_its_end_takes_few_passes(spark, passe
     assert len(passes) <= 8 and max(block_chunks for block_chunks, _ in passes) >= 256
 
 
+def test_too_many_long_conversations_to_broadcast_are_repaired_alike(spark):
+    rows = [(conv_id, turn, "user", f"{turn % 30}.") for conv_id in (None, 1) for turn in range(40)]
+    assert_repaired_as_a_whole(spark, [*rows, (2, 0, "assistant", "Short")], chunk_turns=2, max_broadcast=1)
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark):
+    repair = repair_conversations(frame(spark, TURN, [(n // 4, n, "user", f"{n}.") for n in range(40)]))
+    assert len(repair.digests.collect()) == 10
+    final_plan = repair.digests._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange ") == 1
+
+
 def test_a_worked_repair_with_clashing_columns(spark):
     said = [("system", "Be brief."), ("user", "Hi."), ("user", "Hi."), ("user", "Hello."), ("user", "Why?")]
     turns = frame(spark, TURN, [(7, 2 * turn, *row) for turn, row in enumerate(said)])
@@ -98,7 +111,7 @@ def test_a_worked_repair_with_clashing_columns(spark):
 
 def test_an_empty_table_gives_empty_results(spark):
     repair = repair_conversations(frame(spark, TURN, []))
-    assert [rows.collect() for rows in (*repair, transcript_digests(repair.turns))] == [[]] * 4
+    assert [rows.collect() for rows in (*repair, transcript_digests(repair.turns))] == [[]] * 5
 
 
 def test_every_repaired_conversation_of_the_sample_alternates(spark, sample_dir):

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import count, groupby, islice
-from operator import itemgetter
+from operator import itemgetter, or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,15 +29,18 @@ from tieout.llm.turn_grammar import INITIAL_MASK, INITIALS, MUST_GO, START, TRUN
 from tieout.operators.joins import lookup
 from tieout.operators.ordering import number_rows
 from tieout.sources.schemas import TEXT, schema_of
-from tieout.sources.scratch import scratch_table, workspace
+from tieout.sources.scratch import measured_scratch_table, scratch_table, workspace
 
 CHUNK_TURNS = 256
 FAULTS = ("blank", "duplicate", "truncated")
+MAX_BROADCAST_IDS = 100_000
 
 _LEGAL_PAIRS = {tuple(INITIALS.index(initial) + 1 for initial in pair) for pair in ("su", "ua", "au")}
 _NO_TURN = -1
 _TIE_CHARS = 32
 _BLOCK_GROWTH = 16
+_SHORT_CHUNKS = 16
+_END_MARKS = ".!?"
 _DIGESTS_PER_BATCH = 10_000
 _MOVE = pa.struct({"edits": pa.string(), "cost": pa.int64(), "roles": pa.list_(pa.string()), "illegal": pa.bool_()})
 
@@ -48,12 +52,14 @@ class Repair(NamedTuple):
 
     ``turns`` are the repaired ``role`` and ``text``, in the order of ``place`` within a ``conv_id``, with the ``edit``
     that made each and the input's ``turn``, which is null for an insertion. ``edits`` has one row per input row, and
-    ``audits`` one per conversation.
+    ``audits`` one per conversation. ``digests`` are the ``transcript_digests`` of the turns, taken without moving the
+    texts of short conversations a second time.
     """
 
     turns: DataFrame
     edits: DataFrame
     audits: DataFrame
+    digests: DataFrame
 
 
 def _identity() -> Column:
@@ -65,18 +71,21 @@ def _identity() -> Column:
 def _coded_turns(turns: DataFrame, store: _Store) -> DataFrame:
     """Every turn without its text, with its ``row_no`` among all turns, its first ``fault`` and its ``code``."""
     last = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE.decode())), F.lit(1))
-    flaw = F.when(last == "", "blank").when(~last.isin(*".!?"), "truncated").alias("flaw")
+    # Trimming walks through the whole text, so it is spared the many that plainly end well.
+    ends_well = reduce(or_, (F.col("text").endswith(mark) for mark in _END_MARKS))
+    flaw = F.when(ends_well, None).when(last == "", "blank").when(~last.isin(*_END_MARKS), "truncated").alias("flaw")
     tie = F.left("text", F.lit(_TIE_CHARS)).alias("tie")
     copy = F.monotonically_increasing_id().alias("copy")
     described = store(turns.select("conv_id", "turn", "role", tie, _identity(), flaw, copy))
     placed = number_rows(described, ["conv_id", "turn", "role", "tie", "identity", "copy"])
 
-    firsts = placed.groupBy("identity").agg(F.min("row_no").alias("first_row"))
+    uses = placed.groupBy("identity").agg(F.min("row_no").alias("first_row"), F.count("*").alias("uses"))
+    firsts = uses.where("uses > 1").drop("uses")
     is_repeat = (F.col("row_no") > F.col("first_row")) & ~F.col("flaw").eqNullSafe("blank")
     fault = F.when(is_repeat, "duplicate").otherwise(F.col("flaw"))
     initial = F.zeroifnull(F.array_position(F.lit(list(INITIALS)), F.left("role", F.lit(1))))
     code = initial + F.when(fault == "truncated", TRUNCATED).when(fault.isNotNull(), MUST_GO).otherwise(0)
-    return lookup(placed, firsts, ["identity"]).withColumns({"fault": fault, "code": code.cast("byte")})
+    return lookup(placed, firsts, ["identity"], "left").withColumns({"fault": fault, "code": code.cast("byte")})
 
 
 def _chunks(coded: DataFrame, chunk_turns: int) -> DataFrame:
@@ -187,22 +196,55 @@ def _audits(edits: DataFrame, chunk_turns: int) -> DataFrame:
     return lookup(numbers.groupBy("conv_id").agg(missing), totals, ["conv_id"])
 
 
-def _repaired_turns(edits: DataFrame, turns: DataFrame) -> DataFrame:
-    """Fetch the texts of the turns that stay. No two of those share an identity, since duplicates are deleted."""
-    texts = turns.select(_identity(), "text").dropDuplicates(["identity"])
-    steps = edits.select("*", F.posexplode("roles").alias("step", "new_role")).select(
+def _steps(edits: DataFrame) -> DataFrame:
+    """The repaired turns without their texts. No two share an identity, since duplicates are deleted."""
+    edit = F.substr("edits", F.col("step") + 1, F.lit(1))
+    steps = edits.select("*", F.posexplode("roles").alias("step", "new_role")).where(edit != "D")
+    return steps.select(
         "conv_id",
         F.struct("row_no", "step").alias("place"),
-        F.substr("edits", F.col("step") + 1, F.lit(1)).alias("edit"),
+        edit.alias("edit"),
         F.coalesce("new_role", "role").alias("role"),
-        "turn",
-        "identity",
+        *(F.when(edit != "I", F.col(name)).alias(name) for name in ("turn", "identity")),
     )
-    inserted = steps.where("edit = 'I'").withColumns({"turn": F.lit(None), "text": F.lit("")})
-    return steps.where("edit IN ('K', 'R')").join(texts, "identity").unionByName(inserted).drop("identity")
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = CHUNK_TURNS) -> Repair:
+def _spread_turns(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give steps their texts wherever their identities hash to, which divides a conversation of any length."""
+    texts = turns.select(_identity(), "text").dropDuplicates(["identity"])
+    inserted = steps.where("edit = 'I'").withColumn("text", F.lit(""))
+    return steps.join(texts, "identity").unionByName(inserted).drop("identity")
+
+
+def _gathered_turns(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give steps their texts in their conversation's task, so that later work per conversation needs no shuffle."""
+    both = steps.unionByName(turns.select("conv_id", _identity(), "text"), allowMissingColumns=True)
+    texts_first = Window.partitionBy("conv_id", "identity").orderBy(F.asc_nulls_first("edit"))
+    text = F.when(F.col("edit") == "I", "").otherwise(F.lag("text").over(texts_first))
+    return both.repartition("conv_id").withColumn("text", text).where("edit IS NOT NULL").drop("identity")
+
+
+def _repaired_parts(edits: DataFrame, turns: DataFrame, chunks: DataFrame, max_broadcast: int) -> list[DataFrame]:
+    """The repaired turns, in parts that share no conversation: short ones are gathered, and long ones spread.
+
+    Telling them apart takes a broadcast of the long ones' ids. If those are too many, all conversations are spread.
+    """
+    lengths = chunks.where("at_cut").groupBy("conv_id").count()
+    long_ones = lengths.where(F.col("count") > _SHORT_CHUNKS).select("conv_id")
+    (long_ones, found), steps = measured_scratch_table(long_ones, ids=F.count("*")), _steps(edits)
+    if not found["ids"]:
+        return [_gathered_turns(steps, turns)]
+    if found["ids"] > max_broadcast:
+        return [_spread_turns(steps, turns)]
+    return [
+        with_texts(*(lookup(rows, F.broadcast(long_ones), ["conv_id"], how) for rows in (steps, turns)))
+        for with_texts, how in ((_gathered_turns, "left_anti"), (_spread_turns, "left_semi"))
+    ]
+
+
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = CHUNK_TURNS, max_broadcast: int = MAX_BROADCAST_IDS
+) -> Repair:
     """Make each conversation an optional system turn and whole user-assistant exchanges, or empty, at the least cost.
 
     Rows have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A role counts by its initial. A
@@ -214,14 +256,16 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), chunk_turns:
 
     A null ``conv_id`` is a conversation like any other, a null role is no known role, and null turns come first. Equal
     turns go by role, then by the opening of their text, then by a digest of all of it; a repeated row is a duplicate.
-    An empty table gives empty results. ``chunk_turns`` has no effect on them.
+    An empty table gives empty results. ``chunk_turns`` and ``max_broadcast`` have no effect on them.
     """
     grammar, turns = Grammar(costs), turns.select("conv_id", "turn", "role", "text")
     with workspace(turns.sparkSession) as store:
         chunks = store(_chunks(_coded_turns(turns, store), chunk_turns))
         edits = scratch_table(_traced(_stitched(chunks, grammar, store), grammar))
+        parts = _repaired_parts(edits, turns, chunks, max_broadcast)
     per_row = edits.select("conv_id", "row_no", "turn", "role", "fault", "illegal", "edits", "cost")
-    return Repair(_repaired_turns(edits, turns), per_row, _audits(edits, chunk_turns))
+    repaired, digests = (reduce(DataFrame.unionByName, frames) for frames in (parts, map(transcript_digests, parts)))
+    return Repair(repaired, per_row, _audits(edits, chunk_turns), digests)
 
 
 def _joined_digest(lines: Iterable[bytes]) -> str:
