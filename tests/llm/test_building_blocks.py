@@ -4,6 +4,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.plain import words_of
 from tieout.llm.arrays import offsets_of, rolling_hashes, window_minima
 from tieout.llm.crf import decode, expectations, viterbi
-from tieout.llm.frames import bounded_sample, shuffled_offsets
+from tieout.llm.frames import bounded_sample, read_table, shuffled_offsets
 from tieout.llm.texts import Texts, chunks
 
 TEXTS = st.lists(st.none() | st.text("aaaaaabé\x00\u00a0😀 \t\n\x0b", max_size=40), max_size=6)
@@ -80,3 +81,18 @@ def test_offsets_tile_each_group_whatever_the_slices(spark):
 def test_a_sample_is_bounded_and_does_not_depend_on_the_partitions(spark):
     one, other = (bounded_sample(spark.range(0, 9000, 1, parts), 40, "id").collect() for parts in (1, 7))
     assert one == other and len(one) == 40
+
+
+def test_no_file_of_a_corpus_is_skipped(spark, tmp_path):
+    def table(name, *folders):
+        for doc_id, folder in enumerate(folders):
+            (tmp_path / f"{name}.parquet" / folder).mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / f"{name}.parquet" / folder / "part.parquet")
+        return sorted(read_table(spark, str(tmp_path), name).collect())
+
+    assert table("nested", "", "late", "late/08", "_temporary") == [(0,), (1,), (2,)]
+    assert table("partitioned", "source=web", "source=books/late") == [(0, "web"), (1, "books")]
+    with pytest.raises(ValueError, match=r"stray\.parquet/part\.parquet lies outside the partition folders"):
+        table("stray", "source=web", "")
+    with pytest.raises(ValueError, match=r"late/part\.parquet lies outside the partition folders"):
+        table("mixed", "source=web", "late")

@@ -11,14 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.texts import CHUNK_BYTES, chunks
-from tieout.sources.files import STRICT_READ
+from tieout.sources.files import STRICT_READ, WHOLE_FOLDER_READ, files_of
+from tieout.sources.folder_columns import folder_columns
 
 _RUN_BITS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of a folder's tables, with whatever columns it has. An unreadable file fails the job."""
-    return spark.read.options(**STRICT_READ).parquet(f"{data_dir}/{name}.parquet")
+    """One of a folder's tables, with whatever columns it has, from its files at any depth.
+
+    An unreadable file fails the job. So does one that Spark would skip for lying outside the table's partition folders.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    whole = spark.read.options(**WHOLE_FOLDER_READ).parquet(path)
+    files = files_of(whole)
+    unpartitioned = [uri for uri in files if not folder_columns(uri, path)]
+    if unpartitioned == files:
+        return whole
+    if unpartitioned:
+        raise ValueError(f"{unpartitioned[0]} lies outside the partition folders of the table {name}")
+    return spark.read.options(**STRICT_READ).parquet(path)
 
 
 def map_texts(
