@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.plain import documents, prose, windows_of, words_of
 from tests.support import bag, frame
 from tieout.llm.jobs import simhash_duplicates
-from tieout.llm.simhash import Anchors, close_fingerprint_links, fingerprint_classes, simhash_classes
+from tieout.llm.simhash import Anchors, close_fingerprint_links, fingerprint_classes, parcels, simhash_classes
 
 
 def plain_simhash(text):
@@ -73,6 +73,17 @@ def test_classes_equal_comparing_every_two_fingerprints(spark, configure, distan
     assert bag(fingerprint_classes(table, distance, shard_size)) == bag(expected)
 
 
+@pytest.mark.parametrize("shard_bits", [8, 17])
+def test_parcels_hold_every_trip_in_few_short_rows(shard_bits):
+    trips = Anchors(2, shard_bits).trips(np.random.default_rng(0).integers(0, 2**64, 10_000, np.uint64))
+    addresses, lists = parcels(trips).columns
+    sizes = lists.value_lengths().to_numpy()
+    unpacked = np.array([*divmod(np.repeat(addresses.to_numpy(), sizes), 2), lists.flatten().to_numpy()])
+    sent = np.array([column.to_numpy(zero_copy_only=False) for column in trips.columns])
+    assert np.array_equal(unpacked[:, np.lexsort(unpacked)], sent[:, np.lexsort(sent)])
+    assert sizes.max() <= 64 and len(sizes) < len(trips) / 15
+
+
 def test_a_dense_crowd_is_spread_over_shards_and_its_pairs_are_not_listed(spark):
     crowd = [flipped(0x1234567, bits) for bits in combinations(range(64), 2)]
     shards = Counter(Anchors(2).trips(np.array(crowd, np.uint64))["shard"].to_pylist())

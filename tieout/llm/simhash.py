@@ -6,7 +6,8 @@ anchor within that covering radius plus the threshold, and so reaches the home o
 with. An anchor is home to at most 64 fingerprints in any corpus, so the work is linear and no anchor is hot.
 
 A fingerprint has hundreds of anchors. They are dealt to shards by a linear map, so that it travels once per shard and
-not once per anchor, and the shard's task works out which of its anchors are meant.
+not once per anchor, and the shard's task works out which of its anchors are meant. Fingerprints for the same shard
+travel together in parcels, so a copy costs little more than its eight bytes.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _SEED = 42
 _LEAST_SHARD_BITS = 8
 _SHINGLES_AT_ONCE = 1 << 15
 _VISITS_AT_ONCE = 1 << 18
+_PARCEL_FINGERPRINTS = 64
 
 
 def _simhashes(strings: pa.Array, shingle_words: int) -> pa.Array:
@@ -143,12 +145,22 @@ class Anchors:
                 yield _spanning_links(one[close], other[close])
 
 
-def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """Sorted trips as runs of fingerprints, each with its shard and whether they are guests there."""
+def parcels(trips: pa.RecordBatch) -> pa.RecordBatch:
+    """Trips as short lists of ``fingerprints`` with one ``address``, which puts a shard's residents first."""
+    shards, is_guest, prints = (column.to_numpy(zero_copy_only=False) for column in trips.columns)
+    addresses = shards * 2 + is_guest
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    opens = np.flatnonzero(changes(addresses[order], np.arange(len(order)) // _PARCEL_FINGERPRINTS))
+    lists = pa.ListArray.from_arrays(np.append(opens, len(order)), prints[order])
+    return pa.record_batch({"address": addresses[order[opens]], "fingerprints": lists})
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Sorted parcels as runs of fingerprints, each with its shard and whether they are guests there."""
     for batch in batches:
-        shards, is_guest, prints = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        for start, end in pairwise([*np.flatnonzero(changes(shards, is_guest)), len(prints)]):
-            yield shards[start], is_guest[start], prints[start:end].view(np.uint64)
+        addresses = batch["address"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(changes(addresses)), len(addresses)]):
+            yield *divmod(addresses[start], 2), batch["fingerprints"][start:end].flatten().to_numpy().view(np.uint64)
 
 
 def close_fingerprint_links(prints: DataFrame, anchors: Anchors) -> DataFrame:
@@ -158,7 +170,7 @@ def close_fingerprint_links(prints: DataFrame, anchors: Anchors) -> DataFrame:
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (anchors.trips(batch["fingerprint"].to_numpy().view(np.uint64)) for batch in batches)
+        return (parcels(anchors.trips(batch["fingerprint"].to_numpy().view(np.uint64))) for batch in batches)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, runs in groupby(_arrivals(batches), itemgetter(0)):
@@ -171,8 +183,8 @@ def close_fingerprint_links(prints: DataFrame, anchors: Anchors) -> DataFrame:
             for sources, targets in anchors.links(shard, np.concatenate(residents), guests):
                 yield pa.record_batch({"source": sources.view(np.int64), "target": targets.view(np.int64)})
 
-    trips = prints.select("fingerprint").mapInArrow(send, "shard long, is_guest boolean, fingerprint long")
-    arrived = trips.repartition("shard").sortWithinPartitions(F.col("shard") * 2 + F.col("is_guest").cast("long"))
+    sent = prints.select("fingerprint").mapInArrow(send, "address long, fingerprints array<long>")
+    arrived = sent.repartition(F.shiftright("address", 1)).sortWithinPartitions("address")
     return arrived.mapInArrow(compare, "source long, target long").distinct()
 
 
