@@ -81,11 +81,11 @@ def measures_of(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)
 
 
-def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
+def rule_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -102,8 +102,22 @@ def test_overlapping_secrets_become_one_marker(spark, tagger):
 def test_the_sample_has_its_rule_spans_and_hardly_any_others(spark, sample_dir, sample_docs):
     rows = secret_spans(spark, sample_dir).join(sample_docs, "doc_id").collect()
     for row in rows:
-        spans = rule_spans(row.text)
+        spans = rule_spans(row.text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
     assert any(row.n_assign for row in rows) and np.mean([TAGGED in row.spans for row in rows]) < 0.005
+
+
+def test_a_reported_assignment_runs_from_its_name_and_needs_a_long_enough_value(spark, tmp_path):
+    expected = {
+        "é😀 token=abcdef": "assign:3:15",
+        f'API_KEY" : "{HEX}"': "assign:0:36,hex:12:36",
+        f"passwd={ACCESS}": "assign:0:27,access:7:27",
+        "password = abcde": "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(TAGGED)) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

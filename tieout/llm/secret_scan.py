@@ -51,15 +51,16 @@ def train_secret_tagger(
     return SecretTagger.fit(list(planted_examples(sample, n_examples)), max_words)
 
 
-def _find(strings: pa.Array, tagger: SecretTagger) -> dict[int, list[tuple[int, int, int]]]:
+def _find(strings: pa.Array, tagger: SecretTagger, with_names: bool = False) -> dict[int, list[tuple[int, int, int]]]:
     """For each text that has secrets, their starts, kinds (by number) and ends, sorted."""
     found: dict[int, list[tuple[int, int, int]]] = {}
     for kind, rule in enumerate(RULES.values()):
         # Arrow's linear-time matcher finds the few texts whose matches are worth listing.
         for row in pc.indices_nonzero(pc.match_substring_regex(strings, rule.pattern)).to_pylist():
-            spans = (match.span("secret") for match in re.finditer(rule.pattern, strings[row].as_py(), re.ASCII))
-            long_enough = ((start, kind, end) for start, end in spans if end - start >= rule.min_length)
-            found.setdefault(row, []).extend(long_enough)
+            for match in re.finditer(rule.pattern, strings[row].as_py(), re.ASCII):
+                if len(match["secret"]) >= rule.min_length:
+                    start, end = match.span() if with_names else match.span("secret")
+                    found.setdefault(row, []).append((start, kind, end))
     for row, start, end in tagger.spans(Texts.of(strings)):
         found.setdefault(row, []).append((start, len(RULES), end))
 
@@ -72,18 +73,20 @@ def _find(strings: pa.Array, tagger: SecretTagger) -> dict[int, list[tuple[int,
     return found
 
 
-def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: SecretTagger, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each secret in the whole text.
 
     The kinds are ``assign`` (the value given to a password, token or key), ``access`` (an access key id), ``hex`` (a
     long hexadecimal string) and ``tagged`` (what the tagger finds beyond those). Spans go by start, then by kind in
     that order, and may overlap; where the tagger's labels tie, a token is no secret. A null or empty text has none.
     Each row is scanned on its own, without a shuffle, so repeated rows get equal results.
+
+    ``with_names`` makes an ``assign`` span the whole assignment, from the name to the end of the value.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     def scan(strings: pa.Array) -> pa.Array:
-        found = _find(strings, tagger)
+        found = _find(strings, tagger, with_names)
         rows = ([(_KINDS[kind], start, end) for start, kind, end in found.get(row, ())] for row in range(len(strings)))
         return pa.array(rows, pa.list_(span_type))
 
