@@ -17,7 +17,7 @@ from tieout.operators.edits import one_edit_apart
 from tieout.operators.graph import chain_ends, connected_components
 from tieout.operators.membership import certainly_absent
 from tieout.operators.ordering import keep_first, number_rows
-from tieout.operators.proximity import least_two_labels, nearest_points
+from tieout.operators.proximity import least_two_labels, nearest_at_any_distance, nearest_points
 from tieout.operators.sampling import stratified_sample
 from tieout.operators.sums import two_part_sums
 
@@ -88,6 +88,19 @@ def test_proximity_equals_comparing_all_pairs(spark, radius, span):
     assert bag(least_two_labels(*arguments, ["key"], radius)) == bag(least)
 
 
+@pytest.mark.parametrize("block_rows", [1000, 60])
+def test_the_nearest_points_at_any_distance_are_found_in_small_and_large_keys(spark, block_rows):
+    dice, keys = random.Random(3), [*"aaaaaabc", None]
+    probes, points = ([(dice.choice(keys), dice.randint(-40, 40), f"{n:02}") for n in range(90)] for _ in range(2))
+    probes += [*probes[:5], ("alone", 0, "x")]
+    expected = []
+    for (key, at, label), way in product(probes, (1, -1)):
+        reached = [(abs(to - at), name, to) for other, to, name in points if other == key and (to - at) * way >= 0]
+        expected += [(key, at, label, point[1:]) for point in sorted(reached)[:1]]
+    tables = (frame(spark, "key string, at long, label string", rows) for rows in (probes, points))
+    assert bag(nearest_at_any_distance(*tables, ["key"], 7, block_rows)) == bag(expected)
+
+
 @pytest.mark.parametrize("shard_size", [1000, 4])
 def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     dice = random.Random(2)

@@ -10,6 +10,7 @@ from tieout.controls.jobs import largest_breaks
 from tieout.definitions import definition_of
 from tieout.operators.joins import mark_presence
 from tieout.operators.membership import SCREENED_FROM
+from tieout.operators.proximity import nearest_at_any_distance
 from tieout.operators.sums import AMOUNTS_PER_SHARD, shards
 from tieout.plans import entries, extracts
 from tieout.plans.jobs import downstream_extract, downstream_to_gl, gl_to_downstream, mismatch_summary
@@ -114,6 +115,12 @@ def test_a_busy_cells_search_for_sums_is_spread_over_many_tasks(spark, configure
     assert len(tasks) == 45 and len(set(tasks)) > 20
 
 
+def test_small_keys_find_their_nearest_points_in_one_shuffle(spark, configure):
+    configure(NO_BROADCAST)
+    items = spark.range(1000).selectExpr("id % 100 AS key", "id AS at", "string(id) AS label")
+    assert plan_of(nearest_at_any_distance(items, items, ["key"], 10)).count("Exchange") == 1
+
+
 def entries_of_one_delivery(tables, scope):
     totals = entries.journal_totals(extracts.account_lines(tables, scope))
     return delivered_entries(arrivals(tables, scope), tables, totals, scope)

@@ -16,6 +16,28 @@ from pyspark.sql.types import StructType
 BLOCK_ROWS = 200_000
 
 _ROWS_PER_BATCH = 10_000
+_KEY_BUCKETS = 1 << 16
+
+
+def by_key_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    whole: Callable[[DataFrame], DataFrame],
+    divided: Callable[[DataFrame], DataFrame],
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Unite ``whole`` of the keys that surely fit in a block with ``divided`` of all other keys.
+
+    Both must compute the same. Dividing a key between tasks takes several shuffles, which only large keys are worth.
+    Keys are counted by hash bucket, so the count stays small; a key that shares a full bucket is divided too. The rows
+    are read more than once, so they should be stored.
+    """
+    bucket = F.xxhash64(*keys).bitwiseAND(_KEY_BUCKETS - 1)
+    full = [number for number, _ in rows.groupBy(bucket).count().where(F.col("count") > block_rows).collect()]
+    if not full:
+        return whole(rows)
+    is_large = bucket.isin(full)
+    return whole(rows.where(~is_large)).unionByName(divided(rows.where(is_large)))
 
 
 def solve_blocks(

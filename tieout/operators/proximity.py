@@ -9,11 +9,13 @@ one cell. All window frames only grow, which makes the work linear even where ev
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import floor_div
+from tieout.operators.blocks import BLOCK_ROWS, by_key_size
 from tieout.operators.joins import lookup
 from tieout.operators.running import before_each
 from tieout.sources.scratch import scratch_table
@@ -89,19 +91,40 @@ def nearest_points(probes: DataFrame, points: DataFrame, keys: Sequence[str], ra
     return _answer(probes, answers.withColumns({side: measured(side) for side in ("behind", "ahead")}), keys)
 
 
-def nearest_at_any_distance(probes: DataFrame, points: DataFrame, keys: Sequence[str], cell_width: int) -> DataFrame:
-    """Each probe once for the nearest ``point`` behind it and once for that ahead, as ``label`` and ``at``.
+def _nearest_by_sweeps(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass once in each direction over a whole key. At one position the points come first, the least label last."""
+    point = F.when(F.isnotnull("_label"), F.struct(F.col("_label").alias("label"), "at"))
+    key = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ways = (F.asc_nulls_first("at"), F.desc_nulls_first("at"))
+    passed = (F.last(point, ignorenulls=True).over(key.orderBy(way, F.desc_nulls_last("_label"))) for way in ways)
+    answered = stacked.withColumn("point", F.array(*passed)).where("_asks")
+    return answered.withColumn("point", F.explode("point")).dropna(subset="point")
 
-    Ties go to the least label. Each cell hands its outermost points on to the others, so ``cell_width`` only bounds
-    the positions in a window and has no effect on the result.
-    """
-    stacked = points.select(*keys, "at", "label").unionByName(probes.select(*keys, "at"), allowMissingColumns=True)
-    positions = scratch_table(stacked.groupBy(*keys, "at").agg(F.min("label").alias("label")))
+
+def _nearest_by_cells(stacked: DataFrame, keys: Sequence[str], cell_width: int) -> DataFrame:
+    """Merge the rows of each position, and let each cell hand its outermost points on to the others."""
+    positions = scratch_table(stacked.groupBy(*keys, "at").agg(F.min("_label").alias("label")))
     ways, place = positions.withColumn("way", F.explode(F.lit([1, -1]))), F.col("at") * F.col("way")
-    own = F.when(F.col("label").isNotNull(), F.struct(place.alias("place"), "label", "at"))
+    own = F.when(F.col("label").isNotNull(), F.struct(place.alias("place"), "label"))
     passed = before_each(ways, [*keys, "way"], place, cell_width, passed=(F.max, own))
-    answers = passed.select(*keys, "at", F.coalesce(own, "passed").dropFields("place").alias("point"))
-    return lookup(probes, answers.dropna(subset="point"), [*keys, "at"])
+    found = passed.withColumn("passed", F.coalesce(own, "passed")).dropna(subset="passed")
+    point = F.struct("passed.label", (F.col("passed.place") * F.col("way")).alias("at"))
+    return lookup(stacked.where("_asks"), found.select(*keys, "at", point.alias("point")), [*keys, "at"])
+
+
+def nearest_at_any_distance(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], cell_width: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each probe once for the nearest ``point`` behind it and once for that ahead, as ``label`` and ``at``.
+
+    Ties go to the least label. A key is shuffled once, unless it has more than ``block_rows`` rows and is cut into
+    cells of ``cell_width``. Both only bound the rows in a window and have no effect on the result.
+    """
+    answering = points.select(*keys, "at", F.col("label").alias("_label"), F.lit(False).alias("_asks"))
+    stacked = probes.withColumn("_asks", F.lit(True)).unionByName(answering, allowMissingColumns=True)
+    whole = partial(_nearest_by_sweeps, keys=keys)
+    divided = partial(_nearest_by_cells, keys=keys, cell_width=cell_width)
+    return by_key_size(stacked, keys, whole, divided, block_rows).select(*probes.columns, "point")
 
 
 def nearest_opposites(items: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
