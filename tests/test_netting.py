@@ -7,6 +7,7 @@ from decimal import Decimal
 from functools import partial
 
 from tests.support import MID_AUGUST, bag, frame
+from tieout.matching import netting
 from tieout.matching.jobs import merchant_settlements
 from tieout.matching.netting import netting_sets
 from tieout.operators.blocks import BLOCK_ROWS
@@ -77,3 +78,18 @@ def test_most_of_the_merchants_breaks_are_settled(spark, sample_dir, empty_dir):
     members, none = run_together(spark, *(partial(merchant_settlements, spark, d) for d in (sample_dir, empty_dir)))
     sizes = [len(group) for group in exact_sets(members.collect()).values()]
     assert sum(sizes) > 1500 and max(sizes) > 300 and none.collect() == []
+
+
+def test_only_threads_beyond_a_block_are_sorted_across_tasks(spark, monkeypatch):
+    sorted_rows = []
+
+    def record(rows, *arguments, number_rows=netting.number_rows, **options):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(netting, "number_rows", record)
+    bulk = planted("bulk", [*((n, "D", 5) for n in range(20)), (20, "G", 100)], wording="fees")
+    small = planted("small", [(30, "G", 70), (31, "D", 30), (32, "D", 40)], "17", "fees")
+    found = netted(spark, bulk + small, evidence=["account", "wording"], block_rows=8)
+    assert bag((m.set_id, m.rule) for m in found) == {("bulk-000", "SHARED"): 21, ("small-000", "SHARED"): 3}
+    assert sorted_rows == [24]

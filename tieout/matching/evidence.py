@@ -10,6 +10,7 @@ from tieout.functions.amounts import or_zero
 from tieout.functions.text import padded_branch, reference_key
 from tieout.operators.joins import lookup
 from tieout.plans.entries import customer_account
+from tieout.sources.scratch import scratch_table
 
 EXTRACT_EVIDENCE = ("account", "forward_key", "wording")
 CLEARING_EVIDENCE = ("merchant", "forward_key", "wording")
@@ -51,6 +52,7 @@ def clearing_breaks(clearing_entries: DataFrame) -> DataFrame:
         forward_key=_least_filled(reference_key(F.col("reference_no_fwd"))),
         wording=_least_filled(reference_key(F.col("description"))),
     )
+    breaks = scratch_table(breaks)
     only_mandate = F.when(F.min("forward_key") == F.max("forward_key"), F.min("forward_key")).alias("mandate")
     mandates = breaks.dropna(subset="wording").groupBy("wording").agg(only_mandate)
     return lookup(breaks, mandates, ["wording"], "left").withColumn("merchant", F.coalesce("forward_key", "mandate"))

@@ -24,15 +24,15 @@ from datetime import timedelta
 from functools import partial, reduce
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.controls.breaks import is_ledger_break
 from tieout.functions.amounts import total
 from tieout.functions.dates import as_micros, floor_div
 from tieout.matching.amounts import SAME_MONEY, line_columns, splits_on_line
-from tieout.operators.blocks import BLOCK_ROWS
-from tieout.operators.joins import lookup
+from tieout.operators.blocks import BLOCK_ROWS, by_key_size
+from tieout.operators.joins import lookup, missing_from
 from tieout.operators.ordering import number_rows
 from tieout.operators.pairing import closest_first_pairs
 from tieout.operators.running import before_each, in_stretches
@@ -53,18 +53,21 @@ def _returns_to_balance(placed: DataFrame, block_rows: int) -> DataFrame:
     )
     visits = scratch_table(summed.select("thread", F.inline(F.array(F.struct("place", *sums), after))).distinct())
 
-    last_visit = (F.max, F.struct("place", "booked"))
-    returns = before_each(visits, ["thread", "balance"], F.col("place"), block_rows, last=last_visit)
+    level, visit = ["thread", "balance"], F.struct("place", "booked")
+    returns = by_key_size(
+        visits,
+        level,
+        lambda rare: rare.withColumn("last", F.lag(visit).over(Window.partitionBy(*level).orderBy("place"))),
+        lambda frequent: before_each(frequent, level, F.col("place"), block_rows, last=(F.max, visit)),
+        block_rows,
+    )
     two_sided = (F.col("booked") - F.col("last.booked")).between(1, F.col("place") - F.col("last.place") - 1)
     return returns.where(two_sided).select(F.col("last.place").alias("start"), F.col("place").alias("end"), "balance")
 
 
-def _cancelling_runs(threaded: DataFrame, block_rows: int) -> DataFrame:
-    """Disjoint runs of consecutive breaks of one ``thread`` that cancel, however long they are.
-
-    Of runs that overlap, the one that is complete first counts, and so do the later ones at the same balance.
-    """
-    steps = threaded.select("thread", "at", "label", "is_left", _balance_change().alias("change"))
+def _runs_across_blocks(steps: DataFrame, thread: Sequence[str], block_rows: int) -> DataFrame:
+    """``_cancelling_runs`` without a window over a whole thread. A run is named after its first place."""
+    steps = steps.withColumn("thread", F.struct(*thread)).drop(*thread)
     placed = number_rows(steps, ["thread", "at", "label"], name="place")
     runs, end = scratch_table(_returns_to_balance(placed, block_rows)), F.col("end")
     runs = before_each(runs, [], end, block_rows, last_end=(F.max, end))
@@ -74,14 +77,54 @@ def _cancelling_runs(threaded: DataFrame, block_rows: int) -> DataFrame:
 
     parts = taken.withColumn("first", F.explode(F.sequence("start", end - 1, F.lit(block_rows)))).repartition("first")
     places = F.sequence("first", F.least(end, F.col("first") + block_rows) - 1)
-    return parts.select(F.col("start").alias("group"), F.explode(places).alias("place")).join(placed, "place")
+    members = parts.select("start", F.explode(places).alias("place")).join(placed, "place")
+    return members.select("thread.*", "label", F.concat(F.lit("from "), F.col("start").cast("string")).alias("group"))
+
+
+def _runs_in_whole_threads(steps: DataFrame, thread: Sequence[str]) -> DataFrame:
+    """``_cancelling_runs`` in one shuffle. A run is known at its last break, and named after it."""
+    threads = Window.partitionBy(*thread)
+    so_far = threads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place, start, balance = map(F.col, ("place", "start", "balance"))
+    counters = {"place": F.row_number(), "balance": F.sum("change"), "booked": F.count_if("is_left")}
+    in_time = so_far.orderBy("at", "label")
+    visits = steps.select(*thread, "label", *(value.over(in_time).alias(name) for name, value in counters.items()))
+
+    def at_last_visit(counter: str) -> Column:
+        same_balance = Window.partitionBy(*thread, "balance").orderBy("place")
+        return F.coalesce(F.lag(counter).over(same_balance), F.when(balance == 0, 0))
+
+    returns = visits.withColumns({"start": at_last_visit("place"), "booked": F.col("booked") - at_last_visit("booked")})
+    runs = returns.withColumn("start", F.when(F.col("booked").between(1, place - start - 1), start))
+    earlier = threads.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("last_end", F.max(F.when(start.isNotNull(), place)).over(earlier))
+    leading = F.when(start >= F.zeroifnull("last_end"), balance)
+    runs = runs.withColumn("leader", F.last(leading, ignorenulls=True).over(so_far.orderBy("place")))
+
+    taken = F.when(start.isNotNull() & (F.col("leader") == balance), F.struct("start", "label"))
+    members = runs.withColumn("run", F.last(taken, ignorenulls=True).over(so_far.orderBy(place.desc())))
+    group = F.concat(F.lit("until "), "run.label").alias("group")
+    return members.where(F.col("run.start") < place).select(*thread, "label", group)
+
+
+def _cancelling_runs(threaded: DataFrame, thread: Sequence[str], block_rows: int) -> DataFrame:
+    """Disjoint runs of consecutive breaks with equal ``thread`` columns that cancel, however long they are.
+
+    Of runs that overlap, the one that is complete first counts, and so do the later ones at the same balance.
+    """
+    steps = threaded.select(*thread, "at", "label", "is_left", _balance_change().alias("change"))
+    whole = partial(_runs_in_whole_threads, thread=thread)
+    divided = partial(_runs_across_blocks, thread=thread, block_rows=block_rows)
+    return by_key_size(steps, thread, whole, divided, block_rows)
 
 
 def _shared(line: DataFrame, evidence: Sequence[str], block_rows: int) -> DataFrame:
     """A break in runs of several kinds of evidence goes to the first kind; a run needs all of its breaks."""
     clues = line.select("*", F.posexplode(F.array(*evidence)).alias("kind", "clue")).where(F.col("clue") != "")
-    runs = _cancelling_runs(clues.withColumn("thread", F.struct("kind", F.md5("clue"))), block_rows)
-    return _uncontested(scratch_table(runs.select("group", "label")))
+    runs = _cancelling_runs(clues.withColumn("clue", F.unhex(F.md5("clue"))), ["clue", "kind"], block_rows)
+    claims = scratch_table(runs.select("label", "kind", F.concat_ws(" ", "kind", "group").alias("group")))
+    ranked = claims.withColumn("first_kind", F.min("kind").over(Window.partitionBy("label")))
+    return missing_from(claims, ranked.where(F.col("kind") > F.col("first_kind")), ["group"])
 
 
 def _uncontested(claims: DataFrame) -> DataFrame:
@@ -97,8 +140,8 @@ def _pairs(line: DataFrame, radius: int) -> DataFrame:
 
 
 def _runs(line: DataFrame, radius: int, block_rows: int) -> DataFrame:
-    stretched = in_stretches(line, ["branch_code"], radius)
-    return _cancelling_runs(stretched.withColumn("thread", F.struct("branch_code", "stretch")), block_rows)
+    stretched = scratch_table(in_stretches(line, ["branch_code"], radius))
+    return _cancelling_runs(stretched, ["stretch", "branch_code"], block_rows)
 
 
 def _split_offers(line: DataFrame, radius: int) -> DataFrame:

@@ -36,7 +36,8 @@ def before_each(
         _COMBINERS[reduce](F.col("_carried")[name], reduce(value).over(earlier_rows)).alias(name)
         for name, (reduce, value) in aggregates.items()
     )
-    return lookup(blocked, totals.select(*block, carried.alias("_carried")), block).select(*rows.columns, *combined)
+    carries = totals.select(*block, carried.alias("_carried"))
+    return lookup(blocked, carries if keys else F.broadcast(carries), block).select(*rows.columns, *combined)
 
 
 def in_stretches(items: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
