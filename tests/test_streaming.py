@@ -146,3 +146,18 @@ def test_a_delivery_is_joined_under_adaptive_execution(spark, awkward_dir, tmp_p
     deliver(tmp_path, "all", awkward_tables())
     jobs.stream_hourly_totals(spark, awkward_dir, Inbox(str(tmp_path)))
     assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan") and "Join" in plans[0]
+
+
+def test_alerts_take_one_search_of_each_stored_table_per_delivery(spark, tmp_path, monkeypatch):
+    tables, searched = transactions([("b", MID_AUGUST + timedelta(days=2))], ["a"]), []
+
+    def record(table, keys, read_around=ClusteredTable.read_around):
+        searched.append(table.location.rpartition("/")[2])
+        return read_around(table, keys)
+
+    monkeypatch.setattr(ClusteredTable, "read_around", record)
+    deliver(tmp_path / "inbox", "all", tables)
+    data_dir = write_tables(tmp_path / "data", tables)
+    alerts = jobs.stream_overdue_requests(spark, data_dir, Inbox(str(tmp_path / "inbox")))
+    assert bag(alerts.select("reference_no", "state")) == bag([("a", "UNBOOKED")])
+    assert sorted(searched) == ["account_created", "gl_posting", "journalitem", "rows", "watch_list"]

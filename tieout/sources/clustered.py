@@ -105,7 +105,8 @@ class ClusteredTable(StoredTable):
         count = typed.count()
         part_rows = max(LEAST_PART_ROWS, _PART_ROWS_PER_ROOT * math.isqrt(count))
         with self.new_version(label, since) as draft:
-            in_order = typed.orderBy(position, F.xxhash64(*typed.columns))
+            # The text sorts as its position does, which Spark would otherwise encode anew for every comparison.
+            in_order = typed.orderBy(F.col(self._key).cast("string"), F.xxhash64(*typed.columns))
             in_order.write.options(maxRecordsPerFile=part_rows).parquet(draft.path)
             files = self._scan([draft.path]).select("_metadata.file_name", position.alias("position"))
             listing = files.groupBy("file_name").agg(F.count("*"), F.min("position"), F.max("position")).collect()
@@ -132,7 +133,7 @@ class ClusteredKeyedTable(KeyedTable):
         self.versions = ClusteredTable(spark, location, self.versions.schema, cluster_by, self._latest, merge_every)
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The present rows of some keys, each of which is given once."""
+        """The present rows of some keys, each once however often it is given."""
         keys = wanted.select(*self._keys)
         return self._present(self._latest(lookup(self.versions.read_around(keys), keys, self._keys, "left_semi")))
 

@@ -6,6 +6,7 @@ from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,22 +31,22 @@ DEFAULT_DEADLINE = timedelta(hours=24)
 _WAITING = "WAITING"
 
 
-def arrivals(tables: Tables, scope: Scope) -> DataFrame:
-    """The scope's journal headers and parsed requests in one table, each row with a ``header`` or a ``request``."""
-    requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(tables), scope))
-    headers = extracts.booked_journals(tables, scope).drop("description").select(F.struct("*").alias("header"))
-    requests = requests.drop("request_data").select(F.struct("*").alias("request"))
-    return headers.unionByName(requests, allowMissingColumns=True)
+class Arrivals(NamedTuple):
+    """The journal headers and the parsed requests of one delivery."""
+
+    headers: DataFrame
+    requests: DataFrame
 
 
-def _sides(delivery: DataFrame) -> list[DataFrame]:
-    """The headers and the requests among some ``arrivals``."""
-    return [delivery.dropna(subset=name).select(f"{name}.*") for name in ("header", "request")]
+def arrivals(tables: Tables, scope: Scope) -> Arrivals:
+    """The scope's journal headers and parsed requests."""
+    requests = extracts.with_payload_members(extracts.requests_in_scope(extracts.logged_requests(tables), scope))
+    return Arrivals(extracts.booked_journals(tables, scope), requests.drop("request_data"))
 
 
-def delivered_entries(delivery: DataFrame, tables: Tables, journal_totals: DataFrame, scope: Scope) -> DataFrame:
-    """The entries of one delivery of ``arrivals``."""
-    headers, requests = _sides(delivery)
+def delivered_entries(delivery: Arrivals, tables: Tables, journal_totals: DataFrame, scope: Scope) -> DataFrame:
+    """The entries of one delivery."""
+    headers, requests = delivery
     postings = extracts.requested_postings(tables, scope, requests)
     return entries.stack(entries.header_entries(headers, journal_totals), entries.downstream_entries(postings))
 
@@ -80,20 +81,23 @@ class _Monitor(LiveTable):
         lines, postings = run_together(self.spark, *lookups)
 
         def deliver(delivered: Tables, label: str) -> None:
-            with cached(arrivals(delivered, self._scope)) as delivery:
-                headers, requests = _sides(delivery)
-                searches = partial(lines.totals_for, headers), partial(postings.tables_for, requests)
+            delivery = arrivals(delivered, self._scope)
+            with cached(delivery.requests) as requests:
+                searches = partial(lines.totals_for, delivery.headers), partial(postings.tables_for, requests)
                 totals, tables = run_together(self.spark, *searches)
-                with cached(self._aggregate(delivered_entries(delivery, tables, totals, self._scope))) as news:
-                    self._take_in(news, label)
+                news = self._aggregate(delivered_entries(delivery, tables, totals, self._scope))
+                with cached(news), cached(self._merged(news)) as merged:
+                    self._take_in(news, merged, label)
 
         return deliver
 
-    def _take_in(self, news: DataFrame, label: str) -> None:
+    def _merged(self, news: DataFrame) -> DataFrame:
+        """The rows of a delivery's keys, with what the table already has for them merged in."""
         both = news.select(*self.schema.names).unionByName(self.table.find(news))
-        merged = (merge(name).alias(name) for name, merge in self.mergers.items())
-        with cached(both.groupBy(*self.keys).agg(*merged)) as changes:
-            self.table.upsert(changes, label)
+        return both.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in self.mergers.items()))
+
+    def _take_in(self, news: DataFrame, merged: DataFrame, label: str) -> None:
+        self.table.upsert(merged, label)
 
 
 class ReferenceStatus(_Monitor):
@@ -153,14 +157,17 @@ class OverdueRequests(ReferenceStatus):
     def read(self) -> DataFrame:
         return self.watch_list.read().where(F.col("state") != _WAITING)
 
-    def _take_in(self, news: DataFrame, label: str) -> None:
-        """Also advance the clock, which each commit records, and upsert the keys whose times or state now differ."""
-        super()._take_in(news, label)
+    def _take_in(self, news: DataFrame, merged: DataFrame, label: str) -> None:
+        """Also advance the clock, which each commit records, and upsert the keys whose times or state now differ.
+
+        Only the earliest times of the merged rows are used, and a delivery that is repeated after a stop keeps those.
+        """
+        super()._take_in(news, merged, label)
         seen = news.agg(epoch_micros(F.max("last_seen_at"))).first()[0]
         recorded = (self.watch_list.versions.facts() or {}).get("clock")
         clock = max((reading for reading in (seen, recorded) if reading is not None), default=None)
-        watched = self.watch_list.find(news.select(*self.keys).union(self._fallen_due(recorded, clock)).distinct())
-        with cached(self._changes(watched, self.table.find(news), clock)) as changes:
+        watched = self.watch_list.find(news.select(*self.keys).union(self._fallen_due(recorded, clock)))
+        with cached(self._changes(watched, merged, clock)) as changes:
             self.watch_list.upsert(changes, label, clock=clock)
 
     def _fallen_due(self, before: int | None, clock: int | None) -> DataFrame:
