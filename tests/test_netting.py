@@ -7,7 +7,7 @@ from decimal import Decimal
 from functools import partial
 
 from tests.support import MID_AUGUST, bag, frame
-from tieout.matching import netting
+from tieout.matching import amounts, netting
 from tieout.matching.jobs import merchant_settlements
 from tieout.matching.netting import netting_sets
 from tieout.operators.blocks import BLOCK_ROWS
@@ -93,3 +93,17 @@ def test_only_threads_beyond_a_block_are_sorted_across_tasks(spark, monkeypatch)
     found = netted(spark, bulk + small, evidence=["account", "wording"], block_rows=8)
     assert bag((m.set_id, m.rule) for m in found) == {("bulk-000", "SHARED"): 21, ("small-000", "SHARED"): 3}
     assert sorted_rows == [24]
+
+
+def test_sums_are_searched_once_however_many_passes_the_splits_take(spark, monkeypatch):
+    searches = []
+
+    def record(*arguments, search=amounts.two_part_sums):
+        searches.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(amounts, "two_part_sums", record)
+    rivals = planted("rival", [(0, "D", -10)] * 2 + [(2, "G", -3)] * 2 + [(4, "G", -7)] * 2)
+    found = netted(spark, rivals + planted("other", [(1, "G", 1001), (3, "G", 1003)]))
+    assert bag((m.reference_no, m.rule) for m in found) == bag((row[0], "SPLIT") for row in rivals)
+    assert len(exact_sets(found)) == 2 and len(searches) == 1

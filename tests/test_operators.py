@@ -5,7 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import Window
@@ -18,6 +18,7 @@ from tieout.operators.graph import chain_ends, connected_components
 from tieout.operators.membership import certainly_absent
 from tieout.operators.ordering import keep_first, number_rows
 from tieout.operators.proximity import least_two_labels, nearest_at_any_distance, nearest_points
+from tieout.operators.running import in_stretches
 from tieout.operators.sampling import stratified_sample
 from tieout.operators.sums import two_part_sums
 
@@ -101,6 +102,18 @@ def test_the_nearest_points_at_any_distance_are_found_in_small_and_large_keys(sp
     assert bag(nearest_at_any_distance(*tables, ["key"], 7, block_rows)) == bag(expected)
 
 
+@pytest.mark.parametrize("block_rows", [1000, 40])
+def test_a_stretch_ends_at_every_longer_pause_in_small_and_large_keys(spark, block_rows):
+    dice = random.Random(4)
+    items = [(dice.choice([*"aaaab", None]), dice.randint(-100, 100)) for _ in range(100)]
+
+    def pauses_until(key, at):
+        return sum(b - a > 3 for a, b in pairwise(sorted(to for other, to in items if other == key and to <= at)))
+
+    found = in_stretches(frame(spark, "key string, at long", items), ["key"], 3, block_rows)
+    assert bag(found) == bag((*item, pauses_until(*item)) for item in items)
+
+
 @pytest.mark.parametrize("shard_size", [1000, 4])
 def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     dice = random.Random(2)
@@ -114,6 +127,14 @@ def test_two_part_sums_finds_each_sum_once(spark, shard_size):
     assert bag(two_part_sums(*tables, ["key"], shard_size)) == bag(expected)
 
 
+def test_two_part_sums_reach_every_total_of_a_full_shard(spark):
+    totals, parts = range(2, 1200, 3), [n * n for n in range(1, 401)]
+    expected = [("a", a + b, a, b) for a, b in product(parts, parts) if a <= b and a + b in totals]
+    amounts = ([("a", Decimal(n)) for n in numbers] for numbers in (totals, parts))
+    tables = (frame(spark, "key string, amount decimal(38,2)", rows) for rows in amounts)
+    assert bag(two_part_sums(*tables, ["key"])) == bag(expected)
+
+
 def test_two_part_sums_are_exact_beyond_64_bits(spark):
     large, cent = Decimal(10) ** 20, Decimal("0.01")
     amounts = ([("a", large + cent), ("a", large + 2 * cent)], [("a", large), ("a", cent)])

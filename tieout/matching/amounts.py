@@ -25,6 +25,8 @@ DEFAULT_TOLERANCE = timedelta(minutes=10)
 
 SAME_MONEY = ("branch_code", "net_amount")
 
+_FLOW = ("branch_code", "is_credit")
+
 
 def line_columns() -> list[Column]:
     """A break in the terms of the proximity and pairing operators."""
@@ -73,25 +75,35 @@ def exclusive_pairs(breaks: DataFrame, tolerance: timedelta) -> DataFrame:
 
 def split_bookings(breaks: DataFrame, tolerance: timedelta) -> DataFrame:
     """The downstream breaks that two ledger breaks of the same branch and sign add up to, with the least such pair."""
-    return splits_on_line(on_time_line(breaks), as_micros(tolerance))
+    line, radius = on_time_line(breaks), as_micros(tolerance)
+    return splits_on_line(line, wanted_pieces(line, radius), radius)
+
 
+def _pieces_and_payments(line: DataFrame) -> tuple[DataFrame, DataFrame]:
+    line = line.withColumns({"is_credit": F.col("net_amount") > 0, "amount": F.abs("net_amount")})
+    return line.where("is_left"), line.where(~F.col("is_left"))
 
-def splits_on_line(line: DataFrame, radius: int) -> DataFrame:
-    """``split_bookings`` for breaks that are already ``on_time_line``.
 
-    The search runs on distinct amounts first. The pairs behind each sum that works out are then counted from the
-    number of breaks of either amount in reach, and never listed.
+def wanted_pieces(line: DataFrame, radius: int) -> DataFrame:
+    """Each ``total`` and time of a downstream break with each ``amount`` of two near ledger breaks that add up to it.
+
+    The breaks are ``on_time_line``, and the search runs on their distinct amounts.
     """
-    line = line.withColumns({"is_credit": F.col("net_amount") > 0, "amount": F.abs("net_amount")})
-    pieces, payments = line.where("is_left"), in_own_cell(line.where(~F.col("is_left")), radius)
-    flow = ["branch_code", "is_credit"]
-    sums = two_part_sums(payments, in_reached_cells(pieces, radius), [*flow, "cell"])
-
-    payments = payments.withColumnRenamed("amount", "total")
-    moment = [*flow, "total", "at"]
-    wanted = payments.select(*moment, "cell").distinct().join(sums, [*flow, "cell", "total"])
-    wanted = scratch_table(wanted.withColumn("amount", F.explode(F.array_distinct(F.array("smaller", "larger")))))
-    found = least_two_labels(wanted, pieces, [*flow, "amount"], radius)
+    pieces, payments = _pieces_and_payments(line)
+    payments, cell = in_own_cell(payments, radius), [*_FLOW, "cell"]
+    sums = two_part_sums(payments, in_reached_cells(pieces, radius), cell)
+    wanted = payments.select(*cell, F.col("amount").alias("total"), "at").distinct().join(sums, [*cell, "total"])
+    return scratch_table(wanted.withColumn("amount", F.explode(F.array_distinct(F.array("smaller", "larger")))))
+
+
+def splits_on_line(line: DataFrame, wanted: DataFrame, radius: int) -> DataFrame:
+    """``split_bookings`` for breaks that are ``on_time_line``, given the ``wanted_pieces`` of these or more breaks.
+
+    The pairs behind each sum are counted from the number of breaks of either amount in reach, and never listed.
+    """
+    pieces, payments = _pieces_and_payments(line)
+    payments, moment = payments.withColumnRenamed("amount", "total"), [*_FLOW, "total", "at"]
+    found = least_two_labels(wanted, pieces, [*_FLOW, "amount"], radius)
 
     # A sum now has one row per amount in reach: two for unequal pieces, and one for halves, which needs two breaks.
     halves, most, fewest = F.col("smaller") == F.col("larger"), F.max("points"), F.min("points")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tieout.controls.breaks import is_ledger_break
 from tieout.functions.amounts import total
 from tieout.functions.dates import as_micros, floor_div
-from tieout.matching.amounts import SAME_MONEY, line_columns, splits_on_line
+from tieout.matching.amounts import SAME_MONEY, line_columns, splits_on_line, wanted_pieces
 from tieout.operators.blocks import BLOCK_ROWS, by_key_size
 from tieout.operators.joins import lookup, missing_from
 from tieout.operators.ordering import number_rows
@@ -144,13 +144,18 @@ def _runs(line: DataFrame, radius: int, block_rows: int) -> DataFrame:
     return _cancelling_runs(stretched, ["stretch", "branch_code"], block_rows)
 
 
-def _split_offers(line: DataFrame, radius: int) -> DataFrame:
-    """Each break, of either side, as a ``group`` with the least two ``pieces`` of the other side that add up to it."""
-    mirrored = line.withColumn("mirrored", F.explode(F.lit([False, True]))).withColumns(
+def _with_mirror_image(line: DataFrame) -> DataFrame:
+    """Add each break on the other side of a mirrored branch, so that totals of both sides are searched at once."""
+    return line.withColumn("mirrored", F.explode(F.lit([False, True]))).withColumns(
         {"branch_code": F.struct("branch_code", "mirrored"), "is_left": F.col("is_left") != F.col("mirrored")}
     )
+
+
+def _split_offers(line: DataFrame, wanted: DataFrame, radius: int) -> DataFrame:
+    """Each break, of either side, as a ``group`` with the least two ``pieces`` of the other side that add up to it."""
+    splits = splits_on_line(_with_mirror_image(line), wanted, radius)
     pieces = F.array("first_gl_reference", "second_gl_reference").alias("pieces")
-    return splits_on_line(mirrored, radius).select(F.col("downstream_reference").alias("group"), pieces)
+    return splits.select(F.col("downstream_reference").alias("group"), pieces)
 
 
 def _claim_named_pieces(offers: DataFrame, line: DataFrame, radius: int) -> DataFrame:
@@ -173,10 +178,16 @@ def _claim_equal_pieces(offers: DataFrame, line: DataFrame, radius: int) -> Data
 
 
 def _splits(line: DataFrame, radius: int) -> DataFrame:
-    """Totals that lose a piece to another try again on what is left. Every other pass settles the least of them."""
-    settled = []
+    """Totals that lose a piece to another try again on what is left. Every other pass settles the least of them.
+
+    Taking breaks away makes no new sum, so sums are searched once and the passes see only the amounts that are in one.
+    """
+    wanted = wanted_pieces(_with_mirror_image(line), radius)
+    signed = (F.when(F.col("is_credit"), size).otherwise(-size) for size in map(F.col, ("total", "amount")))
+    in_sums = wanted.select("branch_code.branch_code", F.explode(F.array(*signed)).alias("net_amount"))
+    line, settled = scratch_table(lookup(line, in_sums.distinct(), SAME_MONEY, "left_semi")), []
     for claim in cycle([_claim_named_pieces, _claim_equal_pieces]):
-        offers, offered = measured_scratch_table(_split_offers(line, radius), totals=F.count("*"))
+        offers, offered = measured_scratch_table(_split_offers(line, wanted, radius), totals=F.count("*"))
         members, taken = measured_scratch_table(_uncontested(claim(offers, line, radius)), breaks=F.count("*"))
         settled.append(members)
         if taken["breaks"] == 3 * offered["totals"]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import floor_div
+from tieout.operators.blocks import BLOCK_ROWS, by_key_size
 from tieout.operators.joins import lookup
 
 # How the aggregate of the earlier blocks and that of a block's own earlier rows combine. Either may be null.
@@ -40,14 +42,26 @@ def before_each(
     return lookup(blocked, carries if keys else F.broadcast(carries), block).select(*rows.columns, *combined)
 
 
-def in_stretches(items: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
-    """Add a ``stretch`` number that changes wherever a key's positions ``at`` lie more than ``pause`` apart.
+def _stretches_by_rows(items: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    along = Window.partitionBy(*keys).orderBy("at")
+    gaps = items.withColumn("_gap", F.col("at") - F.lag("at").over(along))
+    return gaps.withColumn("stretch", F.count_if(F.col("_gap") > pause).over(along)).drop("_gap")
 
-    No such gap fits into a cell as wide as the pause, so only the cells' first and last positions are compared.
-    """
+
+def _stretches_by_cells(items: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """No longer gap fits into a cell as wide as the pause, so only the cells' first and last positions are compared."""
     celled = items.withColumn("_cell", floor_div(F.col("at"), pause + 1))
     cells = celled.groupBy(*keys, "_cell").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     along = Window.partitionBy(*keys).orderBy("_cell")
     gaps = cells.withColumn("gap", F.col("first") - F.lag("last").over(along))
     stretches = gaps.select(*keys, "_cell", F.count_if(F.col("gap") > pause).over(along).alias("stretch"))
     return lookup(celled, stretches, [*keys, "_cell"]).drop("_cell")
+
+
+def in_stretches(items: DataFrame, keys: Sequence[str], pause: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add a ``stretch`` number that changes wherever a key's positions ``at`` lie more than ``pause`` apart.
+
+    A key with more than ``block_rows`` items is divided between tasks, which has no effect on the result.
+    """
+    whole, divided = (partial(way, keys=keys, pause=pause) for way in (_stretches_by_rows, _stretches_by_cells))
+    return by_key_size(items, keys, whole, divided, block_rows)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tieout.operators.joins import lookup
 AMOUNTS_PER_SHARD = 1000
 
 _CENTS = "decimal(34,0)"
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFrame:
@@ -48,17 +50,24 @@ def shards(amounts: DataFrame, keys: Sequence[str], shard_size: int) -> DataFram
 def _places_of_sums(totals: str, sorted_parts: str) -> Column:
     """Per shard, the places of each total and of a smaller part whose rest is a part too."""
 
+    def unpacked(lists: pa.Array, is_huge: bool) -> list[np.ndarray]:
+        flat = lists.flatten()
+        cents = np.array([*map(int, flat.to_pylist())], object) if is_huge else flat.cast(pa.int64()).to_numpy()
+        return np.split(cents, lists.value_lengths().to_numpy().cumsum())[:-1]
+
     @F.arrow_udf("array<struct<total: long, smaller: long>>")
     def search(all_totals: pa.Array, all_parts: pa.Array) -> pa.Array:
+        # Python's integers take over where 64 bits would overflow.
+        is_huge = any((pc.max(lists.flatten()).as_py() or 0) >= 2**63 for lists in (all_totals, all_parts))
         found = []
-        for own_totals, own_parts in zip(all_totals.to_pylist(), all_parts.to_pylist()):
-            # Python's integers take over where 64 bits would overflow.
-            whole = np.int64 if max(own_totals + own_parts, default=0) < 2**63 else object
-            parts, places = np.array([int(part) for part in own_parts], whole), []
-            for number, total in enumerate(map(int, own_totals)):
-                rests = total - parts[: parts.searchsorted(total // 2, side="right")]
-                hits = np.flatnonzero(parts.take(parts.searchsorted(rests), mode="clip") == rests)
-                places += [(number, hit) for hit in hits.tolist()]
+        for own_totals, parts in zip(unpacked(all_totals, is_huge), unpacked(all_parts, is_huge)):
+            places, step = [], _PAIRS_AT_ONCE // (len(parts) + 1) + 1
+            for first in range(0, len(own_totals), step):
+                some = own_totals[first : first + step]
+                numbers, smaller = np.nonzero(parts <= some[:, None] // 2)
+                rests = some[numbers] - parts[smaller]
+                hits = parts.take(parts.searchsorted(rests), mode="clip") == rests
+                places += zip((first + numbers[hits]).tolist(), smaller[hits].tolist())
             found.append(places)
         return pa.array(found, pa.list_(pa.struct({"total": pa.int64(), "smaller": pa.int64()})))
 
